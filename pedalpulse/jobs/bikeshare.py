@@ -147,12 +147,14 @@ def start_landmark_demand(
     output: str,
     options: StreamOptions = DEFAULT_OPTIONS,
     *,
-    stations: DataFrame,
+    stations: str,
     name: str = "landmark_demand",
 ) -> StreamJob:
     """Count a growing table of raw trips per start landmark and hour, late trips included.
 
-    The job resumes when it is started again with the same ``output``.
+    ``stations`` is the Parquet table of stations. The job resumes when it is started again with
+    the same ``output``.
     """
-    counted = demand.per_landmark_hour(watch_table(spark, source, RAW_TRIP, options), stations)
+    trips = watch_table(spark, source, RAW_TRIP, options)
+    counted = demand.per_landmark_hour(trips, spark.read.parquet(stations))
     return merge_counts(counted, output, options, name=name)

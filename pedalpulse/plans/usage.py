@@ -39,7 +39,7 @@ def rider_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landmark_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trips into counts per start landmark and hour."""
-    start = partial(start_landmark_demand, stations=read_table(spark, data_dir, "stations"))
+    start = partial(start_landmark_demand, stations=table_path(data_dir, "stations"))
     return run_over_table(spark, table_path(data_dir, "trips"), start)
 
 
