@@ -8,6 +8,7 @@ Groups of ordinary size go through a plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,6 +21,7 @@ MIN_HOT_ROWS = 20_000
 
 _PROBE_FRACTION = 0.01
 _MIN_TASKS = 16
+_MIN_SLICE_ROWS = 5_000
 
 _GROUP, _SLICE, _PLACE, _ORIGIN = "_group", "_slice", "_place", "_origin"
 
@@ -112,7 +114,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row
 
     Rows that tie take consecutive numbers. The table is shuffled once.
     """
-    sliced = checkpoint(_slice(rows, order))
+    sliced = checkpoint(_slice(rows, order, _shuffle_partitions(rows)))
     sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(_PLACE).alias("first"))
     rows_before = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")
     # One row per shuffle partition, however large the table is.
@@ -123,8 +125,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row
 
 def scan_table(rows: DataFrame, order: Sequence[Column | str], /, **folds: Fold) -> DataFrame:
     """Add ``folds`` over a whole table in the given order."""
-    sliced = materialize(_slice(rows.withColumn(_GROUP, F.lit(0)), order), "slices")
-    return _scan_slices(sliced, **folds).drop(_GROUP, _SLICE, _PLACE)
+    sliced = materialize(_slice(rows.withColumn(_GROUP, F.lit(0)), order, None), "slices")
+    return _scan_slices(None, sliced, **folds).drop(_GROUP, _SLICE, _PLACE)
 
 
 def scan_groups(
@@ -152,45 +154,57 @@ def scan_groups(
     if not hot:
         return compute(rows, scan_whole)
 
-    is_hot = F.xxhash64(*keys).isin(hot)
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    # Left to itself, Spark sizes slices by compressed bytes, of which near copies have hardly any.
+    count = min(_tasks(rows), sum(hot.values()) // _MIN_SLICE_ROWS + 1)
     hot_rows = rows.where(is_hot).withColumn(_GROUP, F.struct(*keys))
-    sliced = materialize(_slice(hot_rows, [*keys, *order]), "slices")
-    from_slices = compute(sliced, _scan_slices).drop(_GROUP, _SLICE, _PLACE)
+    sliced = materialize(_slice(hot_rows, [*keys, *order], count), "slices")
+    from_slices = compute(sliced, partial(_scan_slices, count)).drop(_GROUP, _SLICE, _PLACE)
     return compute(rows.where(~is_hot), scan_whole).unionByName(from_slices)
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Return the key hashes of the groups that hold more than one task's share of the rows.
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Return the sizes, by key hash, of the groups with more than one task's share of the rows.
 
     There cannot be more such groups than tasks. Sizes are estimated from a sample: a misjudged
     group takes the other route to the same result.
     """
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_TASKS)
     sample = rows.select(*keys).sample(_PROBE_FRACTION, seed=0)
     sizes = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    task_share = sizes.select(F.sum("count") / tasks).scalar()
+    task_share = sizes.select(F.sum("count") / _tasks(rows)).scalar()
     size = F.col("count")
     hot = sizes.where((size > task_share) & (size >= MIN_HOT_ROWS * _PROBE_FRACTION))
-    return [group.key_hash for group in hot.collect()]
+    return {key_hash: round(sampled / _PROBE_FRACTION) for key_hash, sampled in hot.collect()}
 
 
-def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut ``rows`` into ranges of ``order`` and note each row's range and place.
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Spark samples the range bounds anew for every action, so the result must be stored before it
-    is read twice.
+
+def _tasks(rows: DataFrame) -> int:
+    return max(_shuffle_partitions(rows), _MIN_TASKS)
+
+
+def _slice(rows: DataFrame, order: Sequence[Column | str], count: int | None) -> DataFrame:
+    """Cut ``rows`` into ``count`` ranges of ``order`` and note each row's range and place.
+
+    Without a count, Spark chooses it from the size of the rows. It samples the range bounds anew
+    for every action, so the result must be stored before it is read twice.
     """
     # Where a row came from lets a bound fall inside a run of equal rows. Unlike a random salt, it
     # is the same when a lost task runs again.
-    ranged = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*order, _ORIGIN)
+    ranges = [*order, _ORIGIN] if count is None else [count, *order, _ORIGIN]
     return (
-        ranged.drop(_ORIGIN)
+        rows.withColumn(_ORIGIN, F.spark_partition_id())
+        .repartitionByRange(*ranges)
+        .drop(_ORIGIN)
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )
 
 
-def _scan_slices(rows: DataFrame, /, **folds: Fold) -> DataFrame:
+def _scan_slices(count: int | None, rows: DataFrame, /, **folds: Fold) -> DataFrame:
+    """Fold over sliced rows; if their ``count`` is known, each slice gets a task of its own."""
     slices_of_group = Window.partitionBy(_GROUP).orderBy(_SLICE)
     rows_of_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(_PLACE)
 
@@ -205,8 +219,9 @@ def _scan_slices(rows: DataFrame, /, **folds: Fold) -> DataFrame:
             *(fold.across(F.col(name), slices_of_group).alias(name) for name, fold in folds.items())
         ).alias("_carried"),
     )
+    spread = rows if count is None else rows.repartitionById(count, _SLICE)
     return (
-        rows.withColumns({name: fold.within(rows_of_slice) for name, fold in folds.items()})
+        spread.withColumns({name: fold.within(rows_of_slice) for name, fold in folds.items()})
         .join(F.broadcast(carried), [_GROUP, _SLICE])
         .withColumns(
             {name: f.combine(F.col(name), F.col("_carried")[name]) for name, f in folds.items()}

@@ -50,7 +50,8 @@ def action_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_counts_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the actions into window counts, forgetting windows that are ten minutes behind."""
-    return Replay(read_table(spark, data_dir, "actions"), "parquet").run(jobs.start_recent_counts)
+    deliveries = Replay(read_table(spark, data_dir, "actions"), "parquet", waves=3)
+    return deliveries.run(jobs.start_recent_counts)
 
 
 def open_close_balance(spark: SparkSession, data_dir: str) -> DataFrame:

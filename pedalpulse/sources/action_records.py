@@ -29,11 +29,15 @@ def parse_actions(lines: DataFrame) -> DataFrame:
     fields = F.get(values, 0)
     one_object = (F.size(values) == 2) & fields.isNotNull() & F.get(values, 1).isNull()
 
-    time, time_type = fields["time"], F.col("_time_type")
+    time = {
+        "_time_type": F.schema_of_variant(fields["time"]),
+        "_time_text": fields["time"].try_cast("string"),
+    }
+    time_type, time_text = map(F.col, time)
     event_time = first_match(
         [
-            (time_type == "STRING", parse_iso_instant(time.try_cast("string"))),
-            (time_type == "BIGINT", from_epoch_seconds(time.try_cast("long"))),
+            (time_type == "STRING", parse_iso_instant(time_text)),
+            (time_type == "BIGINT", from_epoch_seconds(time_text.try_cast("long"))),
         ]
     )
     problem = first_match(
@@ -41,9 +45,9 @@ def parse_actions(lines: DataFrame) -> DataFrame:
     )
     parsed = (
         lines.withColumn("_values", F.from_json(enclosed, ArrayType(ACTION_JSON), _STANDARD_JSON))
-        .withColumn("_time_type", F.schema_of_variant(time))
+        .withColumns(time)
         .withColumns({"event_time": event_time, "action": fields["action"]})
         .withColumn("problem", problem)
-        .drop("_values", "_time_type")
+        .drop("_values", *time)
     )
     return evaluate_once(parsed, "event_time", "action", "problem")

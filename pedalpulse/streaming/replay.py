@@ -37,7 +37,7 @@ class Replay:
     one is written and read by many tasks. The files hold all columns but ``file_id``.
     """
 
-    def __init__(self, deliveries: DataFrame, file_format: str, waves: int = 3):
+    def __init__(self, deliveries: DataFrame, file_format: str, waves: int = 2):
         if waves < 1:
             raise ValueError("waves must be at least 1")
         self._spark = deliveries.sparkSession

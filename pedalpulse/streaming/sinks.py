@@ -20,13 +20,14 @@ from pedalpulse.sources.keyed_table import KeyedTable
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import StreamOptions
 
-# For state that grows with the rows: it lives on the executors' disks instead of their heaps, and
-# a batch uploads only its changes.
+# For state that grows with the rows: it lives on the executors' disks instead of their heaps, a
+# batch uploads only its changes, and no lookup is spent on counting the keys.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # In update mode a batch without input has nothing to write; old state goes with the next batch.
