@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalpulse.operators.ordered import max_before, scan_table
+from pedalpulse.operators.ordered import max_before, next_row, scan_table
 
 ALLOWED_LATENESS = dt.timedelta(minutes=10)
 
@@ -33,3 +33,25 @@ def lateness_per_file(actions: DataFrame, allowed: dt.timedelta = ALLOWED_LATENE
             F.call_function("div", F.max(late_delay), F.lit(10**6)).alias("max_delay_seconds"),
         )
     )
+
+
+def outages(actions: DataFrame, min_silence: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """List the silences of ``min_silence`` or longer between one action and the next.
+
+    Such a silence cannot lie inside a window of that length, so only the first and last action of
+    each window need to be put in order.
+    """
+    length = min_silence // _MICROSECOND
+    windows = actions.groupBy(F.window("event_time", f"{length} microseconds")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    )
+    silence = F.unix_micros("following.first") - F.unix_micros("last")
+    return (
+        scan_table(windows.drop("window"), ["first"], following=next_row("first"))
+        .where(silence >= length)
+        .select(
+            F.col("last").alias("silent_from"),
+            F.col("following.first").alias("silent_until"),
+            (silence / 10**6).alias("silent_seconds"),
+        )
+    )

@@ -1,6 +1,6 @@
 """Wear on the bikes, and where they pile up or run out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalpulse import schemas
@@ -12,9 +12,17 @@ from pedalpulse.bikeshare.trips import (
     join_both_ends,
     typed_trips,
     with_start_time,
+    within_day_span,
+)
+from pedalpulse.functions.times import HOUR, floor_time, utc_day
+from pedalpulse.operators.ordered import (
+    Scan,
+    next_row,
+    previous_row,
+    running_sum,
+    scan_groups,
+    scan_table,
 )
-from pedalpulse.functions.times import utc_day
-from pedalpulse.operators.ordered import Scan, previous_row, scan_groups
 
 
 def mileage(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -97,10 +105,69 @@ def daily_balance(trips: DataFrame, stations: DataFrame) -> DataFrame:
             F.count_if("arrives").alias("arrivals"),
         )
     )
-    docks = known_stations(stations).select(F.col("id").alias("terminal"), "dockcount")
     departures, arrivals, dockcount = F.col("departures"), F.col("arrivals"), F.col("dockcount")
-    return daily.join(docks, "terminal", "left").select(
+    return daily.join(_docks(stations), "terminal", "left").select(
         *daily.columns,
         (arrivals - departures).alias("net_bikes"),
         F.when(dockcount > 0, (departures + arrivals) / dockcount).alias("uses_per_dock"),
     )
+
+
+def dock_needs(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Work out what each terminal needs to get through a day without a visit from the van.
+
+    ``bikes_needed`` is the stock at midnight that just never runs out, and ``docks_needed`` the
+    most bikes that then stand there at once. ``needs_van`` tells whether that is more than the
+    terminal has docks; it is null unless the terminal is a known station with a dock count.
+    """
+    gain = F.when(F.col("arrives"), 1).otherwise(-1)
+    minutes = (
+        dock_events(trips)
+        .groupBy("terminal", "time")
+        .agg(F.sum(gain).alias("gain"))
+        .withColumn("trip_day", utc_day(F.col("time")))
+    )
+    # A day has 1,440 minutes, however busy the terminal is.
+    so_far = Window.partitionBy("terminal", "trip_day").orderBy("time")
+    lowest, highest = F.least(F.min("level"), F.lit(0)), F.greatest(F.max("level"), F.lit(0))
+    needs = (
+        minutes.withColumn("level", F.sum("gain").over(so_far))
+        .groupBy("terminal", "trip_day")
+        .agg((-lowest).alias("bikes_needed"), (highest - lowest).alias("docks_needed"))
+    )
+    return needs.join(_docks(stations), "terminal", "left").select(
+        *needs.columns, (F.col("docks_needed") > F.col("dockcount")).alias("needs_van")
+    )
+
+
+def _docks(stations: DataFrame) -> DataFrame:
+    return known_stations(stations).select(F.col("id").alias("terminal"), "dockcount")
+
+
+def peak_rides_per_hour(trips: DataFrame) -> DataFrame:
+    """Give the most rides under way at once in each hour that has any, which sizes the fleet.
+
+    A trip within the day span is under way from its start up to, but not at, its end.
+    """
+    rides = within_day_span(trips).where(F.col("end_date") > F.col("start_date"))
+    steps = F.create_map("start_date", F.lit(1), "end_date", F.lit(-1))
+    changes = (
+        rides.select(F.explode(steps).alias("time", "step"))
+        .groupBy("time")
+        .agg(F.sum("step").alias("change"))
+    )
+    levels = scan_table(
+        changes, ["time"], under_way=running_sum(F.col("change")), following=next_row("time")
+    )
+    # A level holds until the next change, which may be hours later.
+    hours = F.sequence(
+        F.unix_seconds(floor_time(F.col("time"), HOUR)),
+        F.unix_seconds("following.time") - 1,
+        F.lit(HOUR),
+    )
+    return (
+        levels.where(F.col("under_way") > 0)
+        .select(F.explode(hours).alias("second"), "under_way")
+        .groupBy(F.timestamp_seconds("second").alias("hour_start"))
+        .agg(F.max("under_way").alias("peak_rides"))
+    )

@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalpulse.bikeshare.stations import listed_ids
-from pedalpulse.bikeshare.trips import ENDS, MAX_DAY_SPAN, day_span, join_both_ends, typed_trips
+from pedalpulse.bikeshare.trips import (
+    ENDS,
+    MAX_DAY_SPAN,
+    day_span,
+    join_both_ends,
+    typed_trips,
+    within_day_span,
+)
 from pedalpulse.operators.aggregates import side_by_side
+from pedalpulse.operators.ordered import Scan, max_before, previous_row, scan_groups
 
 
 def failed_checks(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -55,3 +63,24 @@ def station_mismatches(trips: DataFrame, stations: DataFrame) -> DataFrame:
         .join(listed_ids(stations, "id"), F.col("terminal") == F.col("id"), "left")
         .select(*pair, problem.alias("problem"), F.col("count").alias("reference_count"))
     )
+
+
+def overlapping_rides(trips: DataFrame) -> DataFrame:
+    """List the rides that start while their bike is still out on another, until ``busy_until``.
+
+    One of the two has a wrong bike number or a wrong time. Only rides within the day span that end
+    after they start are compared, and rows that agree in bike, id and both times are one ride.
+    """
+    order = ["start_date", "end_date", "id"]
+    with_bike = trips.where(F.col("bike_num").isNotNull())
+    rides = within_day_span(with_bike).where(F.col("end_date") > F.col("start_date"))
+
+    def find_overlaps(rows: DataFrame, scan: Scan) -> DataFrame:
+        rows = scan(rows, before=previous_row(*order), busy_until=max_before(F.col("end_date")))
+        is_copy = F.col("before") == F.struct(*order)
+        return rows.where(~is_copy & (F.col("start_date") < F.col("busy_until"))).drop("before")
+
+    overlaps = scan_groups(
+        rides.select("bike_num", *order), ["bike_num"], order, find_overlaps, sized_like=with_bike
+    )
+    return overlaps.select("bike_num", "id", "start_date", "end_date", "busy_until")

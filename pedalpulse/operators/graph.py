@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalpulse.operators.records import literal_table
 from pedalpulse.storage import materialize
 
 _ITERATIONS_PER_TABLE = 5
@@ -51,9 +52,12 @@ def _moves(edges: DataFrame) -> DataFrame:
     moves = along_edges.unionByName(to_all, allowMissingColumns=True)
 
     receivers = F.when(F.col("out") == 0, F.array("dst", F.lit(None))).otherwise(F.array("dst"))
+    # The null node also hands out the restarts, so it must stay even if there are no dead ends.
+    stays = literal_table(edges.sparkSession, [(0.0,)], "share double")
     return (
         moves.join(nodes, F.col("dst") == F.col("node"))
         .select("src", F.explode(receivers).alias("dst"), "share")
+        .unionByName(stays, allowMissingColumns=True)
         .groupBy("src", "dst")
         .agg(F.sum("share").alias("share"))
     )

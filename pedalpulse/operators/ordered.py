@@ -191,8 +191,8 @@ def _slice(rows: DataFrame, order: Sequence[Column | str], count: int | None) ->
     Without a count, Spark chooses it from the size of the rows. It samples the range bounds anew
     for every action, so the result must be stored before it is read twice.
     """
-    # Where a row came from lets a bound fall inside a run of equal rows. Unlike a random salt, it
-    # is the same when a lost task runs again.
+    # Where a row came from lets bounds fall inside a run of equal rows, which so stays as spread
+    # out as it was in the input. Unlike a random salt, it is the same when a lost task runs again.
     ranges = [*order, _ORIGIN] if count is None else [count, *order, _ORIGIN]
     return (
         rows.withColumn(_ORIGIN, F.spark_partition_id())

@@ -62,3 +62,8 @@ def open_close_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per delivered file the rows that arrive ten minutes or more behind the feed."""
     return timeliness.lateness_per_file(read_table(spark, data_dir, "actions"))
+
+
+def action_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the times when the feed recorded no action for five minutes or more."""
+    return timeliness.outages(read_table(spark, data_dir, "actions"))

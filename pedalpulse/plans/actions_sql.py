@@ -48,3 +48,8 @@ ACTION_LATENESS_REPORT = """
         count(*) FILTER (delay >= 600000000) AS late_count,
         max(delay // 1000000) FILTER (delay >= 600000000) AS max_delay_seconds
     FROM delays GROUP BY 1"""
+
+ACTION_FEED_OUTAGES = f"""
+    SELECT event_time AS silent_from, lead(event_time) OVER (ORDER BY event_time) AS silent_until,
+        (epoch_us(silent_until) - epoch_us(silent_from)) / 1e6 AS silent_seconds
+    FROM {_STORED} QUALIFY silent_seconds >= 300"""

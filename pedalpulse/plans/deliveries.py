@@ -1,12 +1,18 @@
-"""Queries that run the file jobs for stations and trips."""
+"""Queries that load, check and export delivered files."""
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalpulse.jobs import bikeshare as jobs
 from pedalpulse.jobs.current_trips import CurrentTrips
 from pedalpulse.plans.defaults import FESTIVAL_DAY, MAIN_LANDMARK
+from pedalpulse.sources.action_records import parse_actions
+from pedalpulse.sources.csv_records import SENSOR_CSV, STATION_CSV, TRIP_CSV, read_csv
+from pedalpulse.sources.lines import read_lines
+from pedalpulse.sources.quarantine import tally_problems
 from pedalpulse.sources.tables import read_table, table_path
 from pedalpulse.storage import scratch_path
 
@@ -30,6 +36,22 @@ def trip_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.trips()
 
 
+def delivery_problem_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the good lines and each kind of bad line in every delivered file of the four feeds."""
+    action_lines = read_lines(spark, table_path(data_dir, "action_lines"), header=False)
+    feeds = {
+        "stations": read_csv(spark, table_path(data_dir, "station_lines"), STATION_CSV),
+        "trips": read_csv(spark, table_path(data_dir, "trip_lines"), TRIP_CSV),
+        "sensors": read_csv(spark, table_path(data_dir, "sensor_lines"), SENSOR_CSV),
+        "actions": parse_actions(action_lines),
+    }
+    tallies = (
+        tally_problems(parsed).select(F.lit(feed).alias("feed"), "*")
+        for feed, parsed in feeds.items()
+    )
+    return reduce(DataFrame.unionByName, tallies)
+
+
 def station_landmark_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report total docks and mean position per landmark from the station files."""
     return jobs.landmark_report(spark, table_path(data_dir, "station_lines")).rows

@@ -1,9 +1,11 @@
-"""What the file jobs for stations and trips return, in DuckDB's SQL."""
+"""What the queries on delivered files return, in DuckDB's SQL."""
 
 from pedalpulse.plans.shared_sql import (
+    ACTION_LINES,
     DISTANCE,
     IN_MAIN_LANDMARK,
     ON_FESTIVAL_DAY,
+    SENSOR_LINES,
     STATION_LINES,
     TRIP_COLUMNS,
     TRIP_LINES,
@@ -23,6 +25,15 @@ TRIP_DELIVERY_UPSERT = f"""
     SELECT DISTINCT ON (id) {TRIP_COLUMNS}
     FROM {_TRIPS} WHERE id IS NOT NULL ORDER BY file_id DESC, line_no DESC"""
 
+DELIVERY_PROBLEM_REPORT = f"""
+    SELECT feed, file_id::VARCHAR AS origin, problem, count(*) AS line_count
+    FROM (
+        SELECT 'stations' AS feed, file_id, problem FROM {STATION_LINES}
+        UNION ALL SELECT 'trips', file_id, problem FROM {TRIP_LINES}
+        UNION ALL SELECT 'sensors', file_id, problem FROM {SENSOR_LINES}
+        UNION ALL SELECT 'actions', file_id, problem FROM {ACTION_LINES})
+    GROUP BY ALL"""
+
 STATION_LANDMARK_REPORT = f"""
     SELECT landmark, sum(dockcount)::BIGINT AS total_docks,
         avg(lat) AS mean_lat, avg(lon) AS mean_lon

@@ -75,6 +75,11 @@ def sensor_state_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.state_episodes(read_table(spark, data_dir, "sensor_readings"))
 
 
+def sensor_time_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total how long each door stayed open or closed and each machine melting or fine."""
+    return history.time_in_state(read_table(spark, data_dir, "sensor_readings"))
+
+
 def melting_door_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each melting reading what the machine's door last reported."""
     return history.door_state_when_melting(read_table(spark, data_dir, "sensor_readings"))

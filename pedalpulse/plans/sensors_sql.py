@@ -91,6 +91,12 @@ SENSOR_STATE_EPISODES = f"""
         count(*) AS reading_count
     FROM numbered GROUP BY sensor, s_name, episode_no, s_value"""
 
+SENSOR_TIME_IN_STATE = f"""
+    SELECT sensor, s_name, s_value, count(*) AS episode_count,
+        sum(epoch(ended_at - started_at)) AS total_seconds,
+        max(epoch(ended_at - started_at)) AS longest_seconds
+    FROM ({SENSOR_STATE_EPISODES}) WHERE ended_at IS NOT NULL GROUP BY ALL"""
+
 MELTING_DOOR_STATE = f"""
     WITH doors AS (
         SELECT DISTINCT ON (sensor, s_timestamp) *

@@ -55,6 +55,11 @@ def station_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.station_mismatches(*read_tables(spark, data_dir, "trips", "stations"))
 
 
+def overlapping_bike_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rides that start while their bike is recorded as still out on another ride."""
+    return quality.overlapping_rides(read_table(spark, data_dir, "trips"))
+
+
 def distinct_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List once each station name that trips start from."""
     return read_table(spark, data_dir, "trips").select("start_station").distinct()

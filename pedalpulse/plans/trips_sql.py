@@ -51,6 +51,14 @@ STATION_REFERENCE_AUDIT = """
     FROM mentions WHERE NOT EXISTS (FROM stations WHERE id = terminal AND name = station_name)
     GROUP BY terminal, station_name"""
 
+OVERLAPPING_BIKE_RIDES = f"""
+    SELECT *, max(end_date) OVER (
+        PARTITION BY bike_num ORDER BY start_date, end_date, id NULLS FIRST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
+    FROM (SELECT DISTINCT bike_num, id, start_date, end_date FROM {KEPT_TRIPS})
+    WHERE bike_num IS NOT NULL AND end_date > start_date
+    QUALIFY start_date < busy_until"""
+
 DISTINCT_STATION_NAMES = "SELECT DISTINCT start_station FROM trips"
 
 TRIP_DISTINCT_COUNTS = f"""

@@ -88,3 +88,13 @@ def bike_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often bikes were carried from one station to another."""
     return fleet.relocations(read_table(spark, data_dir, "trips"))
+
+
+def station_dock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the bikes and docks that each station needs to last a day without rebalancing."""
+    return fleet.dock_needs(*read_tables(spark, data_dir, "trips", "stations"))
+
+
+def peak_rides_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the most rides that are under way at once in each hour."""
+    return fleet.peak_rides_per_hour(read_table(spark, data_dir, "trips"))

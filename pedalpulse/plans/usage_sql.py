@@ -109,3 +109,22 @@ BIKE_RELOCATIONS = f"""
     SELECT from_terminal, to_terminal,
         count(*) AS move_count, count(DISTINCT bike_num) AS bike_count
     FROM steps WHERE from_terminal <> to_terminal GROUP BY ALL"""
+
+STATION_DOCK_NEEDS = f"""
+    SELECT terminal, time::DATE AS trip_day, greatest(-min(level), 0) AS bikes_needed,
+        bikes_needed + greatest(max(level), 0) AS docks_needed,
+        docks_needed > dockcount AS needs_van
+    FROM (
+        SELECT *, (sum(gain) OVER (PARTITION BY terminal, time::DATE ORDER BY time))::BIGINT AS level
+        FROM {_DOCK_EVENTS})
+    LEFT JOIN {KNOWN_STATIONS} ON id = terminal
+    GROUP BY terminal, trip_day, dockcount"""
+
+PEAK_RIDES_PER_HOUR = f"""
+    SELECT date_trunc('hour', moment) AS hour_start, max(rides) AS peak_rides
+    FROM (
+        SELECT moment, count(*) AS rides
+        FROM (SELECT unnest(range(start_date, end_date, INTERVAL 1 MINUTE)) FROM {KEPT_TRIPS})
+            minutes (moment)
+        GROUP BY 1)
+    GROUP BY 1"""

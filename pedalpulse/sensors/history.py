@@ -81,3 +81,21 @@ def door_state_when_melting(readings: DataFrame) -> DataFrame:
         F.col("door.ev_value").alias("door_value"),
         F.col("door.ev_ts").alias("door_at"),
     )
+
+
+def time_in_state(readings: DataFrame) -> DataFrame:
+    """Total how long each sensor stayed in each state, over its finished episodes.
+
+    A large ``longest_seconds`` points to a door left open or a machine that kept melting.
+    """
+    millis = F.unix_millis("ended_at") - F.unix_millis("started_at")
+    return (
+        state_episodes(readings)
+        .where(F.col("ended_at").isNotNull())
+        .groupBy("sensor", "s_name", "s_value")
+        .agg(
+            F.count("*").alias("episode_count"),
+            (F.sum(millis) / 1000).alias("total_seconds"),
+            (F.max(millis) / 1000).alias("longest_seconds"),
+        )
+    )

@@ -70,15 +70,15 @@ def nodes(readings: DataFrame, rules: Rules = DEFAULT_RULES, *, strict: bool = F
     ``rules`` maps a sensor type, by its exact text, to the state that a reported value means. A
     type without a rule gives a null ``s_value``, or fails the job if ``strict``.
     """
-    sensor_type = F.col("s_type")
+    sensor_type, reported = F.col("s_type"), F.col("ev_value")
     no_rule = F.raise_error(F.format_string("no rule for sensor type %s", sensor_type))
     value = first_match(
-        ((sensor_type == name, rule(F.col("ev_value"))) for name, rule in rules.items()),
-        no_rule if strict else None,
+        ((sensor_type == name, rule(reported).cast("string")) for name, rule in rules.items()),
+        no_rule if strict else F.lit(None).cast("string"),
     )
     state = F.struct(
         sensor_type.alias("s_name"),
-        value.cast("string").alias("s_value"),
+        value.alias("s_value"),
         F.lit(TEXT_TAG).alias("s_value_type"),
         F.col("ev_ts").alias("s_timestamp"),
     )

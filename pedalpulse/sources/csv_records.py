@@ -34,6 +34,12 @@ class CsvLayout:
     """The fields that must not be empty."""
 
 
+# The only escape is the doubled quote. Left unset, the second option makes NUL an escape as well.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# ``from_csv`` ends a line at this character. A line break, which no line holds, stands in for it.
+_PARSER_LINE_END = "\uffff"
+
 STATION_CSV = CsvLayout(schemas.STATION, header=True, parsers={"installation": parse_day})
 TRIP_CSV = CsvLayout(
     schemas.TRIP, header=True, parsers={"start_date": parse_minute, "end_date": parse_minute}
@@ -62,7 +68,8 @@ def parse_csv(lines: DataFrame, layout: CsvLayout, separator: str = ",") -> Data
         raise ValueError(f"{separator!r} cannot separate CSV fields")
     names = layout.record.names
     as_text = ", ".join(f"{name} string" for name in [*names, "_misshapen"])
-    options = {"sep": separator, "escape": '"', "columnNameOfCorruptRecord": "_misshapen"}
+    options = {"sep": separator, "columnNameOfCorruptRecord": "_misshapen", **DOUBLED_QUOTES}
+    whole_line = F.replace("line", F.lit(_PARSER_LINE_END), F.lit("\n"))
     text = F.col("_text")
 
     def unreadable(name: str) -> Column:
@@ -77,7 +84,7 @@ def parse_csv(lines: DataFrame, layout: CsvLayout, separator: str = ",") -> Data
         ]
     )
     parsed = (
-        lines.withColumn("_text", F.from_csv("line", as_text, options))
+        lines.withColumn("_text", F.from_csv(whole_line, as_text, options))
         .withColumns({f.name: _typed(text[f.name], f, layout) for f in layout.record})
         .withColumn("problem", problem)
         .drop("_text")
@@ -96,7 +103,7 @@ def _typed(text: Column, declared: StructField, layout: CsvLayout) -> Column:
         return layout.parsers[declared.name](text)
     match declared.dataType:
         case StringType():
-            return text
+            return F.replace(text, F.lit("\n"), F.lit(_PARSER_LINE_END))
         case IntegralType():
             return parse_integer(text, declared.dataType)
         case DoubleType():

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalpulse.operators.selection import require_columns
+from pedalpulse.sources.csv_records import DOUBLED_QUOTES
 from pedalpulse.storage import Location, OwnFolder
 
 # RFC 4180: a quote is escaped by doubling it, and a quoted field may hold line breaks.
-CSV_DIALECT = {"sep": ",", "escape": '"', "lineSep": "\n", "multiLine": "true"}
+CSV_DIALECT = {"sep": ",", "lineSep": "\n", "multiLine": "true", **DOUBLED_QUOTES}
 
 # A CSV file whose fields may hold line breaks is read by a single task, so none may grow large.
 MAX_CSV_FILE_RECORDS = 1_000_000
@@ -44,9 +45,11 @@ def publish_csv(rows: DataFrame, path: str) -> None:
     if target.exists():
         raise FileExistsError(path)
     draft = OwnFolder(spark, f"{target.parent.path}/_draft-{uuid.uuid4().hex}")
+    # A pattern such as ``*`` matches even a hidden folder, but never looks into a second one.
+    unpublished = draft.child("_unpublished")
     try:
-        csv_writer(rows).save(draft.path)
-        draft.move_to(target)
+        csv_writer(rows).save(unpublished.path)
+        unpublished.move_to(target)
     finally:
         draft.remove()
 

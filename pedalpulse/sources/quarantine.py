@@ -21,6 +21,11 @@ def good_records(parsed: DataFrame, record: StructType) -> DataFrame:
     return parsed.where(F.col("problem").isNull()).select(*record.names)
 
 
+def tally_problems(parsed: DataFrame) -> DataFrame:
+    """Count the lines of each delivered file per problem; the good ones have a null problem."""
+    return parsed.groupBy("origin", "problem").agg(F.count("*").alias("line_count"))
+
+
 def with_status(parsed: DataFrame, record: StructType, *, strict: bool = False) -> DataFrame:
     """Lay lines out for a :class:`LoadedTable`. If ``strict``, a bad line fails the job."""
     good = F.col("problem").isNull()

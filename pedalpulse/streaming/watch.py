@@ -1,7 +1,7 @@
 """Streams of the files that appear in a folder, or in all folders that match a pattern.
 
-Names that start with ``_`` or ``.`` are ignored, so a producer can write under such a name and
-rename when it is done.
+Inside a watched folder, names that start with ``_`` or ``.`` are ignored, so a producer can write
+under such a name and rename when it is done.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,8 @@ def watch_published_csv(
     spark: SparkSession, source: str, record: StructType, options: StreamOptions
 ) -> DataFrame:
     """Stream published CSV folders, whose fields may hold line breaks. Empty text becomes null."""
-    return _reader(spark, options).options(**CSV_DIALECT).csv(source, record)
+    reader = _reader(spark, options).options(recursiveFileLookup=True, **CSV_DIALECT)
+    return reader.csv(source, record)
 
 
 def watch_table(

@@ -38,3 +38,16 @@ def data_sets(tmp_path_factory):
         "awkward": awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
         "empty": awkward.write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
+
+
+@pytest.fixture
+def feed(tmp_path):
+    """An empty folder for deliveries."""
+    (tmp_path / "feed").mkdir()
+    return tmp_path / "feed"
+
+
+@pytest.fixture
+def output(tmp_path):
+    """A place for a job's output, where nothing exists yet."""
+    return tmp_path / "output"
