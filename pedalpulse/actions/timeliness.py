@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalpulse.operators.lookup import with_lookup
 from pedalpulse.operators.ordered import max_before, next_row, scan_table
 
 ALLOWED_LATENESS = dt.timedelta(minutes=10)
@@ -24,7 +25,7 @@ def lateness_per_file(actions: DataFrame, allowed: dt.timedelta = ALLOWED_LATENE
     delay = F.unix_micros("reached") - F.unix_micros("event_time")
     late_delay = F.when(delay >= allowed // _MICROSECOND, delay)
     return (
-        actions.join(progress, "file_id")
+        with_lookup(actions, progress.drop("latest"), "file_id")
         .groupBy("file_id")
         .agg(
             F.count("*").alias("event_count"),

@@ -12,9 +12,9 @@ from pedalpulse.functions.times import utc_day
 def distinct_bikes(trips: DataFrame, sketch_bits: int = 11) -> DataFrame:
     """Estimate how many different bikes leave each terminal per day, and overall with a null day.
 
-    A theta sketch keeps the ``2 ** sketch_bits`` smallest hashes. It is exact up to that many bikes,
-    off by about 2% beyond, and indifferent to repeats and row order. The overall figure merges the
-    daily sketches, so the trips are read once.
+    A theta sketch keeps the ``2 ** sketch_bits`` smallest hashes. It is exact up to that many
+    bikes, off by about 2% beyond, and indifferent to repeats and row order. The overall figure
+    merges the daily sketches, so the trips are read once.
     """
     daily = (
         with_start_time(trips.dropna(subset=["start_terminal", "bike_num"]))

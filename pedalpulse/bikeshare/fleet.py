@@ -14,7 +14,7 @@ from pedalpulse.bikeshare.trips import (
     with_start_time,
     within_day_span,
 )
-from pedalpulse.functions.times import HOUR, floor_time, utc_day
+from pedalpulse.functions.times import hours_between, utc_day
 from pedalpulse.operators.ordered import (
     Scan,
     next_row,
@@ -160,14 +160,10 @@ def peak_rides_per_hour(trips: DataFrame) -> DataFrame:
         changes, ["time"], under_way=running_sum(F.col("change")), following=next_row("time")
     )
     # A level holds until the next change, which may be hours later.
-    hours = F.sequence(
-        F.unix_seconds(floor_time(F.col("time"), HOUR)),
-        F.unix_seconds("following.time") - 1,
-        F.lit(HOUR),
-    )
+    hours = hours_between(F.col("time"), F.col("following.time"))
     return (
         levels.where(F.col("under_way") > 0)
-        .select(F.explode(hours).alias("second"), "under_way")
-        .groupBy(F.timestamp_seconds("second").alias("hour_start"))
+        .select(F.explode(hours).alias("hour_start"), "under_way")
+        .groupBy("hour_start")
         .agg(F.max("under_way").alias("peak_rides"))
     )

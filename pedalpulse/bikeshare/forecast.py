@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from pedalpulse.bikeshare.stations import known_stations
 from pedalpulse.bikeshare.trips import with_start_time
-from pedalpulse.functions.times import HOUR, floor_time, is_weekend, midnight, utc_day, utc_hour
+from pedalpulse.functions.times import (
+    HOUR,
+    floor_time,
+    hours_between,
+    is_weekend,
+    midnight,
+    utc_day,
+    utc_hour,
+)
 from pedalpulse.storage import materialize
 
 # A day is exceptional if the network has this many times the median trips of its kind of day.
@@ -40,13 +48,8 @@ def forecast_departures(
     hourly = materialize(_hourly_departures(trips, stations, history[0], end), "departures")
     past = hourly.where(F.col("hour_start") < midnight(cutoff))
 
-    hours = F.sequence(F.unix_seconds(midnight(cutoff)), F.unix_seconds(midnight(end)) - 1, F.lit(HOUR))
-    horizon = (
-        past.select("landmark")
-        .distinct()
-        .withColumn("hour_start", F.explode(hours))
-        .withColumn("hour_start", F.timestamp_seconds("hour_start"))
-    )
+    hours = hours_between(midnight(cutoff), midnight(end))
+    horizon = past.select("landmark").distinct().withColumn("hour_start", F.explode(hours))
     return (
         _with_expectation(horizon, past, _typical_days(past, history))
         .join(hourly, ["landmark", "hour_start"], "left")
@@ -100,7 +103,8 @@ def _with_expectation(
     }
     informed = horizon.withColumns(calendar)
     for name, keys in totals.items():
-        informed = informed.join(learned.groupBy(*keys).agg(F.sum("trips").alias(name)), keys, "left")
+        total = learned.groupBy(*keys).agg(F.sum("trips").alias(name))
+        informed = informed.join(total, keys, "left")
 
     borrowed = NETWORK_WEIGHT * F.col("network_hour") / F.col("network_day")
     share = (F.coalesce("own_hour", F.lit(0)) + borrowed) / (F.col("own_day") + NETWORK_WEIGHT)

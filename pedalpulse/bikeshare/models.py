@@ -15,6 +15,9 @@ from pedalpulse.operators.learning import assign_clusters, fit_linear
 # Stations farther apart than this have a wrong position in the list.
 MAX_RIDE_M = 100_000
 
+# Few ride farther than this, and those who seem to should not bend the fit for all the others.
+_LONG_HAUL_M = 10_000
+
 # Taking and returning a bike costs about as much time as riding this far.
 _HANDLING_M = 250
 
@@ -72,11 +75,15 @@ def _route_and_time_features() -> dict[str, Column]:
     start, metres = F.col("start_date"), F.col("metres")
     round_trip = (F.col("start_terminal") == F.col("end_terminal")).eqNullSafe(True)
     measured = ~round_trip & (metres <= MAX_RIDE_M).eqNullSafe(True)
+    log_distance = F.when(measured, _coarse_log(metres + _HANDLING_M)).otherwise(0.0)
+    long_haul = measured & (metres > _LONG_HAUL_M)
     hour, workday = utc_hour(start), ~is_weekend(start)
     return {
         "round_trip": round_trip,
         "measured": measured,
-        "log_distance": F.when(measured, _coarse_log(metres + _HANDLING_M)).otherwise(0.0),
+        "log_distance": log_distance,
+        "long_haul": long_haul,
+        "long_haul_log_distance": F.when(long_haul, log_distance).otherwise(0.0),
         "workday": workday,
         "rush_hour": workday & hour.isin(7, 8, 9, 16, 17, 18),
         "office_hours": workday & hour.between(10, 15),

@@ -103,5 +103,11 @@ def is_weekend(time: Column) -> Column:
 
 
 def floor_time(time: Column, seconds: int) -> Column:
-    """Round a timestamp down to a multiple of ``seconds`` since the epoch."""
+    """Cut a timestamp down to a multiple of ``seconds`` since the epoch."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(time) / seconds) * seconds)
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Return the starts of the hours that overlap the time from ``start`` to a later ``end``."""
+    first, last = F.unix_seconds(floor_time(start, HOUR)), F.unix_seconds(end) - 1
+    return F.transform(F.sequence(first, last, F.lit(HOUR)), F.timestamp_seconds)

@@ -11,7 +11,7 @@ from pedalpulse.sources.csv_records import TRIP_CSV, read_csv
 from pedalpulse.sources.keyed_table import KeyedTable
 from pedalpulse.sources.lines import ARRIVAL
 from pedalpulse.sources.quarantine import REJECT_COLUMNS, load
-from pedalpulse.storage import scratch_path
+from pedalpulse.storage import scratch_folder
 
 _IDENTIFIED_TRIP_CSV = replace(TRIP_CSV, required=frozenset({"id"}))
 _DELIVERED_TRIP = record(TRIP, arrival=ARRIVAL)
@@ -33,10 +33,11 @@ class CurrentTrips:
     def apply(self, source: str, separator: str = ",") -> None:
         """Insert the new trips in ``source`` and replace the corrected ones."""
         parsed = read_csv(self._spark, source, _IDENTIFIED_TRIP_CSV, separator)
-        delivery = load(parsed, _DELIVERED_TRIP, scratch_path(self._spark, "delivery"))
-        rejects = delivery.rejects().groupBy(*REJECT_COLUMNS).agg(F.count("*").alias("copies"))
-        self._rejects.merge(rejects, one_per_key=True)
-        self._trips.merge(delivery.records())
+        with scratch_folder(self._spark, "delivery") as staging:
+            delivery = load(parsed, _DELIVERED_TRIP, staging.path)
+            rejects = delivery.rejects().groupBy(*REJECT_COLUMNS).agg(F.count("*").alias("copies"))
+            self._rejects.merge(rejects, one_per_key=True)
+            self._trips.merge(delivery.records())
 
     def trips(self) -> DataFrame:
         """Return one typed trip per id."""

@@ -13,6 +13,7 @@ from pedalpulse.sources.csv_records import SENSOR_CSV, parse_csv
 from pedalpulse.sources.exports import publish_csv, read_csv_export
 from pedalpulse.sources.quarantine import good_records
 from pedalpulse.streaming import sinks
+from pedalpulse.streaming.dedup import first_copies
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import DEFAULT_OPTIONS, StreamOptions
 from pedalpulse.streaming.watch import watch_lines, watch_published_csv, watch_table
@@ -126,7 +127,7 @@ def start_dedup(
 
     Every reading is remembered for good, so the state is kept on disk.
     """
-    fresh = watch_table(spark, source, RAW_READING, options).dropDuplicates()
+    fresh = first_copies(watch_table(spark, source, RAW_READING, options))
     return sinks.append_to_table(fresh, output, options, name=name, settings=sinks.STATE_ON_DISK)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalpulse.operators.records import literal_table
-from pedalpulse.storage import materialize
+from pedalpulse.storage import materialize, scratch_folder
 
 _ITERATIONS_PER_TABLE = 5
 
@@ -15,21 +15,23 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ``edges`` has non-null ends and a positive ``weight``. A node passes its score on in proportion
     to the weights of its edges; a dead end passes it to all nodes equally. Scores sum to 1.
     """
-    moves = materialize(_moves(materialize(edges, "edges")), "moves")
-    scores = moves.where(F.col("src").isNull()).select(
-        F.col("dst").alias("node"), F.col("share").alias("score")
-    )
+    with scratch_folder(edges.sparkSession, "page-rank") as scratch:
+        moves = scratch.store(_moves(scratch.store(edges)))
+        scores = moves.where(F.col("src").isNull()).select("dst", "share").toDF("node", "score")
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_TABLE == 0:
+                scores = scratch.store(scores)
+            scores = _pass_on(scores, moves, damping)
+        return materialize(scores.where(F.col("node").isNotNull()), "scores")
+
+
+def _pass_on(scores: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
     restart = F.when(F.col("src").isNull(), 1 - damping).otherwise(0.0)
-    passed = F.col("share") * (damping * F.col("score") + restart)
-    for iteration in range(1, iterations + 1):
-        scores = (
-            moves.join(scores, F.col("src").eqNullSafe(F.col("node")))
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(passed).alias("score"))
-        )
-        if iteration % _ITERATIONS_PER_TABLE == 0 and iteration < iterations:
-            scores = materialize(scores, "scores")
-    return scores.where(F.col("node").isNotNull())
+    return (
+        moves.join(scores, F.col("src").eqNullSafe(F.col("node")))
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.sum(F.col("share") * (damping * F.col("score") + restart)).alias("score"))
+    )
 
 
 def _moves(edges: DataFrame) -> DataFrame:
@@ -75,11 +77,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     )
-    links = materialize(links.distinct(), "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    members = F.explode(F.array("high", "low"))
-    return links.select(members.alias("node"), F.col("low").alias("component")).distinct()
+    with scratch_folder(edges.sparkSession, "links") as scratch:
+        links = scratch.store(links.distinct())
+        while not _only_stars(links):
+            links = scratch.store(_small_star(_large_star(links)))
+        members = links.select(F.explode(F.array("high", "low")), "low").toDF("node", "component")
+        return materialize(members.distinct(), "components")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalpulse.storage import materialize
+from pedalpulse.storage import materialize, scratch_folder
 
 _RIDGE_PENALTY = 1e-4
 _MAX_KMEANS_ITERATIONS = 100
@@ -45,13 +45,14 @@ def fit_linear(
     cells = examples.groupBy(*values).agg(
         F.avg(target.cast("double")).alias("label"), F.count("*").cast("double").alias("weight")
     )
-    cells = materialize(cells, "examples")
-    if cells.isEmpty():
-        return LinearModel(0.0, {})
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-4
     )
-    fitted = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
+    with scratch_folder(examples.sparkSession, "examples") as scratch:
+        cells = scratch.store(cells)
+        if cells.isEmpty():
+            return LinearModel(0.0, {})
+        fitted = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
     weights = dict(zip(features, map(float, fitted.coefficients), strict=True))
     return LinearModel(fitted.intercept, weights)
 

@@ -19,9 +19,13 @@ from pedalpulse.storage import checkpoint, materialize
 # A smaller group is quick in one task, whatever share of the rows it has.
 MIN_HOT_ROWS = 20_000
 
-_PROBE_FRACTION = 0.01
+# A smaller slice is not worth a task of its own.
+MIN_SLICE_ROWS = 5_000
+
+# The share of the rows from which the sizes of the groups are estimated.
+PROBE_FRACTION = 0.01
+
 _MIN_TASKS = 16
-_MIN_SLICE_ROWS = 5_000
 
 _GROUP, _SLICE, _PLACE, _ORIGIN = "_group", "_slice", "_place", "_origin"
 
@@ -156,7 +160,7 @@ def scan_groups(
 
     is_hot = F.xxhash64(*keys).isin(*hot)
     # Left to itself, Spark sizes slices by compressed bytes, of which near copies have hardly any.
-    count = min(_tasks(rows), sum(hot.values()) // _MIN_SLICE_ROWS + 1)
+    count = min(_tasks(rows), sum(hot.values()) // MIN_SLICE_ROWS + 1)
     hot_rows = rows.where(is_hot).withColumn(_GROUP, F.struct(*keys))
     sliced = materialize(_slice(hot_rows, [*keys, *order], count), "slices")
     from_slices = compute(sliced, partial(_scan_slices, count)).drop(_GROUP, _SLICE, _PLACE)
@@ -169,12 +173,12 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     There cannot be more such groups than tasks. Sizes are estimated from a sample: a misjudged
     group takes the other route to the same result.
     """
-    sample = rows.select(*keys).sample(_PROBE_FRACTION, seed=0)
+    sample = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
     sizes = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     task_share = sizes.select(F.sum("count") / _tasks(rows)).scalar()
     size = F.col("count")
-    hot = sizes.where((size > task_share) & (size >= MIN_HOT_ROWS * _PROBE_FRACTION))
-    return {key_hash: round(sampled / _PROBE_FRACTION) for key_hash, sampled in hot.collect()}
+    hot = sizes.where((size > task_share) & (size >= MIN_HOT_ROWS * PROBE_FRACTION))
+    return {key_hash: round(sampled / PROBE_FRACTION) for key_hash, sampled in hot.collect()}
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -115,7 +115,8 @@ STATION_DOCK_NEEDS = f"""
         bikes_needed + greatest(max(level), 0) AS docks_needed,
         docks_needed > dockcount AS needs_van
     FROM (
-        SELECT *, (sum(gain) OVER (PARTITION BY terminal, time::DATE ORDER BY time))::BIGINT AS level
+        SELECT *,
+            (sum(gain) OVER (PARTITION BY terminal, time::DATE ORDER BY time))::BIGINT AS level
         FROM {_DOCK_EVENTS})
     LEFT JOIN {KNOWN_STATIONS} ON id = terminal
     GROUP BY terminal, trip_day, dockcount"""

@@ -10,6 +10,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -22,21 +23,41 @@ def build_session(
 ) -> SparkSession:
     """Return a session with the defaults above, overridden by ``settings``.
 
-    The master, memory and shuffle sizes are left to ``spark-submit``. No result depends on this
-    function: the library computes in UTC on any session that it is given.
+    The master, memory and a cluster's shuffle sizes are left to ``spark-submit``. No result depends
+    on this function: the library computes in UTC on any session that it is given.
     """
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    _set_unchosen(spark, local_settings(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all tasks run in this machine's one JVM."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """Return one shuffle partition per core for a local session, where Spark's 200 are too many."""
+    if not is_local(spark):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
 
 
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, within the block, those ``settings`` that the session has not chosen itself."""
-    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unchosen:
-        spark.conf.set(key, settings[key])
+    unchosen = _set_unchosen(spark, settings)
     try:
         yield
     finally:
         for key in unchosen:
             spark.conf.unset(key)
+
+
+def _set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, settings[key])
+    return unchosen

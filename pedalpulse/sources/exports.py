@@ -44,14 +44,11 @@ def publish_csv(rows: DataFrame, path: str) -> None:
     target = Location(spark, path)
     if target.exists():
         raise FileExistsError(path)
-    draft = OwnFolder(spark, f"{target.parent.path}/_draft-{uuid.uuid4().hex}")
-    # A pattern such as ``*`` matches even a hidden folder, but never looks into a second one.
-    unpublished = draft.child("_unpublished")
-    try:
+    with OwnFolder(spark, f"{target.parent.path}/_draft-{uuid.uuid4().hex}") as draft:
+        # A pattern such as ``*`` matches even a hidden folder, but never looks into a second one.
+        unpublished = draft.child("_unpublished")
         csv_writer(rows).save(unpublished.path)
         unpublished.move_to(target)
-    finally:
-        draft.remove()
 
 
 def export_keyed_csv(rows: DataFrame, key: str, path: str) -> None:

@@ -1,13 +1,17 @@
 """Paths on any Hadoop file system, and scratch space that every executor can reach."""
 
 import atexit
+import shutil
 import tempfile
 import uuid
 from contextlib import suppress
+from typing import Self
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalpulse.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
@@ -66,17 +70,36 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder that did not exist before this run claimed it: the only kind that is removed."""
+    """A folder that did not exist before this run claimed it: the only kind that is removed.
+
+    Leaving a ``with`` block removes it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now into a new table in this folder, and return that table.
+
+        This cuts the lineage in a way that survives lost executors, and it shows Spark the true
+        size of the rows when it chooses how to join them.
+        """
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def remove(self) -> None:
         """Delete the folder and what this run wrote into it."""
         self._files.delete(self._path, True)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names in ``spark.checkpoint.dir``.
@@ -88,22 +111,24 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pedalpulse-"))
+    temporary = tempfile.mkdtemp(prefix="pedalpulse-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return a new path in the shared folder.
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """Claim a new folder in the shared folder.
 
-    Lazy results read from it for as long as the application lives. It is removed on exit if the
-    session asks for its checkpoints to be cleaned.
+    Use it in a ``with`` block unless a lazy result reads from it. Otherwise it stays until the
+    program exits, and goes then if the session asks for its checkpoints to be cleaned.
     """
     folder = OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
     if spark.conf.get(CLEANUP_SETTING, "false").lower() == "true":
         atexit.register(_remove_if_reachable, folder)
-    return folder.path
+    return folder
 
 
 def _remove_if_reachable(folder: OwnFolder) -> None:
@@ -112,16 +137,14 @@ def _remove_if_reachable(folder: OwnFolder) -> None:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` now into a scratch table, and return that table.
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """Return the path of a new :func:`scratch_folder`, where nothing exists yet."""
+    return scratch_folder(spark, label).path
 
-    This cuts the lineage in a way that survives lost executors, and it shows Spark the true size
-    of the rows when it chooses how to join them.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Store ``rows`` in a :func:`scratch_folder` of their own and return the stored table."""
+    return scratch_folder(rows.sparkSession, label).store(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

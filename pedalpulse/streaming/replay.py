@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpulse.sources.exports import csv_writer
-from pedalpulse.storage import Location, scratch_path
+from pedalpulse.storage import scratch_folder, scratch_path
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import StreamOptions
 
@@ -34,15 +34,16 @@ class Replay:
     """The rows of a table, written as ``text``, ``csv`` or ``parquet`` files and ready to land.
 
     A delivery is never divided between waves, but it is spread over many files, so that a huge
-    one is written and read by many tasks. The files hold all columns but ``file_id``.
+    one is written and read by many tasks. The files hold all columns but ``file_id``, and are
+    removed once a job has been fed the last of them.
     """
 
     def __init__(self, deliveries: DataFrame, file_format: str, waves: int = 2):
         if waves < 1:
             raise ValueError("waves must be at least 1")
         self._spark = deliveries.sparkSession
-        root = Location(self._spark, scratch_path(self._spark, "replay"))
-        staged, self._feed = root.child("staged"), root.child("feed")
+        self._folder = scratch_folder(self._spark, "replay")
+        staged, self._feed = self._folder.child("staged"), self._folder.child("feed")
 
         in_waves = deliveries.withColumn("wave", _wave_number(deliveries, waves)).drop("file_id")
         _WRITERS[file_format](in_waves).partitionBy("wave").save(staged.path)
@@ -58,20 +59,18 @@ class Replay:
         """The pattern for the job to watch."""
         return f"{self._feed.path}/wave-*"
 
-    def land_wave(self) -> bool:
-        """Let the next wave appear, all at once, as a new folder. False if none was left."""
-        if not self._waiting:
-            return False
-        staged, landed = self._waiting.pop(0)
-        staged.move_to(landed)
-        return True
-
     def feed(self, job: StreamJob, waves: int | None = None) -> DataFrame:
-        """Take ``job`` through the next ``waves``, or all, then stop it and return its result."""
+        """Take ``job`` through the next ``waves``, or all, then stop it and return its result.
+
+        A wave appears as a new folder, all at once, so the job never sees a half-written file.
+        """
         with job:
-            for _ in self._waiting[:waves]:
-                self.land_wave()
+            for staged, landed in self._waiting[:waves]:
+                staged.move_to(landed)
                 job.catch_up()
+        del self._waiting[:waves]
+        if not self._waiting:
+            self._folder.remove()
         return job.result()
 
     def run(self, start: StartJob) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from pedalpulse.session import fallback_settings
+from pedalpulse.session import fallback_settings, local_settings
 from pedalpulse.sources import quarantine
 from pedalpulse.sources.keyed_table import KeyedTable
 from pedalpulse.streaming.job import StreamJob
@@ -148,7 +148,7 @@ def _start(
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     # A query copies the session's settings when it starts.
-    with fallback_settings(spark, settings or {}):
+    with fallback_settings(spark, {**local_settings(spark), **(settings or {})}):
         return (
             writer.queryName(name)
             .option("checkpointLocation", f"{output}/checkpoint")

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "pedalpulse-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.session.timeZone": "Asia/Kathmandu",

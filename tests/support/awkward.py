@@ -86,6 +86,7 @@ def tables(seed=0, size=1500):
 
     def reading():
         kind = mostly(pick(["door", "temp"]), [None, "", "Door", "door ", "humidity"])
+        value = pick(_DOOR_VALUES if kind == "door" else _TEMPERATURES)
         micros = 1475960400000000 + pick(range(40)) * 2_500_000 + pick([0, 0, 999, 1000, 4 * 10**9])
         return (
             mostly(pick(range(60)), [None]),
@@ -93,7 +94,7 @@ def tables(seed=0, size=1500):
             kind,
             mostly(str(micros), [*_BAD_MICROS, "0", "1475960400000", "9" * 17]),
             mostly("String" if kind == "door" else "Double", [None, "string", "String"]),
-            mostly(pick(_DOOR_VALUES if kind == "door" else _TEMPERATURES), ODD_TEXTS + LINE_BREAKS),
+            mostly(value, ODD_TEXTS + LINE_BREAKS),
         )
 
     def action():
@@ -115,7 +116,8 @@ def tables(seed=0, size=1500):
         csv.writer(text).writerow(None if value in LINE_BREAKS else value for value in row)
         line = text.getvalue().rstrip("\r\n")
         cut = line[: pick(range(len(line)))]
-        return mostly(line, ["", "1,Bob,23", cut, f"{line},extra", f"x{line}", f'{line}"', f"{line},"])
+        altered = [cut, f"{line},extra", f"x{line}", f'{line}"', f"{line},"]
+        return mostly(line, ["", "1,Bob,23", *altered])
 
     def archive(lines, header=None):
         files = {file_id: [] if header is None else [header] for file_id in FILE_IDS}
@@ -138,7 +140,7 @@ def tables(seed=0, size=1500):
         "sensor_readings": delivered([*some(reading), (None,) * 6]),
         "people": some(person),
         "tokens": some(token),
-        "station_lines": archive(map(csv_line, STATIONS * 2), "1,Pier,1,1,1,Not a station,1/1/2014"),
+        "station_lines": archive(map(csv_line, STATIONS * 2), "1,Header,1,1,1,Town,1/1/2014"),
         "trip_lines": archive(map(csv_line, some(trip)), "Trip,Seconds,and so on"),
         "action_lines": archive(json_line(*row) for row in some(action)),
         "sensor_lines": archive(map(csv_line, some(reading))),

@@ -28,7 +28,10 @@ from tests.support.feeds import (
 
 @pytest.fixture
 def start(spark, feed, output):
-    return lambda job, options=ONE_BY_ONE, **more: job(spark, str(feed), str(output), options, **more)
+    def on_the_feed(job, options=ONE_BY_ONE, **more):
+        return job(spark, str(feed), str(output), options, **more)
+
+    return on_the_feed
 
 
 def test_report_takes_one_file_per_batch_and_prints_in_order(spark, start, feed, capsys):
@@ -67,7 +70,7 @@ def test_a_late_file_corrects_its_window_after_a_restart(start, feed, job):
 
 def test_fanout_runs_both_branches_at_once(spark, start, feed):
     with start(jobs.start_fanout, WATCHING) as job:
-        assert sorted(query.name for query in spark.streams.active) == ["branch_close", "branch_open"]
+        assert {query.name for query in spark.streams.active} == {"branch_close", "branch_open"}
         deliver_lines(feed / "1.json", *(action_line(at(1), a) for a in ("open", "close", "Close")))
         job.catch_up()
         for action in ("open", "close"):

@@ -42,7 +42,8 @@ def test_strict_ingest_fails_only_on_a_bad_line(spark, feed, output):
 
 
 def test_top_routes_breaks_ties_and_counts_bad_lines_of_all_days(spark, feed):
-    rides = [trip_line(1, route=route) for route in [(2, 1), (1, 2), (2, 2), (2, 2), (1, 3), (1, 9)]]
+    ridden = [(2, 1), (1, 2), (2, 2), (2, 2), (1, 3), (1, 9)]
+    rides = [trip_line(1, route=route) for route in ridden]
     other_day = [trip_line(1, start="8/30/2014 23:59"), trip_line("x", start="8/1/2014 1:00")]
     trips = deliver_lines(feed / "trips.csv", "header", *rides, *other_day)
     stations = deliver_lines(feed / "stations.csv", *STATION_FILE)
@@ -61,8 +62,8 @@ def test_distance_report_leaves_views_a_function_and_one_export(spark, feed, out
 
     assert_rows(report.rows.selectExpr("id", "round(distance_m)"), [(1, 111_195.0), (2, None)])
     assert spark.read.json(str(output)).count() == 2
-    sizes = [spark.table(view).count() for view in ("typed_stations", "typed_trips", "paired_trips")]
-    assert sizes == [3, 2, 2]
+    views = ("typed_stations", "typed_trips", "paired_trips")
+    assert [spark.table(view).count() for view in views] == [3, 2, 2]
     assert_rows(spark.sql("SELECT distance(1, 2, 1, 2)"), [(0.0,)])
 
 
@@ -84,13 +85,16 @@ def test_landmark_demand_over_many_batches_and_a_crash(spark, data_sets, feed, o
     data_dir = data_sets["awkward"]
     trips = rows_of(read_table(spark, data_dir, "trips").drop("file_id"))
     stations = table_path(data_dir, "stations")
+
+    def run():
+        locations = str(feed), str(output)
+        return jobs.start_landmark_demand(spark, *locations, ONE_BY_ONE, stations=stations).wait()
+
     for part in range(3):
         deliver_rows(feed / str(part), "trips", *trips[part::3])
-        job = jobs.start_landmark_demand(spark, str(feed), str(output), ONE_BY_ONE, stations=stations)
-        job.wait()
+        run()
         forget_last_commit(output)
-    job = jobs.start_landmark_demand(spark, str(feed), str(output), ONE_BY_ONE, stations=stations)
-    assert_matches_sql(job.wait().result(), data_dir, usage_sql.LANDMARK_DEMAND_STREAM)
+    assert_matches_sql(run().result(), data_dir, usage_sql.LANDMARK_DEMAND_STREAM)
 
 
 def test_analyses_give_the_same_on_typed_trips(spark, data_sets):

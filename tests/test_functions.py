@@ -80,8 +80,8 @@ def test_iso_instants_need_a_zone(check):
 
 def test_calendar_parts_are_utc_also_before_the_epoch(check):
     def parts(time):
-        hour_start = times.floor_time(time, times.HOUR)
-        return F.struct(times.utc_day(time), times.utc_hour(time), times.is_weekend(time), hour_start)
+        day, hour = times.utc_day(time), times.utc_hour(time)
+        return F.struct(day, hour, times.is_weekend(time), times.floor_time(time, times.HOUR))
 
     moments = [dt.datetime(1969, 12, 31, 23, 59, 59, 500), dt.datetime(2014, 8, 31, 23, 30)]
     cases = {

@@ -54,8 +54,9 @@ def test_an_unfinished_merge_is_invisible(open_table, rows, tmp_path):
     open_table().merge(rows(("a", 1, "kept")))
     open_table().merge(rows(("a", 2, "never committed")))
     (tmp_path / "merges-000002-000002" / "_SUCCESS").unlink()
+    failing = rows(("a", 3, "")).withColumn("key", F.raise_error("broken").cast("string"))
     with pytest.raises(Exception, match="broken"):
-        open_table().merge(rows(("a", 3, "")).withColumn("key", F.raise_error("broken").cast("string")))
+        open_table().merge(failing)
 
     open_table().merge(rows(("b", 1, "new")))
     assert_rows(open_table().read(), [("a", 1, "kept"), ("b", 1, "new")])

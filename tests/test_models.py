@@ -106,7 +106,7 @@ def test_usage_clusters(spark, data_sets, data_set):
         [row for row in fetch(data_sets[data_set], starts) if None not in row],
         columns=["terminal", "hour"],
     )
-    assert_rows(result.select("start_terminal", "trip_count"), hours.terminal.value_counts().items())
+    assert_rows(result.drop("cluster_id"), hours.terminal.value_counts().items())
     if data_set != "empty":
         profiles = pd.crosstab(hours.terminal, hours.hour, normalize="index")
         cluster = frame(result).set_index("start_terminal").cluster_id[profiles.index]
@@ -118,7 +118,11 @@ def test_usage_clusters(spark, data_sets, data_set):
 
 @pytest.mark.parametrize(
     "points",
-    [[[1.0, 0.0]] * 5, [[0.1, 0.9]] * 7 + [[0.3, 0.7]], [[0.0, 1.0]] * 999 + [[1e-6, 1.0], [1.0, 0.0]]],
+    [
+        [[1.0, 0.0]] * 5,
+        [[0.1, 0.9]] * 7 + [[0.3, 0.7]],
+        [[0.0, 1.0]] * 999 + [[1e-6, 1.0], [1.0, 0.0]],
+    ],
     ids=["one", "two", "three, two of them close"],
 )
 def test_few_distinct_points_get_a_cluster_each(spark, points):
@@ -157,7 +161,9 @@ def test_forecast_learns_neither_from_a_festival_nor_from_the_future(spark):
         start = dt.datetime(2014, 8, 4, hour) + dt.timedelta(days=day)
         return [(1, 60, start, None, 1, None, None, None, None, None, None)] * count
 
-    usual = [ride for day in range(28) for ride in rides(day, *((8, 4) if day % 7 < 5 else (13, 2)))]
+    usual = []
+    for day in range(28):
+        usual += rides(day, 8, 4) if day % 7 < 5 else rides(day, 13, 2)
     trips = literal_table(spark, usual + rides(27, 20, 500) + rides(29, 3, 500), TRIP)
     stations = literal_table(spark, [(1, "Pier", 0.0, 0.0, 9, "Town", None)], RAW_STATION)
 

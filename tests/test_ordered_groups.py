@@ -37,10 +37,8 @@ def events(request):
     hot = request.param
     rows = [(hot, time // 3, time // 7_000 % 2) for time in range(HOT_ROWS // 2)]
     rows += [(hot, 2_500, 1)] * (HOT_ROWS // 2)
-    rows += [
-        (draw.choice([hot, "a", "b", "", None]), draw.randrange(7_000), draw.choice([None, 0, 1, 5]))
-        for _ in range(400)
-    ]
+    keys, values = [hot, "a", "b", "", None], [None, 0, 1, 5]
+    rows += [(draw.choice(keys), draw.randrange(7_000), draw.choice(values)) for _ in range(400)]
     draw.shuffle(rows)
     return rows
 
@@ -133,12 +131,15 @@ def test_as_of_join_looks_back_across_slices(spark, table, events):
 def test_copies_are_numbered(spark):
     rows = [(7, None)] * HOT_ROWS + [(7, "a"), (None, None), (7, "a")]
     numbered = number_copies(literal_table(spark, rows, "id long, name string"))
-    assert_rows(numbered, [(*row, n + 1) for row, size in Counter(rows).items() for n in range(size)])
+    expected = [(*row, n + 1) for row, size in Counter(rows).items() for n in range(size)]
+    assert_rows(numbered, expected)
 
 
 def test_median_is_the_lower_middle(spark):
     histogram = [("hot", value * 3, 1 + value % 4) for value in range(HOT_ROWS)]
-    histogram += [("even", 1, 2), ("even", 9, 2), ("even", None, 50), ("none", None, 1), (None, 4, 1)]
+    histogram += [("even", 1, 2), ("even", 9, 2), ("even", None, 50)]
+    histogram += [("none", None, 1), (None, 4, 1)]
     hot = statistics.median_low(v for key, v, n in histogram if key == "hot" for _ in range(n))
     table = literal_table(spark, histogram, "key string, value int, n long")
-    assert_rows(weighted_median(table, ["key"], "value", "n"), [("hot", hot), ("even", 1), (None, 4)])
+    medians = weighted_median(table, ["key"], "value", "n")
+    assert_rows(medians, [("hot", hot), ("even", 1), (None, 4)])

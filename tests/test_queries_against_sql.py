@@ -2,6 +2,7 @@
 
 import pytest
 
+from pedalpulse.operators import ordered
 from pedalpulse.plans import (
     actions_sql,
     deliveries_sql,
@@ -13,6 +14,7 @@ from pedalpulse.plans import (
 )
 from pedalpulse.plans.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import plan_of
 
 SQL_MODULES = (
     actions_sql,
@@ -66,5 +68,24 @@ def test_query_matches_sql(spark, data_sets, data_set, name):
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bike_relocations",
+        "melting_door_state",
+        "overlapping_bike_rides",
+        "rider_type_profile",
+        "sensor_state_episodes",
+    ],
+)
+def test_query_matches_sql_when_its_groups_are_sliced(spark, data_sets, monkeypatch, name):
+    monkeypatch.setattr(ordered, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(ordered, "PROBE_FRACTION", 1.0)
+    result = QUERIES[name](spark, data_sets["awkward"])
+    assert "_slice" in plan_of(result)
+    assert_matches_sql(result, data_sets["awkward"], STATEMENTS[name])
+
+
 def test_no_query_goes_unchecked():
     assert set(QUERIES) - set(STATEMENTS) == TESTED_BY_THEIR_PROPERTIES

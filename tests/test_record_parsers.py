@@ -48,7 +48,11 @@ def test_station_line_problems(spark):
 
 
 def test_a_sensor_line_needs_its_time_and_all_its_fields(spark):
-    problems = {"1,Bob,23": "wrong_field_count", "1,2,door,,String,open": "bad_ev_ts", ",,,0,,": None}
+    problems = {
+        "1,Bob,23": "wrong_field_count",
+        "1,2,door,,String,open": "bad_ev_ts",
+        ",,,0,,": None,
+    }
     parsed = parse_csv(lines(spark, problems), SENSOR_CSV)
     assert_rows(parsed.select("line", "problem"), problems.items())
 

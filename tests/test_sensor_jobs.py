@@ -14,6 +14,7 @@ from pedalpulse.operators.records import literal_table
 from pedalpulse.schemas import RAW_READING, READING
 from pedalpulse.sensors import states
 from pedalpulse.sensors.synthetic import synthetic_readings
+from pedalpulse.streaming.dedup import first_copies, thin_copies
 from pedalpulse.streaming.sinks import loaded_table
 from tests.support.compare import assert_rows
 from tests.support.feeds import (
@@ -43,7 +44,8 @@ def run(spark, feed, output):
 
 
 def test_the_caller_may_supply_rules(spark):
-    rows = [reading(1, "temp", 0, "101"), reading(2, "humidity", 0, "80"), reading(3, "door", 0, "x")]
+    reported = {"temp": "101", "humidity": "80", "door": "open"}
+    rows = [reading(n, kind, 0, value) for n, (kind, value) in enumerate(reported.items(), 1)]
     rules = {
         "temp": lambda value: F.when(states.temperature(value) >= 100, "melting"),
         "humidity": lambda value: value.try_cast("int") > 70,
@@ -116,6 +118,12 @@ def test_copies_are_recognized_after_a_restart(run, feed, output):
     assert_rows(run(jobs.start_dedup).result(), [first, blank, differs])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flood = spark.range(100_000, numPartitions=4).select(F.when(F.col("id") == 7, "once"))
+    assert thin_copies(flood).count() < 20
+    assert_rows(first_copies(flood), [("once",), (None,)])
+
+
 def test_an_older_reading_never_replaces_a_newer_state(run, feed, output):
     door, temp = reading(5, "door", 9, "open"), reading(5, "temp", 9, "20")
     deliver_rows(feed / "1", "sensor_readings", door, temp)
