@@ -1,14 +1,33 @@
 """What the commands have in common."""
 
 import argparse
+import datetime as dt
 import inspect
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 Commands = argparse._SubParsersAction
 Run = Callable[[SparkSession, argparse.Namespace], None]
 
+# The parameters of jobs and queries that can be set from the command line.
+_SETTINGS: dict[str, dict[str, Any]] = {
+    "window": {"help": "the length of a window"},
+    "slide": {"help": "the time between the starts of windows"},
+    "lateness": {"help": "how far behind the feed a row may be and still count"},
+    "strict": {"help": "fail on a bad line", "action": "store_true"},
+    "separator": {"help": "the character between CSV fields"},
+    "stations": {"help": "the Parquet table of stations", "required": True, "default": None},
+    "day": {"help": "the day, as YYYY-MM-DD", "type": dt.date.fromisoformat},
+    "landmark": {"help": "the town, as it is listed"},
+    "station": {"help": "the name of the one station to look at"},
+    "count": {"help": "how many rows to give", "type": int},
+    "key": {"help": "the column whose values name the folders"},
+    "seed": {"help": "chooses the random values", "type": int},
+    "hold_pieces": {"help": "cache the paired trips in this many partitions", "type": int},
+}
+
 
 def summary(function: Callable[..., object]) -> str:
     """Return the first line of a function's docstring."""
@@ -30,3 +49,18 @@ def add_command(
         parser.add_argument(location, help=meaning)
     parser.set_defaults(run=run)
     return parser
+
+
+def offer_settings(command: argparse.ArgumentParser, function: Callable[..., object]) -> None:
+    """Give ``command`` an option for each setting that ``function`` takes, with its default."""
+    parameters = inspect.signature(function).parameters
+    offered = [name for name in parameters if name in _SETTINGS]
+    for name in offered:
+        details = {"default": parameters[name].default} | _SETTINGS[name]
+        command.add_argument(f"--{name.replace('_', '-')}", **details)
+    command.set_defaults(offered=offered)
+
+
+def settings(args: argparse.Namespace) -> dict[str, Any]:
+    """Return the values of the options from :func:`offer_settings`, as keyword arguments."""
+    return {name: getattr(args, name) for name in args.offered}

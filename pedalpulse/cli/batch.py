@@ -1,63 +1,59 @@
 """Commands for the batch jobs."""
 
-import datetime as dt
-from argparse import ArgumentParser, Namespace
+from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from pedalpulse.cli.arguments import Commands, add_command
+from pedalpulse.cli.arguments import Commands, add_command, offer_settings, settings
 from pedalpulse.jobs import bikeshare, people, sensors
 from pedalpulse.jobs.current_trips import CurrentTrips
-from pedalpulse.plans.defaults import FESTIVAL_DAY, MAIN_LANDMARK
 from pedalpulse.sensors.synthetic import synthetic_readings
 from pedalpulse.sources.quarantine import LoadedTable
+from pedalpulse.sources.tables import open_table
 
 _STATIONS = "station CSV files with a header, or a .parquet archive of their lines"
 _TRIPS = "trip CSV files with a header, or a .parquet archive of their lines"
+_TABLE = "a Parquet table"
 _NEW = "a folder that does not exist yet"
+_CURRENT = "the folder of the tables 'trips' and 'rejects'"
 _EXPORT = "the folder of the JSON export; an earlier export there is replaced"
 
 
 def add_commands(commands: Commands) -> None:
     """Add the batch commands to the command line."""
-    for name, run, files in (
-        ("ingest-stations", _ingest_stations, _STATIONS),
-        ("ingest-trips", _ingest_trips, _TRIPS),
-    ):
-        ingest = _reads_csv(add_command(commands, name, run, source=files, target=_NEW))
-        ingest.add_argument("--strict", action="store_true", help="fail on a bad line")
+    job = add_command(commands, "ingest-stations", _ingest_stations, source=_STATIONS, target=_NEW)
+    offer_settings(job, bikeshare.ingest_stations)
 
-    table = "the folder of the current trip table"
-    _reads_csv(add_command(commands, "upsert-trips", _upsert_trips, source=_TRIPS, table=table))
+    job = add_command(commands, "ingest-trips", _ingest_trips, source=_TRIPS, target=_NEW)
+    offer_settings(job, bikeshare.ingest_trips)
 
-    report = _reads_csv(add_command(commands, "landmark-report", _landmarks, stations=_STATIONS))
-    report.add_argument("--rows", type=int, default=1000, help="the most rows to print")
+    job = add_command(commands, "upsert-trips", _upsert_trips, source=_TRIPS, target=_CURRENT)
+    offer_settings(job, CurrentTrips.apply)
 
-    inputs = {"trips": _TRIPS, "stations": _STATIONS}
-    report = _reads_csv(add_command(commands, "top-routes", _top_routes, **inputs))
-    report.add_argument("--day", type=dt.date.fromisoformat, default=FESTIVAL_DAY, help="the day")
-    report.add_argument("--landmark", default=MAIN_LANDMARK, help="the town, as it is listed")
-    report.add_argument("--routes", type=int, default=10, help="how many routes to report")
+    job = add_command(commands, "landmark-report", _landmark_report, stations=_STATIONS)
+    offer_settings(job, bikeshare.landmark_report)
+    job.add_argument("--rows", type=int, default=1000, help="the most rows to print")
 
-    report = add_command(commands, "trip-distances", _distances, **inputs, export=_EXPORT)
-    _reads_csv(report).add_argument("--rows", type=int, default=20, help="the most rows to print")
+    job = add_command(commands, "top-routes", _top_routes, trips=_TRIPS, stations=_STATIONS)
+    offer_settings(job, bikeshare.top_routes_report)
 
-    add_command(commands, "export-trips", _export_trips, source="a Parquet table", export=_EXPORT)
+    job = add_command(
+        commands, "trip-distances", _distances, trips=_TRIPS, stations=_STATIONS, export=_EXPORT
+    )
+    offer_settings(job, bikeshare.distance_report)
+    job.add_argument("--rows", type=int, default=20, help="the most rows to print")
 
-    add_command(commands, "publish-readings", _publish, source="a Parquet table", target=_NEW)
+    add_command(commands, "export-trips", _export_trips, source=_TABLE, export=_EXPORT)
 
-    made_up = add_command(commands, "publish-synthetic", _publish_synthetic, target=_NEW)
-    made_up.add_argument("--start", type=int, default=1, help="the first id")
-    made_up.add_argument("--end", type=int, required=True, help="the id after the last")
-    made_up.add_argument("--seed", type=int, default=0, help="chooses the random values")
+    add_command(commands, "publish-readings", _publish_readings, source=_TABLE, target=_NEW)
 
-    export = add_command(commands, "export-people", _people, source="a Parquet table", target=_NEW)
-    export.add_argument("--key", default="age", help="the column whose values name the folders")
+    job = add_command(commands, "publish-synthetic", _publish_synthetic, target=_NEW)
+    offer_settings(job, synthetic_readings)
+    job.add_argument("--start", type=int, default=1, help="the first id")
+    job.add_argument("--end", type=int, required=True, help="the id after the last")
 
-
-def _reads_csv(command: ArgumentParser) -> ArgumentParser:
-    command.add_argument("--separator", default=",", help="the character between CSV fields")
-    return command
+    job = add_command(commands, "export-people", _export_people, source=_TABLE, target=_NEW)
+    offer_settings(job, people.export_people)
 
 
 def _print_load(table: LoadedTable) -> None:
@@ -66,62 +62,51 @@ def _print_load(table: LoadedTable) -> None:
 
 def _ingest_stations(spark: SparkSession, args: Namespace) -> None:
     """Load station files into a typed table and set bad lines aside."""
-    settings = {"separator": args.separator, "strict": args.strict}
-    _print_load(bikeshare.ingest_stations(spark, args.source, args.target, **settings))
+    _print_load(bikeshare.ingest_stations(spark, args.source, args.target, **settings(args)))
 
 
 def _ingest_trips(spark: SparkSession, args: Namespace) -> None:
     """Load trip files into a typed table and set bad lines aside."""
-    settings = {"separator": args.separator, "strict": args.strict}
-    _print_load(bikeshare.ingest_trips(spark, args.source, args.target, **settings))
+    _print_load(bikeshare.ingest_trips(spark, args.source, args.target, **settings(args)))
 
 
 def _upsert_trips(spark: SparkSession, args: Namespace) -> None:
     """Merge trip files into a table that holds the latest version of each trip."""
-    CurrentTrips(spark, args.table).apply(args.source, args.separator)
+    CurrentTrips(spark, args.target).apply(args.source, **settings(args))
 
 
-def _landmarks(spark: SparkSession, args: Namespace) -> None:
+def _landmark_report(spark: SparkSession, args: Namespace) -> None:
     """Print the total docks and the mean position of each landmark."""
-    bikeshare.landmark_report(spark, args.stations, separator=args.separator).show(args.rows)
+    bikeshare.landmark_report(spark, args.stations, **settings(args)).show(args.rows)
 
 
 def _top_routes(spark: SparkSession, args: Namespace) -> None:
     """Print the busiest routes inside one landmark on one day."""
-    bikeshare.top_routes_report(
-        spark,
-        args.trips,
-        args.stations,
-        day=args.day,
-        landmark=args.landmark,
-        count=args.routes,
-        separator=args.separator,
-    ).show(args.routes)
+    bikeshare.top_routes_report(spark, args.trips, args.stations, **settings(args)).show(args.count)
 
 
 def _distances(spark: SparkSession, args: Namespace) -> None:
     """Print the distances of trips and export the typed trips as JSON lines."""
-    bikeshare.distance_report(
-        spark, args.trips, args.stations, args.export, separator=args.separator
-    ).show(args.rows)
+    locations = args.trips, args.stations, args.export
+    bikeshare.distance_report(spark, *locations, **settings(args)).show(args.rows)
 
 
 def _export_trips(spark: SparkSession, args: Namespace) -> None:
     """Export a trip table as JSON lines with typed times."""
-    bikeshare.export_trips(spark.read.parquet(args.source), args.export)
+    bikeshare.export_trips(open_table(spark, args.source), args.export)
 
 
-def _publish(spark: SparkSession, args: Namespace) -> None:
+def _publish_readings(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of sensor readings as a new folder of headerless CSV."""
-    sensors.publish_readings(spark.read.parquet(args.source), args.target)
+    sensors.publish_readings(open_table(spark, args.source), args.target)
 
 
 def _publish_synthetic(spark: SparkSession, args: Namespace) -> None:
     """Publish made-up sensor readings as a new folder of headerless CSV, for a load test."""
-    readings = synthetic_readings(spark, args.start, args.end, seed=args.seed)
+    readings = synthetic_readings(spark, args.start, args.end, **settings(args))
     sensors.publish_readings(readings, args.target)
 
 
-def _people(spark: SparkSession, args: Namespace) -> None:
+def _export_people(spark: SparkSession, args: Namespace) -> None:
     """Export a table of people as headerless CSV, one folder per key value."""
-    people.export_people(spark.read.parquet(args.source), args.target, args.key)
+    people.export_people(open_table(spark, args.source), args.target, **settings(args))

@@ -1,24 +1,27 @@
-"""Commands for looking at stored tables."""
+"""Commands for looking at and looking after stored tables."""
 
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalpulse.cli.arguments import Commands, add_command, summary
+from pedalpulse.cli.arguments import Commands, add_command, offer_settings, settings, summary
 from pedalpulse.operators.selection import Condition, SortKey, preview, select
 from pedalpulse.plans.catalog import QUERIES
+from pedalpulse.sources.keyed_table import KeyedTable
+from pedalpulse.sources.tables import open_table
 
 
 def add_commands(commands: Commands) -> None:
-    """Add the commands ``query``, ``select`` and ``preview`` to the command line."""
+    """Add ``query``, ``select``, ``preview`` and ``compact`` to the command line."""
     query = commands.add_parser("query", help="Run a ready-made query over a data folder.")
     names = query.add_subparsers(dest="name", metavar="NAME", required=True)
     for name, function in QUERIES.items():
         folder = "the folder that holds the Parquet tables"
-        _gives_rows(add_command(names, name, _query, summary(function), data=folder))
+        command = _gives_rows(add_command(names, name, _query, summary(function), data=folder))
+        offer_settings(command, function)
 
     chosen = _gives_rows(add_command(commands, "select", _select, table="a Parquet table"))
-    chosen.add_argument("--columns", nargs="+", required=True, help="the columns to return")
+    chosen.add_argument("--columns", nargs="+", help="the columns to return, if not all")
     chosen.add_argument(
         "--where",
         nargs=3,
@@ -33,6 +36,8 @@ def add_commands(commands: Commands) -> None:
     first.add_argument("--rows", type=int, default=20, help="how many rows to print")
     first.add_argument("--whole", action="store_true", help="do not shorten long values")
 
+    add_command(commands, "compact", _compact, table="a table that jobs update; stop them first")
+
 
 def _gives_rows(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("--rows", type=int, default=20, help="the most rows to print")
@@ -48,16 +53,26 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    _deliver(QUERIES[args.name](spark, args.data, **settings(args)), args)
 
 
 def _select(spark: SparkSession, args: Namespace) -> None:
     """Select columns and rows of a table; values are compared and never read as SQL."""
     conditions = [Condition(*parts) for parts in args.where]
     order = [SortKey(key.removesuffix(":desc"), key.endswith(":desc")) for key in args.order_by]
-    _deliver(select(spark.read.parquet(args.table), args.columns, conditions, order), args)
+    table = open_table(spark, args.table)
+    _deliver(select(table, args.columns or table.columns, conditions, order), args)
 
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Print a few rows of a table."""
-    preview(spark.read.parquet(args.table), args.rows, shorten=not args.whole)
+    preview(open_table(spark, args.table), args.rows, shorten=not args.whole)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold an updated table into one folder and list the folders that are no longer needed."""
+    table = KeyedTable.find(spark, args.table)
+    if table is None:
+        raise SystemExit(f"{args.table} is not a table that jobs update")
+    table.compact()
+    print(*table.superseded(), sep="\n")

@@ -1,13 +1,12 @@
 """Commands for the streaming jobs."""
 
-import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from pedalpulse.cli.arguments import Commands, add_command, summary
+from pedalpulse.cli.arguments import Commands, add_command, offer_settings, settings, summary
 from pedalpulse.jobs import actions, bikeshare, sensors
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import DEFAULT_OPTIONS, StreamOptions
@@ -35,25 +34,13 @@ _JOBS = {
     "landmark-demand": (bikeshare.start_landmark_demand, _TABLE),
 }
 
-# A command offers those of these settings that its job takes, with the job's own defaults.
-_SETTINGS = {
-    "window": {"help": "the length of a window"},
-    "slide": {"help": "the time between the starts of windows"},
-    "lateness": {"help": "how far behind the feed a row may be and still count"},
-    "strict": {"help": "fail on a bad line", "action": "store_true"},
-    "stations": {"help": "the Parquet table of stations", "required": True, "default": None},
-}
-
 
 def add_commands(commands: Commands) -> None:
     """Add the streaming commands to the command line."""
     for name, (start, source) in _JOBS.items():
         run = partial(_run, start)
         command = add_command(commands, name, run, summary(start), source=source, output=_OUTPUT)
-        for setting, parameter in inspect.signature(start).parameters.items():
-            if setting in _SETTINGS:
-                details = {"default": parameter.default} | _SETTINGS[setting]
-                command.add_argument(f"--{setting}", **details)
+        offer_settings(command, start)
         _add_pacing(command)
 
 
@@ -78,5 +65,4 @@ def _add_pacing(command: ArgumentParser) -> None:
 
 def _run(start: Callable[..., StreamJob], spark: SparkSession, args: Namespace) -> None:
     options = StreamOptions(args.files_per_batch or None, args.once, args.interval, args.rows)
-    settings = {name: value for name, value in vars(args).items() if name in _SETTINGS}
-    start(spark, args.source, args.output, options, **settings).wait()
+    start(spark, args.source, args.output, options, **settings(args)).wait()

@@ -7,6 +7,7 @@ For the batch jobs, a ``source`` is CSV files with a header, or an archive of su
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from pedalpulse.schemas import RAW_TRIP, STATION, TRIP
 from pedalpulse.sources.csv_records import STATION_CSV, TRIP_CSV, read_csv
 from pedalpulse.sources.exports import export_json, read_json_export
 from pedalpulse.sources.quarantine import LoadedTable, load
+from pedalpulse.sources.tables import open_table
 from pedalpulse.storage import scratch_path
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import DEFAULT_OPTIONS, StreamOptions
@@ -42,7 +44,7 @@ class Report:
     bad_lines: dict[str, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, **inputs: LoadedTable) -> "Report":
+    def of(cls, rows: DataFrame, **inputs: LoadedTable) -> Self:
         """Make a report of ``rows`` that were computed from the named ``inputs``."""
         bad_lines = {name: table.rejects().count() for name, table in inputs.items()}
         for name, count in bad_lines.items():
@@ -150,11 +152,11 @@ def start_landmark_demand(
     stations: str,
     name: str = "landmark_demand",
 ) -> StreamJob:
-    """Count a growing table of raw trips per start landmark and hour, late trips included.
+    """Count a growing trip table per start landmark and hour, late trips included.
 
     ``stations`` is the Parquet table of stations. The job resumes when it is started again with
     the same ``output``.
     """
     trips = watch_table(spark, source, RAW_TRIP, options)
-    counted = demand.per_landmark_hour(trips, spark.read.parquet(stations))
+    counted = demand.per_landmark_hour(trips, open_table(spark, stations))
     return merge_counts(counted, output, options, name=name)

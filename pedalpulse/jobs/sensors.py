@@ -109,7 +109,7 @@ def start_sliding_counts(
     slide: str = "5 seconds",
     name: str = "sliding_sensor_counts",
 ) -> StreamJob:
-    """Count the states in a growing table of raw readings, in overlapping windows."""
+    """Count the states in a growing table of readings, in overlapping windows."""
     readings = watch_table(spark, source, RAW_READING, options)
     counted = states.state_window_counts(readings, window, slide)
     return sinks.merge_counts(counted, output, options, name=name)
@@ -123,7 +123,7 @@ def start_dedup(
     *,
     name: str = "distinct_readings",
 ) -> StreamJob:
-    """Pass on each reading in a growing table of raw readings once, however late a copy comes.
+    """Pass on each reading in a growing table of readings once, however late a copy comes.
 
     Every reading is remembered for good, so the state is kept on disk.
     """
@@ -139,7 +139,7 @@ def start_latest_states(
     *,
     name: str = "latest_sensor_states",
 ) -> StreamJob:
-    """Keep each machine's current door and temperature state from a growing table of raw readings.
+    """Keep each machine's current door and temperature state from a growing table of readings.
 
     The reading with the latest time wins, then the greatest id and value, whenever it arrives.
     The table itself is the state, so the stream holds none.

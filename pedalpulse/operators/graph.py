@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pedalpulse.operators.records import literal_table
 from pedalpulse.storage import materialize, scratch_folder
 
-_ITERATIONS_PER_TABLE = 5
+_ITERATIONS_PER_TABLE = 10
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

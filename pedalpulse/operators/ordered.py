@@ -14,6 +14,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pedalpulse.operators.partitioning import partition_in_order, shuffle_partitions
 from pedalpulse.storage import checkpoint, materialize
 
 # A smaller group is quick in one task, whatever share of the rows it has.
@@ -27,7 +28,7 @@ PROBE_FRACTION = 0.01
 
 _MIN_TASKS = 16
 
-_GROUP, _SLICE, _PLACE, _ORIGIN = "_group", "_slice", "_place", "_origin"
+_GROUP, _SLICE, _PLACE = "_group", "_slice", "_place"
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row
 
     Rows that tie take consecutive numbers. The table is shuffled once.
     """
-    sliced = checkpoint(_slice(rows, order, _shuffle_partitions(rows)))
+    sliced = checkpoint(_slice(rows, order, shuffle_partitions(rows)))
     sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(_PLACE).alias("first"))
     rows_before = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")
     # One row per shuffle partition, however large the table is.
@@ -181,27 +182,18 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key_hash: round(sampled / PROBE_FRACTION) for key_hash, sampled in hot.collect()}
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _tasks(rows: DataFrame) -> int:
-    return max(_shuffle_partitions(rows), _MIN_TASKS)
+    return max(shuffle_partitions(rows), _MIN_TASKS)
 
 
 def _slice(rows: DataFrame, order: Sequence[Column | str], count: int | None) -> DataFrame:
     """Cut ``rows`` into ``count`` ranges of ``order`` and note each row's range and place.
 
-    Without a count, Spark chooses it from the size of the rows. It samples the range bounds anew
-    for every action, so the result must be stored before it is read twice.
+    Spark samples the range bounds anew for every action, so the result must be stored before it
+    is read twice.
     """
-    # Where a row came from lets bounds fall inside a run of equal rows, which so stays as spread
-    # out as it was in the input. Unlike a random salt, it is the same when a lost task runs again.
-    ranges = [*order, _ORIGIN] if count is None else [count, *order, _ORIGIN]
     return (
-        rows.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*ranges)
-        .drop(_ORIGIN)
+        partition_in_order(rows, order, count)
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )

@@ -3,32 +3,36 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Fixed when Spark starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# Used unless the cluster or ``spark-submit`` has chosen otherwise.
+SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(
     app_name: str = "pedalpulse", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the defaults above, overridden by ``settings``.
+    """Return a session with the settings above, any of which ``settings`` may override.
 
     The master, memory and a cluster's shuffle sizes are left to ``spark-submit``. No result depends
     on this function: the library computes in UTC on any session that it is given.
     """
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
-    _set_unchosen(spark, local_settings(spark))
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    _set_unchosen(spark, SQL_DEFAULTS | local_settings(spark))
     return spark
 
 

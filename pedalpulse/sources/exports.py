@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pedalpulse.operators.partitioning import partition_in_order, shuffle_partitions
 from pedalpulse.operators.selection import require_columns
 from pedalpulse.sources.csv_records import DOUBLED_QUOTES
 from pedalpulse.storage import Location, OwnFolder
@@ -62,8 +63,9 @@ def export_keyed_csv(rows: DataFrame, key: str, path: str) -> None:
         raise FileExistsError(path)
     fields = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
     keyed = fields.withColumn(key, F.col(f"_{rows.columns.index(key)}"))
-    # Rebalancing brings a key's rows together, for few files, yet splits a very large key.
-    csv_writer(keyed.hint("rebalance", key)).partitionBy(key).save(path)
+    # Ranges bring a key's rows together, for few files, yet share a very large key among tasks.
+    spread = partition_in_order(keyed, [key], shuffle_partitions(rows))
+    csv_writer(spread).partitionBy(key).save(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, record: StructType) -> DataFrame:

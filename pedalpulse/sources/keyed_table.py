@@ -10,7 +10,7 @@ each key. From time to time the folders are folded into one.
 
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ from pedalpulse.operators.records import literal_table
 from pedalpulse.storage import Location, OwnFolder
 
 _FOLDER_NAME = re.compile(r"merges-(\d+)-(\d+)")
+_LAYOUT = "keyed_table"
 _MARK_COMMITS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -34,6 +35,21 @@ class _Span(NamedTuple):
         return f"merges-{self.first:06}-{self.last:06}"
 
 
+def _spans(root: Location) -> list[_Span]:
+    matches = map(_FOLDER_NAME.fullmatch, root.names())
+    return [_Span(int(match[1]), int(match[2])) for match in matches if match]
+
+
+def _current(root: Location) -> list[_Span]:
+    """Return, oldest first, the complete folders that no later one covers."""
+    current: list[_Span] = []
+    for span in sorted(_spans(root), key=lambda span: span.last, reverse=True):
+        covered = current and span.last >= current[0].first
+        if not covered and root.child(f"{span.folder}/_SUCCESS").exists():
+            current.insert(0, span)
+    return current
+
+
 class KeyedTable:
     """A stored table with one row per key: the one that is greatest in the ``version`` columns.
 
@@ -59,16 +75,26 @@ class KeyedTable:
         self._max_folders = max_folders
         self._written: dict[_Span, OwnFolder] = {}
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> Self | None:
+        """Open the table that some job has written at ``path``, if there is one."""
+        root = Location(spark, path)
+        current = _current(root)
+        if not current:
+            return None
+        schema = spark.read.parquet(root.child(current[0].folder).path).schema
+        return cls(spark, path, schema, **schema[0].metadata[_LAYOUT])
+
     def read(self) -> DataFrame:
         """Return the current row of every key."""
-        return self._read(self._current())
+        return self._read(_current(self._root))
 
     def merge(self, rows: DataFrame, *, one_per_key: bool = False) -> None:
         """Insert new keys and replace older rows. Promising ``one_per_key`` saves a shuffle."""
         if not one_per_key:
             rows = newest_per_key(rows, self._keys, self._version)
         self._write(rows)
-        current = self._current()
+        current = _current(self._root)
         if len(current) > self._max_folders:
             # The oldest folder is by far the largest. Rewriting it only once the others have caught
             # up keeps the cost of folding in proportion to the rows merged.
@@ -77,29 +103,16 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the table into one folder, which reads without a shuffle and in any Parquet tool."""
-        self._fold(self._current())
+        self._fold(_current(self._root))
 
     def superseded(self) -> list[str]:
         """Return the folded or unfinished folders, which may be deleted while no job is writing.
 
         A running job clears away its own; these are what earlier runs left behind.
         """
-        unused = set(self._spans()) - set(self._current())
+        unused = set(_spans(self._root)) - set(_current(self._root))
         return [self._root.child(span.folder).path for span in sorted(unused)]
 
-    def _spans(self) -> list[_Span]:
-        matches = map(_FOLDER_NAME.fullmatch, self._root.names())
-        return [_Span(int(match[1]), int(match[2])) for match in matches if match]
-
-    def _current(self) -> list[_Span]:
-        """Return, oldest first, the complete folders that no later one covers."""
-        current: list[_Span] = []
-        for span in sorted(self._spans(), key=lambda span: span.last, reverse=True):
-            covered = current and span.last >= current[0].first
-            if not covered and self._root.child(f"{span.folder}/_SUCCESS").exists():
-                current.insert(0, span)
-        return current
-
     def _read(self, spans: Sequence[_Span]) -> DataFrame:
         if not spans:
             return literal_table(self._spark, [], self._schema)
@@ -108,16 +121,19 @@ class KeyedTable:
         return rows if len(spans) == 1 else newest_per_key(rows, self._keys, self._version)
 
     def _write(self, rows: DataFrame, first: int | None = None) -> None:
-        number = max((span.last for span in self._spans()), default=0) + 1
+        number = max((span.last for span in _spans(self._root)), default=0) + 1
         span = _Span(first or number, number)
         folder = OwnFolder(self._spark, self._root.child(span.folder).path)
-        rows.select(*self._schema.names).write.options(**_MARK_COMMITS).parquet(folder.path)
+        # The files say how they are to be read, in the metadata of their first column.
+        layout = {_LAYOUT: {"keys": list(self._keys), "version": list(self._version)}}
+        described = rows.select(*self._schema.names).withMetadata(self._schema[0].name, layout)
+        described.write.options(**_MARK_COMMITS).parquet(folder.path)
         self._written[span] = folder
 
     def _fold(self, spans: Sequence[_Span]) -> None:
         if len(spans) < 2:
             return
         # Folders go one fold after they were replaced, which lets their readers finish.
-        for span in set(self._written) - set(self._current()):
+        for span in set(self._written) - set(_current(self._root)):
             self._written.pop(span).remove()
         self._write(self._read(spans), spans[0].first)

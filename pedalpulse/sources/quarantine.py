@@ -38,6 +38,13 @@ def with_status(parsed: DataFrame, record: StructType, *, strict: bool = False)
     )
 
 
+def without_rejects(table: DataFrame) -> DataFrame:
+    """Return the records if ``table`` is laid out by :func:`with_status`, else all of it."""
+    if not {STATUS, *REJECT_COLUMNS} <= set(table.columns):
+        return table
+    return table.where(F.col(STATUS) == GOOD).drop(STATUS, *REJECT_COLUMNS)
+
+
 @dataclass(frozen=True)
 class LoadedTable:
     """A Parquet table with typed records under ``status=good`` and raw lines under ``status=bad``.

@@ -1,13 +1,15 @@
-"""The Parquet tables of a data folder, each stored as ``NAME.parquet``.
+"""Stored Parquet tables.
 
-``file_id`` is the delivered file that a row came in; a greater one arrived later. The ``*_lines``
-tables archive raw deliveries line by line.
+A data folder holds each of ``TABLES`` as ``NAME.parquet``. ``file_id`` is the delivered file that a
+row came in; a greater one arrived later. The ``*_lines`` tables archive raw deliveries by line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from pedalpulse import schemas
+from pedalpulse.sources.keyed_table import KeyedTable
+from pedalpulse.sources.quarantine import without_rejects
 
 TABLES = {
     "stations": schemas.RAW_STATION,
@@ -36,3 +38,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read any table: the current rows if jobs update it, the records if an ingest wrote it."""
+    keyed = KeyedTable.find(spark, path)
+    return keyed.read() if keyed else without_rejects(spark.read.parquet(path))

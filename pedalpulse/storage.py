@@ -43,6 +43,10 @@ class Location:
         """Tell whether anything is stored here."""
         return self._files.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Tell whether anything is stored here, taking the path as a pattern."""
+        return bool(self._files.globStatus(self._path))
+
     def is_file(self) -> bool:
         """Tell whether this is an existing file, as opposed to a folder or a pattern."""
         return self._files.isFile(self._path)

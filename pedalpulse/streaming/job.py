@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +25,7 @@ class StreamJob:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self) -> "StreamJob":
+    def wait(self) -> Self:
         """Block until all queries have ended. The first failure stops the rest and is raised."""
         with self:
             running = list(self.queries)
@@ -37,7 +38,7 @@ class StreamJob:
         for query in self.queries:
             query.stop()
 
-    def __enter__(self) -> "StreamJob":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:

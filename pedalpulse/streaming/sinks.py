@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from pedalpulse.session import fallback_settings, local_settings
+from pedalpulse.operators.partitioning import shuffle_partitions
+from pedalpulse.session import fallback_settings, is_local, local_settings
 from pedalpulse.sources import quarantine
 from pedalpulse.sources.keyed_table import KeyedTable
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import StreamOptions
 
-# For state that grows with the rows: it lives on the executors' disks instead of their heaps, a
-# batch uploads only its changes, and no lookup is spent on counting the keys.
+# The default on a cluster, and wherever state grows with the rows. State lives on the executors'
+# disks instead of their heaps, a batch uploads only its changes, and keys are not counted.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,6 +34,9 @@ STATE_ON_DISK = {
 # In update mode a batch without input has nothing to write; old state goes with the next batch.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# A batch changes few counts; thousands of state partitions should not each write a file of them.
+_MAX_FILES_PER_UPDATE = 64
+
 _console = threading.Lock()
 
 
@@ -90,12 +94,15 @@ def merge_into_table(
 ) -> StreamJob:
     """Merge each batch into a :class:`KeyedTable`, which SQL can query as the view ``name``.
 
-    With a ``report_order``, the table's first rows in that order are printed after each batch.
+    ``one_per_key`` says that ``rows`` are an aggregate by ``keys``. With a ``report_order``, the
+    table's first rows in that order are printed after each batch.
     """
     spark = rows.sparkSession
     table = KeyedTable(spark, _table_path(output), rows.schema, keys, version)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if one_per_key and shuffle_partitions(batch) > _MAX_FILES_PER_UPDATE:
+            batch = batch.repartition(_MAX_FILES_PER_UPDATE, *keys)
         table.merge(batch, one_per_key=one_per_key)
         current = table.read()
         current.createOrReplaceTempView(name)
@@ -147,8 +154,9 @@ def _start(
     name: str,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
+    defaults = local_settings(spark) if is_local(spark) else STATE_ON_DISK
     # A query copies the session's settings when it starts.
-    with fallback_settings(spark, {**local_settings(spark), **(settings or {})}):
+    with fallback_settings(spark, {**defaults, **(settings or {})}):
         return (
             writer.queryName(name)
             .option("checkpointLocation", f"{output}/checkpoint")

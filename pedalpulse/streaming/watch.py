@@ -4,12 +4,14 @@ Inside a watched folder, names that start with ``_`` or ``.`` are ignored, so a
 under such a name and rename when it is done.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pedalpulse.sources.exports import CSV_DIALECT
+from pedalpulse.sources.quarantine import without_rejects
 from pedalpulse.storage import Location
 from pedalpulse.streaming.options import StreamOptions
 
@@ -36,12 +38,29 @@ def watch_published_csv(
 def watch_table(
     spark: SparkSession, source: str, record: StructType, options: StreamOptions
 ) -> DataFrame:
-    """Stream the ``record`` columns of a Parquet table that grows by whole files."""
+    """Stream the ``record`` columns of a Parquet table that grows by whole files.
+
+    The table may be the output of an ingest job: its times stay typed and its bad lines are left
+    out. A table without files yet is expected to have the types of ``record``.
+    """
+    schema = _stored_schema(spark, source) or record
     table = Location(spark, source)
     if table.is_file():
         # Spark watches folders and patterns only, so a single file goes in as a pattern.
         source = f"{table.parent.path}/{{{table.name}}}"
-    return _reader(spark, options).schema(record).parquet(source).select(*record.names)
+    rows = _reader(spark, options).schema(schema).parquet(source)
+    return without_rejects(rows).select(*record.names)
+
+
+def _stored_schema(spark: SparkSession, source: str) -> StructType | None:
+    if not Location(spark, source).matches_anything():
+        return None
+    try:
+        return spark.read.parquet(source).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def _reader(spark: SparkSession, options: StreamOptions) -> DataStreamReader:

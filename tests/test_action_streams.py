@@ -11,7 +11,7 @@ from pedalpulse.plans.actions import action_counts_bounded_state
 from pedalpulse.plans.shared_sql import window
 from pedalpulse.schemas import ACTION
 from pedalpulse.streaming.options import StreamOptions
-from pedalpulse.streaming.sinks import loaded_table
+from pedalpulse.streaming.sinks import STATE_ON_DISK, loaded_table
 from tests.support.compare import assert_rows, duck, rows_of
 from tests.support.feeds import (
     ALL_AT_ONCE,
@@ -24,6 +24,7 @@ from tests.support.feeds import (
     deliver_rows,
     forget_last_commit,
 )
+from tests.support.plans import settings
 
 
 @pytest.fixture
@@ -132,6 +133,16 @@ def test_a_replayed_batch_leaves_the_stored_counts_unchanged(start, feed, output
     assert_rows(again.result(), expected)
 
 
+def test_counts_with_the_settings_of_a_cluster(spark, start, feed, output):
+    moments = [at(3 * n) for n in range(500)]
+    with settings(spark, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": "80"}):
+        for delivery in ("1", "2"):
+            deliver_rows(feed / delivery, "actions", *((moment, "open") for moment in moments))
+            job = start(jobs.start_stored_counts).wait()
+    assert_rows(job.result().select("window_start", "event_count"), [(m, 2) for m in moments])
+    assert len(list((output / "table" / "merges-000002-000002").glob("part-*"))) <= 64
+
+
 def test_old_windows_are_forgotten_but_stay_in_the_table(start, feed):
     deliver_rows(feed / "1", "actions", (at(1), "open"), (at(2), "open"), (None, "open"))
     for hour in range(1, 5):

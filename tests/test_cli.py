@@ -94,17 +94,38 @@ def test_synthetic_readings_can_be_counted(run, feed, output):
         ("landmark-demand", "trips", ["--stations"]),
     ],
 )
-def test_streams_store_rows(spark, run, table, feed, output, command, source, flags):
+def test_streams_store_rows(run, table, feed, output, command, source, flags):
     deliver_lines(feed / "json" / "1", action_line(at(1), "close"))
     deliver_lines(feed / "csv" / "1", "1,1,door,0,String,open")
     location = feed / source if (feed / source).exists() else table(source)
     values = [table("stations")] if flags == ["--stations"] else []
     run(command, location, output, "--once", *flags, *values)
-    assert spark.read.parquet(*map(str, (output / "table").rglob("*.parquet"))).count() > 0
+    assert cells(run("preview", output / "table"))
+
+
+def test_jobs_read_the_tables_of_other_jobs(run, feed, output):
+    ingested, latest = output / "ingested", output / "latest"
+    for number, value in enumerate(["open", "close"]):
+        deliver_lines(feed / str(number), f"1,7,door,{number}000000,String,{value}", "1,Bob,23")
+        run("ingest-readings", feed, ingested, "--once")
+        run("latest-sensor-states", ingested / "table", latest, "--once")
+
+    def current():
+        return cells(run("select", latest / "table", "--columns", "sensor", "s_value"))
+
+    assert current() == [["7", "close"]]
+    assert "merges-000001-000001" in run("compact", latest / "table")
+    assert current() == [["7", "close"]]
+
+    run("publish-readings", ingested / "table", output / "again.csv")
+    lines = "".join(part.read_text() for part in (output / "again.csv").glob("part-*")).split()
+    assert sorted(lines) == ["1,7,door,0,String,open", "1,7,door,1000000,String,close"]
 
 
 def test_exploring(spark, run, table, data_sets, output):
     assert len(cells(run("query", "landmark_dock_stats", data_sets["sf0.001"], "--rows", 3))) == 3
+    assert cells(run("query", "route_counts", data_sets["sf0.001"], "--day", "2014-08-05"))
+    assert not cells(run("query", "route_counts", data_sets["sf0.001"], "--landmark", "Nowhere"))
     run("query", "trip_quality_report", data_sets["sf0.001"], "--output", output)
     assert spark.read.parquet(str(output)).count() == 8
     assert len(cells(run("preview", table("trips"), "--rows", 2, "--whole"))) == 2
