@@ -55,10 +55,17 @@ def _busiest_first() -> list[Column | str]:
     return [F.desc("trip_count"), *ROUTE]
 
 
-def busiest(route_counts: DataFrame, count: int = 10) -> DataFrame:
-    """Rank the ``count`` busiest routes from ``place`` 1; ties go to the smaller terminals."""
-    leaders = route_counts.orderBy(*_busiest_first()).limit(count)
-    return top_per_group(leaders, [], _busiest_first(), count).select("place", *leaders.columns)
+def busiest(
+    trips: DataFrame, stations: DataFrame, day: dt.date, landmark: str, count: int = 10
+) -> DataFrame:
+    """Rank the ``count`` busiest routes of :func:`per_route`; ties go to the smaller terminals."""
+    counted = (
+        _inside_landmark(trips, stations, day, landmark)
+        .groupBy("start_landmark", *ROUTE)
+        .agg(F.sum("pairings").alias("trip_count"))
+    )
+    ranked = top_per_group(counted, ["start_landmark"], _busiest_first(), count)
+    return ranked.select("place", *ROUTE, "trip_count").orderBy("place")
 
 
 def busiest_per_day(trips: DataFrame, stations: DataFrame, count: int = 10) -> DataFrame:

@@ -1,13 +1,18 @@
 """The command line: one command per job."""
 
 import argparse
+import signal
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from pedalpulse.cli import batch, explore, streams
 from pedalpulse.session import build_session
 
+# What wrong locations, names and values raise. Their message says more than a traceback.
+_MISTAKES = (AnalysisException, FileExistsError, ValueError)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """Return the parser for all commands."""
@@ -25,4 +30,17 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or in a session of its own."""
     args = build_parser().parse_args(argv)
-    args.run(spark or build_session(f"pedalpulse {args.command}"), args)
+    name = f"pedalpulse {args.command}"
+    try:
+        args.run(spark or _own_session(name), args)
+    except _MISTAKES as error:
+        raise SystemExit(f"{name}: {error}") from error
+    except KeyboardInterrupt:
+        raise SystemExit(f"{name}: interrupted") from None
+
+
+def _own_session(name: str) -> SparkSession:
+    spark = build_session(name)
+    # PySpark's handler for Ctrl-C calls the JVM, which fails if it interrupts another such call.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
+    return spark

@@ -18,7 +18,7 @@ _SETTINGS: dict[str, dict[str, Any]] = {
     "lateness": {"help": "how far behind the feed a row may be and still count"},
     "strict": {"help": "fail on a bad line", "action": "store_true"},
     "separator": {"help": "the character between CSV fields"},
-    "stations": {"help": "the Parquet table of stations", "required": True, "default": None},
+    "stations": {"help": "the Parquet table of stations"},
     "day": {"help": "the day, as YYYY-MM-DD", "type": dt.date.fromisoformat},
     "landmark": {"help": "the town, as it is listed"},
     "station": {"help": "the name of the one station to look at"},
@@ -56,8 +56,9 @@ def offer_settings(command: argparse.ArgumentParser, function: Callable[..., obj
     parameters = inspect.signature(function).parameters
     offered = [name for name in parameters if name in _SETTINGS]
     for name in offered:
-        details = {"default": parameters[name].default} | _SETTINGS[name]
-        command.add_argument(f"--{name.replace('_', '-')}", **details)
+        default = parameters[name].default
+        need = {"required": True} if default is inspect.Parameter.empty else {"default": default}
+        command.add_argument(f"--{name.replace('_', '-')}", **need, **_SETTINGS[name])
     command.set_defaults(offered=offered)
 
 

@@ -101,8 +101,8 @@ def top_routes_report(
     # Every line is checked, but only the bad ones and that day's trips need to be kept.
     parsed = read_csv(spark, trip_source, TRIP_CSV, separator)
     trips = load(parsed, TRIP, scratch_path(spark, "trips"), wanted=starts_on(parsed, day))
-    counted = routes.per_route(trips.records(), stations.records(), day, landmark)
-    return Report.of(routes.busiest(counted, count), trips=trips, stations=stations)
+    ranked = routes.busiest(trips.records(), stations.records(), day, landmark, count)
+    return Report.of(ranked, trips=trips, stations=stations)
 
 
 def distance_report(

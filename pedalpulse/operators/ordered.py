@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pedalpulse.operators.partitioning import partition_in_order, shuffle_partitions
+from pedalpulse.operators.records import literal_table
 from pedalpulse.storage import checkpoint, materialize
 
 # A smaller group is quick in one task, whatever share of the rows it has.
@@ -120,11 +121,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row
     Rows that tie take consecutive numbers. The table is shuffled once.
     """
     sliced = checkpoint(_slice(rows, order, shuffle_partitions(rows)))
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(_PLACE).alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")
+    extents = sliced.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*"))
     # One row per shuffle partition, however large the table is.
-    shifts = sizes.select(_SLICE, (rows_before - F.col("first") + 1).alias("_shift"))
-    numbered = sliced.join(F.broadcast(shifts), _SLICE)
+    shifts, next_number = [], 1
+    for slice_no, first_place, size in sorted(extents.collect()):
+        shifts.append((slice_no, next_number - first_place))
+        next_number += size
+    shift_table = literal_table(rows.sparkSession, shifts, f"{_SLICE} int, _shift long")
+    numbered = sliced.join(F.broadcast(shift_table), _SLICE)
     return numbered.select((F.col(_PLACE) + F.col("_shift")).alias(name), *rows.columns)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from pedalpulse.operators.partitioning import partition_in_order, shuffle_partitions
 from pedalpulse.operators.selection import require_columns
 from pedalpulse.sources.csv_records import DOUBLED_QUOTES
-from pedalpulse.storage import Location, OwnFolder
+from pedalpulse.storage import Location, draft_of
 
 # RFC 4180: a quote is escaped by doubling it, and a quoted field may hold line breaks.
 CSV_DIALECT = {"sep": ",", "lineSep": "\n", "multiLine": "true", **DOUBLED_QUOTES}
@@ -41,15 +41,8 @@ def publish_csv(rows: DataFrame, path: str) -> None:
     The folder is filled under a hidden name and then renamed, so a consumer that watches its
     parent never sees it half written.
     """
-    spark = rows.sparkSession
-    target = Location(spark, path)
-    if target.exists():
-        raise FileExistsError(path)
-    with OwnFolder(spark, f"{target.parent.path}/_draft-{uuid.uuid4().hex}") as draft:
-        # A pattern such as ``*`` matches even a hidden folder, but never looks into a second one.
-        unpublished = draft.child("_unpublished")
-        csv_writer(rows).save(unpublished.path)
-        unpublished.move_to(target)
+    with draft_of(rows.sparkSession, path) as draft:
+        csv_writer(rows).save(draft)
 
 
 def export_keyed_csv(rows: DataFrame, key: str, path: str) -> None:
@@ -59,13 +52,12 @@ def export_keyed_csv(rows: DataFrame, key: str, path: str) -> None:
     lost to the rules for folder names.
     """
     require_columns(rows, [key])
-    if Location(rows.sparkSession, path).exists():
-        raise FileExistsError(path)
     fields = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
     keyed = fields.withColumn(key, F.col(f"_{rows.columns.index(key)}"))
     # Ranges bring a key's rows together, for few files, yet share a very large key among tasks.
     spread = partition_in_order(keyed, [key], shuffle_partitions(rows))
-    csv_writer(spread).partitionBy(key).save(path)
+    with draft_of(rows.sparkSession, path) as draft:
+        csv_writer(spread).partitionBy(key).save(draft)
 
 
 def read_csv_export(spark: SparkSession, path: str, record: StructType) -> DataFrame:

@@ -11,10 +11,14 @@ from pyspark.sql.types import StringType, StructType
 
 from pedalpulse import schemas
 from pedalpulse.session import fallback_settings
+from pedalpulse.storage import draft_of
 
 STATUS, GOOD, BAD = "status", "good", "bad"
 REJECT_COLUMNS = ("origin", "problem", "line")
 
+# With a file open for either status, a task need not sort its rows by status first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def good_records(parsed: DataFrame, record: StructType) -> DataFrame:
     """Return the records of the lines that have no problem."""
@@ -82,7 +86,6 @@ def load(
     spark = parsed.sparkSession
     if wanted is not None:
         parsed = parsed.where(F.col("problem").isNotNull() | wanted)
-    # With a file open for either status, a task need not sort its rows by status first.
-    with fallback_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
-        with_status(parsed, record, strict=strict).write.partitionBy(STATUS).parquet(path)
+    with draft_of(spark, path) as draft, fallback_settings(spark, _UNSORTED_WRITE):
+        with_status(parsed, record, strict=strict).write.partitionBy(STATUS).parquet(draft)
     return LoadedTable(spark, path, record)

@@ -4,7 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from typing import Self
 
 from py4j.protocol import Py4JError
@@ -43,6 +44,11 @@ class Location:
         """Tell whether anything is stored here."""
         return self._files.exists(self._path)
 
+    def require_new(self) -> None:
+        """Raise ``FileExistsError`` if anything is stored here."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} already exists")
+
     def matches_anything(self) -> bool:
         """Tell whether anything is stored here, taking the path as a pattern."""
         return bool(self._files.globStatus(self._path))
@@ -67,8 +73,7 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         """Rename to ``target``, which must be new. Atomic on HDFS and on local disk."""
-        if target.exists():
-            raise FileExistsError(target.path)
+        target.require_new()
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -81,8 +86,7 @@ class OwnFolder(Location):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(self.path)
+        self.require_new()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now into a new table in this folder, and return that table.
@@ -105,6 +109,22 @@ class OwnFolder(Location):
         self.remove()
 
 
+@contextmanager
+def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden path to write to, which becomes the new folder ``path`` if the block succeeds.
+
+    Nobody sees the folder half written, and a failed job can simply be run again. An existing
+    ``path`` raises ``FileExistsError`` before anything is written.
+    """
+    target = Location(spark, path)
+    target.require_new()
+    with OwnFolder(spark, f"{target.parent.path}/_draft-{uuid.uuid4().hex}") as hidden:
+        # A pattern such as ``*`` matches even a hidden folder, but never looks into a second one.
+        draft = hidden.child("_unfinished")
+        yield draft.path
+        draft.move_to(target)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names in ``spark.checkpoint.dir``.
 

@@ -1,5 +1,6 @@
 """A running streaming job."""
 
+import time
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,11 @@ class StreamJob:
         with self:
             running = list(self.queries)
             while running:
-                running = [q for q in running if not q.awaitTermination(_POLL_SECONDS)]
+                # Sleeping here and not in the JVM lets Ctrl-C through cleanly.
+                time.sleep(_POLL_SECONDS)
+                for ended in [query for query in running if not query.isActive]:
+                    ended.awaitTermination()
+                    running.remove(ended)
         return self
 
     def stop(self) -> None:

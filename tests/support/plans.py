@@ -9,6 +9,13 @@ def plan_of(rows):
     return utils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def assert_scalable(plan, *, calls_python=False):
+    """Assert that a plan pairs no rows blindly and leaves the JVM only if meant to, in batches."""
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    assert ("Python" in plan) == calls_python
+    assert "BatchEvalPython" not in plan
+
+
 @contextmanager
 def settings(spark, changes):
     """Run the block with some session settings changed."""

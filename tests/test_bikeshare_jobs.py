@@ -33,12 +33,13 @@ def test_station_ingest_with_another_separator(spark, feed, output):
     assert_rows(table.rejects(), [(f"file:{path}", "wrong_field_count", "x;y")])
 
 
-def test_strict_ingest_fails_only_on_a_bad_line(spark, feed, output):
+def test_strict_ingest_fails_on_a_bad_line_and_can_be_retried(spark, feed, output):
     deliver_lines(feed / "a.csv", "header", trip_line(1), "")
     assert jobs.ingest_trips(spark, str(feed), f"{output}/1", strict=True).records().count() == 1
     deliver_lines(feed / "b.csv", "header", trip_line(2, start="2/30/2014 1:00"))
     with pytest.raises(Exception, match="bad_start_date in .*b.csv"):
         jobs.ingest_trips(spark, str(feed), f"{output}/2", strict=True)
+    assert jobs.ingest_trips(spark, str(feed), f"{output}/2").rejects().count() == 1
 
 
 def test_top_routes_breaks_ties_and_counts_bad_lines_of_all_days(spark, feed):

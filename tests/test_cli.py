@@ -136,7 +136,17 @@ def test_exploring(spark, run, table, data_sets, output):
     assert durations == sorted(durations, reverse=True) and 0 < durations[0] < 600
 
 
-def test_a_missing_argument_is_reported_before_spark_starts(capsys):
+@pytest.mark.parametrize(
+    ("command", "missing"), [("landmark-demand", "--stations"), ("top-routes", "--day, --landmark")]
+)
+def test_a_missing_argument_is_reported_before_spark_starts(capsys, command, missing):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["landmark-demand", "source", "output"])
-    assert "--stations" in capsys.readouterr().err
+        build_parser().parse_args([command, "one location", "another"])
+    assert f"required: {missing}" in capsys.readouterr().err
+
+
+def test_mistakes_end_with_a_plain_message(run, stations, feed, output):
+    with pytest.raises(SystemExit, match="ingest-stations: .* already exists"):
+        run("ingest-stations", stations, feed)
+    with pytest.raises(SystemExit, match="ingest-stations: .* does not exist"):
+        run("ingest-stations", feed / "nowhere", output)

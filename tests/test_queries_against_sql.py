@@ -14,7 +14,7 @@ from pedalpulse.plans import (
 )
 from pedalpulse.plans.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
-from tests.support.plans import plan_of
+from tests.support.plans import assert_scalable, plan_of
 
 SQL_MODULES = (
     actions_sql,
@@ -65,6 +65,7 @@ def test_query_matches_sql(spark, data_sets, data_set, name):
     data_dir = data_sets[data_set]
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[name], ordered=name in DELIVERED_IN_ORDER)
+    assert_scalable(plan_of(result), calls_python=name == "custom_function_distance")
     assert not spark.streams.active
 
 

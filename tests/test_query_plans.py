@@ -6,7 +6,7 @@ import pytest
 
 from pedalpulse.plans.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
-from tests.support.plans import plan_of, settings
+from tests.support.plans import assert_scalable, plan_of, settings
 from tests.test_queries_against_sql import STATEMENTS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -21,12 +21,10 @@ def shuffles(plan_text):
     return len(re.findall(r"^\(\d+\) Exchange", plan_text, re.MULTILINE))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_query_pairs_all_rows_or_leaves_the_jvm(plan, name):
-    text = plan(name)
-    assert "CartesianProduct" not in text and "NestedLoop" not in text
-    assert ("Python" in text) == (name == "custom_function_distance")
-    assert "BatchEvalPython" not in text
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_plans_of_the_queries_without_sql(plan, name):
+    """The others have their plans checked when they are compared with SQL."""
+    assert_scalable(plan(name))
 
 
 @pytest.mark.parametrize(
