@@ -40,7 +40,7 @@ def outages(actions: DataFrame, min_silence: dt.timedelta = dt.timedelta(minutes
     """List the silences of ``min_silence`` or longer between one action and the next.
 
     Such a silence cannot lie inside a window of that length, so only the first and last action of
-    each window need to be put in order.
+    each window need to be put in order. A clock that was reset shows up as a silence of decades.
     """
     length = min_silence // _MICROSECOND
     windows = actions.groupBy(F.window("event_time", f"{length} microseconds")).agg(

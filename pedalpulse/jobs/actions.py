@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pedalpulse.actions import counts
 from pedalpulse.schemas import ACTION
-from pedalpulse.sources.action_records import parse_actions
+from pedalpulse.sources.action_records import may_have_action, parse_actions
 from pedalpulse.sources.quarantine import good_records
 from pedalpulse.streaming.job import StreamJob, start_together
 from pedalpulse.streaming.options import DEFAULT_OPTIONS, StreamOptions
@@ -23,8 +23,8 @@ from pedalpulse.streaming.watch import watch_lines, watch_table
 _BY_TIME = ("window_end", "action")
 
 
-def _watch_json(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
-    return good_records(parse_actions(watch_lines(spark, source, options)), ACTION)
+def _actions(lines: DataFrame) -> DataFrame:
+    return good_records(parse_actions(lines), ACTION)
 
 
 def start_ingest(
@@ -54,7 +54,7 @@ def start_window_report(
     name: str = "action_counts",
 ) -> StreamJob:
     """Count a folder of JSON lines per action and window, and print the counts in time order."""
-    counted = counts.window_counts(_watch_json(spark, source, options), window)
+    counted = counts.window_counts(_actions(watch_lines(spark, source, options)), window)
     by_end = counted.drop("window_start")
     return merge_counts(by_end, output, options, name=name, report_order=_BY_TIME)
 
@@ -69,8 +69,8 @@ def start_close_counts(
     name: str = "close_counts",
 ) -> StreamJob:
     """Count and print the closes in a folder of JSON lines, per window and spelling."""
-    closes = _watch_json(spark, source, options).where(counts.is_action("close"))
-    counted = counts.window_counts(closes, window)
+    candidates = watch_lines(spark, source, options).where(may_have_action("close"))
+    counted = counts.window_counts(_actions(candidates).where(counts.is_action("close")), window)
     return merge_counts(counted, output, options, name=name, report_order=_BY_TIME)
 
 
@@ -89,10 +89,11 @@ def start_fanout(
     Every action is a query of its own, with its own folder under ``output`` and its own view
     ``<name>_<action>``, so one can fall behind or be added later without touching the others.
     """
-    feed = _watch_json(spark, source, options)
+    lines = watch_lines(spark, source, options)
 
     def start_branch(action: str) -> StreamJob:
-        counted = counts.window_counts(feed.where(F.col("action") == action), window)
+        candidates = _actions(lines.where(may_have_action(action)))
+        counted = counts.window_counts(candidates.where(F.col("action") == action), window)
         return merge_counts(
             counted, f"{output}/{action}", options, name=f"{name}_{action}", report_order=_BY_TIME
         )

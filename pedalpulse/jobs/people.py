@@ -10,6 +10,7 @@ from pedalpulse.sources.exports import export_keyed_csv, read_csv_export
 
 UNKNOWN = "UNKNOWN"
 
+# What stands in for an empty or missing name, a missing age and a missing height.
 DEFAULT_REPAIR = Repair(
     replacements={"name_replaced": {"": UNKNOWN}},
     defaults={"name_filled": UNKNOWN, "age": 2},

@@ -165,14 +165,12 @@ ACTION_LINES = r"""(
         SELECT file_id, CASE WHEN json_valid(line) AND ltrim(line) LIKE '{%' THEN line END AS object
         FROM action_lines WHERE line <> ''))"""
 
-# The straight chord between the two stations of a paired trip, turned into an arc. This is
-# deliberately not the haversine formula that the library uses.
+# The great-circle metres between the two stations of a paired trip.
 DISTANCE = """CASE WHEN isfinite(start_lat + start_lon + end_lat + end_lon)
-    THEN 2 * 6371000 * asin(least(1, sqrt(
-        pow(sin(radians(start_lat)) - sin(radians(end_lat)), 2)
-        + pow(cos(radians(start_lat))
-              - cos(radians(end_lat)) * cos(radians(end_lon - start_lon)), 2)
-        + pow(cos(radians(end_lat)) * sin(radians(end_lon - start_lon)), 2)) / 2)) END"""
+    THEN 2 * 6371000 * asin(sqrt(least(1,
+        pow(sin(radians(end_lat - start_lat) / 2), 2)
+        + cos(radians(start_lat)) * cos(radians(end_lat))
+          * pow(sin(radians(end_lon - start_lon) / 2), 2)))) END"""
 
 ON_FESTIVAL_DAY = "start_date::DATE = DATE '2014-08-31'"
 IN_MAIN_LANDMARK = "start_landmark = 'San Francisco' AND end_landmark = 'San Francisco'"

@@ -8,6 +8,9 @@ from pedalpulse.functions.labels import first_match
 from pedalpulse.operators.ordered import number_rows
 from pedalpulse.sources.tables import read_table
 
+# The stations to rename, by id, in the order in which the rules are tried.
+NEW_NAMES = {2: "new name if id is 2", 3: "new name if id is 3"}
+
 
 def landmark_dock_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stations of each landmark, with their total and mean docks."""
@@ -30,7 +33,7 @@ def station_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rename stations by an ordered list of rules, and show which rule applied."""
-    rules = [(F.col("id") == station, f"new name if id is {station}") for station in (2, 3)]
+    rules = [(F.col("id") == station, name) for station, name in NEW_NAMES.items()]
     return read_table(spark, data_dir, "stations").select(
         "id",
         first_match(rules, default=F.col("name")).alias("name"),

@@ -13,9 +13,12 @@ from pedalpulse.functions.user_defined import register_sql_function
 from pedalpulse.operators.columns import evaluate_once, parse_text_columns
 from pedalpulse.operators.windows import count_per_window
 
+# The feed's vocabulary: the kind of machine, sensor types, value tags and temperature states.
 NODE_TYPE = "vending"
 DOOR, TEMP = "door", "temp"
 TEXT_TAG, NUMBER_TAG = "String", "Double"
+MELTING, OK = "melting", "ok"
+
 MELTING_POINT = 100
 SENSOR_WINDOW = "5 seconds"
 
@@ -30,7 +33,8 @@ def temperature(value: Column) -> Column:
 def temperature_state(value: Column) -> Column:
     """Give ``melting`` at exactly the melting point, ``ok`` for any other number, else null."""
     melting = temperature(value) == MELTING_POINT
-    return F.create_map(F.lit(True), F.lit("melting"), F.lit(False), F.lit("ok"))[melting]
+    # A lookup reads the number once, where two conditions would read it twice.
+    return F.create_map(F.lit(True), F.lit(MELTING), F.lit(False), F.lit(OK))[melting]
 
 
 def door_state(value: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pedalpulse.functions.draws import Draws
 from pedalpulse.sensors.states import DOOR, MELTING_POINT, TEMP, value_tag
 
+# The made-up sensor numbers, and what a door can report.
 SENSORS = (123, 456)
 DOOR_VALUES = ("open", "close")
 

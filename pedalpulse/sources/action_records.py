@@ -1,6 +1,6 @@
 """Strict records of the JSON action feed, for batch and streaming lines alike."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, VariantType
 
@@ -51,3 +51,12 @@ def parse_actions(lines: DataFrame) -> DataFrame:
         .drop("_values", *time)
     )
     return evaluate_once(parsed, "event_time", "action", "problem")
+
+
+def may_have_action(word: str) -> Column:
+    """Match at least the lines whose action is ``word`` in any letter case, without parsing them.
+
+    Such a line either spells the word out or uses an escape.
+    """
+    line = F.col("line")
+    return F.lower(line).contains(F.lower(F.lit(word))) | line.contains("\\")

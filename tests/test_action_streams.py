@@ -69,6 +69,13 @@ def test_a_late_file_corrects_its_window_after_a_restart(start, feed, job):
     assert_rows(counts.select("window_end", "event_count"), [(at(3), 2), (at(9_003), 1)])
 
 
+@pytest.mark.parametrize("job", [jobs.start_close_counts, jobs.start_fanout])
+def test_a_close_counts_by_its_meaning_and_not_by_its_spelling(start, feed, job):
+    escaped, elsewhere = '"action":"cl\\u006fse"', '"action":"jam","before":"close"'
+    deliver_lines(feed / "1.json", *(f'{{"time":0,{fields}}}' for fields in (escaped, elsewhere)))
+    assert_rows(start(job).wait().result().select("action", "event_count"), [("close", 1)])
+
+
 def test_fanout_runs_both_branches_at_once(spark, start, feed):
     with start(jobs.start_fanout, WATCHING) as job:
         assert {query.name for query in spark.streams.active} == {"branch_close", "branch_open"}

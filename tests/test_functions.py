@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,6 +137,19 @@ def test_distance_as_column_and_in_sql(spark, positions, metres):
     assert rows_of(both) == [pytest.approx((metres, metres), abs=0.01)]
 
 
+def test_distance_agrees_with_the_chord_through_the_earth(spark):
+    def in_space(lat, lon):
+        north, east = math.radians(lat), math.radians(lon)
+        return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+
+    draw = random.Random(7)
+    pairs = [tuple(draw.uniform(-limit, limit) for limit in (90, 180) * 2) for _ in range(500)]
+    chords = [math.dist(in_space(*pair[:2]), in_space(*pair[2:])) for pair in pairs]
+    arcs = [2 * geo.EARTH_RADIUS_M * math.asin(chord / 2) for chord in chords]
+    rows = literal_table(spark, pairs, "a double, b double, c double, d double")
+    assert_rows(rows.select(geo.great_circle_m(*rows.columns)), zip(arcs), ordered=True)
+
+
 def test_python_function_is_not_called_for_missing_values(spark):
     # The large id would lose digits if it were passed through a float next to the null.
     rows = literal_table(
