@@ -34,10 +34,13 @@ def tag_usage(readings: DataFrame, expected: DataFrame) -> DataFrame:
     Each such row gains ``reading_count``, the readings of its type, and ``tagged_count``, those of
     them that carry its tag.
     """
-    pair = ["s_type", "value_type"]
-    per_tag = readings.groupBy("s_type", F.col("ev_value_type").alias("value_type")).agg(
-        F.count("*").alias("tagged_count")
+    tallies = readings.groupBy("s_type", "ev_value_type").count()
+    readings_of_type = F.coalesce("count", F.lit(0))
+    tagged = F.when(F.col("ev_value_type") == F.col("value_type"), readings_of_type).otherwise(0)
+    return (
+        expected.withColumn("row_id", F.monotonically_increasing_id())
+        .join(tallies, "s_type", "left")
+        .groupBy(*expected.columns, "row_id")
+        .agg(F.sum(readings_of_type).alias("reading_count"), F.sum(tagged).alias("tagged_count"))
+        .drop("row_id")
     )
-    per_type = readings.groupBy("s_type").agg(F.count("*").alias("reading_count"))
-    counted = expected.join(per_type, "s_type", "left").join(per_tag, pair, "left")
-    return counted.fillna(0, ["reading_count", "tagged_count"])

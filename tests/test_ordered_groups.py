@@ -12,7 +12,7 @@ from pedalpulse.operators import ordered
 from pedalpulse.operators.aggregates import weighted_median
 from pedalpulse.operators.records import literal_table
 from pedalpulse.operators.sequences import as_of_join, number_copies, runs
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.plans import settings
 
 HOT_ROWS = 2 * ordered.MIN_HOT_ROWS
@@ -64,6 +64,12 @@ def test_no_task_gets_much_of_the_hot_group(table):
     assert max(Counter(scanned["task"].to_pylist()).values()) < HOT_ROWS / 4
 
 
+def test_a_group_that_only_seems_hot_changes_nothing(table):
+    few = table.where("key = 'a'")
+    expected = rows_of(runs(few, ["key"], time="time", value="value"))
+    assert_rows(runs(few, ["key"], time="time", value="value", sized_like=table), expected)
+
+
 def test_every_fold(table, events):
     value = F.col("value")
     folds = {

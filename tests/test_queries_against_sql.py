@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives what DuckDB gives, in names, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pedalpulse.operators import ordered
@@ -59,14 +61,27 @@ TESTED_BY_THEIR_PROPERTIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def sessions(spark):
+    """A session per data set. They share no views or stream names, so they can run side by side."""
+    return {data_set: spark.newSession() for data_set in ("sf0.01", "awkward", "empty")}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data_set", ["sf0.01", "awkward", "empty"])
-def test_query_matches_sql(spark, data_sets, data_set, name):
-    data_dir = data_sets[data_set]
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, STATEMENTS[name], ordered=name in DELIVERED_IN_ORDER)
-    assert_scalable(plan_of(result), calls_python=name == "custom_function_distance")
-    assert not spark.streams.active
+def test_query_matches_sql(sessions, data_sets, name):
+    def check(data_set):
+        session, data_dir = sessions[data_set], data_sets[data_set]
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, data_dir, STATEMENTS[name], ordered=name in DELIVERED_IN_ORDER)
+        assert_scalable(plan_of(result), calls_python=name == "custom_function_distance")
+        assert not session.streams.active
+
+    with ThreadPoolExecutor() as pool:
+        outcomes = {data_set: pool.submit(check, data_set) for data_set in sessions}
+    for data_set, outcome in outcomes.items():
+        if error := outcome.exception():
+            error.add_note(f"on the data set {data_set}")
+            raise error
 
 
 @pytest.mark.parametrize(

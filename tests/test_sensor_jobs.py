@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pedalpulse.jobs import sensors as jobs
 from pedalpulse.operators.records import literal_table
 from pedalpulse.schemas import RAW_READING, READING
-from pedalpulse.sensors import states
+from pedalpulse.sensors import audit, states
 from pedalpulse.sensors.synthetic import synthetic_readings
 from pedalpulse.streaming.dedup import first_copies, thin_copies
 from pedalpulse.streaming.sinks import loaded_table
@@ -63,6 +63,17 @@ def test_strict_nodes_fail_on_a_type_without_a_rule(spark, kind):
         states.nodes(unknown, strict=True).collect()
 
 
+def test_each_expected_tag_gets_its_own_row(spark):
+    readings = [(1, 1, "door", "0", tag, "open") for tag in ("String", "String", None)]
+    expected = [("door", "String"), ("door", "String"), ("door", None), (None, "String")]
+    usage = audit.tag_usage(
+        literal_table(spark, readings, RAW_READING),
+        literal_table(spark, expected, "s_type string, value_type string"),
+    )
+    counts = [(3, 2), (3, 2), (3, 0), (0, 0)]
+    assert_rows(usage, [row + count for row, count in zip(expected, counts)])
+
+
 def test_window_counts_cover_matching_folders_across_a_restart(run, feed):
     deliver_lines(feed / "a.csv" / "1", "1,1,temp,4999999,Double,100.0", "1,Bob,23")
     deliver_lines(feed / "a.csv" / "2", "2,1,Door,5000000,String,open")
