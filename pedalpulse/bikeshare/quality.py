@@ -14,6 +14,7 @@ from pedalpulse.bikeshare.trips import (
 )
 from pedalpulse.operators.aggregates import side_by_side
 from pedalpulse.operators.ordered import Scan, max_before, previous_row, scan_groups
+from pedalpulse.schemas import TRIP
 
 
 def failed_checks(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -84,3 +85,24 @@ def overlapping_rides(trips: DataFrame) -> DataFrame:
         rides.select("bike_num", *order), ["bike_num"], order, find_overlaps, sized_like=with_bike
     )
     return overlaps.select("bike_num", "id", "start_date", "end_date", "busy_until")
+
+
+def corrections(versions: DataFrame, order: str) -> DataFrame:
+    """Count the re-sent trips by what changed, which shows what a first delivery gets wrong.
+
+    ``versions`` holds typed trips, and ``order`` names the column that tells which came later.
+    ``changed_fields`` lists the fields that differ from the id's previous version, separated by
+    commas; it is empty for a plain repeat.
+    """
+    fields = [name for name in TRIP.names if name != "id"]
+    before = F.col("before")
+    changed = F.concat_ws(
+        ",", *(F.when(~before[name].eqNullSafe(F.col(name)), name) for name in fields)
+    )
+
+    def compare(rows: DataFrame, scan: Scan) -> DataFrame:
+        resent = scan(rows, before=previous_row(*fields)).where(before.isNotNull())
+        return resent.select(changed.alias("changed_fields"))
+
+    changes = scan_groups(versions.where(F.col("id").isNotNull()), ["id"], [order], compare)
+    return changes.groupBy("changed_fields").agg(F.count("*").alias("resend_count"))

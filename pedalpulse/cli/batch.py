@@ -15,7 +15,7 @@ _STATIONS = "station CSV files with a header, or a .parquet archive of their lin
 _TRIPS = "trip CSV files with a header, or a .parquet archive of their lines"
 _TABLE = "a Parquet table"
 _NEW = "a folder that does not exist yet"
-_CURRENT = "the folder of the tables 'trips' and 'rejects'"
+_CURRENT = "the table of current trips; the first run creates it"
 _EXPORT = "the folder of the JSON export; an earlier export there is replaced"
 
 

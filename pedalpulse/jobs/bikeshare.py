@@ -11,12 +11,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalpulse.bikeshare import demand, routes
+from pedalpulse.bikeshare import demand, quality, routes
 from pedalpulse.bikeshare.stations import landmark_positions
 from pedalpulse.bikeshare.trips import TRIPS_VIEW, starts_on, typed_trips, with_stations
 from pedalpulse.functions.geo import register_distance
 from pedalpulse.operators.records import restore_record
-from pedalpulse.schemas import RAW_TRIP, STATION, TRIP
+from pedalpulse.schemas import DELIVERED_TRIP, RAW_TRIP, STATION, TRIP
 from pedalpulse.sources.csv_records import STATION_CSV, TRIP_CSV, read_csv
 from pedalpulse.sources.exports import export_json, read_json_export
 from pedalpulse.sources.quarantine import LoadedTable, load
@@ -132,6 +132,13 @@ def distance_report(
     return Report.of(distances, trips=trips, stations=stations)
 
 
+def correction_report(spark: SparkSession, trip_source: str, *, separator: str = ",") -> Report:
+    """Report which fields change when the trip files send a trip again."""
+    parsed = read_csv(spark, trip_source, TRIP_CSV, separator)
+    trips = load(parsed, DELIVERED_TRIP, scratch_path(spark, "trips"))
+    return Report.of(quality.corrections(trips.records(), "arrival"), trips=trips)
+
+
 def export_trips(trips: DataFrame, target: str) -> DataFrame:
     """Export typed trips as JSON lines in place of the previous export; return what it holds."""
     export_json(typed_trips(trips), target)

@@ -4,22 +4,32 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
-from pedalpulse.schemas import TRIP, record
-from pedalpulse.sources.csv_records import TRIP_CSV, read_csv
+from pedalpulse.operators.partitioning import equal_spans
+from pedalpulse.schemas import DELIVERED_TRIP, TRIP, record
+from pedalpulse.sources.csv_records import TRIP_CSV, parse_csv
 from pedalpulse.sources.keyed_table import KeyedTable
-from pedalpulse.sources.lines import ARRIVAL
-from pedalpulse.sources.quarantine import REJECT_COLUMNS, load
-from pedalpulse.storage import scratch_folder
+from pedalpulse.sources.lines import archived_lines, read_lines
+from pedalpulse.sources.quarantine import (
+    BAD,
+    GOOD,
+    REJECT_COLUMNS,
+    STATUS,
+    status_record,
+    with_status,
+)
 
 _IDENTIFIED_TRIP_CSV = replace(TRIP_CSV, required=frozenset({"id"}))
-_DELIVERED_TRIP = record(TRIP, arrival=ARRIVAL)
-_REJECT = record(**dict.fromkeys(REJECT_COLUMNS, StringType()), copies=LongType())
+
+# Trips and bad lines share one table, so a delivery is read once and committed as a whole. A trip
+# is keyed by its id alone, and a bad line by its file, problem and text.
+_STORED = record(status_record(DELIVERED_TRIP), copies=LongType())
+_KEYS = ["id", STATUS, *REJECT_COLUMNS]
 
 
 class CurrentTrips:
-    """The latest delivered version of every trip id, stored under ``path``.
+    """The latest delivered version of every trip id, stored at ``path``.
 
     Each row remembers where in the deliveries it stood. Deliveries may therefore be applied in any
     order or grouping, or again after a stop, and the table comes out the same.
@@ -27,22 +37,29 @@ class CurrentTrips:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._trips = KeyedTable(spark, f"{path}/trips", _DELIVERED_TRIP, ["id"], ["arrival"])
-        self._rejects = KeyedTable(spark, f"{path}/rejects", _REJECT, REJECT_COLUMNS, ["copies"])
+        self._table = KeyedTable(spark, path, _STORED, _KEYS, ["arrival"])
 
     def apply(self, source: str, separator: str = ",") -> None:
         """Insert the new trips in ``source`` and replace the corrected ones."""
-        parsed = read_csv(self._spark, source, _IDENTIFIED_TRIP_CSV, separator)
-        with scratch_folder(self._spark, "delivery") as staging:
-            delivery = load(parsed, _DELIVERED_TRIP, staging.path)
-            rejects = delivery.rejects().groupBy(*REJECT_COLUMNS).agg(F.count("*").alias("copies"))
-            self._rejects.merge(rejects, one_per_key=True)
-            self._trips.merge(delivery.records())
+        self._merge(read_lines(self._spark, source, header=TRIP_CSV.header), separator)
+
+    def backfill(self, archive: DataFrame, steps: int = 2, separator: str = ",") -> None:
+        """Apply an archive of lines, oldest files first, committing after each of ``steps``."""
+        for files in equal_spans(archive, "file_id", steps):
+            self._merge(archived_lines(archive.where(files), header=TRIP_CSV.header), separator)
 
     def trips(self) -> DataFrame:
         """Return one typed trip per id."""
-        return self._trips.read().select(*TRIP.names)
+        return self._table.read().where(F.col(STATUS) == GOOD).select(*TRIP.names)
 
     def rejects(self) -> DataFrame:
         """Return the bad lines and those without an id, with their number of copies per file."""
-        return self._rejects.read()
+        return self._table.read().where(F.col(STATUS) == BAD).select(*REJECT_COLUMNS, "copies")
+
+    def _merge(self, lines: DataFrame, separator: str) -> None:
+        rows = with_status(parse_csv(lines, _IDENTIFIED_TRIP_CSV, separator), DELIVERED_TRIP)
+        details = F.struct(*(name for name in DELIVERED_TRIP.names if name != "id"))
+        latest = rows.groupBy(*_KEYS).agg(
+            F.max_by(details, "arrival").alias("details"), F.count("line").alias("copies")
+        )
+        self._table.merge(latest.select(*_KEYS, "details.*", "copies"), one_per_key=True)

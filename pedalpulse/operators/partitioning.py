@@ -1,6 +1,7 @@
-"""Partitions of even size, whatever the skew."""
+"""Dividing a table into consecutive parts."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +24,17 @@ def partition_in_order(
     ranges = [*order, "_origin"] if count is None else [count, *order, "_origin"]
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     return tagged.repartitionByRange(*ranges).drop("_origin")
+
+
+def equal_spans(rows: DataFrame, number: str, count: int) -> list[Column]:
+    """Return conditions that cut the span of an integer column into ``count`` ascending parts.
+
+    An empty table has no parts.
+    """
+    if count < 1:
+        raise ValueError("there must be at least one part")
+    least, greatest = rows.agg(F.min(number), F.max(number)).first()
+    if least is None:
+        return []
+    bounds = (least + (greatest - least + 1) * part // count for part in range(count + 1))
+    return [F.col(number).between(start, end - 1) for start, end in pairwise(bounds)]

@@ -30,12 +30,17 @@ def trip_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the trip files into a table that holds the latest version of each trip."""
+    """Merge the earlier and then the later trip files into a table of the latest versions."""
     current = CurrentTrips(spark, scratch_path(spark, "current-trips"))
-    current.apply(table_path(data_dir, "trip_lines"))
+    current.backfill(read_table(spark, data_dir, "trip_lines"))
     return current.trips()
 
 
+def trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the trips that were sent again, by the fields that changed."""
+    return jobs.correction_report(spark, table_path(data_dir, "trip_lines")).rows
+
+
 def delivery_problem_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the good lines and each kind of bad line in every delivered file of the four feeds."""
     action_lines = read_lines(spark, table_path(data_dir, "action_lines"), header=False)

@@ -14,6 +14,7 @@ from pedalpulse.plans.shared_sql import (
     paired,
     within_day_span,
 )
+from pedalpulse.schemas import TRIP
 
 _STATIONS, _TRIPS = good(STATION_LINES), good(TRIP_LINES)
 
@@ -25,6 +26,18 @@ TRIP_DELIVERY_UPSERT = f"""
     SELECT DISTINCT ON (id) {TRIP_COLUMNS}
     FROM {_TRIPS} WHERE id IS NOT NULL ORDER BY file_id DESC, line_no DESC"""
 
+_CHANGES = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER versions, '{name}', NULL)" for name in TRIP.names
+)
+
+TRIP_CORRECTIONS = f"""
+    SELECT changed_fields, count(*) AS resend_count
+    FROM (
+        SELECT concat_ws(',', {_CHANGES}) AS changed_fields FROM {_TRIPS} WHERE id IS NOT NULL
+        WINDOW versions AS (PARTITION BY id ORDER BY file_id, line_no)
+        QUALIFY row_number() OVER versions > 1)
+    GROUP BY 1"""
+
 DELIVERY_PROBLEM_REPORT = f"""
     SELECT feed, file_id::VARCHAR AS origin, problem, count(*) AS line_count
     FROM (

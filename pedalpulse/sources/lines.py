@@ -7,12 +7,8 @@ left out. Since a record never spans lines, a large file is read by many tasks.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
-from pedalpulse.schemas import ARCHIVED_LINE, record
-
-# Archived files arrive in the order of their ids, others in that of their modification times.
-ARRIVAL = record(delivery=LongType(), file=StringType(), block=LongType(), row=LongType())
+from pedalpulse.schemas import ARCHIVED_LINE, ARRIVAL
 
 # A separator that no delivery contains, so that the CSV reader sees a line as a single field.
 _NO_SEPARATOR = "\x1f\x1e<whole line>\x1e\x1f"
@@ -25,18 +21,15 @@ def read_lines(spark: SparkSession, location: str, *, header: bool) -> DataFrame
     of such files: a table of ``file_id``, ``line_no`` and ``line``.
     """
     if location.rstrip("/").endswith(".parquet"):
-        lines = _archived_lines(spark, location, header)
-    else:
-        lines = _file_lines(spark, location, header)
-    return lines.where(F.col("line") != "")
+        return archived_lines(spark.read.schema(ARCHIVED_LINE).parquet(location), header=header)
+    return _file_lines(spark, location, header).where(F.col("line") != "")
 
 
-def _archived_lines(spark: SparkSession, path: str, header: bool) -> DataFrame:
-    archive = spark.read.schema(ARCHIVED_LINE).parquet(path)
-    if header:
-        archive = archive.where(F.col("line_no") > 1)
+def archived_lines(archive: DataFrame, *, header: bool) -> DataFrame:
+    """Return the lines that an archive, or a part of one, holds."""
+    kept = archive.where((F.col("line_no") > int(header)) & (F.col("line") != ""))
     arrival = _arrival(F.col("file_id"), F.lit(""), F.lit(0), F.col("line_no"))
-    return archive.select(F.col("file_id").cast("string").alias("origin"), "line", arrival)
+    return kept.select(F.col("file_id").cast("string").alias("origin"), "line", arrival)
 
 
 def _file_lines(spark: SparkSession, path: str, header: bool) -> DataFrame:

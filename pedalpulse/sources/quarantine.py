@@ -42,6 +42,11 @@ def with_status(parsed: DataFrame, record: StructType, *, strict: bool = False)
     )
 
 
+def status_record(record: StructType) -> StructType:
+    """Return the schema that :func:`with_status` gives."""
+    return schemas.record(record, **dict.fromkeys((*REJECT_COLUMNS, STATUS), StringType()))
+
+
 def without_rejects(table: DataFrame) -> DataFrame:
     """Return the records if ``table`` is laid out by :func:`with_status`, else all of it."""
     if not {STATUS, *REJECT_COLUMNS} <= set(table.columns):
@@ -69,8 +74,7 @@ class LoadedTable:
         return self._rows(BAD).select(*REJECT_COLUMNS)
 
     def _rows(self, status: str) -> DataFrame:
-        extra = dict.fromkeys((*REJECT_COLUMNS, STATUS), StringType())
-        table = self.spark.read.schema(schemas.record(self.record, **extra)).parquet(self.path)
+        table = self.spark.read.schema(status_record(self.record)).parquet(self.path)
         return table.where(F.col(STATUS) == status)
 
 

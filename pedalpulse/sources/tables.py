@@ -41,6 +41,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read any table: the current rows if jobs update it, the records if an ingest wrote it."""
+    """Read any table, without the rows that a job has since replaced and without bad lines."""
     keyed = KeyedTable.find(spark, path)
-    return keyed.read() if keyed else without_rejects(spark.read.parquet(path))
+    return without_rejects(keyed.read() if keyed else spark.read.parquet(path))

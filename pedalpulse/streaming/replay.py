@@ -6,9 +6,10 @@ the job watches that folder exactly as it watches a live feed.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from pedalpulse.functions.labels import first_match
+from pedalpulse.operators.partitioning import equal_spans
 from pedalpulse.sources.exports import csv_writer
 from pedalpulse.storage import scratch_folder, scratch_path
 from pedalpulse.streaming.job import StreamJob
@@ -39,13 +40,13 @@ class Replay:
     """
 
     def __init__(self, deliveries: DataFrame, file_format: str, waves: int = 2):
-        if waves < 1:
-            raise ValueError("waves must be at least 1")
         self._spark = deliveries.sparkSession
         self._folder = scratch_folder(self._spark, "replay")
         staged, self._feed = self._folder.child("staged"), self._folder.child("feed")
 
-        in_waves = deliveries.withColumn("wave", _wave_number(deliveries, waves)).drop("file_id")
+        spans = equal_spans(deliveries, "file_id", waves)
+        number = first_match(((span, wave) for wave, span in enumerate(spans)), default=0)
+        in_waves = deliveries.withColumn("wave", number).drop("file_id")
         _WRITERS[file_format](in_waves).partitionBy("wave").save(staged.path)
         self._feed.make_folder()
         self._waiting = [
@@ -91,12 +92,3 @@ def run_over_table(spark: SparkSession, table: str, start: StartJob) -> DataFram
     """
     options = StreamOptions(files_per_batch=_TABLE_FILES_PER_BATCH, once=True)
     return start(spark, table, scratch_path(spark, "stream"), options).wait().result()
-
-
-def _wave_number(deliveries: DataFrame, waves: int) -> Column:
-    """Divide the span of the file numbers into equal parts."""
-    first, last = deliveries.agg(F.min("file_id"), F.max("file_id")).first()
-    if first is None:
-        return F.lit(0)
-    starts = (first + (last - first + 1) * wave // waves for wave in range(1, waves))
-    return sum(((F.col("file_id") >= start).cast("int") for start in starts), F.lit(0))

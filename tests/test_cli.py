@@ -3,7 +3,6 @@
 import pytest
 
 from pedalpulse.cli import build_parser, main
-from pedalpulse.jobs.current_trips import CurrentTrips
 from pedalpulse.sources.tables import read_table, table_path
 from tests.support.feeds import STATION_FILE, action_line, at, deliver_lines, trip_line
 
@@ -39,11 +38,11 @@ def cells(printed):
     return [row for row in rows if row != header]
 
 
-def test_ingests(spark, run, stations, trips, output):
+def test_ingests(run, stations, trips, output):
     assert run("ingest-stations", stations, output / "1") == "3 records, 1 bad lines set aside\n"
     assert run("ingest-trips", trips, output / "2", "--strict").startswith("2 records, 0 bad")
     run("upsert-trips", trips, output / "3")
-    assert CurrentTrips(spark, str(output / "3")).trips().first().duration == 5
+    assert cells(run("select", output / "3", "--columns", "id", "duration")) == [["1", "5"]]
 
 
 def test_reports(run, stations, trips, output):
