@@ -40,6 +40,9 @@ DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # ``from_csv`` ends a line at this character. A line break, which no line holds, stands in for it.
 _PARSER_LINE_END = "\uffff"
 
+# ``from_csv`` fails the job on a line with more fields than this, which a shorter line cannot have.
+_PARSER_MAX_FIELDS = 20_480
+
 STATION_CSV = CsvLayout(schemas.STATION, header=True, parsers={"installation": parse_day})
 TRIP_CSV = CsvLayout(
     schemas.TRIP, header=True, parsers={"start_date": parse_minute, "end_date": parse_minute}
@@ -67,10 +70,7 @@ def parse_csv(lines: DataFrame, layout: CsvLayout, separator: str = ",") -> Data
     if len(separator) != 1 or separator in '"\\\r\n':
         raise ValueError(f"{separator!r} cannot separate CSV fields")
     names = layout.record.names
-    as_text = ", ".join(f"{name} string" for name in [*names, "_misshapen"])
-    options = {"sep": separator, "columnNameOfCorruptRecord": "_misshapen", **DOUBLED_QUOTES}
-    whole_line = F.replace("line", F.lit(_PARSER_LINE_END), F.lit("\n"))
-    text = F.col("_text")
+    line, text = F.col("line"), F.col("_text")
 
     def unreadable(name: str) -> Column:
         no_value = F.col(name).isNull()
@@ -78,13 +78,13 @@ def parse_csv(lines: DataFrame, layout: CsvLayout, separator: str = ",") -> Data
 
     problem = first_match(
         [
-            (_badly_quoted(F.col("line"), separator), "bad_quoting"),
-            (text["_misshapen"].isNotNull(), "wrong_field_count"),
+            (line.contains('"') & ~line.rlike(_line_pattern(separator)), "bad_quoting"),
+            (text.isNull() | text["_misshapen"].isNotNull(), "wrong_field_count"),
             *((unreadable(name), f"bad_{name}") for name in names),
         ]
     )
     parsed = (
-        lines.withColumn("_text", F.from_csv(whole_line, as_text, options))
+        lines.withColumn("_text", _split(line, names, separator))
         .withColumns({f.name: _typed(text[f.name], f, layout) for f in layout.record})
         .withColumn("problem", problem)
         .drop("_text")
@@ -92,10 +92,21 @@ def parse_csv(lines: DataFrame, layout: CsvLayout, separator: str = ",") -> Data
     return evaluate_once(parsed, *names, "problem")
 
 
-def _badly_quoted(line: Column, separator: str) -> Column:
+def _split(line: Column, names: list[str], separator: str) -> Column:
+    """Return a struct of the text fields, null or ``_misshapen`` if their number is wrong."""
+    schema = ", ".join(f"{name} string" for name in [*names, "_misshapen"])
+    options = {"sep": separator, "columnNameOfCorruptRecord": "_misshapen", **DOUBLED_QUOTES}
+    short = F.octet_length(line) < _PARSER_MAX_FIELDS
+    safe_line = F.when(short | line.rlike(_line_pattern(separator, len(names))), line)
+    return F.from_csv(F.replace(safe_line, F.lit(_PARSER_LINE_END), F.lit("\n")), schema, options)
+
+
+def _line_pattern(separator: str, fields: int | None = None) -> str:
+    """Return the pattern of a properly quoted line with so many ``fields``, or with any number."""
     mark = re.escape(separator)
     one_field = rf'(?:"(?:[^"]++|"")*+"|[^"{mark}]*+)'
-    return line.contains('"') & ~line.rlike(rf"\A{one_field}(?:{mark}{one_field})*+\z")
+    repeats = "*" if fields is None else f"{{{fields - 1}}}"
+    return rf"\A{one_field}(?:{mark}{one_field}){repeats}+\z"
 
 
 def _typed(text: Column, declared: StructField, layout: CsvLayout) -> Column:

@@ -76,6 +76,13 @@ def test_a_close_counts_by_its_meaning_and_not_by_its_spelling(start, feed, job)
     assert_rows(start(job).wait().result().select("action", "event_count"), [("close", 1)])
 
 
+def test_absurd_times_do_not_stop_the_report(start, feed):
+    seconds = [9 * 10**12, -9 * 10**12, 10**18, 10**30]
+    deliver_lines(feed / "1.json", *(f'{{"time":{second}}}' for second in seconds))
+    counts = start(jobs.start_window_report, StreamOptions(once=True)).wait().result()
+    assert_rows(counts.selectExpr("unix_seconds(window_end) - 180"), zip(seconds[:2]))
+
+
 def test_fanout_runs_both_branches_at_once(spark, start, feed):
     with start(jobs.start_fanout, WATCHING) as job:
         assert {query.name for query in spark.streams.active} == {"branch_close", "branch_open"}

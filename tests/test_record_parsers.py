@@ -6,6 +6,7 @@ The lines, the corrupted ones too, are made up for the tests.
 import csv
 import datetime as dt
 import io
+import json
 import random
 
 import pytest
@@ -104,6 +105,36 @@ def test_action_line_problems(spark):
     assert_rows(parse_actions(lines(spark, expected)).select("line", "problem"), expected.items())
 
 
+def test_mangled_action_lines_are_judged_as_python_judges_them(spark):
+    def by_python(line):
+        try:
+            value = json.loads(line)
+        except ValueError:
+            return "not_an_object"
+        if not isinstance(value, dict):
+            return "not_an_object"
+        return None if type(value.get("time")) is int else "bad_time"
+
+    draw = random.Random(8)
+    mangled = set()
+    while len(mangled) < 20_000:
+        text = list('{"unit":{"a":[1,null],"a":2},"time":14,"action":"a\\"b"}')
+        for _ in range(draw.randint(1, 3)):
+            place = draw.randrange(len(text) + 1)
+            text[place : place + draw.randrange(3)] = draw.choice([*'{}[]",:\\ 0-.et', ""])
+        mangled.add("".join(text))
+    mangled |= {'{"time":{"a":1,"a":2}}', '{"time":1e999999999}'}
+    parsed = parse_actions(lines(spark, mangled))
+    assert_rows(parsed.select("line", "problem"), [(line, by_python(line)) for line in mangled])
+
+
+def test_monstrous_lines_are_set_aside_like_any_other(spark):
+    pieces, lengths = (",", '"",', "[", '{"a":'), (20_478, 20_479, 20_480, 100_000)
+    monsters = lines(spark, [piece * length for piece in pieces for length in lengths])
+    for parsed in (parse_csv(monsters, SENSOR_CSV), parse_actions(monsters)):
+        assert all(problem for (problem,) in rows_of(parsed.select("problem")))
+
+
 @pytest.mark.parametrize("header", [True, False])
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 def test_files_are_read_whole_and_in_order_even_when_split(spark, tmp_path, header, end):
