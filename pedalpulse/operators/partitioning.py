@@ -29,12 +29,12 @@ def partition_in_order(
 def equal_spans(rows: DataFrame, number: str, count: int) -> list[Column]:
     """Return conditions that cut the span of an integer column into ``count`` ascending parts.
 
-    An empty table has no parts.
+    A shorter span has fewer parts, and an empty table none.
     """
     if count < 1:
         raise ValueError("there must be at least one part")
     least, greatest = rows.agg(F.min(number), F.max(number)).first()
     if least is None:
         return []
-    bounds = (least + (greatest - least + 1) * part // count for part in range(count + 1))
-    return [F.col(number).between(start, end - 1) for start, end in pairwise(bounds)]
+    bounds = {least + (greatest - least + 1) * part // count for part in range(count + 1)}
+    return [F.col(number).between(start, end - 1) for start, end in pairwise(sorted(bounds))]

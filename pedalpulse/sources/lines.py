@@ -35,7 +35,8 @@ def archived_lines(archive: DataFrame, *, header: bool) -> DataFrame:
 def _file_lines(spark: SparkSession, path: str, header: bool) -> DataFrame:
     reader = spark.read.option("recursiveFileLookup", True)
     if header:
-        # The text reader cannot skip a first line; the CSV reader can, even in a split file.
+        # The text reader cannot skip a header. The CSV reader can, even in a split file; it takes
+        # the first line that is not blank, and drops all blank lines.
         files = reader.csv(path, "value string", header=True, sep=_NO_SEPARATOR, quote="")
     else:
         files = reader.text(path)
