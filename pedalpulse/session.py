@@ -43,10 +43,16 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def local_settings(spark: SparkSession) -> dict[str, str]:
-    """Return one shuffle partition per core for a local session, where Spark's 200 are too many."""
+    """Return the sizes that suit one machine, or none on a cluster.
+
+    That is one shuffle partition per core, and small files split so that all cores get a share.
+    """
     if not is_local(spark):
         return {}
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
 
 
 @contextmanager
