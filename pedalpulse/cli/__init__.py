@@ -4,14 +4,14 @@ import argparse
 import signal
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, DateTimeException
 from pyspark.sql import SparkSession
 
 from pedalpulse.cli import batch, explore, streams
 from pedalpulse.session import build_session
 
 # What wrong locations, names and values raise. Their message says more than a traceback.
-_MISTAKES = (AnalysisException, FileExistsError, ValueError)
+_MISTAKES = (AnalysisException, DateTimeException, FileExistsError, ValueError)
 
 
 def build_parser() -> argparse.ArgumentParser:

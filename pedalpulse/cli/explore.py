@@ -3,9 +3,10 @@
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from pedalpulse.cli.arguments import Commands, add_command, offer_settings, settings, summary
-from pedalpulse.operators.selection import Condition, SortKey, preview, select
+from pedalpulse.operators.selection import Condition, SortKey, preview, require_columns, select
 from pedalpulse.plans.catalog import QUERIES
 from pedalpulse.sources.keyed_table import KeyedTable
 from pedalpulse.sources.tables import open_table
@@ -58,12 +59,20 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _select(spark: SparkSession, args: Namespace) -> None:
     """Select columns and rows of a table; values are compared and never read as SQL."""
-    conditions = [Condition(*parts) for parts in args.where]
-    order = [SortKey(key.removesuffix(":desc"), key.endswith(":desc")) for key in args.order_by]
     table = open_table(spark, args.table)
+    conditions = [_condition(table, *parts) for parts in args.where]
+    order = [SortKey(key.removesuffix(":desc"), key.endswith(":desc")) for key in args.order_by]
     _deliver(select(table, args.columns or table.columns, conditions, order), args)
 
 
+def _condition(table: DataFrame, column: str, comparison: str, text: str) -> Condition:
+    """Compare a column of numbers with ``text`` as a number, and any other with the text."""
+    require_columns(table, [column])
+    if not isinstance(table.schema[column].dataType, NumericType):
+        return Condition(column, comparison, text)
+    return Condition(column, comparison, int(text) if text.lstrip("+-").isdigit() else float(text))
+
+
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Print a few rows of a table."""
     preview(open_table(spark, args.table), args.rows, shorten=not args.whole)

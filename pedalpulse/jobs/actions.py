@@ -89,6 +89,8 @@ def start_fanout(
     Every action is a query of its own, with its own folder under ``output`` and its own view
     ``<name>_<action>``, so one can fall behind or be added later without touching the others.
     """
+    if len({action.lower() for action in actions}) < len(set(actions)):
+        raise ValueError("actions that differ only in letter case would share a view")
     lines = watch_lines(spark, source, options)
 
     def start_branch(action: str) -> StreamJob:

@@ -32,7 +32,8 @@ class CurrentTrips:
     """The latest delivered version of every trip id, stored at ``path``.
 
     Each row remembers where in the deliveries it stood. Deliveries may therefore be applied in any
-    order or grouping, or again after a stop, and the table comes out the same.
+    order or grouping, or again after a stop, and the table comes out the same. An archive is
+    history: whatever a CSV file says about a trip overrides it.
     """
 
     def __init__(self, spark: SparkSession, path: str):

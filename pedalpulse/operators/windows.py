@@ -1,5 +1,6 @@
 """Counts per time window, for batch and streaming frames alike."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -42,21 +43,24 @@ def count_per_recent_window(
 ) -> DataFrame:
     """Count like :func:`count_per_window`, in state that stays bounded on an endless stream.
 
-    A window is forgotten once it ends ``lateness`` before the latest time of the earlier batches.
-    Rows that arrive for it after that are dropped.
+    A window is forgotten once it ends ``lateness`` before the latest window of the earlier batches
+    begins. Rows that arrive for it after that are dropped.
+
+    Rows from a broken clock, before 1970 or over a day in the future, are always counted and say
+    nothing about progress. Otherwise one of them would make all real rows late for good.
     """
-    # Spark's watermark starts at the epoch, so it would drop older rows even from the first batch.
-    # They keep their own windows, but for lateness they count as being from the epoch.
-    clock = F.greatest(time, F.timestamp_seconds(F.lit(0)))
-    placed = rows.select(*keys, clock.alias("_clock"), F.window(time, size).alias("_own")).select(
+    start, end = F.col("_window.start"), F.col("_window.end")
+    credible = (F.unix_seconds(end) > 0) & (start < F.current_timestamp() + dt.timedelta(days=1))
+    placed = rows.select(*keys, F.window(time, size).alias("_window")).select(
         *keys,
-        "_clock",
-        F.col("_own.start").alias("window_start"),
-        F.col("_own.end").alias("window_end"),
+        start.alias("window_start"),
+        end.alias("window_end"),
+        F.when(credible, end).alias("_clock"),
     )
+    # A window's end runs up to one window ahead of its rows; the two durations add up.
     return (
-        placed.withWatermark("_clock", lateness)
-        .groupBy(*keys, "window_start", "window_end", F.window("_clock", size))
+        placed.withWatermark("_clock", f"{lateness} {size}")
+        .groupBy(*placed.columns)
         .agg(F.count("*").alias(name))
-        .drop("window")
+        .drop("_clock")
     )

@@ -1,5 +1,7 @@
 """Strict records of the JSON action feed, for batch and streaming lines alike."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, VariantType
@@ -23,11 +25,13 @@ def parse_actions(lines: DataFrame) -> DataFrame:
     are ignored.
     """
     # The JSON parser stops after the first value and ignores the rest. Inside an array, anything
-    # after the object is an error, and the closing null shows that the parser got to the end.
-    enclosed = F.concat(F.lit("["), "line", F.lit(",null]"))
+    # after the object is an error, and a closing mark that no line can guess shows that the parser
+    # got to the end.
+    mark = secrets.token_hex(6)
+    enclosed = F.concat(F.lit("["), "line", F.lit(f',{{"action":"{mark}"}}]'))
     values = F.col("_values")
     fields = F.get(values, 0)
-    one_object = (F.size(values) == 2) & fields.isNotNull() & F.get(values, 1).isNull()
+    one_object = fields.isNotNull() & F.get(values, 1)["action"].eqNullSafe(mark)
 
     time = {
         "_time_type": F.schema_of_variant(fields["time"]),

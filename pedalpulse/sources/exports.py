@@ -4,6 +4,7 @@ With Spark's defaults they do not: CSV loses outer spaces and confuses null with
 both formats drop microseconds.
 """
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -23,6 +24,9 @@ MAX_CSV_FILE_RECORDS = 1_000_000
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_EXPORT_MARK = "_JSON_EXPORT"
+_EXPORT_FILE = re.compile(rf"{_EXPORT_MARK}|_SUCCESS|part-\d+-[0-9a-f-]{{36}}.*\.json.*")
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """Return a writer of headerless CSV, with null as an empty field and empty text as ``""``."""
@@ -72,17 +76,18 @@ def read_csv_export(spark: SparkSession, path: str, record: StructType) -> DataF
 def export_json(rows: DataFrame, path: str) -> None:
     """Write JSON lines in place of the previous export at ``path``.
 
-    A path that holds anything but such an export raises ``FileExistsError``, so that a mistyped
-    location costs no data.
+    A finished export is marked as one. A path that holds other data raises ``FileExistsError``, so
+    that a mistyped location costs nothing. Spark clears the previous export before it writes, so
+    after a failure there is none until the job is run again.
     """
-    foreign = [name for name in Location(rows.sparkSession, path).names() if not _exported(name)]
+    target = Location(rows.sparkSession, path)
+    held = [name for name in target.names() if name != "_temporary"]
+    is_export = _EXPORT_MARK in held
+    foreign = [name for name in held if not (is_export and _EXPORT_FILE.fullmatch(name))]
     if foreign:
-        raise FileExistsError(f"{path} is not a JSON export: it holds {foreign[0]}")
+        raise FileExistsError(f"{path} is not a JSON export: it holds {foreign[-1]}")
     rows.write.options(ignoreNullFields=False, **_EXACT_TIMES).mode("overwrite").json(path)
-
-
-def _exported(name: str) -> bool:
-    return name in ("_SUCCESS", "_temporary") or (name.startswith("part-") and ".json" in name)
+    target.child(_EXPORT_MARK).make_empty_file()
 
 
 def read_json_export(spark: SparkSession, path: str, record: StructType | None = None) -> DataFrame:

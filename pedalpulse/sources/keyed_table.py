@@ -74,6 +74,9 @@ class KeyedTable:
         self._version = version
         self._max_folders = max_folders
         self._written: dict[_Span, OwnFolder] = {}
+        for name in self._root.names():
+            if not _FOLDER_NAME.fullmatch(name) and not name.startswith((".", "_")):
+                raise FileExistsError(f"{path} is another kind of table: it holds {name}")
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> Self | None:

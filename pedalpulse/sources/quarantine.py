@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from pedalpulse import schemas
 from pedalpulse.session import fallback_settings
-from pedalpulse.storage import draft_of
+from pedalpulse.storage import Location, draft_of
 
 STATUS, GOOD, BAD = "status", "good", "bad"
 REJECT_COLUMNS = ("origin", "problem", "line")
@@ -90,6 +90,11 @@ def load(
     spark = parsed.sparkSession
     if wanted is not None:
         parsed = parsed.where(F.col("problem").isNotNull() | wanted)
+    rows = with_status(parsed, record, strict=strict)
     with draft_of(spark, path) as draft, fallback_settings(spark, _UNSORTED_WRITE):
-        with_status(parsed, record, strict=strict).write.partitionBy(STATUS).parquet(draft)
+        rows.write.partitionBy(STATUS).parquet(draft)
+        records = Location(spark, f"{draft}/{STATUS}={GOOD}")
+        if not records.exists():
+            # A file without rows still tells readers the schema.
+            rows.drop(STATUS).limit(0).write.parquet(records.path)
     return LoadedTable(spark, path, record)

@@ -71,6 +71,10 @@ class Location:
         """Create this folder and its parents where they are missing."""
         self._files.mkdirs(self._path)
 
+    def make_empty_file(self) -> None:
+        """Create this file unless it exists."""
+        self._files.createNewFile(self._path)
+
     def move_to(self, target: "Location") -> None:
         """Rename to ``target``, which must be new. Atomic on HDFS and on local disk."""
         target.require_new()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from pedalpulse.functions.text import quote_name
 from pedalpulse.operators.partitioning import shuffle_partitions
 from pedalpulse.session import fallback_settings, is_local, local_settings
 from pedalpulse.sources import quarantine
@@ -105,13 +106,13 @@ def merge_into_table(
             batch = batch.repartition(_MAX_FILES_PER_UPDATE, *keys)
         table.merge(batch, one_per_key=one_per_key)
         current = table.read()
-        current.createOrReplaceTempView(name)
+        current.createOrReplaceTempView(quote_name(name))
         if report_order and options.show_rows:
             with _console:
                 print(f"{name} after batch {batch_id}")
                 current.orderBy(*report_order).show(options.show_rows, truncate=False)
 
-    table.read().createOrReplaceTempView(name)
+    table.read().createOrReplaceTempView(quote_name(name))
     writer = rows.writeStream.outputMode("update").foreachBatch(merge_batch)
     return StreamJob([_start(spark, writer, output, options, name, _NO_EMPTY_BATCHES)], table.read)
 

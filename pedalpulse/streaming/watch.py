@@ -41,7 +41,7 @@ def watch_table(
     """Stream the ``record`` columns of a Parquet table that grows by whole files.
 
     The table may be the output of an ingest job: its times stay typed and its bad lines are left
-    out. A table without files yet is expected to have the types of ``record``.
+    out. An empty folder is expected to have the types of ``record``.
     """
     schema = _stored_schema(spark, source) or record
     table = Location(spark, source)
@@ -53,8 +53,13 @@ def watch_table(
 
 
 def _stored_schema(spark: SparkSession, source: str) -> StructType | None:
-    if not Location(spark, source).matches_anything():
+    table = Location(spark, source)
+    if not table.matches_anything():
         return None
+    if table.child("merges-*").matches_anything():
+        raise ValueError(f"{source} cannot be watched: its rows are replaced, not only added")
+    if table.child("_spark_metadata").exists() and not table.child("[^_.]*").matches_anything():
+        raise ValueError(f"{source} can be watched once its own job has stored a first row")
     try:
         return spark.read.parquet(source).schema
     except AnalysisException as error:

@@ -103,6 +103,14 @@ def test_a_failing_branch_is_raised_and_stops_the_other(spark, start, feed, outp
     assert not spark.streams.active
 
 
+def test_branches_may_have_any_action_that_gives_a_view_of_its_own(spark, start, feed):
+    deliver_lines(feed / "1.json", action_line(at(1), "force-open"))
+    start(jobs.start_fanout, actions=["force-open"]).wait()
+    assert spark.table("`branch_force-open`").count() == 1
+    with pytest.raises(ValueError, match="letter case"):
+        start(jobs.start_fanout, actions=["close", "Close"])
+
+
 def test_a_branch_that_cannot_start_stops_the_other(spark, start):
     with pytest.raises(Exception, match="already active"):
         start(jobs.start_fanout, WATCHING, actions=["open", "open"])
@@ -172,6 +180,15 @@ def test_old_windows_are_forgotten_but_stay_in_the_table(start, feed):
     assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_broken_clocks_count_and_make_no_other_row_late(start, feed):
+    years = 365 * 24 * 60
+    moments = [at(-60 * years), at(3), at(3_000 * years)]
+    for delivery in range(4):
+        deliver_rows(feed / str(delivery), "actions", *((moment, "open") for moment in moments))
+    counts = start(jobs.start_recent_counts).wait().result()
+    assert_rows(counts.select("window_start", "event_count"), [(moment, 4) for moment in moments])
+
+
 @pytest.mark.parametrize("data_set", ["sf0.01", "awkward", "empty"])
 def test_bounded_state_counts_every_row_that_is_not_late(spark, data_sets, data_set):
     with duck(data_sets[data_set]) as db:

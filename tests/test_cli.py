@@ -149,3 +149,27 @@ def test_mistakes_end_with_a_plain_message(run, stations, feed, output):
         run("ingest-stations", stations, feed)
     with pytest.raises(SystemExit, match="ingest-stations: .* does not exist"):
         run("ingest-stations", feed / "nowhere", output)
+
+
+def test_tables_that_cannot_be_watched_are_refused(run, table, trips, output, tmp_path):
+    run("upsert-trips", trips, output / "current")
+    with pytest.raises(SystemExit, match="cannot be watched"):
+        run("landmark-demand", output / "current", output / "1", "--stations", table("stations"))
+    (tmp_path / "silent").mkdir()
+    run("ingest-readings", tmp_path / "silent", output / "ingested", "--once")
+    with pytest.raises(SystemExit, match="first row"):
+        run("dedup-readings", output / "ingested" / "table", output / "2", "--once")
+
+
+def test_a_delivery_without_trips_gives_an_empty_table(run, feed, output):
+    run("ingest-trips", deliver_lines(feed / "trips.csv", "header"), output)
+    assert cells(run("preview", output)) == []
+
+
+def test_select_reads_a_threshold_as_a_number(run, table):
+    def above(threshold):
+        return run("select", table("people"), "--columns", "age", "--where", "age", ">", threshold)
+
+    assert above("59.5") == above("59")
+    with pytest.raises(SystemExit, match="sixty"):
+        above("sixty")

@@ -74,3 +74,9 @@ def test_compaction_gives_plain_parquet_and_spares_earlier_runs(spark, open_tabl
     assert "Exchange" not in plan_of(table.read())
     assert (tmp_path / "merges-000001-000001").exists()
     assert not (tmp_path / "merges-000002-000002").exists()
+
+
+def test_another_kind_of_table_is_not_merged_into(open_table, tmp_path):
+    (tmp_path / "status=good").mkdir()
+    with pytest.raises(FileExistsError, match="status=good"):
+        open_table()

@@ -96,6 +96,7 @@ def test_action_line_problems(spark):
         *("reset", "17", "null", '"text"', " ", '[{"time":1}]', '{"time":1', "{'time':1}"),
         *('{"time":1} x', '{"time":1}}', '{"time":1}]', '{"time":1}{"time":2}', '{"time":1,}'),
         *('{"time":1},{"time":2}', '{"time":1},{"time":2}]', '{"time":1},', '{"time":1,"x":NaN}'),
+        *('{"time":1},null] junk', '{"time":1},{"action":""}]'),
     ]
     bad_times = [
         *("{}", '{"time":null}', '{"time":"1"}', '{"time":1.0}', '{"time":true}', '{"Time":1}'),
