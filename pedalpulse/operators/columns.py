@@ -28,3 +28,11 @@ def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in names]
     return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """Return ``name``, with underscores in front until no column of ``rows`` is called so."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

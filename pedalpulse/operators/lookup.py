@@ -1,8 +1,13 @@
 """Joining a very large table to a lookup table that grows with it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalpulse.operators.columns import spare_name
+from pedalpulse.operators.ordered import hot_groups
+
 # For a lookup of a few numbers per key, this is some tens of megabytes on every executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -15,10 +20,28 @@ def with_lookup(
     """Add to ``rows`` the columns of a narrow ``lookup`` with one row per ``key``, or nulls.
 
     The lookup is counted first, and broadcast if it is within the limit, so that ``rows`` are not
-    shuffled. Beyond the limit the key is salted, so that no task gets all rows of a busy key.
+    shuffled. Beyond the limit it goes through :func:`salted_join`.
     """
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), key, "left")
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    return salted_join(rows, lookup.hint("merge"), key)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, busy: Collection[int] | None = None
+) -> DataFrame:
+    """Left-join ``rows`` to ``lookup`` so that no task gets all rows of a busy ``key``.
+
+    Only the lookup rows of the busy keys are copied. ``busy`` holds those keys' ``xxhash64``; by
+    default they are looked for in ``rows``. The result is the same whichever keys it names, and
+    Spark still broadcasts a lookup that it finds under the session's size limit.
+    """
+    if busy is None:
+        busy = hot_groups(rows, [key])
+    if not busy:
+        return rows.join(lookup, key, "left")
+    salt = spare_name(rows, "_salt")
+    salts = F.when(F.xxhash64(key).isin(*busy), _SALTS).otherwise(1)
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, salt], "left").drop(salt)

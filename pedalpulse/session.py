@@ -1,7 +1,9 @@
 """Spark sessions and their settings."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +57,21 @@ def local_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def prepare_python_workers(spark: SparkSession) -> None:
+    """Ready a session for tasks that run this library's Python code on long values.
+
+    Unless the session has chosen a size, Arrow batches are kept to 8 MB, because a worker holds
+    several copies of one outside the JVM's heap. Local workers are also told where the library
+    is; on a cluster it is installed or sent with ``--py-files``.
+    """
+    _set_unchosen(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+    if is_local(spark):
+        environment = spark.sparkContext.environment
+        known = environment.get("PYTHONPATH", "").split(os.pathsep)
+        folders = dict.fromkeys([*filter(None, known), str(Path(__file__).resolve().parents[1])])
+        environment["PYTHONPATH"] = os.pathsep.join(folders)
+
+
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, within the block, those ``settings`` that the session has not chosen itself."""
