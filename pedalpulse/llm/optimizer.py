@@ -18,14 +18,10 @@ class Adam:
         for weights, mean, square, gradient in zip(
             self._weights, self._means, self._squares, gradients, strict=True
         ):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient * gradient - square)
-            weights -= rate * mean / (np.sqrt(square) + 1e-9)
-
-
-def softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each row of ``logits`` into probabilities, in place."""
-    logits -= logits.max(axis=-1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=-1, keepdims=True)
-    return logits
+            mean *= 0.9
+            mean += 0.1 * gradient
+            square *= 0.999
+            square += 0.001 * np.square(gradient)
+            move = np.sqrt(square)
+            move += 1e-9
+            weights -= rate * np.divide(mean, move, out=move)

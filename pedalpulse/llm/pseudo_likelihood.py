@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,14 +63,17 @@ class MaskedModel:
     def examples(
         self, entries: np.ndarray, owner: np.ndarray, order: np.ndarray, size: int = _TOKENS_AT_ONCE
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield the tokens in ``order``, ``size`` at a time, with their neighbours and symbols."""
+        """Yield ``size`` tokens of ``order`` at a time, their neighbours and ascending symbols."""
         places = np.arange(len(entries)) + (owner + 1) * self.reach
-        line = np.full(places.max(initial=0) + self.reach + 1, EDGE, np.uint16)
+        line = np.full(places.max(initial=self.reach) + self.reach + 1, EDGE, np.uint16)
         line[places] = self.lexicon.symbols[entries]
-        offsets = np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
+        windows = sliding_window_view(line, 2 * self.reach + 1)
         for start in range(0, len(order), size):
             tokens = order[start : start + size]
-            yield tokens, line[places[tokens, None] + offsets], line[places[tokens]]
+            rows = windows[places[tokens] - self.reach]
+            by_symbol = rows[:, self.reach].argsort(kind="stable")
+            rows = rows.take(by_symbol, axis=0).astype(np.intp)
+            yield tokens[by_symbol], np.delete(rows, self.reach, axis=1), rows[:, self.reach]
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalpulse.llm.optimizer import Adam, softmax
+from pedalpulse.llm.optimizer import Adam
 from pedalpulse.llm.text import HASH_MULTIPLIER, plain_words, text_function
 
 _SHORTEST, _LONGEST = 3, 6
@@ -45,7 +45,7 @@ class ToxicityModel:
     def probability(self, text: bytes) -> float:
         """Score one text."""
         rows, shares = _bag(text, self.rows)
-        return float(softmax(shares @ self.vectors[rows] @ self.output + self.bias)[1])
+        return float(_softmax(shares @ self.vectors[rows] @ self.output + self.bias)[1])
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ class ToxicityTrainer:
         for _ in range(self.steps):
             # Averaging is linear, so it is done on the vectors' two logits instead of the vectors.
             logits = spread(vectors @ output, subword, owner, len(bags)) + bias
-            errors = (softmax(logits) - np.eye(2)[labels]) / class_sizes[labels, None]
+            errors = (_softmax(logits) - np.eye(2)[labels]) / class_sizes[labels, None]
             blame = spread(errors, owner, subword, len(vectors))
             adam.step([blame @ output.T, vectors.T @ blame, errors.sum(axis=0)])
         return ToxicityModel(rows, vectors, output, bias)
@@ -166,6 +166,11 @@ def _bag(text: bytes, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return subwords, counts / (len(found) + _PADDING)
 
 
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    return odds / odds.sum(axis=-1, keepdims=True)
+
+
 def _log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
     """The binomial log-likelihood of ``hits`` at their own rate."""
     return sum(n * np.log(np.maximum(n, 1) / max(trials, 1)) for n in (hits, trials - hits))

@@ -6,7 +6,8 @@ from itertools import pairwise
 
 import numpy as np
 
-from pedalpulse.llm.optimizer import softmax
+# Logits are cut off here, far below where their exponential would overflow a 32-bit float.
+_MAX_LOGIT = 60.0
 
 
 @dataclass(frozen=True)
@@ -14,16 +15,15 @@ class WindowNetwork:
     """Embeddings of the neighbours, one hidden layer and a two-level softmax.
 
     With ``side`` squared symbols, the first level picks one of ``side`` classes and the second a
-    member of that class (Goodman, 2001), so a prediction costs ``2 * side`` logits.
+    member of that class (Goodman, 2001), so a prediction costs ``2 * side`` logits. The first hidden
+    unit is always 1, which makes its weights the biases of both levels.
     """
 
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     classes: np.ndarray
-    class_bias: np.ndarray
     members: np.ndarray
-    member_bias: np.ndarray
 
     @staticmethod
     def initial(
@@ -31,15 +31,12 @@ class WindowNetwork:
     ) -> "WindowNetwork":
         """Start as the unigram model of ``counts``, a square array by class and member."""
         random, side, inputs = np.random.default_rng(seed), len(counts), neighbours * dimensions
-        arrays = [
-            random.normal(0, 0.3, (counts.size, dimensions)),
-            random.normal(0, inputs**-0.5, (inputs, units)),
-            np.zeros(units),
-            np.zeros((units, side)),
-            np.log(counts.sum(axis=1)),
-            np.zeros((side, units, side)),
-            np.log(counts),
-        ]
+        classes, members = np.zeros((units, side)), np.zeros((side, units, side))
+        classes[0] = np.log(counts.sum(axis=1) / counts.sum())
+        members[:, 0] = np.log(counts / counts.sum(axis=1, keepdims=True))
+        embeddings = random.normal(0, 0.3, (counts.size, dimensions))
+        hidden = random.normal(0, inputs**-0.5, (inputs, units))
+        arrays = [embeddings, hidden, np.zeros(units), classes, members]
         return WindowNetwork(*(array.astype(np.float32) for array in arrays))
 
     @property
@@ -58,54 +55,48 @@ class WindowNetwork:
         return WindowNetwork(*(part.reshape(old.shape) for part, old in zip(parts, self.weights)))
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Return the log-probability of each target, given its row of ``contexts``."""
-        order = targets.argsort(kind="stable")
-        _, _, of_class, of_member = self._forward(contexts[order], targets[order])
-        rows, (group, member) = np.arange(len(order)), divmod(targets[order], len(self.members))
-        result = np.empty(len(order))
-        chance = of_class[rows, group].astype(float) * of_member[rows, member]
-        result[order] = np.log(np.maximum(chance, np.finfo(np.float32).tiny))
-        return result
+        """Return the log-probability of each of ascending ``targets``, given its ``contexts``."""
+        _, _, odds = self._forward(contexts, targets)
+        chosen = np.maximum(odds.take(self._places(targets)), np.finfo(odds.dtype).tiny)
+        return np.log(chosen / _row_sums(odds), dtype=float).sum(axis=0)
 
     def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
-        """Return the gradient of the mean negative log-probability of ``targets``."""
-        order = targets.argsort(kind="stable")
-        contexts, targets = contexts[order], targets[order]
-        inputs, units, class_error, member_error = self._forward(contexts, targets)
-        rows, (group, member) = np.arange(len(order)), divmod(targets, len(self.members))
-        class_error[rows, group] -= 1
-        member_error[rows, member] -= 1
-
-        unit_error = class_error @ self.classes.T
-        members, member_bias = np.zeros_like(self.members), np.zeros_like(self.member_bias)
+        """Return the gradient of the summed negative log-probability of ascending ``targets``."""
+        inputs, units, errors = self._forward(contexts, targets)
+        errors *= (1 / _row_sums(errors))[:, :, None]
+        errors.ravel()[self._places(targets)] -= 1
+        class_error, member_error = errors
+
+        members, unit_error = np.zeros_like(self.members), np.empty_like(units)
         for number, run in self._runs(targets):
-            members[number] = units[run].T @ member_error[run]
-            member_bias[number] = member_error[run].sum(axis=0)
-            unit_error[run] += member_error[run] @ self.members[number].T
+            np.dot(units[run].T, member_error[run], out=members[number])
+            np.dot(member_error[run], self.members[number].T, out=unit_error[run])
+        unit_error += class_error @ self.classes.T
         unit_error *= 1 - units * units
 
-        symbols = contexts.ravel().astype(np.intp)
-        input_error = (unit_error @ self.hidden.T).reshape(len(symbols), -1)
-        embeddings = [np.bincount(symbols, axis, len(self.embeddings)) for axis in input_error.T]
-        sums = [
-            np.array(embeddings, np.float32).T,
-            inputs.T @ unit_error,
-            unit_error.sum(axis=0),
-            units.T @ class_error,
-            class_error.sum(axis=0),
-            members,
-            member_bias,
-        ]
-        return [total / len(targets) for total in sums]
+        embeddings, dimensions = np.zeros_like(self.embeddings), self.embeddings.shape[1]
+        slots = np.arange(embeddings.size).reshape(-1, dimensions).take(contexts, axis=0)
+        np.add.at(embeddings.ravel(), slots.ravel(), (unit_error @ self.hidden.T).ravel())
+        hidden_bias = _row_sums(unit_error.T)
+        return [embeddings, inputs.T @ unit_error, hidden_bias, units.T @ class_error, members]
 
     def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Return inputs, hidden units and both levels' probabilities, for ascending ``targets``."""
+        """Return the inputs, the hidden units and, per level, unnormalised probabilities."""
         inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         units = np.tanh(inputs @ self.hidden + self.hidden_bias)
-        member_logits = np.empty((len(targets), len(self.members)), units.dtype)
+        units[:, 0] = 1
+        logits = np.empty((2, len(targets), len(self.members)), units.dtype)
+        np.dot(units, self.classes, out=logits[0])
         for number, run in self._runs(targets):
-            member_logits[run] = units[run] @ self.members[number] + self.member_bias[number]
-        return inputs, units, softmax(units @ self.classes + self.class_bias), softmax(member_logits)
+            np.dot(units[run], self.members[number], out=logits[1, run])
+        if logits.max() > _MAX_LOGIT:
+            np.minimum(logits, _MAX_LOGIT, out=logits)
+        return inputs, units, np.exp(logits, out=logits)
+
+    def _places(self, targets: np.ndarray) -> np.ndarray:
+        """Return where the targets' classes and members lie among the flattened logits."""
+        side = len(self.members)
+        return np.arange(2 * len(targets)).reshape(2, -1) * side + divmod(targets, side)
 
     def _runs(self, targets: np.ndarray) -> Iterator[tuple[int, slice]]:
         """Yield each class that occurs among ascending ``targets``, and where."""
@@ -114,3 +105,8 @@ class WindowNetwork:
         for number, (start, end) in enumerate(pairwise(bounds)):
             if start < end:
                 yield number, slice(start, end)
+
+
+def _row_sums(array: np.ndarray) -> np.ndarray:
+    """Sum over the last axis; for short rows, a product is several times faster than ``sum``."""
+    return array @ np.ones(array.shape[-1], array.dtype)
