@@ -28,12 +28,19 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_sets(tmp_path_factory):
+def given_data():
+    """The folder that holds the given data folders."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_sets(given_data, tmp_path_factory):
     """Data folders by name: two given ones, one of awkward rows and one of empty tables."""
-    given = Path(os.environ["TEST_DATA_DIR"])
     return {
-        "sf0.001": str(given / "sf0.001"),
-        "sf0.01": str(given / "sf0.01"),
+        "sf0.001": str(given_data / "sf0.001"),
+        "sf0.01": str(given_data / "sf0.01"),
         "awkward": awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
         "empty": awkward.write_tables(tmp_path_factory.mktemp("empty"), {}),
     }

@@ -1,6 +1,11 @@
 """Looking at physical plans, and running under other settings."""
 
+import re
 from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def plan_of(rows):
@@ -9,10 +14,33 @@ def plan_of(rows):
     return utils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def plans_written():
+    """Collect the plans of all frames that are written or streamed in the block, by any thread.
+
+    A job's result is only read back from its table, so its own plan shows nothing of the work.
+    """
+    plans = []
+
+    def recording(writer):
+        create = writer.__init__
+
+        def record(self, rows):
+            analyzed = rows._jdf.queryExecution().analyzed()
+            plans.append(analyzed.toString() if rows.isStreaming else plan_of(rows))
+            create(self, rows)
+
+        return patch.object(writer, "__init__", record)
+
+    with recording(DataFrameWriter), recording(DataStreamWriter):
+        yield plans
+
+
 def assert_scalable(plan, *, calls_python=False):
     """Assert that a plan pairs no rows blindly and leaves the JVM only if meant to, in batches."""
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
-    assert ("Python" in plan) == calls_python
+    assert "Join Cross" not in plan
+    assert bool(re.search("Python|InArrow|InPandas", plan)) == calls_python
     assert "BatchEvalPython" not in plan
 
 

@@ -16,7 +16,7 @@ from pedalpulse.plans import (
 )
 from pedalpulse.plans.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
-from tests.support.plans import assert_scalable, plan_of
+from tests.support.plans import assert_scalable, plan_of, plans_written
 
 SQL_MODULES = (
     actions_sql,
@@ -44,6 +44,8 @@ DELIVERED_IN_ORDER = {
     "trips_sorted",
 }
 
+CALLING_PYTHON = {"custom_function_distance", "sensor_stream_dedup"}
+
 TESTED_BY_THEIR_PROPERTIES = {
     "action_counts_bounded_state",
     "approx_daily_bikes",
@@ -73,15 +75,16 @@ def test_query_matches_sql(sessions, data_sets, name):
         session, data_dir = sessions[data_set], data_sets[data_set]
         result = QUERIES[name](session, data_dir)
         assert_matches_sql(result, data_dir, STATEMENTS[name], ordered=name in DELIVERED_IN_ORDER)
-        assert_scalable(plan_of(result), calls_python=name == "custom_function_distance")
+        plans.append(plan_of(result))
         assert not session.streams.active
 
-    with ThreadPoolExecutor() as pool:
+    with plans_written() as plans, ThreadPoolExecutor() as pool:
         outcomes = {data_set: pool.submit(check, data_set) for data_set in sessions}
     for data_set, outcome in outcomes.items():
         if error := outcome.exception():
             error.add_note(f"on the data set {data_set}")
             raise error
+    assert_scalable("".join(plans), calls_python=name in CALLING_PYTHON)
 
 
 @pytest.mark.parametrize(
@@ -92,6 +95,7 @@ def test_query_matches_sql(sessions, data_sets, name):
         "overlapping_bike_rides",
         "rider_type_profile",
         "sensor_state_episodes",
+        "sensor_time_in_state",
     ],
 )
 def test_query_matches_sql_when_its_groups_are_sliced(spark, data_sets, monkeypatch, name):

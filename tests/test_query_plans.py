@@ -6,7 +6,7 @@ import pytest
 
 from pedalpulse.plans.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
-from tests.support.plans import assert_scalable, plan_of, settings
+from tests.support.plans import assert_scalable, plan_of, plans_written, settings
 from tests.test_queries_against_sql import STATEMENTS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -24,7 +24,9 @@ def shuffles(plan_text):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_plans_of_the_queries_without_sql(plan, name):
     """The others have their plans checked when they are compared with SQL."""
-    assert_scalable(plan(name))
+    with plans_written() as plans:
+        plans.append(plan(name))
+    assert_scalable("".join(plans))
 
 
 @pytest.mark.parametrize(
