@@ -10,9 +10,10 @@ from pedalpulse.bikeshare.trips import (
     ROUTE,
     distance_m,
     join_both_ends,
+    ride_identity,
+    timed_rides,
     typed_trips,
     with_start_time,
-    within_day_span,
 )
 from pedalpulse.functions.times import hours_between, utc_day
 from pedalpulse.operators.ordered import (
@@ -24,6 +25,8 @@ from pedalpulse.operators.ordered import (
     scan_table,
 )
 
+_PLACE_AND_TIME = ["terminal", "time"]
+
 
 def mileage(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Total each bike's trips, positive durations and distances between known stations.
@@ -77,7 +80,7 @@ def relocations(trips: DataFrame) -> DataFrame:
 
 
 def dock_events(trips: DataFrame) -> DataFrame:
-    """Split each trip into a departure and an arrival: ``terminal``, ``time`` and ``arrives``.
+    """Split each ``ride`` into a departure and an arrival: ``terminal``, ``time`` and ``arrives``.
 
     Either is left out on its own if it lacks a terminal or a time.
     """
@@ -89,7 +92,8 @@ def dock_events(trips: DataFrame) -> DataFrame:
         )
         for end in ENDS
     )
-    return typed_trips(trips).select(F.inline(F.array(*events))).dropna()
+    ride = ride_identity().alias("ride")
+    return typed_trips(trips).select(ride, F.inline(F.array(*events))).dropna(subset=_PLACE_AND_TIME)
 
 
 def daily_balance(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -118,12 +122,14 @@ def dock_needs(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
     ``bikes_needed`` is the stock at midnight that just never runs out, and ``docks_needed`` the
     most bikes that then stand there at once. ``needs_van`` tells whether that is more than the
-    terminal has docks; it is null unless the terminal is a known station with a dock count.
+    terminal has docks; it is null unless the terminal is a known station with a dock count. A ride
+    that was delivered more than once moves one bike.
     """
     gain = F.when(F.col("arrives"), 1).otherwise(-1)
     minutes = (
         dock_events(trips)
-        .groupBy("terminal", "time")
+        .distinct()
+        .groupBy(*_PLACE_AND_TIME)
         .agg(F.sum(gain).alias("gain"))
         .withColumn("trip_day", utc_day(F.col("time")))
     )
@@ -147,9 +153,10 @@ def _docks(stations: DataFrame) -> DataFrame:
 def peak_rides_per_hour(trips: DataFrame) -> DataFrame:
     """Give the most rides under way at once in each hour that has any, which sizes the fleet.
 
-    A trip within the day span is under way from its start up to, but not at, its end.
+    A ride of any length is under way from its start up to, but not at, its end. Rows that agree in
+    bike, id and both times are one ride.
     """
-    rides = within_day_span(trips).where(F.col("end_date") > F.col("start_date"))
+    rides = timed_rides(trips).select(ride_identity(), "start_date", "end_date").distinct()
     steps = F.create_map("start_date", F.lit(1), "end_date", F.lit(-1))
     changes = (
         rides.select(F.explode(steps).alias("time", "step"))

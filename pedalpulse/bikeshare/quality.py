@@ -9,8 +9,8 @@ from pedalpulse.bikeshare.trips import (
     MAX_DAY_SPAN,
     day_span,
     join_both_ends,
+    timed_rides,
     typed_trips,
-    within_day_span,
 )
 from pedalpulse.operators.aggregates import side_by_side
 from pedalpulse.operators.ordered import Scan, max_before, previous_row, scan_groups
@@ -69,12 +69,12 @@ def station_mismatches(trips: DataFrame, stations: DataFrame) -> DataFrame:
 def overlapping_rides(trips: DataFrame) -> DataFrame:
     """List the rides that start while their bike is still out on another, until ``busy_until``.
 
-    One of the two has a wrong bike number or a wrong time. Only rides within the day span that end
-    after they start are compared, and rows that agree in bike, id and both times are one ride.
+    One of the two has a wrong bike number or a wrong time. All rides that end after they start are
+    compared, however long, and rows that agree in bike, id and both times are one ride.
     """
     order = ["start_date", "end_date", "id"]
     with_bike = trips.where(F.col("bike_num").isNotNull())
-    rides = within_day_span(with_bike).where(F.col("end_date") > F.col("start_date"))
+    rides = timed_rides(with_bike)
 
     def find_overlaps(rows: DataFrame, scan: Scan) -> DataFrame:
         rows = scan(rows, before=previous_row(*order), busy_until=max_before(F.col("end_date")))

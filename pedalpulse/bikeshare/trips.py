@@ -48,6 +48,18 @@ def within_day_span(trips: DataFrame, max_days: int = MAX_DAY_SPAN) -> DataFrame
     return evaluate_once(typed_trips(trips), "start_date", "end_date").where(day_span() <= max_days)
 
 
+def timed_rides(trips: DataFrame) -> DataFrame:
+    """Return the typed trips that end after they start, however much later."""
+    timed = evaluate_once(typed_trips(trips), "start_date", "end_date")
+    return timed.where(F.col("end_date") > F.col("start_date"))
+
+
+def ride_identity() -> Column:
+    """What the rows of one typed trip have in common: its id and bike, or without an id all."""
+    content = F.when(F.col("id").isNull(), F.xxhash64(*schemas.TRIP.names))
+    return F.struct("id", "bike_num", content.alias("content"))
+
+
 def starts_on(trips: DataFrame, day: dt.date) -> Column:
     """Match the trips that start on ``day``, in a form that a scan can use to skip data.
 

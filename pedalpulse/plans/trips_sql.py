@@ -55,7 +55,7 @@ OVERLAPPING_BIKE_RIDES = f"""
     SELECT *, max(end_date) OVER (
         PARTITION BY bike_num ORDER BY start_date, end_date, id NULLS FIRST
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
-    FROM (SELECT DISTINCT bike_num, id, start_date, end_date FROM {KEPT_TRIPS})
+    FROM (SELECT DISTINCT bike_num, id, start_date, end_date FROM {TYPED_TRIPS})
     WHERE bike_num IS NOT NULL AND end_date > start_date
     QUALIFY start_date < busy_until"""
 

@@ -110,6 +110,16 @@ BIKE_RELOCATIONS = f"""
         count(*) AS move_count, count(DISTINCT bike_num) AS bike_count
     FROM steps WHERE from_terminal <> to_terminal GROUP BY ALL"""
 
+_RIDES = f"""(
+    SELECT *, (id, bike_num, if(id IS NULL, trip::VARCHAR, NULL)) AS ride
+    FROM {TYPED_TRIPS} trip)"""
+
+_BIKE_MOVES = f"""(
+    SELECT * FROM (
+        SELECT ride, start_terminal AS terminal, start_date AS time, -1 AS gain FROM {_RIDES}
+        UNION SELECT ride, end_terminal, end_date, 1 FROM {_RIDES})
+    WHERE terminal IS NOT NULL AND time IS NOT NULL)"""
+
 STATION_DOCK_NEEDS = f"""
     SELECT terminal, time::DATE AS trip_day, greatest(-min(level), 0) AS bikes_needed,
         bikes_needed + greatest(max(level), 0) AS docks_needed,
@@ -117,7 +127,7 @@ STATION_DOCK_NEEDS = f"""
     FROM (
         SELECT *,
             (sum(gain) OVER (PARTITION BY terminal, time::DATE ORDER BY time))::BIGINT AS level
-        FROM {_DOCK_EVENTS})
+        FROM {_BIKE_MOVES})
     LEFT JOIN {KNOWN_STATIONS} ON id = terminal
     GROUP BY terminal, trip_day, dockcount"""
 
@@ -125,7 +135,8 @@ PEAK_RIDES_PER_HOUR = f"""
     SELECT date_trunc('hour', moment) AS hour_start, max(rides) AS peak_rides
     FROM (
         SELECT moment, count(*) AS rides
-        FROM (SELECT unnest(range(start_date, end_date, INTERVAL 1 MINUTE)) FROM {KEPT_TRIPS})
-            minutes (moment)
+        FROM (
+            SELECT unnest(range(start_date, end_date, INTERVAL 1 MINUTE)) AS moment
+            FROM (SELECT DISTINCT ride, start_date, end_date FROM {_RIDES}))
         GROUP BY 1)
     GROUP BY 1"""

@@ -3,12 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pedalpulse.bikeshare import fleet, quality
 from pedalpulse.bikeshare.trips import within_day_span
 from pedalpulse.operators.records import literal_table
 from pedalpulse.schemas import RAW_STATION, RAW_TRIP
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 
 PIER, MILL, FARM = 1, 2, 3
 DAY = dt.date(2014, 8, 4)
@@ -46,6 +47,30 @@ def test_a_long_ride_counts_in_every_hour_up_to_its_end(trips):
     assert_rows(fleet.peak_rides_per_hour(trips), [(clock(8), 2), (clock(9), 1), (clock(10), 2)])
 
 
+def test_a_ride_of_four_days_hides_other_rides_and_counts_in_all_its_hours(spark):
+    rides = [
+        trip(1, 70, "8/4/2014 8:00", PIER, "8/8/2014 8:00", MILL),
+        trip(2, 70, "8/4/2014 9:10", PIER, "8/4/2014 9:20", MILL),
+    ]
+    trips = literal_table(spark, rides, RAW_TRIP)
+    back = clock(8) + dt.timedelta(days=4)
+    assert_rows(quality.overlapping_rides(trips), [(70, 2, clock(9, 10), clock(9, 20), back)])
+    hours = [(clock(8) + dt.timedelta(hours=n), 2 if n == 1 else 1) for n in range(96)]
+    assert_rows(fleet.peak_rides_per_hour(trips), hours)
+
+
+def test_a_ride_that_is_sent_again_is_not_a_second_bike(spark, trips):
+    stations = literal_table(spark, [], RAW_STATION)
+    resent = trips.union(trips).union(trips.withColumn("zipcode", F.lit("corrected")))
+    assert_rows(fleet.peak_rides_per_hour(resent), rows_of(fleet.peak_rides_per_hour(trips)))
+    assert_rows(fleet.dock_needs(resent, stations), rows_of(fleet.dock_needs(trips, stations)))
+
+
+def test_rides_without_an_id_are_told_apart_by_their_content(spark):
+    rides = [trip(None, None, "8/4/2014 8:00", PIER, "8/4/2014 8:30", end) for end in (MILL, FARM)]
+    assert_rows(fleet.peak_rides_per_hour(literal_table(spark, rides * 2, RAW_TRIP)), [(clock(8), 2)])
+
+
 def test_docks_must_cover_the_swing_of_the_day(spark, trips):
     stations = [(terminal, None, None, None, 1, None, None) for terminal in (PIER, MILL)]
     needs = fleet.dock_needs(trips, literal_table(spark, stations, RAW_STATION))
