@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalpulse.functions.times import from_reset_clock
 from pedalpulse.operators.lookup import with_lookup
 from pedalpulse.operators.ordered import max_before, next_row, scan_table
 
@@ -37,22 +38,27 @@ def lateness_per_file(actions: DataFrame, allowed: dt.timedelta = ALLOWED_LATENE
 
 
 def outages(actions: DataFrame, min_silence: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
-    """List the silences of ``min_silence`` or longer between one action and the next.
+    """List the gaps of ``min_silence`` or longer between one action and the next.
 
-    Such a silence cannot lie inside a window of that length, so only the first and last action of
-    each window need to be put in order. A clock that was reset shows up as a silence of decades.
+    A gap's ``kind`` is ``silence``, however long it is, unless it touches a time from a reset
+    clock. Then it is a ``clock_fault`` and has no ``silent_seconds``.
+
+    Such a gap cannot lie inside a window of that length, so only the first and last action of each
+    window need to be put in order.
     """
     length = min_silence // _MICROSECOND
     windows = actions.groupBy(F.window("event_time", f"{length} microseconds")).agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last")
     )
     silence = F.unix_micros("following.first") - F.unix_micros("last")
+    faulty = from_reset_clock(F.col("last"))
     return (
         scan_table(windows.drop("window"), ["first"], following=next_row("first"))
         .where(silence >= length)
         .select(
-            F.col("last").alias("silent_from"),
-            F.col("following.first").alias("silent_until"),
-            (silence / 10**6).alias("silent_seconds"),
+            F.col("last").alias("gap_start"),
+            F.col("following.first").alias("gap_end"),
+            F.when(faulty, "clock_fault").otherwise("silence").alias("kind"),
+            F.when(~faulty, silence / 10**6).alias("silent_seconds"),
         )
     )

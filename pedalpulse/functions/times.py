@@ -87,6 +87,11 @@ def midnight(day: dt.date) -> Column:
     return F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * DAY))
 
 
+def from_reset_clock(time: Column) -> Column:
+    """Tell whether a time lies before 2000, which in these feeds means that a clock was reset."""
+    return time < midnight(dt.date(2000, 1, 1))
+
+
 def utc_day(time: Column) -> Column:
     """Return the calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))

@@ -73,6 +73,16 @@ def group_sum(value: Column) -> Fold:
     )
 
 
+def group_max(value: Column) -> Fold:
+    """The greatest ``value`` in the row's whole group."""
+    return Fold(
+        within=lambda order: F.max(value).over(_all_rows(order)),
+        summary=F.max(value),
+        across=lambda maxima, order: F.max(maxima).over(_all_rows(order)),
+        combine=lambda own, whole: whole,
+    )
+
+
 def max_before(value: Column) -> Fold:
     """The greatest ``value`` among the earlier rows."""
     return Fold(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalpulse.operators.ordered import (
     Scan,
+    group_max,
     group_sum,
     last_known,
     next_row,
@@ -28,13 +29,20 @@ def runs(
     """Condense each key's events into runs of unchanged ``value``.
 
     Events are ordered by ``time``, then ``ties``, then ``value``. A run has the keys, ``run_no``
-    from 1, the value, ``started_at``, ``ended_at`` (the start of the next run, or null) and
-    ``event_count``. For ``sized_like`` see :func:`scan_groups`.
+    from 1, the value, ``started_at``, ``ended_at`` (the start of the next run, or null),
+    ``event_count`` and ``last_seen_at``, the time of the key's last event. For ``sized_like`` see
+    :func:`scan_groups`.
     """
     one = F.lit(1)
 
     def condense(rows: DataFrame, scan: Scan) -> DataFrame:
-        rows = scan(rows, _before=previous_row(value), _no=running_sum(one), _all=group_sum(one))
+        rows = scan(
+            rows,
+            _before=previous_row(value),
+            _no=running_sum(one),
+            _all=group_sum(one),
+            last_seen_at=group_max(F.col(time)),
+        )
         before, following = F.col("_before"), F.col("_next")
         starts = rows.where(before.isNull() | ~before[value].eqNullSafe(F.col(value)))
         return scan(starts, run_no=running_sum(one), _next=next_row(time, "_no")).select(
@@ -44,6 +52,7 @@ def runs(
             F.col(time).alias("started_at"),
             following[time].alias("ended_at"),
             (F.coalesce(following["_no"], F.col("_all") + 1) - F.col("_no")).alias("event_count"),
+            "last_seen_at",
         )
 
     order = [time, *ties, value]

@@ -50,6 +50,7 @@ ACTION_LATENESS_REPORT = """
     FROM delays GROUP BY 1"""
 
 ACTION_FEED_OUTAGES = f"""
-    SELECT event_time AS silent_from, lead(event_time) OVER (ORDER BY event_time) AS silent_until,
-        (epoch_us(silent_until) - epoch_us(silent_from)) / 1e6 AS silent_seconds
-    FROM {_STORED} QUALIFY silent_seconds >= 300"""
+    SELECT event_time AS gap_start, lead(event_time) OVER (ORDER BY event_time) AS gap_end,
+        if(year(event_time) < 2000, 'clock_fault', 'silence') AS kind,
+        if(kind = 'silence', epoch_us(gap_end) - epoch_us(gap_start), NULL) / 1e6 AS silent_seconds
+    FROM {_STORED} QUALIFY gap_end >= gap_start + INTERVAL 5 MINUTE"""

@@ -92,10 +92,16 @@ SENSOR_STATE_EPISODES = f"""
     FROM numbered GROUP BY sensor, s_name, episode_no, s_value"""
 
 SENSOR_TIME_IN_STATE = f"""
+    WITH last_readings AS (
+        SELECT sensor, s_name, max(s_timestamp) AS seen FROM {_DEFINITE} GROUP BY ALL),
+    measured AS (
+        SELECT *, year(started_at) < 2000 AS faulty,
+            if(faulty, 0, epoch(coalesce(ended_at, seen) - started_at)) AS seconds
+        FROM ({SENSOR_STATE_EPISODES}) JOIN last_readings USING (sensor, s_name))
     SELECT sensor, s_name, s_value, count(*) AS episode_count,
-        sum(epoch(ended_at - started_at)) AS total_seconds,
-        max(epoch(ended_at - started_at)) AS longest_seconds
-    FROM ({SENSOR_STATE_EPISODES}) WHERE ended_at IS NOT NULL GROUP BY ALL"""
+        sum(seconds) AS total_seconds, max(seconds) AS longest_seconds,
+        count(ended_at) < count(*) AS ongoing, count(*) FILTER (faulty) AS clock_faults
+    FROM measured GROUP BY ALL"""
 
 MELTING_DOOR_STATE = f"""
     WITH doors AS (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalpulse.functions.times import HOUR, floor_time
+from pedalpulse.functions.times import HOUR, floor_time, from_reset_clock
 from pedalpulse.operators.columns import evaluate_once
 from pedalpulse.operators.sequences import as_of_join, runs
 from pedalpulse.sensors.states import (
@@ -46,7 +46,12 @@ def state_episodes(readings: DataFrame) -> DataFrame:
     An episode ends when the next one starts, so the last has no ``ended_at``. Readings at the same
     time are ordered by id and then by value, so arrival order is irrelevant.
     """
-    episodes = runs(
+    names = {"run_no": "episode_no", "event_count": "reading_count"}
+    return _state_runs(readings).drop("last_seen_at").withColumnsRenamed(names)
+
+
+def _state_runs(readings: DataFrame) -> DataFrame:
+    return runs(
         definite_states(readings),
         ["sensor", "s_name"],
         time="s_timestamp",
@@ -54,7 +59,6 @@ def state_episodes(readings: DataFrame) -> DataFrame:
         ties=["id"],
         sized_like=readings.withColumnRenamed("s_type", "s_name"),
     )
-    return episodes.withColumnsRenamed({"run_no": "episode_no", "event_count": "reading_count"})
 
 
 def door_state_when_melting(readings: DataFrame) -> DataFrame:
@@ -84,18 +88,23 @@ def door_state_when_melting(readings: DataFrame) -> DataFrame:
 
 
 def time_in_state(readings: DataFrame) -> DataFrame:
-    """Total how long each sensor stayed in each state, over its finished episodes.
+    """Total how long each sensor stayed in each state, over all its episodes.
 
-    A large ``longest_seconds`` points to a door left open or a machine that kept melting.
+    A large ``longest_seconds`` points to a door left open or a machine that kept melting. The last
+    episode counts up to its last reading, and its state is ``ongoing``. An episode that begins at a
+    reset clock has no known length: it adds no time and is counted in ``clock_faults`` as well.
     """
-    millis = F.unix_millis("ended_at") - F.unix_millis("started_at")
+    faulty = from_reset_clock(F.col("started_at"))
+    until = F.coalesce("ended_at", "last_seen_at")
+    millis = F.when(faulty, 0).otherwise(F.unix_millis(until) - F.unix_millis("started_at"))
     return (
-        state_episodes(readings)
-        .where(F.col("ended_at").isNotNull())
+        _state_runs(readings)
         .groupBy("sensor", "s_name", "s_value")
         .agg(
             F.count("*").alias("episode_count"),
             (F.sum(millis) / 1000).alias("total_seconds"),
             (F.max(millis) / 1000).alias("longest_seconds"),
+            F.bool_or(F.col("ended_at").isNull()).alias("ongoing"),
+            F.count_if(faulty).alias("clock_faults"),
         )
     )

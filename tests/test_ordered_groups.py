@@ -115,7 +115,7 @@ def test_runs_reach_across_slices(table, events):
         found = [list(run) for _, run in itertools.groupby(rows, key=lambda row: row[1])]
         ends = [run[0][0] for run in found[1:]] + [None]
         for number, (run, end) in enumerate(zip(found, ends), 1):
-            expected.append((key, number, run[0][1], run[0][0], end, len(run)))
+            expected.append((key, number, run[0][1], run[0][0], end, len(run), found[-1][-1][0]))
     assert_rows(runs(table, ["key"], time="time", value="value"), expected)
 
 
