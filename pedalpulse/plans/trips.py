@@ -1,14 +1,13 @@
 """Queries that list, check or order single trips."""
 
-import math
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpulse.bikeshare import quality, trips
 from pedalpulse.functions.geo import EARTH_RADIUS_M
 from pedalpulse.functions.times import utc_day, utc_hour
-from pedalpulse.functions.user_defined import register_sql_function, scalar_function
+from pedalpulse.functions.user_defined import register_sql_function, vectorized_function
 from pedalpulse.operators.aggregates import distinct_counts
 from pedalpulse.operators.cleaning import Repair
 from pedalpulse.operators.ordered import number_rows
@@ -108,18 +107,16 @@ def fill_trip_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_function_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each trip's distance through a plain Python function of four coordinates."""
+    """Give each trip's distance through a Python function of four arrays of coordinates."""
 
     # Being local, the function travels with the tasks; executors need not have this package.
-    def metres(from_lat: float, from_lon: float, to_lat: float, to_lon: float) -> float | None:
-        north, east = math.radians(to_lat - from_lat), math.radians(to_lon - from_lon)
-        if not math.isfinite(north + east):
-            return None
-        narrowing = math.cos(math.radians(from_lat)) * math.cos(math.radians(to_lat))
-        haversine = math.sin(north / 2) ** 2 + narrowing * math.sin(east / 2) ** 2
-        return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(1.0, max(0.0, haversine))))
-
-    distance = scalar_function(metres, "double")
+    def metres(*degrees: np.ndarray) -> np.ndarray:
+        from_lat, from_lon, to_lat, to_lon = np.radians(np.where(np.isinf(degrees), np.nan, degrees))
+        north, east = np.sin((to_lat - from_lat) / 2), np.sin((to_lon - from_lon) / 2)
+        haversine = north**2 + np.cos(from_lat) * np.cos(to_lat) * east**2
+        return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine.clip(0, 1)))
+
+    distance = vectorized_function(metres, "double")
     paired = enrich_trips(spark, data_dir)
     return paired.select("id", distance(*trips.POSITIONS).alias("distance_m"))
 

@@ -160,6 +160,17 @@ def test_python_function_is_not_called_for_missing_values(spark):
     assert_rows(results, [(f"{2**62 + 1}x2",), (None,), (None,)])
 
 
+def test_a_vectorized_function_is_called_once_per_batch_without_the_missing_values(spark):
+    values = [(2**62 + 1, 2.0), (None, 2.0), (3, math.nan), (4, None), (5, 1.0)]
+    rows = literal_table(spark, values, "number long, factor double").coalesce(1)
+    plus_batch_size = user_defined.vectorized_function(lambda n, _: n + len(n), "long")
+    results = rows.select(plus_batch_size("number", "factor"))
+    assert_rows(results, zip([2**62 + 3, None, None, None, 7]), ordered=True)
+    no_result = user_defined.vectorized_function(lambda factor: factor * math.nan, "double")
+    for some in (rows, rows.where("factor IS NULL")):
+        assert_rows(some.select(no_result("factor")).distinct(), [(None,)])
+
+
 def test_registered_functions_are_called_by_name(spark):
     user_defined.register_scalar_function(spark, "in_python", lambda x: x * x, "long")
     user_defined.register_sql_function(spark, "in_sql", {"x": "bigint"}, "bigint", "x * x")
