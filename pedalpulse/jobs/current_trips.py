@@ -32,17 +32,21 @@ class CurrentTrips:
     """The latest delivered version of every trip id, stored at ``path``.
 
     Each row remembers where in the deliveries it stood. Deliveries may therefore be applied in any
-    order or grouping, or again after a stop, and the table comes out the same. An archive is
-    history: whatever a CSV file says about a trip overrides it.
+    order or grouping, or again after a stop, and the table comes out the same. Their numbers say
+    which is later, never the time at which a file was written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._table = KeyedTable(spark, path, _STORED, _KEYS, ["arrival"])
 
-    def apply(self, source: str, separator: str = ",") -> None:
-        """Insert the new trips in ``source`` and replace the corrected ones."""
-        self._merge(read_lines(self._spark, source, header=TRIP_CSV.header), separator)
+    def apply(self, source: str, separator: str = ",", delivery: int | None = None) -> None:
+        """Insert the new trips in ``source`` and replace the corrected ones.
+
+        Files are numbered by their names, as in ``002.csv``, unless ``delivery`` gives the number.
+        """
+        lines = read_lines(self._spark, source, header=TRIP_CSV.header, delivery=delivery)
+        self._merge(lines, separator)
 
     def backfill(self, archive: DataFrame, steps: int = 2, separator: str = ",") -> None:
         """Apply an archive of lines, oldest files first, committing after each of ``steps``."""

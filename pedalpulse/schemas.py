@@ -68,6 +68,6 @@ TOKEN = record(name=StringType(), product_id=LongType(), score=DoubleType())
 ARCHIVED_LINE = record(file_id=LongType(), line_no=IntegerType(), line=StringType())
 
 # Sorts lines in the order of their delivery. Archived files arrive in the order of their ids, and
-# others in that of their modification times.
+# others in that of the numbers in their names.
 ARRIVAL = record(delivery=LongType(), file=StringType(), block=LongType(), row=LongType())
 DELIVERED_TRIP = record(TRIP, arrival=ARRIVAL)

@@ -5,24 +5,31 @@ A line has its text in ``line`` and the file that it came from in ``origin``. Ba
 left out. Since a record never spans lines, a large file is read by many tasks.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpulse.schemas import ARCHIVED_LINE, ARRIVAL
 
-# A separator that no delivery contains, so that the CSV reader sees a line as a single field.
-_NO_SEPARATOR = "\x1f\x1e<whole line>\x1e\x1f"
-
 
-def read_lines(spark: SparkSession, location: str, *, header: bool) -> DataFrame:
+def read_lines(
+    spark: SparkSession, location: str, *, header: bool, delivery: int | None = None
+) -> DataFrame:
     """Read the lines at ``location``, without the first line of each file if it is a ``header``.
 
     ``location`` is a text file, a folder or a pattern. If it ends in ``.parquet`` it is an archive
     of such files: a table of ``file_id``, ``line_no`` and ``line``.
+
+    Files arrive in the order of their delivery numbers, then of their names and paths, so copying
+    one changes nothing. That number is ``file_id`` in an archive. For text files it is ``delivery``
+    if given, else the first number in the file's name, else 0.
     """
     if location.rstrip("/").endswith(".parquet"):
         return archived_lines(spark.read.schema(ARCHIVED_LINE).parquet(location), header=header)
-    return _file_lines(spark, location, header).where(F.col("line") != "")
+    return _file_lines(spark, location, header, delivery).where(F.col("line") != "")
 
 
 def archived_lines(archive: DataFrame, *, header: bool) -> DataFrame:
@@ -32,22 +39,38 @@ def archived_lines(archive: DataFrame, *, header: bool) -> DataFrame:
     return kept.select(F.col("file_id").cast("string").alias("origin"), "line", arrival)
 
 
-def _file_lines(spark: SparkSession, path: str, header: bool) -> DataFrame:
-    reader = spark.read.option("recursiveFileLookup", True)
-    if header:
-        # The text reader cannot skip a header. The CSV reader can, even in a split file; it takes
-        # the first line that is not blank, and drops all blank lines.
-        files = reader.csv(path, "value string", header=True, sep=_NO_SEPARATOR, quote="")
-    else:
-        files = reader.text(path)
+def _file_lines(spark: SparkSession, path: str, header: bool, delivery: int | None) -> DataFrame:
     file = F.col("_metadata")
+    name, origin, block = file["file_name"], file["file_path"], file["file_block_start"]
+    named_number = F.regexp_substr(name, F.lit("[0-9]+")).try_cast("long")
     arrival = _arrival(
-        F.unix_micros(file["file_modification_time"]),
-        file["file_path"],
-        file["file_block_start"],
+        F.coalesce(F.lit(delivery), named_number, F.lit(0)),
+        F.concat_ws(" ", name, origin),
+        block,
         F.monotonically_increasing_id(),
     )
-    return files.select(file["file_path"].alias("origin"), F.col("value").alias("line"), arrival)
+    is_header = _differs_from_previous(F.xxhash64(origin, block)) & (block == 0) if header else False
+    files = spark.read.option("recursiveFileLookup", True).text(path)
+    lines = files.select(origin, "value", arrival, F.lit(is_header))
+    return lines.toDF("origin", "line", "arrival", "header").where(~F.col("header")).drop("header")
+
+
+def _differs_from_previous(number: Column) -> Column:
+    """Mark the rows where ``number`` changes within a task, as it does at the start of a split.
+
+    Spark's text reader has no line numbers, and its CSV reader skips blank lines, even in place of
+    the header. This needs neither a shuffle nor a second scan, and the lines stay in the JVM.
+    """
+
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            numbers = batch.to_numpy()
+            yield pa.array(np.append(numbers[0] != previous, numbers[1:] != numbers[:-1]))
+            previous = numbers[-1]
+
+    # No filter may be moved below a function that looks at neighbouring rows.
+    return F.arrow_udf(changes, "boolean").asNondeterministic()(number)
 
 
 def _arrival(delivery: Column, file: Column, block: Column, row: Column) -> Column:

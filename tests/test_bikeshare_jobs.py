@@ -11,9 +11,11 @@ from pedalpulse.bikeshare import demand, routes
 from pedalpulse.bikeshare.trips import same_station_trips, typed_trips
 from pedalpulse.jobs import bikeshare as jobs
 from pedalpulse.jobs.current_trips import CurrentTrips
+from pedalpulse.operators.records import literal_table
 from pedalpulse.plans import usage, usage_sql
 from pedalpulse.plans.defaults import FESTIVAL_DAY, MAIN_LANDMARK
 from pedalpulse.plans.trips_sql import ROUND_TRIPS
+from pedalpulse.schemas import ARCHIVED_LINE
 from pedalpulse.sources.tables import read_table, read_tables, table_path
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.feeds import (
@@ -24,6 +26,13 @@ from tests.support.feeds import (
     forget_last_commit,
     trip_line,
 )
+from tests.support.plans import settings
+
+SMALL_SPLITS_AND_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    "spark.sql.files.maxPartitionBytes": "2k",
+    "spark.sql.files.openCostInBytes": "1",
+}
 
 
 def test_station_ingest_with_another_separator(spark, feed, output):
@@ -68,11 +77,11 @@ def test_distance_report_leaves_views_a_function_and_one_export(spark, feed, out
     assert_rows(spark.sql("SELECT distance(1, 2, 1, 2)"), [(0.0,)])
 
 
-@pytest.mark.parametrize("applied", [["z", "a"], ["a", "z", "z"], ["*"]])
+@pytest.mark.parametrize("applied", [["9", "10"], ["10", "9", "9"], ["*"]])
 def test_deliveries_give_one_table_in_any_order_or_grouping(spark, feed, output, applied):
     first = [trip_line(1, seconds=10), trip_line(2, seconds=20), trip_line(2, seconds=21), "torn"]
-    deliver_lines(feed / "z", "header", *first, "torn")
-    deliver_lines(feed / "a", "header", trip_line(1, seconds=""), trip_line(""), trip_line(3))
+    deliver_lines(feed / "9", "header", *first, "torn")
+    deliver_lines(feed / "10", "header", trip_line(1, seconds=""), trip_line(""), trip_line(3))
     for name in applied:
         CurrentTrips(spark, str(output)).apply(str(feed / name))
 
@@ -82,6 +91,33 @@ def test_deliveries_give_one_table_in_any_order_or_grouping(spark, feed, output,
     assert_rows(problems, [("wrong_field_count", 2), ("bad_id", 1)])
 
 
+def test_delivering_an_old_file_again_undoes_no_correction(spark, feed, output):
+    table = CurrentTrips(spark, str(output))
+    for name, seconds in [("001.csv", 10), ("002.csv", 99), ("001.csv", 10), ("copy/001.csv", 10)]:
+        table.apply(deliver_lines(feed / name, "header", trip_line(1, seconds=seconds)))
+    assert_rows(table.trips().select("duration"), [(99,)])
+    table.apply(deliver_lines(feed / "fix.csv", "header", trip_line(1, seconds=5)), delivery=3)
+    assert_rows(table.trips().select("duration"), [(5,)])
+
+
+def test_files_and_their_archive_give_the_same_records_and_bad_lines(spark, feed, output):
+    files = {
+        1: ["", trip_line(1), "   ", trip_line(2)],
+        2: ["  ", "header", "\t", *map(trip_line, range(3, 200))],
+        3: [trip_line(999)],
+    }
+    for number, lines in files.items():
+        deliver_lines(feed / f"{number}.csv", *lines)
+    rows = [(file, *line) for file, lines in files.items() for line in enumerate(lines, 1)]
+    literal_table(spark, rows, ARCHIVED_LINE).write.parquet(f"{output}/archive.parquet")
+
+    for name, source in {"files": str(feed), "archive": f"{output}/archive.parquet"}.items():
+        with settings(spark, SMALL_SPLITS_AND_BATCHES):
+            table = jobs.ingest_trips(spark, source, f"{output}/{name}")
+        assert_rows(table.records().select("id"), zip(range(1, 200)))
+        assert_rows(table.rejects().select("line"), [("   ",), ("header",), ("\t",)])
+
+
 def test_landmark_demand_over_many_batches_and_a_crash(spark, data_sets, feed, output):
     data_dir = data_sets["awkward"]
     trips = rows_of(read_table(spark, data_dir, "trips").drop("file_id"))

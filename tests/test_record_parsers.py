@@ -141,8 +141,8 @@ def test_monstrous_lines_are_set_aside_like_any_other(spark):
 def test_files_are_read_whole_and_in_order_even_when_split(spark, tmp_path, header, end):
     first = ["head", *(f' {n},"a ""b"", c\\",# ' for n in range(300)), "head", "#last"]
     second = ["other head", "NULL"]
-    deliver_lines(tmp_path / "z.csv", *first[:9], "", *first[9:], end=end)
-    deliver_lines(tmp_path / "later" / "a.csv", *second, end=end)
+    deliver_lines(tmp_path / "z-9.csv", *first[:9], "", *first[9:], end=end)
+    deliver_lines(tmp_path / "later" / "a-10.csv", *second, end=end)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         read = read_lines(spark, str(tmp_path), header=header)
         assert read.rdd.getNumPartitions() > 4
