@@ -76,18 +76,19 @@ def read_csv_export(spark: SparkSession, path: str, record: StructType) -> DataF
 def export_json(rows: DataFrame, path: str) -> None:
     """Write JSON lines in place of the previous export at ``path``.
 
-    A finished export is marked as one. A path that holds other data raises ``FileExistsError``, so
-    that a mistyped location costs nothing. Spark clears the previous export before it writes, so
-    after a failure there is none until the job is run again.
+    The lines and a mark that calls them an export are written to a draft, which is then swapped
+    in. So a failed write leaves the previous export, and the job can be run again after a stop at
+    any step. A path that holds other data raises ``FileExistsError``.
     """
-    target = Location(rows.sparkSession, path)
-    held = [name for name in target.names() if name != "_temporary"]
+    spark = rows.sparkSession
+    held = Location(spark, path).names()
     is_export = _EXPORT_MARK in held
     foreign = [name for name in held if not (is_export and _EXPORT_FILE.fullmatch(name))]
     if foreign:
         raise FileExistsError(f"{path} is not a JSON export: it holds {foreign[-1]}")
-    rows.write.options(ignoreNullFields=False, **_EXACT_TIMES).mode("overwrite").json(path)
-    target.child(_EXPORT_MARK).make_empty_file()
+    with draft_of(spark, path, replace=True) as draft:
+        rows.write.options(ignoreNullFields=False, **_EXACT_TIMES).json(draft)
+        Location(spark, draft).child(_EXPORT_MARK).make_empty_file()
 
 
 def read_json_export(spark: SparkSession, path: str, record: StructType | None = None) -> DataFrame:

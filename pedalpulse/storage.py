@@ -1,6 +1,7 @@
 """Paths on any Hadoop file system, and scratch space that every executor can reach."""
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
@@ -16,6 +17,8 @@ from pedalpulse.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
+_log = logging.getLogger(__name__)
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store, addressed as Spark addresses it."""
@@ -114,19 +117,38 @@ class OwnFolder(Location):
 
 
 @contextmanager
-def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a hidden path to write to, which becomes the new folder ``path`` if the block succeeds.
+def draft_of(spark: SparkSession, path: str, *, replace: bool = False) -> Iterator[str]:
+    """Give a hidden path to write to, which becomes the folder ``path`` if the block succeeds.
 
     Nobody sees the folder half written, and a failed job can simply be run again. An existing
-    ``path`` raises ``FileExistsError`` before anything is written.
+    ``path`` raises ``FileExistsError`` before anything is written, unless it is to be replaced.
+    Then it stays until the draft is complete, and is put aside in the hidden folder ``_replaced``
+    next to it; deleting it from there is left to its owner.
     """
     target = Location(spark, path)
-    target.require_new()
+    if not replace:
+        target.require_new()
     with OwnFolder(spark, f"{target.parent.path}/_draft-{uuid.uuid4().hex}") as hidden:
         # A pattern such as ``*`` matches even a hidden folder, but never looks into a second one.
         draft = hidden.child("_unfinished")
         yield draft.path
+        if replace and target.exists():
+            _swap(draft, target)
+        else:
+            draft.move_to(target)
+
+
+def _swap(draft: Location, target: Location) -> None:
+    shelf = target.parent.child("_replaced")
+    shelf.make_folder()
+    earlier = shelf.child(f"_{target.name}-{uuid.uuid4().hex}")
+    target.move_to(earlier)
+    try:
         draft.move_to(target)
+    except BaseException:
+        earlier.move_to(target)
+        raise
+    _log.warning("the earlier %s is now %s and may be deleted", target.path, earlier.path)
 
 
 def shared_folder(spark: SparkSession) -> str:
