@@ -6,6 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalpulse.functions.times import midnight
+
+# No working clock shows this day or a later one.
+IMPLAUSIBLE_FROM = dt.date(2100, 1, 1)
+
 
 def count_per_window(
     rows: DataFrame,
@@ -40,22 +45,24 @@ def count_per_recent_window(
     size: str,
     lateness: str,
     name: str = "count",
+    implausible_from: dt.date = IMPLAUSIBLE_FROM,
 ) -> DataFrame:
     """Count like :func:`count_per_window`, in state that stays bounded on an endless stream.
 
     A window is forgotten once it ends ``lateness`` before the latest window of the earlier batches
     begins. Rows that arrive for it after that are dropped.
 
-    Rows from a broken clock, before 1970 or over a day in the future, are always counted and say
-    nothing about progress. Otherwise one of them would make all real rows late for good.
+    Only the data tells the time. Rows dated ``implausible_from`` or later are counted but say
+    nothing about progress; otherwise one of them would make all real rows late for good.
     """
     start, end = F.col("_window.start"), F.col("_window.end")
-    credible = (F.unix_seconds(end) > 0) & (start < F.current_timestamp() + dt.timedelta(days=1))
+    # Spark's watermark starts at the epoch, which would make earlier rows late from the outset.
+    clock = F.when(start < midnight(implausible_from), F.greatest(end, F.timestamp_millis(F.lit(1))))
     placed = rows.select(*keys, F.window(time, size).alias("_window")).select(
         *keys,
         start.alias("window_start"),
         end.alias("window_end"),
-        F.when(credible, end).alias("_clock"),
+        clock.alias("_clock"),
     )
     # A window's end runs up to one window ahead of its rows; the two durations add up.
     return (

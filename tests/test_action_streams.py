@@ -3,6 +3,9 @@
 The broken lines are made up for the tests.
 """
 
+import datetime as dt
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -26,6 +29,12 @@ from tests.support.feeds import (
 )
 from tests.support.plans import settings
 
+YEAR = 365 * 24 * 60
+
+
+def state_sizes(job):
+    return [batch.stateOperators[0].numRowsTotal for batch in job.queries[0].recentProgress]
+
 
 @pytest.fixture
 def start(spark, feed, output):
@@ -180,15 +189,46 @@ def test_old_windows_are_forgotten_but_stay_in_the_table(start, feed):
     assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_broken_clocks_count_and_make_no_other_row_late(start, feed):
-    years = 365 * 24 * 60
-    moments = [at(-60 * years), at(3), at(3_000 * years)]
+def test_a_clock_far_ahead_counts_and_makes_no_other_row_late(start, feed):
+    moments = [at(3), at(3_000 * YEAR)]
     for delivery in range(4):
         deliver_rows(feed / str(delivery), "actions", *((moment, "open") for moment in moments))
     counts = start(jobs.start_recent_counts).wait().result()
     assert_rows(counts.select("window_start", "event_count"), [(moment, 4) for moment in moments])
 
 
+def test_reset_clocks_count_until_they_are_late_and_are_then_forgotten(start, feed):
+    before_1970 = at(-60 * YEAR)
+    for delivery, moment in enumerate([before_1970] * 3 + [at(0), at(1)]):
+        deliver_rows(feed / str(delivery), "actions", (moment, "open"))
+    job = start(jobs.start_recent_counts).wait()
+    assert_rows(job.result().select("window_start", "event_count"), [(before_1970, 3), (at(0), 2)])
+    assert state_sizes(job)[-1] == 1
+
+
+def test_counts_do_not_depend_on_the_wall_clock(start, feed, output):
+    next_week = dt.datetime.now(dt.UTC) + dt.timedelta(days=7)
+    deliver_rows(feed / "1", "actions", *[(next_week, "open")] * 3)
+    start(jobs.start_recent_counts).wait()
+    # Run that batch again as if it were next week: Spark takes its time from the offset log.
+    forget_last_commit(output)
+    offsets = output / "checkpoint" / "offsets"
+    later = f'"batchTimestampMs":{next_week.timestamp() * 1000:.0f}'
+    logged = (offsets / "0").read_text()
+    (offsets / "0").write_text(re.sub(r'"batchTimestampMs":\d+', later, logged))
+    (offsets / ".0.crc").unlink()
+    deliver_rows(feed / "2", "actions", *[(next_week, "open")] * 2)
+    assert_rows(start(jobs.start_recent_counts).wait().result().select("event_count"), [(5,)])
+
+
+def test_state_stays_level_while_the_feed_grows_tenfold(start, feed):
+    for hour in range(20):
+        deliver_rows(feed / str(hour), "actions", *((at(60 * hour + n), "open") for n in range(60)))
+    job = start(jobs.start_recent_counts).wait()
+    assert max(state_sizes(job)) == max(state_sizes(job)[:2]) < 30
+    assert_rows(job.result().groupBy("event_count").count(), [(3, 400)])
+
+
 @pytest.mark.parametrize("data_set", ["sf0.01", "awkward", "empty"])
 def test_bounded_state_counts_every_row_that_is_not_late(spark, data_sets, data_set):
     with duck(data_sets[data_set]) as db:
