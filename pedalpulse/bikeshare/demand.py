@@ -9,6 +9,7 @@ from pedalpulse.functions.times import HOUR, floor_time, is_weekend, utc_hour
 from pedalpulse.operators.aggregates import weighted_median
 from pedalpulse.operators.columns import prefix_columns
 from pedalpulse.storage import materialize
+from pedalpulse.storage import materialize
 
 
 def per_minute(trips: DataFrame) -> DataFrame:
@@ -64,6 +65,9 @@ def per_station_hour(trips: DataFrame) -> DataFrame:
 def per_landmark_hour(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Count a table or stream of trips per hour and landmark of a known start, else null."""
     starts = prefix_columns(known_stations(stations).select("id", "landmark"), "start_")
+    if trips.isStreaming:
+        # Otherwise every batch would work out the known stations again.
+        starts = materialize(starts, "known-stations")
     return (
         within_day_span(trips)
         .join(starts, F.col("start_terminal") == F.col("start_id"), "left")

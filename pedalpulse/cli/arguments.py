@@ -3,11 +3,13 @@
 import argparse
 import datetime as dt
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from pedalpulse.operators.selection import Condition, Selection, SortKey
+
 Commands = argparse._SubParsersAction
 Run = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -18,6 +20,7 @@ _SETTINGS: dict[str, dict[str, Any]] = {
     "lateness": {"help": "how far behind the feed a row may be and still count"},
     "strict": {"help": "fail on a bad line", "action": "store_true"},
     "separator": {"help": "the character between CSV fields"},
+    "delivery": {"help": "the delivery's number, if file names do not hold it", "type": int},
     "stations": {"help": "the Parquet table of stations"},
     "day": {"help": "the day, as YYYY-MM-DD", "type": dt.date.fromisoformat},
     "landmark": {"help": "the town, as it is listed"},
@@ -65,3 +68,33 @@ def offer_settings(command: argparse.ArgumentParser, function: Callable[..., obj
 def settings(args: argparse.Namespace) -> dict[str, Any]:
     """Return the values of the options from :func:`offer_settings`, as keyword arguments."""
     return {name: getattr(args, name) for name in args.offered}
+
+
+def offer_selection(command: argparse.ArgumentParser, order: Sequence[str] = ()) -> None:
+    """Give ``command`` the options that make up a select."""
+    command.add_argument(
+        "--columns", nargs="+", default=[], help="the columns, or COLUMN:NEW_NAME, if not all"
+    )
+    command.add_argument(
+        "--where",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("COLUMN", "COMPARISON", "VALUE"),
+        help="a condition such as: duration '>=' 600; may be repeated",
+    )
+    command.add_argument("--order-by", nargs="+", default=order, help="columns, or COLUMN:desc")
+
+
+def selection(args: argparse.Namespace, numeric: Collection[str]) -> Selection:
+    """Return the select from :func:`offer_selection`; ``numeric`` columns compare with numbers."""
+    columns = [tuple(name.split(":", 1)) if ":" in name else name for name in args.columns]
+
+    def condition(column: str, comparison: str, text: str) -> Condition:
+        if Selection(columns).source_of(column) not in numeric:
+            return Condition(column, comparison, text)
+        number = int(text) if text.lstrip("+-").isdigit() else float(text)
+        return Condition(column, comparison, number)
+
+    order = [SortKey(key.removesuffix(":desc"), key.endswith(":desc")) for key in args.order_by]
+    return Selection(columns, [condition(*parts) for parts in args.where], order)

@@ -5,8 +5,16 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
-from pedalpulse.cli.arguments import Commands, add_command, offer_settings, settings, summary
-from pedalpulse.operators.selection import Condition, SortKey, preview, require_columns, select
+from pedalpulse.cli.arguments import (
+    Commands,
+    add_command,
+    offer_selection,
+    offer_settings,
+    selection,
+    settings,
+    summary,
+)
+from pedalpulse.operators.selection import preview
 from pedalpulse.plans.catalog import QUERIES
 from pedalpulse.sources.keyed_table import KeyedTable
 from pedalpulse.sources.tables import open_table
@@ -21,17 +29,7 @@ def add_commands(commands: Commands) -> None:
         command = _gives_rows(add_command(names, name, _query, summary(function), data=folder))
         offer_settings(command, function)
 
-    chosen = _gives_rows(add_command(commands, "select", _select, table="a Parquet table"))
-    chosen.add_argument("--columns", nargs="+", help="the columns to return, if not all")
-    chosen.add_argument(
-        "--where",
-        nargs=3,
-        action="append",
-        default=[],
-        metavar=("COLUMN", "COMPARISON", "VALUE"),
-        help="a condition such as: duration '>=' 600; may be repeated",
-    )
-    chosen.add_argument("--order-by", nargs="+", default=[], help="columns, or COLUMN:desc")
+    offer_selection(_gives_rows(add_command(commands, "select", _select, table="a Parquet table")))
 
     first = add_command(commands, "preview", _preview, table="a Parquet table")
     first.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -60,17 +58,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _select(spark: SparkSession, args: Namespace) -> None:
     """Select columns and rows of a table; values are compared and never read as SQL."""
     table = open_table(spark, args.table)
-    conditions = [_condition(table, *parts) for parts in args.where]
-    order = [SortKey(key.removesuffix(":desc"), key.endswith(":desc")) for key in args.order_by]
-    _deliver(select(table, args.columns or table.columns, conditions, order), args)
-
-
-def _condition(table: DataFrame, column: str, comparison: str, text: str) -> Condition:
-    """Compare a column of numbers with ``text`` as a number, and any other with the text."""
-    require_columns(table, [column])
-    if not isinstance(table.schema[column].dataType, NumericType):
-        return Condition(column, comparison, text)
-    return Condition(column, comparison, int(text) if text.lstrip("+-").isdigit() else float(text))
+    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    _deliver(selection(args, numeric).apply(table), args)
 
 
 def _preview(spark: SparkSession, args: Namespace) -> None:

@@ -6,7 +6,15 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from pedalpulse.cli.arguments import Commands, add_command, offer_settings, settings, summary
+from pedalpulse.cli.arguments import (
+    Commands,
+    add_command,
+    offer_selection,
+    offer_settings,
+    selection,
+    settings,
+    summary,
+)
 from pedalpulse.jobs import actions, bikeshare, sensors
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import DEFAULT_OPTIONS, StreamOptions
@@ -42,6 +50,8 @@ def add_commands(commands: Commands) -> None:
         command = add_command(commands, name, run, summary(start), source=source, output=_OUTPUT)
         offer_settings(command, start)
         _add_pacing(command)
+        if start is actions.start_window_report:
+            offer_selection(command, actions.ALL_BY_TIME.order_by)
 
 
 def _add_pacing(command: ArgumentParser) -> None:
@@ -51,6 +61,13 @@ def _add_pacing(command: ArgumentParser) -> None:
         default=DEFAULT_OPTIONS.files_per_batch,
         help="the most new files in a batch, or 0 for all",
     )
+    command.add_argument("--bytes-per-batch", type=int, help="size batches by bytes instead")
+    command.add_argument(
+        "--write-tasks",
+        type=int,
+        default=DEFAULT_OPTIONS.max_write_tasks,
+        help="the most tasks that write a batch's changed counts, or 0 for no limit",
+    )
     command.add_argument("--once", action="store_true", help="end when the present files are done")
     command.add_argument(
         "--interval", default=DEFAULT_OPTIONS.interval, help="how often to look for new files"
@@ -64,5 +81,13 @@ def _add_pacing(command: ArgumentParser) -> None:
 
 
 def _run(start: Callable[..., StreamJob], spark: SparkSession, args: Namespace) -> None:
-    options = StreamOptions(args.files_per_batch or None, args.once, args.interval, args.rows)
-    start(spark, args.source, args.output, options, **settings(args)).wait()
+    options = StreamOptions(
+        files_per_batch=args.files_per_batch or None,
+        once=args.once,
+        interval=args.interval,
+        show_rows=args.rows,
+        bytes_per_batch=args.bytes_per_batch,
+        max_write_tasks=args.write_tasks or None,
+    )
+    chosen = {"selection": selection(args, ["event_count"])} if "where" in args else {}
+    start(spark, args.source, args.output, options, **settings(args), **chosen).wait()

@@ -6,22 +6,28 @@ The counting jobs offer their current counts to SQL under their ``name``.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpulse.actions import counts
+from pedalpulse.operators.records import literal_table
+from pedalpulse.operators.selection import Selection
 from pedalpulse.schemas import ACTION
 from pedalpulse.sources.action_records import may_have_action, parse_actions
 from pedalpulse.sources.quarantine import good_records
 from pedalpulse.streaming.job import StreamJob, start_together
 from pedalpulse.streaming.options import DEFAULT_OPTIONS, StreamOptions
+from pedalpulse.streaming.reports import LeadingRows, changed_rows
 from pedalpulse.streaming.sinks import load_into_table, merge_counts
 from pedalpulse.streaming.watch import watch_lines, watch_table
 
 _BY_TIME = ("window_end", "action")
 
+ALL_BY_TIME = Selection(order_by=_BY_TIME)
+
 
 def _actions(lines: DataFrame) -> DataFrame:
     return good_records(parse_actions(lines), ACTION)
@@ -51,12 +57,20 @@ def start_window_report(
     options: StreamOptions = DEFAULT_OPTIONS,
     *,
     window: str = counts.ACTION_WINDOW,
+    selection: Selection = ALL_BY_TIME,
     name: str = "action_counts",
 ) -> StreamJob:
-    """Count a folder of JSON lines per action and window, and print the counts in time order."""
+    """Count a folder of JSON lines per action and window, and print a select over the counts.
+
+    ``selection`` is over ``action``, ``window_end`` and ``event_count``, the totals so far. Its
+    first rows are printed after each batch, and all its rows are the job's result.
+    """
     counted = counts.window_counts(_actions(watch_lines(spark, source, options)), window)
     by_end = counted.drop("window_start")
-    return merge_counts(by_end, output, options, name=name, report_order=_BY_TIME)
+    # Trying the select on no rows reports a mistake in it before the stream starts.
+    selection.apply(literal_table(spark, [], by_end.schema))
+    job = merge_counts(by_end, output, options, name=name, report=LeadingRows(selection))
+    return replace(job, result=lambda: selection.apply(job.result()))
 
 
 def start_close_counts(
@@ -68,10 +82,10 @@ def start_close_counts(
     window: str = counts.ACTION_WINDOW,
     name: str = "close_counts",
 ) -> StreamJob:
-    """Count and print the closes in a folder of JSON lines, per window and spelling."""
+    """Count the closes in a folder of JSON lines per window and spelling; print what changes."""
     candidates = watch_lines(spark, source, options).where(may_have_action("close"))
     counted = counts.window_counts(_actions(candidates).where(counts.is_action("close")), window)
-    return merge_counts(counted, output, options, name=name, report_order=_BY_TIME)
+    return merge_counts(counted, output, options, name=name, report=changed_rows(*_BY_TIME))
 
 
 def start_fanout(
@@ -96,9 +110,8 @@ def start_fanout(
     def start_branch(action: str) -> StreamJob:
         candidates = _actions(lines.where(may_have_action(action)))
         counted = counts.window_counts(candidates.where(F.col("action") == action), window)
-        return merge_counts(
-            counted, f"{output}/{action}", options, name=f"{name}_{action}", report_order=_BY_TIME
-        )
+        view, report = f"{name}_{action}", LeadingRows(ALL_BY_TIME)
+        return merge_counts(counted, f"{output}/{action}", options, name=view, report=report)
 
     return start_together(partial(start_branch, action) for action in actions)
 

@@ -16,6 +16,7 @@ from pedalpulse.streaming import sinks
 from pedalpulse.streaming.dedup import first_copies
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import DEFAULT_OPTIONS, StreamOptions
+from pedalpulse.streaming.reports import changed_rows
 from pedalpulse.streaming.watch import watch_lines, watch_published_csv, watch_table
 
 
@@ -57,12 +58,12 @@ def start_states(
     *,
     name: str = "sensor_states",
 ) -> StreamJob:
-    """Append one machine state per reading in the CSV folders that match a pattern."""
+    """Append and print one machine state per reading in the CSV folders that match a pattern."""
     readings = good_records(_parse_feed(spark, source, options), READING)
     rows = states.nodes(readings).select(
         "node_type", "state.s_name", "state.s_value", "state.s_timestamp"
     )
-    return sinks.append_to_table(rows, output, options, name=name)
+    return sinks.append_and_print(rows, output, options, name=name)
 
 
 def start_window_counts(
@@ -74,11 +75,11 @@ def start_window_counts(
     window: str = states.SENSOR_WINDOW,
     name: str = "sensor_counts",
 ) -> StreamJob:
-    """Count and print the states per window in the CSV folders that match a pattern."""
+    """Count the states per window in the CSV folders that match a pattern; print what changes."""
     readings = good_records(_parse_feed(spark, source, options), READING)
     counted = states.state_window_counts(readings, window)
-    by_time = ("window_start", "s_name", "s_value")
-    return sinks.merge_counts(counted, output, options, name=name, report_order=by_time)
+    report = changed_rows("window_start", "s_name", "s_value")
+    return sinks.merge_counts(counted, output, options, name=name, report=report)
 
 
 def start_published_counts(

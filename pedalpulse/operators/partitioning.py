@@ -38,3 +38,25 @@ def equal_spans(rows: DataFrame, number: str, count: int) -> list[Column]:
         return []
     bounds = {least + (greatest - least + 1) * part // count for part in range(count + 1)}
     return [F.col(number).between(start, end - 1) for start, end in pairwise(sorted(bounds))]
+
+
+def quantile_number(rows: DataFrame, number: str, count: int) -> Column:
+    """Number, from 0, up to ``count`` ascending ranges of a column with about equally many rows.
+
+    Equal values share a range, so some ranges may be empty.
+    """
+    if count < 2:
+        return F.lit(0)
+    shares = [part / count for part in range(1, count)]
+    (firsts,) = rows.agg(F.percentile_approx(number, shares, 100 * count)).first()
+    return _bounds_reached(F.col(number), sorted(set(firsts or [])))
+
+
+def _bounds_reached(number: Column, bounds: list[int], passed: int = 0) -> Column:
+    """Count the ascending ``bounds`` that ``number`` has reached, by binary search."""
+    if not bounds:
+        return F.lit(passed)
+    middle = len(bounds) // 2
+    below = _bounds_reached(number, bounds[:middle], passed)
+    above = _bounds_reached(number, bounds[middle + 1 :], passed + middle + 1)
+    return F.when(number < bounds[middle], below).otherwise(above)

@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,26 +43,62 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"unknown columns {unknown}; the table has {rows.columns}")
 
 
+@dataclass(frozen=True)
+class Selection:
+    """A select from parts that may come from an untrusted caller.
+
+    Names must be columns of the table and values become literals, so nothing is parsed as SQL.
+    """
+
+    columns: Sequence[str | tuple[str, str]] = ()
+    """Names, or pairs of a name and a new one; none means all. The other parts may use either."""
+    where: Sequence[Condition] = ()
+    order_by: Sequence[SortKey | str] = ()
+
+    def apply(self, table: DataFrame) -> DataFrame:
+        """Filter, order and project ``table``. Unknown names raise ``ValueError``."""
+        used = [part.column for part in (*self.where, *self._sort_keys())]
+        require_columns(table, [*(old for old, _ in self._renames()), *map(self.source_of, used)])
+        rows = self.matching(table)
+        return self.project(rows.orderBy(*self.order()) if self.order_by else rows)
+
+    def matching(self, table: DataFrame) -> DataFrame:
+        """Keep the rows that meet all conditions."""
+        for name, comparison, value in self.where:
+            if comparison not in COMPARISONS:
+                raise ValueError(f"unknown comparison {comparison!r}; use one of {[*COMPARISONS]}")
+            table = table.where(COMPARISONS[comparison](_column(self.source_of(name)), F.lit(value)))
+        return table
+
+    def order(self) -> list[Column]:
+        """Return the order in terms of the table's own columns."""
+        keys = [(_column(self.source_of(name)), down) for name, down in self._sort_keys()]
+        return [column.desc() if down else column for column, down in keys]
+
+    def project(self, table: DataFrame) -> DataFrame:
+        """Return the chosen columns under their new names."""
+        chosen = [_column(old).alias(new) for old, new in self._renames()]
+        return table.select(*chosen) if chosen else table
+
+    def source_of(self, name: str) -> str:
+        """Return the table's name for a column that may have been given a new one."""
+        return next((old for old, new in self._renames() if new == name), name)
+
+    def _renames(self) -> list[tuple[str, str]]:
+        return [(name, name) if isinstance(name, str) else name for name in self.columns]
+
+    def _sort_keys(self) -> list[SortKey]:
+        return [SortKey(key) if isinstance(key, str) else key for key in self.order_by]
+
+
 def select(
     table: DataFrame,
     columns: Sequence[str],
     where: Sequence[Condition] = (),
     order_by: Sequence[SortKey | str] = (),
 ) -> DataFrame:
-    """Run a select from parts that may come from an untrusted caller.
-
-    Names must be columns of ``table`` and values become literals, so nothing is parsed as SQL.
-    """
-    keys = [SortKey(key) if isinstance(key, str) else key for key in order_by]
-    require_columns(table, [*columns, *(part.column for part in (*where, *keys))])
-
-    for name, comparison, value in where:
-        if comparison not in COMPARISONS:
-            raise ValueError(f"unknown comparison {comparison!r}; use one of {list(COMPARISONS)}")
-        table = table.where(COMPARISONS[comparison](_column(name), F.lit(value)))
-    if keys:
-        table = table.orderBy(*(_column(n).desc() if down else _column(n) for n, down in keys))
-    return table.select(*map(_column, columns))
+    """Apply a :class:`Selection` of these parts to ``table``."""
+    return Selection(columns, where, order_by).apply(table)
 
 
 def _column(name: str) -> Column:

@@ -16,8 +16,7 @@ def action_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON feed into counts per action and 3-minute window, ordered by time."""
-    report = replay_lines(read_table(spark, data_dir, "action_lines"), jobs.start_window_report)
-    return report.orderBy("window_end", "action")
+    return replay_lines(read_table(spark, data_dir, "action_lines"), jobs.start_window_report)
 
 
 def close_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def action_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_counts_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the actions into window counts, forgetting windows that are ten minutes behind."""
-    deliveries = Replay(read_table(spark, data_dir, "actions"), "parquet", waves=3)
+    deliveries = Replay(read_table(spark, data_dir, "actions"), "parquet", waves=6)
     return deliveries.run(jobs.start_recent_counts)
 
 

@@ -51,7 +51,8 @@ def sensor_csv_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_publish_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the readings as successive CSV folders while a stream counts their states."""
-    deliveries = Replay(read_table(spark, data_dir, "sensor_readings"), "csv", waves=3)
+    readings = read_table(spark, data_dir, "sensor_readings")
+    deliveries = Replay(readings, "parquet", waves=3, publish=jobs.publish_readings)
     return deliveries.run(jobs.start_published_counts)
 
 

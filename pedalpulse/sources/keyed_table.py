@@ -70,7 +70,7 @@ class KeyedTable:
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
-        self._keys = keys
+        self.keys = keys
         self._version = version
         self._max_folders = max_folders
         self._written: dict[_Span, OwnFolder] = {}
@@ -92,17 +92,23 @@ class KeyedTable:
         """Return the current row of every key."""
         return self._read(_current(self._root))
 
-    def merge(self, rows: DataFrame, *, one_per_key: bool = False) -> None:
-        """Insert new keys and replace older rows. Promising ``one_per_key`` saves a shuffle."""
-        if not one_per_key:
-            rows = newest_per_key(rows, self._keys, self._version)
-        self._write(rows)
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """Reduce ``rows`` to the one per key that a merge would keep."""
+        return newest_per_key(rows, self.keys, self._version)
+
+    def merge(self, rows: DataFrame, *, one_per_key: bool = False) -> DataFrame:
+        """Insert new keys and replace older rows. Promising ``one_per_key`` saves a shuffle.
+
+        Returns the rows as written, which can be read until the next merge.
+        """
+        written = self._write(rows if one_per_key else self.newest(rows))
         current = _current(self._root)
         if len(current) > self._max_folders:
             # The oldest folder is by far the largest. Rewriting it only once the others have caught
             # up keeps the cost of folding in proportion to the rows merged.
             oldest, *newer = (self._root.child(span.folder).size() for span in current)
             self._fold(current if 2 * sum(newer) >= oldest else current[1:])
+        return self._read([written])
 
     def compact(self) -> None:
         """Fold the table into one folder, which reads without a shuffle and in any Parquet tool."""
@@ -121,17 +127,18 @@ class KeyedTable:
             return literal_table(self._spark, [], self._schema)
         paths = [self._root.child(span.folder).path for span in spans]
         rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if len(spans) == 1 else newest_per_key(rows, self._keys, self._version)
+        return rows if len(spans) == 1 else self.newest(rows)
 
-    def _write(self, rows: DataFrame, first: int | None = None) -> None:
+    def _write(self, rows: DataFrame, first: int | None = None) -> _Span:
         number = max((span.last for span in _spans(self._root)), default=0) + 1
         span = _Span(first or number, number)
         folder = OwnFolder(self._spark, self._root.child(span.folder).path)
         # The files say how they are to be read, in the metadata of their first column.
-        layout = {_LAYOUT: {"keys": list(self._keys), "version": list(self._version)}}
+        layout = {_LAYOUT: {"keys": list(self.keys), "version": list(self._version)}}
         described = rows.select(*self._schema.names).withMetadata(self._schema[0].name, layout)
         described.write.options(**_MARK_COMMITS).parquet(folder.path)
         self._written[span] = folder
+        return span
 
     def _fold(self, spans: Sequence[_Span]) -> None:
         if len(spans) < 2:

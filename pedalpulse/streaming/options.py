@@ -15,10 +15,15 @@ class StreamOptions:
     """How often to look for new files."""
     show_rows: int = 1000
     """The most rows that a job with a report prints after each batch; 0 prints nothing."""
+    bytes_per_batch: int | None = None
+    """If given, a batch takes new files up to this size, in place of ``files_per_batch``."""
+    max_write_tasks: int | None = 64
+    """The most tasks that write a batch's changed counts, one file each; ``None`` sets no limit."""
 
     def __post_init__(self) -> None:
-        if self.files_per_batch is not None and self.files_per_batch < 1:
-            raise ValueError("files_per_batch must be at least 1")
+        for name in ("files_per_batch", "bytes_per_batch", "max_write_tasks"):
+            if (limit := getattr(self, name)) is not None and limit < 1:
+                raise ValueError(f"{name} must be at least 1")
 
     @property
     def trigger(self) -> dict[str, bool | str]:

@@ -1,59 +1,66 @@
 """Backfills: running a streaming job over deliveries that are already in a table.
 
-The deliveries land in a folder again, in the order of their ``file_id`` and in a few waves, while
-the job watches that folder exactly as it watches a live feed.
+The deliveries land in a folder again, in the order of their ``file_id`` and in waves of bounded
+size, while the job watches that folder exactly as it watches a live feed.
 """
 
+import math
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pedalpulse.functions.labels import first_match
-from pedalpulse.operators.partitioning import equal_spans
-from pedalpulse.sources.exports import csv_writer
+from pedalpulse.operators.partitioning import quantile_number
 from pedalpulse.storage import scratch_folder, scratch_path
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import StreamOptions
 
+BATCH_BYTES_SETTING = "spark.pedalpulse.backfill.batchBytes"
+
+# Enough to keep a large cluster busy, yet a failure late in a backfill loses little.
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
 # A wave is one batch, and starts as soon as it has landed.
-REPLAY_OPTIONS = StreamOptions(files_per_batch=None, interval="0 seconds")
+REPLAY_OPTIONS = StreamOptions(files_per_batch=None, interval="0 seconds", max_write_tasks=None)
 
-# Enough to keep a large cluster busy, yet a failure late in a backfill loses one batch only.
-_TABLE_FILES_PER_BATCH = 10_000
+# A compressed text file is read by a single task, so none may grow large.
+_STAGING = {"compression": "snappy", "maxRecordsPerFile": 2_000_000}
 
 StartJob = Callable[[SparkSession, str, str, StreamOptions], StreamJob]
 """Starts a job, given the session, the source to watch, the output folder and the options."""
 
-_WRITERS: dict[str, Callable[[DataFrame], DataFrameWriter]] = {
-    "text": lambda rows: rows.write.format("text"),
-    "csv": csv_writer,
-    "parquet": lambda rows: rows.write.format("parquet"),
-}
-
 
 class Replay:
-    """The rows of a table, written as ``text``, ``csv`` or ``parquet`` files and ready to land.
+    """The rows of a table, staged as compressed ``text`` or ``parquet`` files and ready to land.
 
-    A delivery is never divided between waves, but it is spread over many files, so that a huge
-    one is written and read by many tasks. The files hold all columns but ``file_id``, and are
-    removed once a job has been fed the last of them.
+    There are as many ``waves`` as asked for, or more if one would exceed ``BATCH_BYTES_SETTING``
+    before compression. A delivery is never divided between waves, but it is spread over many files,
+    so that a huge one is written and read by many tasks. The files hold all columns but
+    ``file_id``. All waves are staged in one pass, and removed once a job has had the last.
+
+    A wave lands by being renamed, unless ``publish`` is given to write its rows to the new folder.
     """
 
-    def __init__(self, deliveries: DataFrame, file_format: str, waves: int = 2):
+    def __init__(
+        self,
+        deliveries: DataFrame,
+        file_format: str,
+        waves: int = 2,
+        publish: Callable[[DataFrame, str], object] | None = None,
+    ):
         self._spark = deliveries.sparkSession
+        self._format = file_format
+        self._publish = publish
         self._folder = scratch_folder(self._spark, "replay")
-        staged, self._feed = self._folder.child("staged"), self._folder.child("feed")
+        self._staged, self._feed = self._folder.child("staged"), self._folder.child("feed")
 
-        spans = equal_spans(deliveries, "file_id", waves)
-        number = first_match(((span, wave) for wave, span in enumerate(spans)), default=0)
-        in_waves = deliveries.withColumn("wave", number).drop("file_id")
-        _WRITERS[file_format](in_waves).partitionBy("wave").save(staged.path)
+        in_waves = deliveries.withColumn("wave", _wave_number(deliveries, waves)).drop("file_id")
+        writer = in_waves.write.format(file_format).options(**_STAGING)
+        writer.partitionBy("wave").save(self._staged.path)
         self._feed.make_folder()
-        self._waiting = [
-            (staged.child(f"wave={wave}"), self._feed.child(f"wave-{wave}"))
-            for wave in range(waves)
-            if staged.child(f"wave={wave}").exists()
-        ]
+        folders = [name for name in self._staged.names() if name.startswith("wave=")]
+        self._waiting = sorted(int(name.removeprefix("wave=")) for name in folders)
 
     @property
     def source(self) -> str:
@@ -66,8 +73,8 @@ class Replay:
         A wave appears as a new folder, all at once, so the job never sees a half-written file.
         """
         with job:
-            for staged, landed in self._waiting[:waves]:
-                staged.move_to(landed)
+            for wave in self._waiting[:waves]:
+                self._land(wave)
                 job.catch_up()
         del self._waiting[:waves]
         if not self._waiting:
@@ -79,6 +86,13 @@ class Replay:
         output = scratch_path(self._spark, "stream")
         return self.feed(start(self._spark, self.source, output, REPLAY_OPTIONS))
 
+    def _land(self, wave: int) -> None:
+        staged, landed = self._staged.child(f"wave={wave}"), self._feed.child(f"wave-{wave}")
+        if self._publish:
+            self._publish(self._spark.read.load(staged.path, self._format), landed.path)
+        else:
+            staged.move_to(landed)
+
 
 def replay_lines(archive: DataFrame, start: StartJob) -> DataFrame:
     """Run a job that watches headerless text files over an archive of their lines."""
@@ -90,5 +104,20 @@ def run_over_table(spark: SparkSession, table: str, start: StartJob) -> DataFram
 
     Nothing is copied, so this is the way for jobs whose result does not depend on arrival order.
     """
-    options = StreamOptions(files_per_batch=_TABLE_FILES_PER_BATCH, once=True)
+    options = replace(REPLAY_OPTIONS, once=True, bytes_per_batch=_batch_bytes(spark))
     return start(spark, table, scratch_path(spark, "stream"), options).wait().result()
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or DEFAULT_BATCH_BYTES)
+
+
+def _wave_number(deliveries: DataFrame, least_waves: int) -> Column:
+    """Cut the deliveries, in order, into waves with about equally many rows."""
+    widths = [
+        F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else F.lit(8)
+        for name, kind in deliveries.dtypes
+    ]
+    size, rows = deliveries.agg(F.sum(sum(widths)), F.count("*")).first()
+    by_size = math.ceil((size or 0) / _batch_bytes(deliveries.sparkSession))
+    return quantile_number(deliveries, "file_id", min(rows, max(least_waves, by_size)))

@@ -7,8 +7,7 @@ Spark's console and memory sinks are not used, since they gather the whole resul
 after every batch. The result goes to a table, and only the rows to print are fetched from it.
 """
 
-import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,9 +17,11 @@ from pedalpulse.functions.text import quote_name
 from pedalpulse.operators.partitioning import shuffle_partitions
 from pedalpulse.session import fallback_settings, is_local, local_settings
 from pedalpulse.sources import quarantine
+from pedalpulse.sources.batch_log import BatchLog
 from pedalpulse.sources.keyed_table import KeyedTable
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import StreamOptions
+from pedalpulse.streaming.reports import Report, print_rows
 
 # The default on a cluster, and wherever state grows with the rows. State lives on the executors'
 # disks instead of their heaps, a batch uploads only its changes, and keys are not counted.
@@ -35,11 +36,6 @@ STATE_ON_DISK = {
 # In update mode a batch without input has nothing to write; old state goes with the next batch.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# A batch changes few counts; thousands of state partitions should not each write a file of them.
-_MAX_FILES_PER_UPDATE = 64
-
-_console = threading.Lock()
-
 
 def append_to_table(
     rows: DataFrame,
@@ -51,9 +47,35 @@ def append_to_table(
 ) -> StreamJob:
     """Append each row of a stream to a Parquet table, exactly once."""
     spark = rows.sparkSession
-    writer = rows.writeStream.format("parquet").option("path", _table_path(output))
+    writer = rows.writeStream.format("parquet").option("path", table_path(output))
     query = _start(spark, writer, output, options, name, settings)
-    return StreamJob([query], lambda: spark.read.schema(rows.schema).parquet(_table_path(output)))
+    return StreamJob([query], lambda: spark.read.schema(rows.schema).parquet(table_path(output)))
+
+
+def append_and_print(rows: DataFrame, output: str, options: StreamOptions, *, name: str) -> StreamJob:
+    """Append each batch of a stateless stream to a :class:`BatchLog`, and print its rows."""
+    spark = rows.sparkSession
+    log = BatchLog(spark, table_path(output), rows.schema)
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        appended = log.append(batch, batch_id)
+        if options.show_rows:
+            print_rows(name, batch_id, appended, options.show_rows)
+
+    return StreamJob([for_each_batch(rows, append_batch, output, options, name=name)], log.read)
+
+
+def for_each_batch(
+    rows: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    output: str,
+    options: StreamOptions,
+    *,
+    name: str,
+) -> StreamingQuery:
+    """Pass each batch's new or changed rows to ``process``, which must tolerate a repeated batch."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(process)
+    return _start(rows.sparkSession, writer, output, options, name, _NO_EMPTY_BATCHES)
 
 
 def load_into_table(
@@ -79,7 +101,7 @@ def load_into_table(
 
 def loaded_table(spark: SparkSession, output: str, record: StructType) -> quarantine.LoadedTable:
     """Return the records and bad lines that :func:`load_into_table` keeps under ``output``."""
-    return quarantine.LoadedTable(spark, _table_path(output), record)
+    return quarantine.LoadedTable(spark, table_path(output), record)
 
 
 def merge_into_table(
@@ -91,30 +113,27 @@ def merge_into_table(
     keys: Sequence[str],
     version: Sequence[str],
     one_per_key: bool = False,
-    report_order: Sequence[str] = (),
+    report: Report | None = None,
 ) -> StreamJob:
     """Merge each batch into a :class:`KeyedTable`, which SQL can query as the view ``name``.
 
-    ``one_per_key`` says that ``rows`` are an aggregate by ``keys``. With a ``report_order``, the
-    table's first rows in that order are printed after each batch.
+    ``one_per_key`` says that ``rows`` are an aggregate by ``keys``. A ``report`` is printed after
+    each batch.
     """
     spark = rows.sparkSession
-    table = KeyedTable(spark, _table_path(output), rows.schema, keys, version)
+    table = KeyedTable(spark, table_path(output), rows.schema, keys, version)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if one_per_key and shuffle_partitions(batch) > _MAX_FILES_PER_UPDATE:
-            batch = batch.repartition(_MAX_FILES_PER_UPDATE, *keys)
-        table.merge(batch, one_per_key=one_per_key)
-        current = table.read()
-        current.createOrReplaceTempView(quote_name(name))
-        if report_order and options.show_rows:
-            with _console:
-                print(f"{name} after batch {batch_id}")
-                current.orderBy(*report_order).show(options.show_rows, truncate=False)
+        tasks = options.max_write_tasks
+        if one_per_key and tasks and shuffle_partitions(batch) > tasks:
+            batch = batch.repartition(tasks, *keys)
+        changed = table.merge(batch, one_per_key=one_per_key)
+        table.read().createOrReplaceTempView(quote_name(name))
+        if report and options.show_rows:
+            print_rows(name, batch_id, report(changed, table, options.show_rows), options.show_rows)
 
     table.read().createOrReplaceTempView(quote_name(name))
-    writer = rows.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return StreamJob([_start(spark, writer, output, options, name, _NO_EMPTY_BATCHES)], table.read)
+    return StreamJob([for_each_batch(rows, merge_batch, output, options, name=name)], table.read)
 
 
 def merge_counts(
@@ -123,7 +142,7 @@ def merge_counts(
     options: StreamOptions,
     *,
     name: str,
-    report_order: Sequence[str] = (),
+    report: Report | None = None,
 ) -> StreamJob:
     """Keep a streaming count, the last column of ``counts``, in a table keyed by the other columns.
 
@@ -139,11 +158,12 @@ def merge_counts(
         keys=keys,
         version=[count],
         one_per_key=True,
-        report_order=report_order,
+        report=report,
     )
 
 
-def _table_path(output: str) -> str:
+def table_path(output: str) -> str:
+    """Return where a job keeps its table."""
     return f"{output}/table"
 
 

@@ -70,6 +70,8 @@ def _stored_schema(spark: SparkSession, source: str) -> StructType | None:
 
 def _reader(spark: SparkSession, options: StreamOptions) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    if options.bytes_per_batch is not None:
+        return reader.option("maxBytesPerTrigger", options.bytes_per_batch)
     if options.files_per_batch is None:
         return reader
     return reader.option("maxFilesPerTrigger", options.files_per_batch)

@@ -71,6 +71,25 @@ def test_action_reports(run, feed, output, command):
     assert (row[0], row[-1]) == ("close", "2")
 
 
+def test_the_action_report_takes_the_callers_select(run, feed, output):
+    actions = ["jam", "open", "open", "close", "close", "close", "lock", "lock"]
+    deliver_lines(feed / "1.json", *(action_line(at(1), action) for action in actions))
+    where = ["--where", "total", ">=", "2", "--where", "action", "!=", "open"]
+    parts = ["--columns", "event_count:total", "action", *where, "--order-by", "total:desc"]
+    printed = run("action-report", feed, output, "--once", *parts)
+    assert "|total|action|" in printed and cells(printed) == [["3", "close"], ["2", "lock"]]
+    with pytest.raises(SystemExit, match="unknown columns"):
+        run("action-report", feed, output, "--once", "--columns", "nothing")
+
+
+def test_sensor_states_prints_the_new_rows_of_each_batch(run, feed, output):
+    deliver_lines(feed / "1", "1,1,door,0,String,open")
+    deliver_lines(feed / "2", *["2,1,temp,0,Double,100"] * 3)
+    _, first, second = run("sensor-states", feed, output, "--once", "--rows", 2).split("after batch")
+    assert [row[2] for row in cells(first)] == ["open"]
+    assert [row[2] for row in cells(second)] == ["melting"] * 2
+
+
 def test_synthetic_readings_can_be_counted(run, feed, output):
     run("publish-synthetic", feed / "load.csv", "--end", 101)
     printed = run("sensor-counts", feed / "*.csv", output, "--once", "--files-per-batch", 0)

@@ -4,13 +4,16 @@ from pathlib import Path
 
 import pytest
 
+from pedalpulse.jobs.actions import start_close_totals, start_stored_counts
 from pedalpulse.operators.partitioning import equal_spans
 from pedalpulse.operators.records import literal_table
-from pedalpulse.streaming.replay import REPLAY_OPTIONS, Replay
+from pedalpulse.sources.tables import TABLES
+from pedalpulse.streaming.replay import BATCH_BYTES_SETTING, REPLAY_OPTIONS, Replay, run_over_table
 from pedalpulse.streaming.sinks import append_to_table
 from pedalpulse.streaming.watch import watch_lines
 from tests.support.compare import assert_rows, rows_of
-from tests.support.feeds import batch_sizes
+from tests.support.feeds import at, batch_sizes, deliver_rows
+from tests.support.plans import settings
 
 
 @pytest.mark.parametrize(
@@ -23,7 +26,7 @@ def test_spans_cover_every_number_once_and_in_order(spark, numbers):
 
 
 def test_whole_deliveries_land_in_order_and_are_cleared_away(spark, output):
-    sizes = {30: 1, 10: 2, 20: 400}
+    sizes = {30: 150, 10: 100, 20: 130}
     lines = [(file_id, f"from {file_id}") for file_id, size in sizes.items() for _ in range(size)]
     deliveries = literal_table(spark, lines, "file_id long, line string").repartition(4)
     replay = Replay(deliveries, "text", waves=3)
@@ -32,11 +35,36 @@ def test_whole_deliveries_land_in_order_and_are_cleared_away(spark, output):
         stream = watch_lines(spark, replay.source, REPLAY_OPTIONS)
         return append_to_table(stream, str(output), REPLAY_OPTIONS, name="copy")
 
-    assert_rows(replay.feed(start(), waves=1).select("line"), [("from 10",)] * 2)
+    assert_rows(replay.feed(start(), waves=1).select("line"), [("from 10",)] * 100)
     restarted = start()
     copied = replay.feed(restarted)
 
-    assert batch_sizes(restarted) == [400, 1]
+    assert batch_sizes(restarted) == [130, 150]
     assert_rows(copied.select("line"), [(line,) for _, line in lines])
     assert copied.where("line = 'from 20'").select("origin").distinct().count() == 4
+    assert copied.where("origin NOT LIKE '%.snappy'").isEmpty()
     assert not Path(replay.source).parent.exists()
+
+
+@pytest.mark.parametrize(("batch_bytes", "batches"), [(10**9, 2), (2_400, 5)])
+def test_batches_are_sized_by_bytes_without_changing_the_result(spark, output, batch_bytes, batches):
+    rows = [(at(n % 6), "open", n * n) for n in range(600)]
+    with settings(spark, {BATCH_BYTES_SETTING: str(batch_bytes)}):
+        replay = Replay(literal_table(spark, rows, TABLES["actions"]), "parquet")
+    job = start_stored_counts(spark, replay.source, str(output), REPLAY_OPTIONS)
+    assert_rows(replay.feed(job).select("window_start", "event_count"), [(at(0), 300), (at(3), 300)])
+    assert batch_sizes(job) == pytest.approx([600 / batches] * batches, abs=5)
+
+
+def test_a_table_is_streamed_in_batches_of_the_same_bound(spark, feed):
+    for name in "abc":
+        deliver_rows(feed / name, "actions", (at(1), "close"))
+    jobs = []
+
+    def start(*arguments):
+        jobs.append(start_close_totals(*arguments))
+        return jobs[0]
+
+    with settings(spark, {BATCH_BYTES_SETTING: str(2 * (feed / "a").stat().st_size)}):
+        assert_rows(run_over_table(spark, str(feed), start), [("close", 3)])
+    assert batch_sizes(jobs[0]) == [2, 1]
