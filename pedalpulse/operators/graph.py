@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalpulse.operators.lookup import salted_join
+from pedalpulse.operators.partitioning import shuffle_partitions
 from pedalpulse.operators.records import literal_table
 from pedalpulse.storage import materialize, scratch_folder
 
 _ITERATIONS_PER_TABLE = 10
 
-_MAX_HUBS = 1_000
+# A node with fewer links is quick in one task, whatever share of all links it has.
+_MIN_HUB_LINKS = 256
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -68,51 +70,57 @@ def _moves(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, hub_links: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``node`` and ``component``, the smallest node that it is connected to.
 
     Direction is ignored. A node without an edge to another node is left out.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so the number of passes grows with the logarithm of a chain's
-    length and no neighbourhood is ever collected. The links of a node that has ``hub_links`` or
-    more are spread over many tasks.
+    length and no neighbourhood is ever collected. A node that has more than one task's share of
+    the links is spread over many tasks.
     """
     links = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     )
     with scratch_folder(edges.sparkSession, "links") as scratch:
         links = scratch.store(links.distinct())
-        while (hubs := _hubs_unless_done(links, hub_links)) is not None:
-            for step in (_large_star, _small_star):
-                least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-                links = scratch.store(step(links, scratch.store(least), hubs).distinct())
+        while (hubs := _hubs_unless_done(links)) is not None:
+            links = scratch.store(_small_star(_large_star(links, hubs), hubs))
         members = links.select(F.explode(F.array("high", "low")), "low").toDF("node", "component")
         return materialize(members.distinct(), "components")
 
 
-def _large_star(links: DataFrame, least: DataFrame, hubs: list[int]) -> DataFrame:
+def _with_least_neighbour(links: DataFrame, end: str, hubs: list[int]) -> DataFrame:
+    """Add the ``least`` node that one ``end`` of each link is linked down to, if any."""
+    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+    keyed = links.withColumn("node", F.col(end))
+    return salted_join(keyed, least, "node", hubs, spread=F.xxhash64("high", "low"))
+
+
+def _large_star(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Link every node's greater neighbours to the least node of its neighbourhood."""
-    joined = salted_join(links.withColumn("node", F.col("low")), least, "node", hubs)
-    return joined.select("high", F.coalesce("least", "low").alias("low"))
+    joined = _with_least_neighbour(links, "low", hubs)
+    return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(links: DataFrame, least: DataFrame, hubs: list[int]) -> DataFrame:
+def _small_star(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    joined = salted_join(links.withColumn("node", F.col("high")), least, "node", hubs)
+    joined = _with_least_neighbour(links, "high", hubs)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("least").alias("low"))
+    return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _hubs_unless_done(links: DataFrame, hub_links: int) -> list[int] | None:
+def _hubs_unless_done(links: DataFrame) -> list[int] | None:
     """Return the hashes of the busiest nodes, or ``None`` once the graph consists of stars.
 
-    It does when each node that links downward has no other link.
+    It does when each node that links downward has no other link. There cannot be more than two
+    hubs per task.
     """
     ends = links.select(F.posexplode(F.array("low", "high")).alias("links_down", "node"))
     nodes = ends.groupBy("node").agg(F.max("links_down").alias("down"), F.count("*").alias("all"))
     unfinished = (F.col("down") == 1) & (F.col("all") > 1)
-    hub = F.when(F.col("all") >= hub_links, F.struct("all", F.xxhash64("node").alias("hash")))
-    busiest = F.slice(F.sort_array(F.collect_list(hub), asc=False), 1, _MAX_HUBS)["hash"]
-    any_unfinished, hubs = nodes.agg(F.bool_or(unfinished), busiest).first()
+    task_share = max(links.count() / shuffle_partitions(links), _MIN_HUB_LINKS)
+    hub = F.when(F.col("all") > task_share, F.xxhash64("node"))
+    any_unfinished, hubs = nodes.agg(F.bool_or(unfinished), F.collect_list(hub)).first()
     return hubs if any_unfinished else None

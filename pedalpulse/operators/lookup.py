@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalpulse.operators.columns import spare_name
@@ -27,14 +27,34 @@ def with_lookup(
     return salted_join(rows, lookup.hint("merge"), key)
 
 
+def broadcast_if_small(
+    lookup: DataFrame, entries: Column | None = None, limit: int = MAX_BROADCAST_ROWS // 2
+) -> DataFrame:
+    """Mark a stored table for broadcast if it holds at most ``limit`` small entries, else not.
+
+    A row is one entry, or as many as ``entries`` says. This is for joins to wide rows, such as
+    texts: not having to shuffle them is worth a larger broadcast than Spark would choose.
+    """
+    (size,) = lookup.agg(F.sum(F.lit(1) if entries is None else entries)).first()
+    return F.broadcast(lookup) if (size or 0) <= limit else lookup.hint("merge")
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, busy: Collection[int] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    busy: Collection[int] | None = None,
+    *,
+    spread: Column | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to ``lookup`` so that no task gets all rows of a busy ``key``.
 
     Only the lookup rows of the busy keys are copied. ``busy`` holds those keys' ``xxhash64``; by
     default they are looked for in ``rows``. The result is the same whichever keys it names, and
     Spark still broadcasts a lookup that it finds under the session's size limit.
+
+    A busy key's rows are dealt out by the number ``spread``. By default that is the partition they
+    come from, which parts even equal rows.
     """
     if busy is None:
         busy = hot_groups(rows, [key])
@@ -42,6 +62,7 @@ def salted_join(
         return rows.join(lookup, key, "left")
     salt = spare_name(rows, "_salt")
     salts = F.when(F.xxhash64(key).isin(*busy), _SALTS).otherwise(1)
-    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    dealt_by = F.spark_partition_id() if spread is None else spread
+    salted = rows.withColumn(salt, F.pmod(dealt_by, salts).cast("int"))
     copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, salt], "left").drop(salt)
