@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpulse.llm.text import text_function
@@ -50,9 +50,7 @@ class ByteTokenizer:
         encode = text_function(
             self._spark, lambda raw: _encode(ranks.value, raw, chunk_chars), "binary"
         )
-        encoded = docs.withColumn("token_ids", encode(F.col(text)))
-        count = F.octet_length("token_ids") / TOKEN_ID.itemsize
-        return encoded.withColumn("n_tokens", count.cast("long"))
+        return docs.withColumn("token_ids", encode(F.col(text))).withColumn("n_tokens", _count())
 
     def decode(self, rows: DataFrame, token_ids: str = "token_ids") -> DataFrame:
         """Add ``decoded``, the raw bytes of the ids; null ids give none.
@@ -60,13 +58,23 @@ class ByteTokenizer:
         Nothing is replaced, so the bytes are exact even if the ids end inside a character.
         """
         ranks = self._ranks
+        decode = text_function(self._spark, lambda packed: _decode(ranks.value, packed), "binary")
+        return rows.withColumn("decoded", decode(F.col(token_ids)))
 
-        def to_bytes(packed: bytes) -> bytes:
-            ids = np.frombuffer(packed, TOKEN_ID).tolist()
-            return _encoding(ranks.value, SPLIT_PATTERN).decode_bytes(ids)
+    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, with one Python worker per task instead of two."""
+        ranks, chunk_chars = self._ranks, self._chunk_chars
 
-        decode = text_function(self._spark, to_bytes, "binary")
-        return rows.withColumn("decoded", decode(F.col(token_ids)))
+        def there_and_back(raw: bytes) -> tuple[bytes, bytes]:
+            packed = _encode(ranks.value, raw, chunk_chars)
+            return packed, _decode(ranks.value, packed)
+
+        both = text_function(self._spark, there_and_back, "struct<ids: binary, bytes: binary>")
+        return (
+            docs.withColumn("token_ids", both(F.col(text)))
+            .withColumns({"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.bytes")})
+            .withColumn("n_tokens", _count())
+        )
 
 
 def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
@@ -78,6 +86,14 @@ def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
+def _count() -> Column:
+    return (F.octet_length("token_ids") / TOKEN_ID.itemsize).cast("long")
+
+
+def _decode(ranks: bytes, packed: bytes) -> bytes:
+    return _encoding(ranks, SPLIT_PATTERN).decode_bytes(np.frombuffer(packed, TOKEN_ID).tolist())
+
+
 def _encode(ranks: bytes, raw: bytes, chunk_chars: int) -> bytes:
     packed = []
     for chunk in safe_chunks(raw.decode(errors="replace"), chunk_chars):
