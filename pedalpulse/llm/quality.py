@@ -12,6 +12,7 @@ from pedalpulse.llm.robust_covariance import MinimumCovarianceDeterminant, chi_s
 from pedalpulse.llm.rows import attach, row_key
 from pedalpulse.llm.text import shingle_hashes, text_function
 from pedalpulse.operators.columns import spare_name
+from pedalpulse.operators.lookup import broadcast_if_small
 from pedalpulse.storage import materialize
 
 STATISTICS = (
@@ -84,8 +85,8 @@ class QualityRules:
         """Return the rows of ``docs`` that :meth:`assess` keeps, unchanged."""
         key = spare_name(docs, "_key")
         rejected = self._assess(docs).where(~F.col("kept")).select(F.col("key").alias(key))
-        keyed = docs.withColumn(key, _document_key())
-        return keyed.join(materialize(rejected.distinct(), "rejected"), key, "left_anti").drop(key)
+        rejected = broadcast_if_small(materialize(rejected.distinct(), "rejected"))
+        return docs.withColumn(key, _document_key()).join(rejected, key, "left_anti").drop(key)
 
     def _assess(self, docs: DataFrame) -> DataFrame:
         fields = ", ".join(f"{name}: long" for name in STATISTICS)
