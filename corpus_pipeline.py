@@ -52,8 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's packed ``token_ids``, and tell whether they decode to its text again."""
-    tokenizer = multilingual_tokenizer(spark)
-    decoded = tokenizer.decode(tokenizer.encode(docs.select("doc_id", "lang", "source", "text")))
+    decoded = multilingual_tokenizer(spark).round_trip(docs)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select(
         "doc_id", "lang", "source", "n_tokens", "token_ids", intact.alias("round_trip")
