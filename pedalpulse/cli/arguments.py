@@ -23,6 +23,10 @@ _SETTINGS: dict[str, dict[str, Any]] = {
     "delivery": {"help": "the delivery's number, if file names do not hold it", "type": int},
     "stations": {"help": "the Parquet table of stations"},
     "day": {"help": "the day, as YYYY-MM-DD", "type": dt.date.fromisoformat},
+    "history": {"help": "the Parquet table of earlier trips"},
+    "since": {"help": "the first day to judge, as YYYY-MM-DD", "type": dt.date.fromisoformat},
+    "factor": {"help": "how many times the usual value is still normal", "type": float},
+    "limit_minutes": {"help": "how long a door may stay open", "type": float},
     "landmark": {"help": "the town, as it is listed"},
     "station": {"help": "the name of the one station to look at"},
     "count": {"help": "how many rows to give", "type": int},

@@ -15,7 +15,7 @@ from pedalpulse.cli.arguments import (
     settings,
     summary,
 )
-from pedalpulse.jobs import actions, bikeshare, sensors
+from pedalpulse.jobs import actions, bikeshare, door_alerts, sensors
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import DEFAULT_OPTIONS, StreamOptions
 
@@ -39,7 +39,9 @@ _JOBS = {
     "sliding-sensor-counts": (sensors.start_sliding_counts, _TABLE),
     "dedup-readings": (sensors.start_dedup, _TABLE),
     "latest-sensor-states": (sensors.start_latest_states, _TABLE),
+    "door-alerts": (door_alerts.start_door_alerts, _TABLE),
     "landmark-demand": (bikeshare.start_landmark_demand, _TABLE),
+    "overlong-rides": (bikeshare.start_overlong_alerts, _TABLE),
 }
 
 

@@ -10,11 +10,14 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalpulse.bikeshare import demand, quality, routes
+from pedalpulse.bikeshare.overlong import measured_rides, overlong_rides
 from pedalpulse.bikeshare.stations import landmark_positions
 from pedalpulse.bikeshare.trips import TRIPS_VIEW, starts_on, typed_trips, with_stations
 from pedalpulse.functions.geo import register_distance
+from pedalpulse.functions.times import midnight
 from pedalpulse.operators.records import restore_record
 from pedalpulse.schemas import DELIVERED_TRIP, RAW_TRIP, STATION, TRIP
 from pedalpulse.sources.csv_records import STATION_CSV, TRIP_CSV, read_csv
@@ -24,7 +27,7 @@ from pedalpulse.sources.tables import open_table
 from pedalpulse.storage import scratch_path
 from pedalpulse.streaming.job import StreamJob
 from pedalpulse.streaming.options import DEFAULT_OPTIONS, StreamOptions
-from pedalpulse.streaming.sinks import merge_counts
+from pedalpulse.streaming.sinks import append_and_print, merge_counts
 from pedalpulse.streaming.watch import watch_table
 
 STATIONS_VIEW = "typed_stations"
@@ -167,3 +170,27 @@ def start_landmark_demand(
     trips = watch_table(spark, source, RAW_TRIP, options)
     counted = demand.per_landmark_hour(trips, open_table(spark, stations))
     return merge_counts(counted, output, options, name=name)
+
+
+def start_overlong_alerts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    options: StreamOptions = DEFAULT_OPTIONS,
+    *,
+    history: str,
+    factor: float = 5,
+    since: dt.date | None = None,
+    name: str = "overlong_rides",
+) -> StreamJob:
+    """Store and print the rides in a growing trip table that took far longer than usual.
+
+    ``history`` is the Parquet table of trips that tells what is usual. With ``since``, the rides
+    before that day are the history and only the others are judged, so both may be one table.
+    """
+    earlier = measured_rides(open_table(spark, history))
+    arriving = measured_rides(watch_table(spark, source, RAW_TRIP, options))
+    if since:
+        is_new = F.col("started_at") >= midnight(since)
+        earlier, arriving = earlier.where(~is_new), arriving.where(is_new)
+    return append_and_print(overlong_rides(arriving, earlier, factor), output, options, name=name)

@@ -1,9 +1,13 @@
 """Queries on the action feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalpulse.actions import counts, timeliness
+from pedalpulse.actions.bursts import bursts
 from pedalpulse.jobs import actions as jobs
+from pedalpulse.operators.selection import Condition, Selection, SortKey
 from pedalpulse.sources.tables import read_table, table_path
 from pedalpulse.storage import scratch_path
 from pedalpulse.streaming.replay import REPLAY_OPTIONS, Replay, replay_lines, run_over_table
@@ -19,6 +23,17 @@ def action_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_lines(read_table(spark, data_dir, "action_lines"), jobs.start_window_report)
 
 
+def action_counts_live_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the JSON feed into a ranking of the windows with repeated actions other than close."""
+    ranking = Selection(
+        columns=[("window_end", "time"), "action", ("event_count", "total")],
+        where=[Condition("action", "!=", "close"), Condition("total", ">=", 2)],
+        order_by=[SortKey("total", descending=True), "time", "action"],
+    )
+    start = partial(jobs.start_window_report, selection=ranking, name="action_ranking")
+    return replay_lines(read_table(spark, data_dir, "action_lines"), start)
+
+
 def close_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON feed into counts of closes, in any letter case, per 3-minute window."""
     return replay_lines(read_table(spark, data_dir, "action_lines"), jobs.start_close_counts)
@@ -66,3 +81,8 @@ def action_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the times when the feed recorded no action for five minutes or more."""
     return timeliness.outages(read_table(spark, data_dir, "actions"))
+
+
+def action_bursts(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """Find the periods in which the feed runs at over five times that day's usual rate."""
+    return bursts(read_table(spark, data_dir, "actions"), factor)

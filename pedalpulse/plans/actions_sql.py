@@ -20,6 +20,10 @@ ACTION_WINDOW_REPORT = f"""
     SELECT action, window_end, event_count FROM ({_window_counts(_STREAMED)})
     ORDER BY window_end, action NULLS FIRST"""
 
+ACTION_COUNTS_LIVE_SELECT = f"""
+    SELECT window_end AS time, action, event_count AS total FROM ({_window_counts(_STREAMED)})
+    WHERE action <> 'close' AND total >= 2 ORDER BY total DESC, time, action"""
+
 CLOSE_WINDOW_COUNTS = _window_counts(_STREAMED, "lower(action) = 'close'")
 
 OPEN_CLOSE_FANOUT = _window_counts(_STREAMED, "action IN ('close', 'open')")
@@ -54,3 +58,16 @@ ACTION_FEED_OUTAGES = f"""
         if(year(event_time) < 2000, 'clock_fault', 'silence') AS kind,
         if(kind = 'silence', epoch_us(gap_end) - epoch_us(gap_start), NULL) / 1e6 AS silent_seconds
     FROM {_STORED} QUALIFY gap_end >= gap_start + INTERVAL 5 MINUTE"""
+
+ACTION_BURSTS = f"""
+    WITH windows AS (
+        SELECT {window("event_time", "3 minutes")}, count(*) AS n
+        FROM {_STORED} WHERE event_time IS NOT NULL GROUP BY ALL),
+    high AS (
+        FROM windows QUALIFY n > 5 * quantile_disc(n, 0.5) OVER (PARTITION BY window_start::DATE)),
+    starts AS (
+        SELECT window_start AS started_at FROM high
+        WHERE window_start NOT IN (SELECT window_end FROM high))
+    SELECT started_at, max(window_end) AS ended_at, sum(n)::BIGINT AS event_count,
+        max(n) AS peak_count
+    FROM high ASOF JOIN starts ON window_start >= started_at GROUP BY 1"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpulse.jobs import sensors as jobs
+from pedalpulse.jobs.door_alerts import start_door_alerts
 from pedalpulse.operators.records import literal_table
 from pedalpulse.sensors import audit, history, states, synthetic
 from pedalpulse.sources.tables import read_table, table_path
@@ -43,6 +44,11 @@ def sensor_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("sensor", "s_name", "s_value", "s_timestamp")
 
 
+def door_left_open_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the readings into alerts on the doors that stay open for over 30 minutes."""
+    return Replay(read_table(spark, data_dir, "sensor_readings"), "parquet").run(start_door_alerts)
+
+
 def sensor_csv_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the readings as a folder of headerless CSV and read them back."""
     readings = read_table(spark, data_dir, "sensor_readings")

@@ -103,6 +103,26 @@ SENSOR_TIME_IN_STATE = f"""
         count(ended_at) < count(*) AS ongoing, count(*) FILTER (faulty) AS clock_faults
     FROM measured GROUP BY ALL"""
 
+DOOR_LEFT_OPEN_ALERTS = f"""
+    WITH doors AS (
+        SELECT sensor, ev_ts, id, lower(ev_value) = 'open' AS is_open FROM {TYPED_READINGS}
+        WHERE sensor IS NOT NULL AND year(ev_ts) >= 2000 AND s_type = 'door'
+            AND lower(ev_value) IN ('open', 'close')),
+    changes AS (
+        SELECT *, row_number() OVER history AS place FROM doors
+        WINDOW history AS (PARTITION BY sensor ORDER BY ev_ts, id NULLS FIRST, is_open)
+        QUALIFY is_open IS DISTINCT FROM lag(is_open) OVER history),
+    spells AS (
+        SELECT sensor, ev_ts AS opened_at,
+            lead(ev_ts) OVER (PARTITION BY sensor ORDER BY place) AS closed_at
+        FROM changes QUALIFY is_open),
+    measured AS (
+        SELECT *, epoch_ms(coalesce(closed_at, (SELECT max(ev_ts) FROM doors)))
+            - epoch_ms(opened_at) AS millis
+        FROM spells)
+    SELECT sensor, opened_at, closed_at, millis // 1000 AS open_seconds
+    FROM measured WHERE millis > 1800000"""
+
 MELTING_DOOR_STATE = f"""
     WITH doors AS (
         SELECT DISTINCT ON (sensor, s_timestamp) *

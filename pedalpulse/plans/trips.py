@@ -1,19 +1,25 @@
 """Queries that list, check or order single trips."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalpulse.bikeshare import quality, trips
+from pedalpulse.bikeshare.recovery import recover_terminals
 from pedalpulse.functions.geo import EARTH_RADIUS_M
 from pedalpulse.functions.times import utc_day, utc_hour
 from pedalpulse.functions.user_defined import register_sql_function, vectorized_function
+from pedalpulse.jobs.bikeshare import start_overlong_alerts
 from pedalpulse.operators.aggregates import distinct_counts
 from pedalpulse.operators.cleaning import Repair
 from pedalpulse.operators.ordered import number_rows
 from pedalpulse.operators.selection import Condition, preview, select
+from pedalpulse.plans.defaults import TRAINING_CUTOFF
 from pedalpulse.schemas import RAW_TRIP
-from pedalpulse.sources.tables import read_table, read_tables
+from pedalpulse.sources.tables import read_table, read_tables, table_path
+from pedalpulse.streaming.replay import run_over_table
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +65,18 @@ def overlapping_bike_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.overlapping_rides(read_table(spark, data_dir, "trips"))
 
 
+def overlong_ride_alerts(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """Stream the September trips into alerts on those that took over five times the usual."""
+    table = table_path(data_dir, "trips")
+    start = partial(start_overlong_alerts, history=table, factor=factor, since=TRAINING_CUTOFF)
+    return run_over_table(spark, table, start)
+
+
+def trip_terminal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover missing or unlisted terminal numbers from the trips' station names."""
+    return recover_terminals(*read_tables(spark, data_dir, "trips", "stations"))
+
+
 def distinct_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List once each station name that trips start from."""
     return read_table(spark, data_dir, "trips").select("start_station").distinct()

@@ -59,6 +59,20 @@ OVERLAPPING_BIKE_RIDES = f"""
     WHERE bike_num IS NOT NULL AND end_date > start_date
     QUALIFY start_date < busy_until"""
 
+OVERLONG_RIDE_ALERTS = f"""
+    WITH rides AS (
+        SELECT id, start_date AS started_at, start_terminal, end_terminal, duration
+        FROM {TYPED_TRIPS} WHERE duration > 0),
+    history AS (FROM rides WHERE started_at < DATE '2014-09-01'),
+    routes AS (
+        SELECT start_terminal, end_terminal, quantile_disc(duration, 0.5) AS usual
+        FROM history GROUP BY ALL HAVING count(*) >= 5),
+    compared AS (
+        SELECT rides.*,
+            coalesce(usual, (SELECT quantile_disc(duration, 0.5) FROM history)) AS usual_duration
+        FROM rides LEFT JOIN routes USING (start_terminal, end_terminal))
+    FROM compared WHERE started_at >= DATE '2014-09-01' AND duration > 5 * usual_duration::BIGINT"""
+
 DISTINCT_STATION_NAMES = "SELECT DISTINCT start_station FROM trips"
 
 TRIP_DISTINCT_COUNTS = f"""

@@ -109,14 +109,17 @@ def test_synthetic_readings_can_be_counted(run, feed, output):
         ("sliding-sensor-counts", "sensor_readings", ["--slide", "10 seconds"]),
         ("dedup-readings", "sensor_readings", []),
         ("latest-sensor-states", "sensor_readings", []),
+        ("door-alerts", "sensor_readings", ["--limit-minutes", "5"]),
         ("landmark-demand", "trips", ["--stations"]),
+        ("overlong-rides", "trips", ["--history"]),
     ],
 )
 def test_streams_store_rows(run, table, feed, output, command, source, flags):
     deliver_lines(feed / "json" / "1", action_line(at(1), "close"))
     deliver_lines(feed / "csv" / "1", "1,1,door,0,String,open")
     location = feed / source if (feed / source).exists() else table(source)
-    values = [table("stations")] if flags == ["--stations"] else []
+    tables = {"--stations": "stations", "--history": "trips"}
+    values = [table(tables[flag]) for flag in flags if flag in tables]
     run(command, location, output, "--once", *flags, *values)
     assert cells(run("preview", output / "table"))
 

@@ -35,6 +35,7 @@ STATEMENTS = {
 }
 
 DELIVERED_IN_ORDER = {
+    "action_counts_live_select",
     "action_window_report",
     "hourly_trips",
     "parameterized_select",
@@ -44,7 +45,7 @@ DELIVERED_IN_ORDER = {
     "trips_sorted",
 }
 
-CALLING_PYTHON = {"custom_function_distance", "sensor_stream_dedup"}
+CALLING_PYTHON = {"custom_function_distance", "sensor_stream_dedup", "trip_terminal_recovery"}
 
 TESTED_BY_THEIR_PROPERTIES = {
     "action_counts_bounded_state",
@@ -60,6 +61,7 @@ TESTED_BY_THEIR_PROPERTIES = {
     "synthetic_readings",
     "trip_duration_model",
     "trip_preview",
+    "trip_terminal_recovery",
 }
 
 

@@ -7,7 +7,7 @@ import pytest
 from pedalpulse.plans.catalog import QUERIES
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import assert_scalable, plan_of, plans_written, settings
-from tests.test_queries_against_sql import STATEMENTS
+from tests.test_queries_against_sql import CALLING_PYTHON, STATEMENTS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -26,7 +26,7 @@ def test_plans_of_the_queries_without_sql(plan, name):
     """The others have their plans checked when they are compared with SQL."""
     with plans_written() as plans:
         plans.append(plan(name))
-    assert_scalable("".join(plans))
+    assert_scalable("".join(plans), calls_python=name in CALLING_PYTHON)
 
 
 @pytest.mark.parametrize(

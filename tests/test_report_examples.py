@@ -177,3 +177,40 @@ def test_a_door_that_never_closes_shows_how_long_it_has_been_open(query):
             (3, "door", "close", 1, 0.0, 0.0, True, 0),
         ],
     )
+
+
+def test_a_burst_crosses_midnight_and_ends_at_an_empty_window(query):
+    first_day = {0: 1, 3: 1, 6: 5, 1_437: 6}
+    second_day = {1_440: 12, 1_446: 11, 1_500: 10, 1_503: 2, 1_506: 2, 1_509: 1}
+    counts = first_day | second_day
+    actions = [(at(minute), None, 1) for minute, count in counts.items() for _ in range(count)]
+    expected = [(at(1_437), at(1_443), 18, 12), (at(1_446), at(1_449), 11, 11)]
+    assert_rows(query("action_bursts", actions=actions), expected)
+
+
+def test_a_ride_is_overlong_by_its_route_or_else_by_the_whole_history(query):
+    history = [trip(PIER, MILL, seconds=seconds) for seconds in (10, 20, 30, 40, 50, 60, 0)]
+    history += [trip(MILL, PIER, seconds=900)] * 4
+    rides = [(MILL, 150), (MILL, 151), (None, 250), (FARM, 2**31 - 1)]
+    new = [trip(PIER, end, "9/1/2014 0:00", seconds=seconds) for end, seconds in rides]
+    new.append(trip(MILL, PIER, "9/1/2014 0:00", seconds=251))
+    alerts = query("overlong_ride_alerts", trips=history + new).drop("id", "started_at")
+    assert_rows(alerts, [(PIER, MILL, 151, 30), (PIER, FARM, 2**31 - 1, 50), (MILL, PIER, 251, 50)])
+
+
+def test_a_terminal_is_recovered_only_from_an_unambiguous_name(query):
+    names = [(1, "Café Straße 2"), (1, "cafe strasse 2"), (2, "Mill"), (3, "MILL!"), (4, "---")]
+    stations = [(*named, *[None] * 5) for named in [*names, (None, "Café Straße 2"), (None, "Farm")]]
+    cases = [
+        (None, "ＣＡＦＥ\u0301-STRASSE ²", 1, "recovered"),
+        (UNLISTED, "cafestrasse2", 1, "recovered"),
+        (2, "Café Straße 2", 2, "listed"),
+        (UNLISTED, "mill", UNLISTED, "unresolved"),
+        (UNLISTED, "Farm", UNLISTED, "unresolved"),
+        (None, "***", None, "unresolved"),
+        (None, None, None, "unresolved"),
+    ]
+    pairs = list(zip(cases, reversed(cases))) * 2
+    trips = [(7, 60, None, a[1], a[0], None, b[1], b[0], 70, None, None, 1) for a, b in pairs]
+    recovered = query("trip_terminal_recovery", trips=trips, stations=stations)
+    assert_rows(recovered, [(7, *start[2:], *end[2:]) for start, end in pairs])
