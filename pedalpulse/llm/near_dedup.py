@@ -9,6 +9,7 @@ formed:
 3. Where a bucket still holds several groups, texts that have too little in common with all other
    groups are ruled out by counting shingles. That settles texts that only share boilerplate.
 4. The rest is compared in tiles of bounded size, which return only links that join two groups.
+   Only this step takes time per pair, and only for crowds of texts that lie around the threshold.
 """
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pedalpulse.llm.minhash import Similarity
 from pedalpulse.llm.text import text_function
 from pedalpulse.operators.graph import connected_components
-from pedalpulse.operators.lookup import salted_join
+from pedalpulse.operators.lookup import broadcast_if_small, salted_join
 from pedalpulse.storage import OwnFolder, materialize, scratch_folder
 
 # When blocks are sized, a text weighs its shingles plus this much, which also bounds their number.
@@ -40,9 +41,10 @@ def near_duplicate_groups(
     is the one kept. No bucket is capped, and every link is confirmed on whole sets of shingles. A
     tile holds two blocks of about ``block_weight`` shingles each.
 
-    A text without words is linked with nothing. Rows that share an id are one document, which has
+    A null or wordless text is linked with nothing. Rows that share an id are one document, with
     the links of all its texts. A row without an id is linked with nothing, has a null
-    ``component_id`` and is kept.
+    ``component_id`` and is kept. Texts are read to their end, other columns are ignored, and an
+    empty table gives an empty result.
     """
     spark = docs.sparkSession
     texts = docs.select(doc_id, text).toDF("id", "text")
@@ -69,10 +71,21 @@ def drop_near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Return the rows of ``docs`` that :func:`near_duplicate_groups` keeps, unchanged."""
+    """Return, unchanged, one row of every group that :func:`near_duplicate_groups` finds.
+
+    If several rows have the group's smallest id, the one with the least text stays.
+    """
     groups = near_duplicate_groups(docs, similarity, doc_id=doc_id, text=text)
-    dropped = materialize(groups.where(~F.col("kept")).select(doc_id).distinct(), "dropped")
-    return docs.join(dropped, docs[doc_id] == dropped[doc_id], "left_anti")
+    ids = groups.dropna(subset=doc_id).groupBy(doc_id, "kept").count()
+    surplus = materialize(ids.where(~F.col("kept") | (F.col("count") > 1)), "surplus")
+    surplus = broadcast_if_small(surplus)
+    single = docs.join(surplus, docs[doc_id] == surplus[doc_id], "left_anti")
+    repeated = surplus.where("kept")
+    if repeated.isEmpty():
+        return single
+    versions = docs.join(repeated, docs[doc_id] == repeated[doc_id], "left_semi")
+    least = F.min_by(F.struct("*"), F.coalesce(text, F.lit(""))).alias("row")
+    return single.union(versions.groupBy(doc_id).agg(least).select("row.*"))
 
 
 class _Linker:
@@ -143,7 +156,7 @@ class _Linker:
         return salted_join(members, self._store(buckets), "bucket").where("mixed").drop("mixed")
 
     def _contenders(self, unsettled: DataFrame, texts: DataFrame) -> DataFrame:
-        """Return per component its ``members`` and how many shingles it has in ``common`` with others."""
+        """Count each component's ``members``, and the shingles it has in ``common`` with others."""
         similarity = self._similarity
         shingles = text_function(
             texts.sparkSession, lambda text: similarity.shingles(text).view(np.int64), "array<long>"
@@ -174,7 +187,7 @@ class _Linker:
         return hosted.select("host", "id", "component", "size").distinct()
 
     def _bridges(self, contests: DataFrame, texts: DataFrame) -> DataFrame:
-        """Compare each host's guests with each other and with the host's own texts, tile by tile."""
+        """Compare each host's guests with each other and with its own texts, tile by tile."""
         is_guest = F.col("component") != F.col("host")
 
         def blocks_for(side: Column) -> Column:
@@ -188,12 +201,12 @@ class _Linker:
         block = F.when(is_guest, F.pmod(F.xxhash64("id"), guest_blocks)).otherwise(
             guest_blocks + F.pmod(F.xxhash64("id"), own_blocks)
         )
-        partners = F.sequence(F.lit(0), guest_blocks + F.when(is_guest, own_blocks).otherwise(0) - 1)
+        partner_count = guest_blocks + F.when(is_guest, own_blocks).otherwise(0)
         dealt = (
             salted_join(contests, self._store(counts), "host")
             .join(texts, "id")
             .withColumns({"block": block, "guest": is_guest})
-            .withColumn("partner", F.explode(partners))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), partner_count - 1)))
         )
         tile = F.struct("host", F.least("block", "partner"), F.greatest("block", "partner"))
         tiles = dealt.select(F.xxhash64(tile).alias("tile"), "guest", "component", "text")
