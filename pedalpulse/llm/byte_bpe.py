@@ -18,9 +18,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Places where a match of that pattern always ends: where white space begins, and between a Latin,
 # kana or Han letter and punctuation, which serves texts that have no spaces.
-_SAFE_BOUNDARY = regex.compile(
-    r"(?<=\S)[ \t\r\n]|(?<=[A-Za-z0-9ぁ-ゖ一-龥])[!-/:-@、。，]"
-)
+_SAFE_BOUNDARY = regex.compile(r"(?<=\S)[ \t\r\n]|(?<=[A-Za-z0-9ぁ-ゖ一-龥])[!-/:-@、。，]")
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -44,7 +42,9 @@ class ByteTokenizer:
     def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``token_ids`` and ``n_tokens`` to every row; a null or empty text has no tokens.
 
-        Bytes that are not UTF-8 are read as the replacement character.
+        Rows are encoded one by one and to their end, whatever their ids, and an empty table stays
+        empty. Bytes that are not UTF-8 are read as the replacement character. Columns with the new
+        names are replaced.
         """
         ranks, chunk_chars = self._ranks, self._chunk_chars
         encode = text_function(
@@ -62,7 +62,7 @@ class ByteTokenizer:
         return rows.withColumn("decoded", decode(F.col(token_ids)))
 
     def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """:meth:`encode` and then :meth:`decode`, with one Python worker per task instead of two."""
+        """:meth:`encode` and :meth:`decode` together, which halves the Python workers needed."""
         ranks, chunk_chars = self._ranks, self._chunk_chars
 
         def there_and_back(raw: bytes) -> tuple[bytes, bytes]:

@@ -12,14 +12,16 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalpulse.operators.aggregates import top_per_group
 from pedalpulse.operators.partitioning import shuffle_partitions
 from pedalpulse.operators.records import literal_table
 from pedalpulse.session import prepare_python_workers
 from pedalpulse.storage import materialize, scratch_folder
 
+_HIT = "query_id long, vec_id long, score long"
 _RESULT = "query_id long, rank int, vec_id long, score long"
 
 # Between vectors below this squared length, every inner product fits a 64-bit integer.
@@ -45,7 +47,7 @@ def top_inner_products(
     queries_per_group: int = 16_384,
     rows_per_block: int = 32_768,
 ) -> DataFrame:
-    """Return each query's ``k`` best rows of ``data``: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Return each query's ``k`` best rows as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Vectors hold integers. The score is their exact inner product, ties go to the smaller id, and a
     query never finds its own id. With fewer than ``k`` candidates, all are returned.
@@ -57,7 +59,8 @@ def top_inner_products(
 
     Rows take no part if their id, vector or a component is null, or if the vector is so long
     (2**31) that scores could overflow. A shorter vector counts as padded with zeros. Of several
-    rows with one id, the least vector is used.
+    rows with one id, the least vector is used. Other columns are ignored, and if either table is
+    empty, so is the result.
     """
     spark = data.sparkSession
     prepare_python_workers(spark)
@@ -70,13 +73,12 @@ def top_inner_products(
         queries = scratch.store(cells.assign(queries))
         groups = Groups.of(queries, data, cells, k, queries_per_group)
         blocks = groups.block_counts(data, rows_per_block)
-        tiles = groups.deal_queries(queries, blocks).groupBy("group", "block")
-        found = tiles.cogroup(groups.deal_data(data, blocks).groupBy("group", "block")).applyInArrow(
-            lambda asked, offered: _solve(asked, offered, k), "query_id long, vec_id long, score long"
-        )
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-        return materialize(ranked.where(F.col("rank") <= k), "neighbours")
+        asked = groups.deal_queries(queries, blocks).groupBy("group", "block")
+        offered = groups.deal_data(data, blocks).groupBy("group", "block")
+        hits = asked.cogroup(offered).applyInArrow(lambda left, right: _solve(left, right, k), _HIT)
+        best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+        ranked = best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+        return materialize(ranked, "neighbours")
 
 
 @dataclass(frozen=True)
@@ -143,8 +145,7 @@ class Cells:
             yield pa.record_batch({"cell": cell, "distance": best.ravel()})
 
         near = data.select("v").mapInArrow(closest, "cell long, distance double")
-        place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
-        nearest = near.withColumn("place", place).where(F.col("place") <= count)
+        nearest = top_per_group(near, ["cell"], ["distance"], count)
         radii = nearest.groupBy("cell").agg(F.max("distance")).collect()
         return np.array([radius for _, radius in sorted(radii)])
 
@@ -228,7 +229,9 @@ class Groups:
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    typed = rows.select(F.col(vec_id).cast("long"), F.col(vector).cast("array<long>")).toDF("id", "v")
+    typed = rows.select(
+        F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("v")
+    )
     squared = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     usable = typed.where(F.col("id").isNotNull() & (squared < _MAX_SQUARED_LENGTH))
     return usable.groupBy("id").agg(F.min("v").alias("v")).withColumn("squared", squared)

@@ -55,9 +55,10 @@ class Lexicon:
             short = counted.where(F.length("word") <= _MAX_WORD_BYTES)
             listed = short.orderBy(F.desc("count"), "word").limit(max_words).toArrow()
             totals = [F.sum("count").alias("count"), F.count("*").alias("words")]
-            by_ending = counted.groupBy(F.substring("word", -_ENDING_BYTES, _ENDING_BYTES).alias("end"))
-            endings = by_ending.agg(*totals).orderBy(F.desc("count"), "end").limit(symbol_count // 4)
-            return Lexicon._of(listed, endings.toArrow(), counted.agg(*totals).first(), symbol_count)
+            ending = F.substring("word", -_ENDING_BYTES, _ENDING_BYTES).alias("end")
+            by_ending = counted.groupBy(ending).agg(*totals).orderBy(F.desc("count"), "end")
+            common_endings = by_ending.limit(symbol_count // 4).toArrow()
+            return Lexicon._of(listed, common_endings, counted.agg(*totals).first(), symbol_count)
 
     @staticmethod
     def _of(listed: pa.Table, by_ending: pa.Table, corpus: tuple, symbol_count: int) -> "Lexicon":

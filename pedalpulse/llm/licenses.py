@@ -46,8 +46,9 @@ def scan_licenses(
     of adjacent words. Blocks are twice as long as the longest template and overlap by half, so a
     notice lies wholly in one of them however its lines are wrapped.
 
-    A null or empty text has no words and empty lists. Rows are scanned one by one, whatever their
-    ids. Only the matches are shuffled, never the texts.
+    A null or empty text has no words and empty lists. Rows are scanned one by one and to their end,
+    whatever their ids. Other columns are ignored, and an empty table gives an empty result. The
+    texts are never shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

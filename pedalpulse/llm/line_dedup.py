@@ -23,6 +23,7 @@ def remove_repeated_lines(
     ``(first, last)`` of removed lines, counted from 0. Texts that are null or too short for a
     window stay as they are, and a text that loses all lines becomes empty. Rows with the same id
     and text are one document and get the same result; a hash orders different texts of one id.
+    Other columns are kept, except an earlier ``removed_spans``. An empty table stays empty.
     """
     if window < 1:
         raise ValueError("a window needs at least one line")

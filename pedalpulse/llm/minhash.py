@@ -51,7 +51,8 @@ class Similarity:
 
     def reached(self, shared: Count, united: Count) -> Count:
         """Compare ``shared / united`` with the threshold in integers, arrays or columns."""
-        return shared * self._exact_threshold.denominator >= united * self._exact_threshold.numerator
+        numerator, denominator = self._exact_threshold.as_integer_ratio()
+        return shared * denominator >= united * numerator
 
     def shingles(self, text: bytes) -> np.ndarray:
         """Return the sorted 64-bit hashes of a text's distinct shingles, with A-Z in lower case.

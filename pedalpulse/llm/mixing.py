@@ -45,8 +45,8 @@ def plan_mix(
 
     Adds ``size``, ``source_size``, ``target`` (the source's) and ``copies``. Null is a source like
     any other. A source without a positive weight and a document without a positive size get no
-    copies. Rows of one source with the same id and size are taken or left together. The result
-    does not depend on partitioning.
+    copies. Rows of one source with the same id and size are taken or left together. Columns with
+    the new names are replaced, and an empty table stays empty. Partitioning changes nothing.
     """
     spark = docs.sparkSession
     if isinstance(weights, Mapping):

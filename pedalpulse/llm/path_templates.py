@@ -85,7 +85,8 @@ class TemplateTree:
             F.array("band"), F.sum("labelled"), F.sum("bad"), F.min("segment"), F.max("segment")
         )
         bands = children.groupBy("template", "band").agg(pool.alias("pool"))
-        siblings = bands.groupBy("template").agg(F.sort_array(F.collect_list("pool")).alias("pools"))
+        ascending = F.sort_array(F.collect_list("pool"))
+        siblings = bands.groupBy("template").agg(ascending.alias("pools"))
         no_pools = F.array().cast(siblings.schema["pools"].dataType.simpleString())
         merged = siblings.select("template", F.inline(F.aggregate("pools", no_pools, self._absorb)))
         spanned = F.format_string("{%s..%s}", "first", "last")
@@ -103,9 +104,9 @@ class TemplateTree:
             F.least(latest["first"], pool["first"]),
             F.greatest(latest["last"], pool["last"]),
         )
-        earlier = F.slice(merged, 1, F.size(merged) - 1)
+        absorbed = F.array_append(F.slice(merged, 1, F.size(merged) - 1), both)
         similar = _z_score(latest, pool) < self.significance
-        return F.when(similar, F.array_append(earlier, both)).otherwise(F.array_append(merged, pool))
+        return F.when(similar, absorbed).otherwise(F.array_append(merged, pool))
 
 
 def _pool(bands: Column, labelled: Column, bad: Column, first: Column, last: Column) -> Column:

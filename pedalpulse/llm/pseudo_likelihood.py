@@ -31,7 +31,8 @@ class MaskedModel:
         The tokens are the words between ASCII white space. ``log_likelihood`` is the sum of the
         natural logarithms of their conditional probabilities, and ``perplexity`` is its inverse
         per token: the lower, the more the text is like the corpus. A null or empty text has no
-        tokens, a sum of 0 and a null perplexity. Rows are scored one by one, whatever their ids.
+        tokens, a sum of 0 and a null perplexity. Rows are scored one by one and to their end,
+        whatever their ids. Other columns are ignored, and an empty table gives an empty result.
         """
         prepare_python_workers(docs.sparkSession)
         model = docs.sparkSession.sparkContext.broadcast(self)
@@ -107,10 +108,10 @@ class MaskedTrainer:
         texts = docs.select(F.col(text).alias("text"))
         lexicon = Lexicon.count(texts, self.side**2, self.max_words)
         counts = lexicon.counts.reshape(self.side, self.side) + 0.01
-        network = WindowNetwork.initial(counts, 2 * self.reach, self.dimensions, self.units, self.seed)
-        model = MaskedModel(lexicon, network, self.reach)
+        sizes = 2 * self.reach, self.dimensions, self.units
+        model = MaskedModel(lexicon, WindowNetwork.initial(counts, *sizes, self.seed), self.reach)
         for epoch in range(self.epochs):
-            turn = F.pmod(F.xxhash64(F.lit(self.seed + epoch), "text"), F.lit(self.merges_per_epoch))
+            turn = F.pmod(F.xxhash64(F.lit(self.seed + epoch), "text"), self.merges_per_epoch)
             for part in range(self.merges_per_epoch):
                 model = self._improve(model, texts.where(turn == part))
         return model

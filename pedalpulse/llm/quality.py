@@ -41,7 +41,7 @@ _LOG_WORD_LENGTH_SPREAD = 0.08
 
 
 def _byte_classes() -> np.ndarray:
-    """Mark, in the order of ``STATISTICS``, the bytes that begin a character of each counted kind."""
+    """Mark, in the order of ``STATISTICS``, the bytes that begin each kind of character."""
     byte = np.arange(256)
     in_word = ~np.isin(byte, list(string.whitespace.encode())) & ((byte < 0x80) | (byte >= 0xC0))
     kinds = ["#*$%&|<>", string.ascii_uppercase, string.digits, string.punctuation]
@@ -56,7 +56,9 @@ class QualityRules:
     """Two fixed rules, and an outlier test that is fitted to the corpus at hand.
 
     Documents have the columns ``doc_id``, ``text``, ``lang`` and ``source``. A null text has no
-    words. Null is a language and a source like any other, and repeated rows count each time.
+    words, and a long one is read to its end. Null is an id, a language and a source like any other.
+    Repeated rows count each time and get the same verdict. Other columns play no part, and an empty
+    table gives an empty result.
     """
 
     min_words: int = 50

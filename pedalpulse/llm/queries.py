@@ -90,8 +90,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scored = ToxicityTrainer().fit(docs, labels).score(docs)
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

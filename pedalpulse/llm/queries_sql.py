@@ -26,7 +26,8 @@ DEDUPLICATED_LINES = r"""
     later AS (
         SELECT * FROM windows WHERE last IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, first) > 1),
-    covered AS (SELECT DISTINCT doc_id, unnest(range(first, last + 1))::INTEGER AS number FROM later),
+    covered AS (
+        SELECT DISTINCT doc_id, unnest(range(first, last + 1))::INTEGER AS number FROM later),
     spans AS (
         SELECT doc_id, {'first': min(number), 'last': max(number)} AS span
         FROM (
@@ -60,7 +61,8 @@ NEAR_DUPLICATES = r"""
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS size
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
     links AS (
-        SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+        SELECT one, other
+        FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
         WHERE 100 * shared.size >= 85 * (a.size + b.size - shared.size)),
     reached (doc_id, other) AS (
         SELECT doc_id, doc_id FROM documents

@@ -37,6 +37,7 @@ class ToxicityModel:
         """Add ``score``, the probability from 0 to 1 that the whole text is toxic.
 
         Nothing but the text is looked at. A null or empty one gets the score of the bias alone.
+        Equal texts score alike, an earlier ``score`` is replaced, and an empty table stays empty.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         score = text_function(docs.sparkSession, lambda raw: model.value.probability(raw), "double")
@@ -86,8 +87,8 @@ class ToxicityTrainer:
         return self._train(sample["text"].to_pylist(), sample["label"].to_numpy())
 
     def _sample(self, texts: DataFrame, marks: DataFrame) -> DataFrame:
-        marks = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
-        marks = marks.join(texts.select("id").distinct(), "id")
+        valid = marks.where(F.col("label").isin(0, 1)).groupBy("id")
+        marks = valid.agg(F.max("label").alias("label")).join(texts.select("id").distinct(), "id")
         draw = F.xxhash64(F.lit(self.seed), "id")
         harmless, toxic = (
             marks.where(F.col("label") == value).orderBy(draw).limit(self.max_texts_per_class)

@@ -56,24 +56,20 @@ def judge_urls(
 
     Also adds ``host`` (after the first ``://``, in ASCII lower case), ``path`` (without query and
     fragment) and ``rule`` (null if none fits). A URL that is null or has no ``://`` gets an empty
-    host and path, and such pages form one template. Repeated rows count each time.
+    host and path, and such pages form one template. Repeated rows count each time, and of equally
+    long rules the first wins. Columns with the new names are replaced; an empty table stays empty.
     """
+    address = F.coalesce(url, F.lit(""))
+    host = ascii_lower(F.regexp_extract(address, _HOST_AND_PATH, 1))
+    path = F.regexp_extract(address, _HOST_AND_PATH, 2)
+    templates = tree.learn(pages.select(path_key(host, path), bad).toDF("key", "bad"))
 
-    def part(number: int) -> Column:
-        return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, number), F.lit(""))
-
+    split = pages.withColumns({"host": host, "path": path})
     host, path = F.col("host"), F.col("path")
-    key = path_key(ascii_lower(part(1)), part(2))
-    templates = tree.learn(pages.select(key.alias("key"), bad.cast("boolean").alias("bad")))
-    split = pages.withColumns({"host": ascii_lower(part(1)), "path": part(2)})
-
-    fitting = F.lit(None).cast("struct<rule: string, verdict: string>")
-    longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    outcomes = [F.when(rule.fits(host, path), _outcome(rule)) for rule in longest_first]
-    fitting = F.coalesce(*outcomes, fitting)
+    rule = _longest_fitting(rules, host, path)
     learnt = F.when(F.col("purity") >= block_from, "block").otherwise("allow")
     return attach(split, path_key(host, path), templates, skewed=True).withColumns(
-        {"rule": fitting["rule"], "verdict": F.coalesce(fitting["verdict"], learnt)}
+        {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], learnt)}
     )
 
 
@@ -95,6 +91,13 @@ def looks_bad(url: Column, html: Column, min_words: int = 50, max_symbols: float
     return F.when(spam, True).when(html.isNotNull(), junk)
 
 
-def _outcome(rule: Rule) -> Column:
-    name = F.lit(rule.host + rule.path)
-    return F.struct(name.alias("rule"), F.lit(rule.verdict).alias("verdict"))
+def _longest_fitting(rules: Sequence[Rule], host: Column, path: Column) -> Column:
+    def outcome(name: str | None, verdict: str | None) -> Column:
+        return F.struct(F.lit(name), F.lit(verdict)).cast("struct<name: string, verdict: string>")
+
+    longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+    fitting = (
+        F.when(rule.fits(host, path), outcome(rule.host + rule.path, rule.verdict))
+        for rule in longest_first
+    )
+    return F.coalesce(*fitting, outcome(None, None))

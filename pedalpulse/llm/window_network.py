@@ -15,8 +15,8 @@ class WindowNetwork:
     """Embeddings of the neighbours, one hidden layer and a two-level softmax.
 
     With ``side`` squared symbols, the first level picks one of ``side`` classes and the second a
-    member of that class (Goodman, 2001), so a prediction costs ``2 * side`` logits. The first hidden
-    unit is always 1, which makes its weights the biases of both levels.
+    member of that class (Goodman, 2001), so a prediction costs ``2 * side`` logits. The first
+    hidden unit is always 1, which makes its weights the biases of both levels.
     """
 
     embeddings: np.ndarray

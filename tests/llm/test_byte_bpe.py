@@ -38,7 +38,7 @@ def rank_file():
 def packed_ids(rank_file):
     entries = map(bytes.split, rank_file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    whole = tiktoken.Encoding("all", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text):
         ids = whole.encode_ordinary(text)
@@ -65,7 +65,8 @@ def test_small_chunks_give_the_ids_of_the_whole_text(spark, rank_file, packed_id
 
 def test_ids_that_end_inside_a_character_decode_to_raw_bytes(spark, packed_ids):
     rows = literal_table(spark, [(packed_ids("𓀀")[:4],), (None,)], "token_ids binary")
-    part, nothing = (row.decoded for row in queries.multilingual_tokenizer(spark).decode(rows).collect())
+    decoded = queries.multilingual_tokenizer(spark).decode(rows)
+    part, nothing = (row.decoded for row in decoded.collect())
     assert "𓀀".encode().startswith(part) and 0 < len(part) < 4 and not nothing
 
 

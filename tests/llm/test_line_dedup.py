@@ -49,8 +49,8 @@ def test_later_occurrences_go_and_their_spans_merge(spark):
 def test_matches_brute_force_when_busy_windows_are_salted(spark, monkeypatch):
     monkeypatch.setattr(ordered, "MIN_HOT_ROWS", 1)
     monkeypatch.setattr(ordered, "PROBE_FRACTION", 1.0)
-    draw = random.Random(3)
-    texts = [lines(draw.choices([*"abcdefgh", "", " \r"], k=draw.randrange(12))) for _ in range(200)]
+    draw, choices = random.Random(3), [*"abcdefgh", "", " \r"]
+    texts = [lines(draw.choices(choices, k=draw.randrange(12))) for _ in range(200)]
     texts += [lines("z" * 30_000), lines(f"{n // 4}" if n % 4 == 0 else "z" for n in range(30_000))]
     with plans_written() as plans:
         cleaned = remove_repeated_lines(documents(spark, enumerate(texts)))

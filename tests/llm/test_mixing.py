@@ -20,8 +20,8 @@ SIZED = "doc_id long, source string, words long"
     ids=["nothing clamped", "the excess overfills a second source", "everything clamped"],
 )
 def test_water_filling(spark, budget, targets):
-    sizes = [10, 120, 800, 70]
-    sources = literal_table(spark, zip(sizes, [1.0, 1.0, 1.0, 0.0]), "source_size long, weight double")
+    sizes, weights = [10, 120, 800, 70], [1.0, 1.0, 1.0, 0.0]
+    sources = literal_table(spark, zip(sizes, weights), "source_size long, weight double")
     filled = water_fill(sources, budget, max_epochs=3)
     assert_rows(filled.select("source_size", "target"), zip(sizes, map(float, targets)))
 
@@ -35,7 +35,8 @@ def test_weights_are_dealt_by_code_point_with_null_last(spark):
 def test_targets_are_met_to_half_a_document_whatever_the_partitioning(spark):
     draw = random.Random(1)
     sources = ["hot"] * 6_000 + ["mid"] * 1_500 + [None] * 30 + ["unwanted"] * 10
-    docs = literal_table(spark, [(n, s, draw.randint(1, 100)) for n, s in enumerate(sources)], SIZED)
+    rows = [(doc_id, source, draw.randint(1, 100)) for doc_id, source in enumerate(sources)]
+    docs = literal_table(spark, rows, SIZED)
     weights = {"hot": 1.0, "mid": 1.0, None: 1.0}
 
     planned = plan_mix(docs, weights, F.col("words"))

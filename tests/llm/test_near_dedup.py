@@ -75,8 +75,8 @@ def test_groups_match_brute_force_on_chains_crowds_and_boilerplate(spark, monkey
         return found
 
     monkeypatch.setattr(near_dedup._Linker, "_bridges", spy)
-    groups = near_duplicate_groups(documents(spark, enumerate(texts)), TRIGRAMS, block_weight=60_000)
-    assert_rows(groups, brute_force(texts))
+    docs = documents(spark, enumerate(texts))
+    assert_rows(near_duplicate_groups(docs, TRIGRAMS, block_weight=60_000), brute_force(texts))
     assert bridges[0] > 0
 
 

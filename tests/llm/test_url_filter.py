@@ -16,7 +16,7 @@ PAGE = "url string, bad boolean"
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = [
         ("https://A.Example.COM/en/x?q=/1#f", "a.example.com", "/en/x", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?to=/en/", "example.com", "", None, "allow"),
@@ -60,8 +60,9 @@ def test_variables_become_wildcards_and_similar_branches_merge(spark):
 
 def test_a_rule_overrides_the_template_even_of_a_very_long_address(spark):
     rows = [(f"http://{host}/{'a-' * 50_000}", True) for host in ("a.org", "b.org")] * 6
-    judged = judge_urls(literal_table(spark, rows, PAGE), F.col("bad"), [Rule("b.org", "", "allow")])
-    assert_rows(judged.select("host", "verdict").distinct(), [("a.org", "block"), ("b.org", "allow")])
+    pages = literal_table(spark, rows, PAGE)
+    judged = judge_urls(pages, F.col("bad"), [Rule("b.org", "", "allow")]).select("host", "verdict")
+    assert_rows(judged.distinct(), [("a.org", "block"), ("b.org", "allow")])
 
 
 def test_no_pages(spark):
