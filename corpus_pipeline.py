@@ -1,9 +1,14 @@
 """From raw documents to a tokenised training mix.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the
-last return the columns that they were given.
+Run it as ``python corpus_pipeline.py DATA OUTPUT``, with ``TOKENIZER_DIR`` set.
+
+Each stage takes ``(spark, docs, sf_dir)`` and works on the whole texts of all that the one before
+kept. All but the last return the columns that they were given, extra ones of any name included. A
+null id, language or source is a value like any other, and an empty table passes through empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +20,23 @@ from pedalpulse.llm.quality import QualityRules
 from pedalpulse.llm.queries import SOURCE_WEIGHT_CYCLE, multilingual_tokenizer, read_corpus_table
 from pedalpulse.llm.rows import keeping_other_columns
 from pedalpulse.llm.text import WORD, word_count
+from pedalpulse.session import build_session
 from pedalpulse.storage import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short (or null), repetitive, or unlike their language and source."""
+    """Drop documents that are short (or null), repetitive, or unlike their language and source.
+
+    Repeated rows share their verdict.
+    """
     return QualityRules().keep(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated three-line runs and update ``n_chars``; drop what that leaves without a word."""
+    """Cut repeated three-line runs and update ``n_chars``; drop what that leaves without a word.
+
+    Null and empty texts pass unchanged, and repeated rows are cut alike.
+    """
 
     def cut(rows: DataFrame) -> DataFrame:
         untouched = F.size("removed_spans") == 0
@@ -36,12 +48,18 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Repeated rows become one. Rows without an id or without words are all kept.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights, in up to 3 epochs."""
+    """Repeat or leave out documents so that the sources meet their weights, in up to 3 epochs.
+
+    Texts without words add nothing to the mix and are left out.
+    """
 
     def mix(rows: DataFrame) -> DataFrame:
         weights = cyclic_weights(rows, SOURCE_WEIGHT_CYCLE)
@@ -51,7 +69,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's packed ``token_ids``, and tell whether they decode to its text again."""
+    """Give each row's packed ``token_ids``, and tell whether they decode to its text again.
+
+    A repeated row is encoded each time, and a null or empty text has no tokens.
+    """
     decoded = multilingual_tokenizer(spark).round_trip(docs)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select(
@@ -81,3 +102,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenised training mix.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
