@@ -25,8 +25,6 @@ from pedalpulse.operators.ordered import (
     scan_table,
 )
 
-_PLACE_AND_TIME = ["terminal", "time"]
-
 
 def mileage(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Total each bike's trips, positive durations and distances between known stations.
@@ -92,8 +90,8 @@ def dock_events(trips: DataFrame) -> DataFrame:
         )
         for end in ENDS
     )
-    ride = ride_identity().alias("ride")
-    return typed_trips(trips).select(ride, F.inline(F.array(*events))).dropna(subset=_PLACE_AND_TIME)
+    split = typed_trips(trips).select(ride_identity().alias("ride"), F.inline(F.array(*events)))
+    return split.dropna(subset=["terminal", "time"])
 
 
 def daily_balance(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -129,7 +127,7 @@ def dock_needs(trips: DataFrame, stations: DataFrame) -> DataFrame:
     minutes = (
         dock_events(trips)
         .distinct()
-        .groupBy(*_PLACE_AND_TIME)
+        .groupBy("terminal", "time")
         .agg(F.sum(gain).alias("gain"))
         .withColumn("trip_day", utc_day(F.col("time")))
     )

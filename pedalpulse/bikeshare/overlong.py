@@ -27,15 +27,23 @@ def overlong_rides(
     """
     with scratch_folder(history.sparkSession, "durations") as scratch:
         counts = scratch.store(history.groupBy(*ROUTE, "duration").count())
-        pooled = counts.groupBy(F.lit(0).alias("all"), "duration").agg(F.sum("count").alias("count"))
-        (overall,) = weighted_median(pooled, ["all"], "duration", "count").agg(F.max("duration")).first()
-        routes = counts.dropna(subset=list(ROUTE))
-        known = routes.groupBy(*ROUTE).agg(F.sum("count").alias("n")).where(F.col("n") >= min_rides)
-        medians = weighted_median(routes, ROUTE, "duration", "count").join(known, list(ROUTE), "semi")
-        medians = materialize(medians.toDF(*ROUTE, "usual_duration"), "usual-durations")
-    usual = F.coalesce("usual_duration", F.lit(overall).cast("int"))
+        per_route = materialize(_route_medians(counts, min_rides), "usual-durations")
+        usual = F.coalesce("usual_duration", F.lit(_overall_median(counts)).cast("int"))
     return (
-        rides.join(broadcast_if_small(medians), list(ROUTE), "left")
+        rides.join(broadcast_if_small(per_route), list(ROUTE), "left")
         .select(*rides.columns, usual.alias("usual_duration"))
         .where(F.col("duration") > float(factor) * F.col("usual_duration"))
     )
+
+
+def _route_medians(counts: DataFrame, min_rides: int) -> DataFrame:
+    routed = counts.dropna(subset=list(ROUTE))
+    frequent = routed.groupBy(*ROUTE).agg(F.sum("count").alias("n")).where(F.col("n") >= min_rides)
+    medians = weighted_median(routed, ROUTE, "duration", "count")
+    return medians.join(frequent, list(ROUTE), "left_semi").toDF(*ROUTE, "usual_duration")
+
+
+def _overall_median(counts: DataFrame) -> int | None:
+    pooled = counts.groupBy(F.lit(0).alias("all"), "duration").agg(F.sum("count").alias("count"))
+    middle = weighted_median(pooled, ["all"], "duration", "count").first()
+    return middle.duration if middle else None

@@ -52,9 +52,9 @@ def recover_terminals(
 
     columns = []
     for end in ENDS:
-        match = F.col(f"{end}_match")
-        checked = checked.join(found.toDF(f"{end}_station", f"{end}_match"), f"{end}_station", "left")
-        status = F.when(F.col(f"{end}_id").isNotNull(), "listed").when(match.isNotNull(), "recovered")
-        columns.append(F.coalesce(f"{end}_id", match, f"{end}_terminal").alias(f"{end}_terminal"))
+        name, listed, match = f"{end}_station", F.col(f"{end}_id"), F.col(f"{end}_match")
+        checked = checked.join(found.toDF(name, f"{end}_match"), name, "left")
+        status = F.when(listed.isNotNull(), "listed").when(match.isNotNull(), "recovered")
+        columns.append(F.coalesce(listed, match, f"{end}_terminal").alias(f"{end}_terminal"))
         columns.append(status.otherwise("unresolved").alias(f"{end}_status"))
     return checked.select("id", *columns)

@@ -76,24 +76,23 @@ class _Spells:
         with scratch_folder(new.sparkSession, "door-spells") as scratch:
             horizon = F.timestamp_micros(F.unix_micros(F.min("ev_ts")) - self._limit)
             horizons = scratch.store(new.groupBy("sensor").agg(horizon.alias("horizon")))
-            recent = self._history.read().where(F.col("ev_ts") >= _instant(horizons, F.min("horizon")))
-
-            live = self._table.read().where(F.col("status") != WITHDRAWN)
-            reached = F.coalesce("closed_at", "horizon") >= F.col("horizon")
-            known = salted_join(live, horizons, "sensor").withColumn("redone", reached.eqNullSafe(True))
-            known = scratch.store(known.where(F.col("redone") | F.col("closed_at").isNull()))
-
-            starts = known.where(F.col("opened_at") < F.col("horizon")).select(
-                "sensor", F.col("opened_at").alias("ev_ts"), F.lit(True).alias("is_open")
-            )
-            since = salted_join(recent, horizons, "sensor").where(F.col("ev_ts") >= F.col("horizon"))
-            events = scratch.store(since.drop("horizon").unionByName(starts, allowMissingColumns=True))
-            waiting = known.where(~F.col("redone")).select(*_KEYS, "closed_at")
-            spells = open_spells(events).unionByName(waiting)
-            changes = self._changes(spells, known, _instant(recent, F.max("ev_ts")), batch_id)
+            earliest = _instant(horizons, F.min("horizon"))
+            recent = self._history.read().where(F.col("ev_ts") >= earliest)
+            known = scratch.store(self._unsettled(horizons))
+            redone = open_spells(scratch.store(_events_to_redo(recent, horizons, known)))
+            waiting = known.where(F.col("horizon").isNull()).select(*redone.columns)
+            now = _instant(recent, F.max("ev_ts"))
+            changes = self._judge(redone.union(waiting), known, now, batch_id)
             return self._table.merge(changes, one_per_key=True)
 
-    def _changes(self, spells: DataFrame, known: DataFrame, now: Column, batch_id: int) -> DataFrame:
+    def _unsettled(self, horizons: DataFrame) -> DataFrame:
+        """Return the stored spells that are ongoing or reach their sensor's ``horizon``, if any."""
+        live = self._table.read().where(F.col("status") != WITHDRAWN)
+        closed = F.col("closed_at")
+        with_horizon = salted_join(live, horizons, "sensor")
+        return with_horizon.where(closed.isNull() | (closed >= F.col("horizon")))
+
+    def _judge(self, spells: DataFrame, known: DataFrame, now: Column, batch_id: int) -> DataFrame:
         """Judge ``spells`` at ``now``, and withdraw the ``known`` ones that no longer matter."""
         until = F.coalesce("closed_at", now)
         micros = F.unix_micros(until) - F.unix_micros("opened_at")
@@ -115,6 +114,15 @@ class _Spells:
         return changes.where(now.isNotNull())
 
 
+def _events_to_redo(recent: DataFrame, horizons: DataFrame, known: DataFrame) -> DataFrame:
+    horizon = F.col("horizon")
+    since = salted_join(recent, horizons, "sensor").where(F.col("ev_ts") >= horizon).drop("horizon")
+    earlier_starts = known.where(F.col("opened_at") < horizon).select(
+        "sensor", F.col("opened_at").alias("ev_ts"), F.lit(True).alias("is_open")
+    )
+    return since.unionByName(earlier_starts, allowMissingColumns=True)
+
+
 def _instant(rows: DataFrame, aggregate: Column) -> Column:
     """Compute a time now and return it as a constant, with which a scan can skip files."""
     (micros,) = rows.agg(F.unix_micros(aggregate)).first()

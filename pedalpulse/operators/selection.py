@@ -67,7 +67,8 @@ class Selection:
         for name, comparison, value in self.where:
             if comparison not in COMPARISONS:
                 raise ValueError(f"unknown comparison {comparison!r}; use one of {[*COMPARISONS]}")
-            table = table.where(COMPARISONS[comparison](_column(self.source_of(name)), F.lit(value)))
+            column = _column(self.source_of(name))
+            table = table.where(COMPARISONS[comparison](column, F.lit(value)))
         return table
 
     def order(self) -> list[Column]:

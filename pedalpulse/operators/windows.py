@@ -57,12 +57,12 @@ def count_per_recent_window(
     """
     start, end = F.col("_window.start"), F.col("_window.end")
     # Spark's watermark starts at the epoch, which would make earlier rows late from the outset.
-    clock = F.when(start < midnight(implausible_from), F.greatest(end, F.timestamp_millis(F.lit(1))))
+    clock = F.greatest(end, F.timestamp_millis(F.lit(1)))
     placed = rows.select(*keys, F.window(time, size).alias("_window")).select(
         *keys,
         start.alias("window_start"),
         end.alias("window_end"),
-        clock.alias("_clock"),
+        F.when(start < midnight(implausible_from), clock).alias("_clock"),
     )
     # A window's end runs up to one window ahead of its rows; the two durations add up.
     return (

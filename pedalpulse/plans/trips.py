@@ -129,7 +129,8 @@ def custom_function_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Being local, the function travels with the tasks; executors need not have this package.
     def metres(*degrees: np.ndarray) -> np.ndarray:
-        from_lat, from_lon, to_lat, to_lon = np.radians(np.where(np.isinf(degrees), np.nan, degrees))
+        finite = np.where(np.isinf(degrees), np.nan, degrees)
+        from_lat, from_lon, to_lat, to_lon = np.radians(finite)
         north, east = np.sin((to_lat - from_lat) / 2), np.sin((to_lon - from_lon) / 2)
         haversine = north**2 + np.cos(from_lat) * np.cos(to_lat) * east**2
         return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine.clip(0, 1)))

@@ -16,7 +16,7 @@ def door_events(readings: DataFrame) -> DataFrame:
     Kept are opens and closes in any letter case that have a sensor and come from a working clock.
     """
     opens, closes = (equals_ignoring_case(F.col("ev_value"), word) for word in ("open", "close"))
-    doors = readings.where((F.col("s_type") == DOOR) & F.col("sensor").isNotNull() & (opens | closes))
+    doors = readings.where((F.col("s_type") == DOOR) & (opens | closes)).dropna(subset="sensor")
     events = typed_readings(doors).select("sensor", "ev_ts", "id", opens.alias("is_open"))
     return evaluate_once(events, "ev_ts").where(~from_reset_clock(F.col("ev_ts")))
 
@@ -27,4 +27,4 @@ def open_spells(events: DataFrame) -> DataFrame:
     Events at one time are ordered by id, null first, and then close before open.
     """
     spells = runs(events, ["sensor"], time="ev_ts", value="is_open", ties=["id"]).where("is_open")
-    return spells.select("sensor", "started_at", "ended_at").toDF("sensor", "opened_at", "closed_at")
+    return spells.selectExpr("sensor", "started_at AS opened_at", "ended_at AS closed_at")

@@ -49,9 +49,9 @@ def _file_lines(spark: SparkSession, path: str, header: bool, delivery: int | No
         block,
         F.monotonically_increasing_id(),
     )
-    is_header = _differs_from_previous(F.xxhash64(origin, block)) & (block == 0) if header else False
+    is_first = _differs_from_previous(F.xxhash64(origin, block)) & (block == 0)
     files = spark.read.option("recursiveFileLookup", True).text(path)
-    lines = files.select(origin, "value", arrival, F.lit(is_header))
+    lines = files.select(origin, "value", arrival, is_first if header else F.lit(False))
     return lines.toDF("origin", "line", "arrival", "header").where(~F.col("header")).drop("header")
 
 

@@ -52,7 +52,9 @@ def append_to_table(
     return StreamJob([query], lambda: spark.read.schema(rows.schema).parquet(table_path(output)))
 
 
-def append_and_print(rows: DataFrame, output: str, options: StreamOptions, *, name: str) -> StreamJob:
+def append_and_print(
+    rows: DataFrame, output: str, options: StreamOptions, *, name: str
+) -> StreamJob:
     """Append each batch of a stateless stream to a :class:`BatchLog`, and print its rows."""
     spark = rows.sparkSession
     log = BatchLog(spark, table_path(output), rows.schema)
@@ -73,7 +75,7 @@ def for_each_batch(
     *,
     name: str,
 ) -> StreamingQuery:
-    """Pass each batch's new or changed rows to ``process``, which must tolerate a repeated batch."""
+    """Pass each batch's new or changed rows to ``process``, which may get a batch twice."""
     writer = rows.writeStream.outputMode("update").foreachBatch(process)
     return _start(rows.sparkSession, writer, output, options, name, _NO_EMPTY_BATCHES)
 

@@ -85,7 +85,8 @@ def test_the_action_report_takes_the_callers_select(run, feed, output):
 def test_sensor_states_prints_the_new_rows_of_each_batch(run, feed, output):
     deliver_lines(feed / "1", "1,1,door,0,String,open")
     deliver_lines(feed / "2", *["2,1,temp,0,Double,100"] * 3)
-    _, first, second = run("sensor-states", feed, output, "--once", "--rows", 2).split("after batch")
+    printed = run("sensor-states", feed, output, "--once", "--rows", 2)
+    _, first, second = printed.split("after batch")
     assert [row[2] for row in cells(first)] == ["open"]
     assert [row[2] for row in cells(second)] == ["melting"] * 2
 

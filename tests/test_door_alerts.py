@@ -25,7 +25,8 @@ def test_an_alert_is_raised_completed_corrected_and_withdrawn(spark, feed, outpu
         ([door(1, 5, "open")], [(1, at(5), at(200), 11_700)], True),
         ([door(1, 35, "close")], [], False),
     ]
-    with start_door_alerts(spark, str(feed), str(output), StreamOptions(interval="0 seconds")) as job:
+    printing = StreamOptions(interval="0 seconds")
+    with start_door_alerts(spark, str(feed), str(output), printing) as job:
         for number, (readings, alerts, printed) in enumerate(steps):
             deliver_rows(feed / str(number), "sensor_readings", *readings)
             job.catch_up()

@@ -68,7 +68,8 @@ def test_a_ride_that_is_sent_again_is_not_a_second_bike(spark, trips):
 
 def test_rides_without_an_id_are_told_apart_by_their_content(spark):
     rides = [trip(None, None, "8/4/2014 8:00", PIER, "8/4/2014 8:30", end) for end in (MILL, FARM)]
-    assert_rows(fleet.peak_rides_per_hour(literal_table(spark, rides * 2, RAW_TRIP)), [(clock(8), 2)])
+    twice = literal_table(spark, rides * 2, RAW_TRIP)
+    assert_rows(fleet.peak_rides_per_hour(twice), [(clock(8), 2)])
 
 
 def test_docks_must_cover_the_swing_of_the_day(spark, trips):

@@ -47,12 +47,13 @@ def test_whole_deliveries_land_in_order_and_are_cleared_away(spark, output):
 
 
 @pytest.mark.parametrize(("batch_bytes", "batches"), [(10**9, 2), (2_400, 5)])
-def test_batches_are_sized_by_bytes_without_changing_the_result(spark, output, batch_bytes, batches):
+def test_the_batch_size_does_not_change_the_result(spark, output, batch_bytes, batches):
     rows = [(at(n % 6), "open", n * n) for n in range(600)]
     with settings(spark, {BATCH_BYTES_SETTING: str(batch_bytes)}):
         replay = Replay(literal_table(spark, rows, TABLES["actions"]), "parquet")
     job = start_stored_counts(spark, replay.source, str(output), REPLAY_OPTIONS)
-    assert_rows(replay.feed(job).select("window_start", "event_count"), [(at(0), 300), (at(3), 300)])
+    counts = replay.feed(job).select("window_start", "event_count")
+    assert_rows(counts, [(at(0), 300), (at(3), 300)])
     assert batch_sizes(job) == pytest.approx([600 / batches] * batches, abs=5)
 
 

@@ -102,7 +102,7 @@ def test_routes_are_ranked_per_day_inside_each_landmark(query):
 
 def test_a_distance_needs_four_finite_coordinates(query):
     lats = {4: None, 5: math.nan, 6: math.inf}
-    stations = STATIONS + [(terminal, None, lat, 0.0, 1, None, None) for terminal, lat in lats.items()]
+    stations = STATIONS + [(n, None, lat, 0.0, 1, None, None) for n, lat in lats.items()]
     trips = [trip(PIER, end, number=end) for end in (PIER, MILL, *lats)]
     distances = query("custom_function_distance", trips=trips, stations=stations)
     assert_rows(distances, [(PIER, 0.0), (MILL, DEGREE_M), (4, None), (5, None), (6, None)])
@@ -165,7 +165,7 @@ def test_the_balance_of_opens_carries_over_quiet_windows(query):
 
 def test_a_door_that_never_closes_shows_how_long_it_has_been_open(query):
     left_open = [door(1, at(60 * hour), "open") for hour in range(7)]
-    busy = [door(2, at(n), value) for n, value in [(0, "open"), (1, "close"), (5, "open"), (8, "close")]]
+    busy = [door(2, at(n), value) for n, value in zip([0, 1, 5, 8], ["open", "close"] * 2)]
     reset = [door(3, dt.datetime(1970, 1, 1), "open"), door(3, at(0), "close")]
     assert_rows(
         query("sensor_time_in_state", sensor_readings=left_open + busy + reset),
@@ -200,7 +200,8 @@ def test_a_ride_is_overlong_by_its_route_or_else_by_the_whole_history(query):
 
 def test_a_terminal_is_recovered_only_from_an_unambiguous_name(query):
     names = [(1, "Café Straße 2"), (1, "cafe strasse 2"), (2, "Mill"), (3, "MILL!"), (4, "---")]
-    stations = [(*named, *[None] * 5) for named in [*names, (None, "Café Straße 2"), (None, "Farm")]]
+    names += [(None, "Café Straße 2"), (None, "Farm")]
+    stations = [(*named, *[None] * 5) for named in names]
     cases = [
         (None, "ＣＡＦＥ\u0301-STRASSE ²", 1, "recovered"),
         (UNLISTED, "cafestrasse2", 1, "recovered"),

@@ -5,24 +5,26 @@ from collections import Counter
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql.types import LongType
 
 from pedalpulse.jobs import actions, sensors
 from pedalpulse.operators.records import literal_table
 from pedalpulse.operators.selection import Condition, Selection, SortKey
+from pedalpulse.schemas import record
 from pedalpulse.sources.keyed_table import KeyedTable
 from pedalpulse.streaming.options import StreamOptions
 from pedalpulse.streaming.reports import LeadingRows
 from tests.support.compare import assert_rows
 from tests.support.feeds import action_line, at, deliver_lines, forget_last_commit
 
-COUNT = "key int, count long"
+COUNT = record(key=LongType(), count=LongType())
 PRINTING = StreamOptions(once=True)
 
 
 def table_reads(spark, tmp_path, selection, expected, batches):
     """Report on random batches, check each report, and return how often the table was read."""
     draw, totals, report = random.Random(5), Counter(), LeadingRows(selection)
-    table = KeyedTable(spark, str(tmp_path), literal_table(spark, [], COUNT).schema, ["key"], ["count"])
+    table = KeyedTable(spark, str(tmp_path), COUNT, ["key"], ["count"])
     with patch.object(table, "read") as read:
         read.side_effect = lambda: literal_table(spark, totals.items(), COUNT)
         for batch in range(batches):
@@ -74,7 +76,7 @@ def test_the_report_is_whole_after_a_crash(spark, feed, output, capsys):
     ],
     ids=["closes", "sensors"],
 )
-def test_a_new_window_is_shown_however_many_older_ones_exist(spark, feed, output, capsys, start, line):
+def test_a_new_window_is_shown_despite_many_older_ones(spark, feed, output, capsys, start, line):
     deliver_lines(feed / "1", *(line(n, "close") for n in range(1_004)), line(1_004, "Close"))
     deliver_lines(feed / "2", line(2_000, "CLOSE"))
     start(spark, str(feed), str(output), PRINTING).wait()
