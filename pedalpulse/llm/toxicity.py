@@ -61,6 +61,10 @@ class ToxicityTrainer:
 
     Without it, the many subwords that are seen once would serve to learn the sample by heart.
     """
+    min_lift: float = 3.0
+    """A subword must also be this many times as common among toxic texts as among the others."""
+    min_subwords: int = 300
+    """So many get a vector even on weaker evidence, which is all that few labels can give."""
     max_subwords: int = 20_000
     dimensions: int = 8
     steps: int = 300
@@ -134,15 +138,17 @@ class ToxicityTrainer:
     def _telling_subwords(
         self, texts: list[bytes], labels: np.ndarray, class_sizes: np.ndarray
     ) -> np.ndarray:
-        """Number the buckets whose presence says most about the label; the others get -1."""
+        """Number the buckets whose presence points most clearly to toxicity; the others get -1."""
         present = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
         for text, label in zip(texts, labels):
             present[label, subword_buckets(text)] += 1
-        seen = np.flatnonzero(present.sum(axis=0) > 1)
+        seen = np.flatnonzero((present[1] > 1) & class_sizes.all())
+        harmless, toxic = (present[:, seen] + 0.5) / class_sizes[:, None]
+        seen = seen[toxic >= self.min_lift * harmless]
         apart = sum(_log_likelihood(present[label, seen], class_sizes[label]) for label in (0, 1))
         evidence = 2 * (apart - _log_likelihood(present[:, seen].sum(axis=0), class_sizes.sum()))
-        best = np.argsort(-evidence, kind="stable")[: self.max_subwords]
-        telling = seen[best[evidence[best] >= self.min_evidence]]
+        count = np.clip((evidence >= self.min_evidence).sum(), self.min_subwords, self.max_subwords)
+        telling = seen[np.argsort(-evidence, kind="stable")[:count]]
         rows = np.full(1 << _BUCKET_BITS, -1, np.int32)
         rows[telling] = np.arange(len(telling))
         return rows
