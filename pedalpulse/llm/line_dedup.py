@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pedalpulse.llm.rows import attach, row_key
 from pedalpulse.llm.text import WORD
-from pedalpulse.operators.lookup import salted_join
+from pedalpulse.operators.lookup import broadcast_if_small, salted_join
 from pedalpulse.storage import materialize, scratch_folder
 
 
@@ -32,8 +32,8 @@ def remove_repeated_lines(
         windows = scratch.store(_windows(docs.select(key, text).toDF("key", "text"), window))
         later = _later_occurrences(windows, scratch.store(_first_of_repeated(windows)))
         spans = materialize(_merged_spans(later), "line-spans")
-    marked = attach(docs, key, spans)
     removed = F.col("removed_spans")
+    marked = attach(docs, key, broadcast_if_small(spans, F.size(removed)))
     shortened = F.when(removed.isNull(), F.col(text)).otherwise(_without(F.col(text), removed))
     return marked.withColumns({text: shortened, "removed_spans": F.coalesce(removed, F.array())})
 
