@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalpulse.llm.rows import attach
 from pedalpulse.operators.columns import spare_name
-from pedalpulse.operators.ordered import number_rows
+from pedalpulse.operators.ordered import Scan, number_rows, running_sum, scan_groups
 from pedalpulse.operators.records import literal_table
 from pedalpulse.storage import materialize, scratch_folder
 
@@ -64,7 +64,9 @@ def plan_mix(
         targets = water_fill(sources, budget, max_epochs).withColumn(
             "epochs", F.floor(F.try_divide("target", "source_size"))
         )
-        cutoffs = _cutoffs(draws, scratch.store(_boundary_buckets(buckets, targets)))
+        boundaries = scratch.store(_boundary_buckets(buckets, targets))
+        inside = draws.join(boundaries, ["key", "bucket"]).groupBy(*boundaries.columns, "draw")
+        cutoffs = _cutoffs(scratch.store(inside.agg(F.sum("size").alias("size"))))
         rule = spare_name(sized, "_rule")
         plan = targets.join(cutoffs, "key", "left").select(
             "key", "source_size", "target", F.struct("epochs", "cutoff").alias(rule)
@@ -122,14 +124,17 @@ def _boundary_buckets(buckets: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _cutoffs(draws: DataFrame, boundaries: DataFrame) -> DataFrame:
+def _cutoffs(boundary_draws: DataFrame) -> DataFrame:
     """Return the draw below which a source's documents are taken once more.
 
     Only the boundary bucket, about a thousandth of the source, has to be put in order.
     """
-    inside = draws.join(boundaries, ["key", "bucket"]).groupBy("key", "bucket", "wanted", "draw")
-    midpoint = F.sum("size").over(Window.partitionBy("key").orderBy("draw")) - F.col("size") / 2
-    bucket_start = F.shiftleft("bucket", _BITS_WITHIN_BUCKET)
-    reach = F.when(midpoint < F.col("wanted"), F.col("draw") + 1).otherwise(bucket_start)
-    reached = inside.agg(F.sum("size").alias("size")).select("key", reach.alias("reach"))
-    return reached.groupBy("key").agg(F.max("reach").alias("cutoff"))
+
+    def reach(rows: DataFrame, scan: Scan) -> DataFrame:
+        taken = F.col("so_far") - F.col("size") / 2 < F.col("wanted")
+        bucket_start = F.shiftleft("bucket", _BITS_WITHIN_BUCKET)
+        beyond = F.when(taken, F.col("draw") + 1).otherwise(bucket_start)
+        return scan(rows, so_far=running_sum(F.col("size"))).select("key", beyond.alias("beyond"))
+
+    reached = scan_groups(boundary_draws, ["key"], ["draw"], reach)
+    return reached.groupBy("key").agg(F.max("beyond").alias("cutoff"))
