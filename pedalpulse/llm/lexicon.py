@@ -52,8 +52,7 @@ class Lexicon:
         partial = texts.select("text").mapInArrow(_count_words, "word binary, count long")
         with scratch_folder(texts.sparkSession, "word-counts") as scratch:
             counted = scratch.store(partial.groupBy("word").agg(F.sum("count").alias("count")))
-            short = counted.where(F.length("word") <= _MAX_WORD_BYTES)
-            listed = short.orderBy(F.desc("count"), "word").limit(max_words).toArrow()
+            listed = _most_frequent(counted.where(F.length("word") <= _MAX_WORD_BYTES), max_words)
             totals = [F.sum("count").alias("count"), F.count("*").alias("words")]
             ending = F.substring("word", -_ENDING_BYTES, _ENDING_BYTES).alias("end")
             by_ending = counted.groupBy(ending).agg(*totals).orderBy(F.desc("count"), "end")
@@ -89,6 +88,18 @@ class Lexicon:
         return entries
 
 
+def _most_frequent(counted: DataFrame, limit: int) -> pa.Table:
+    """Fetch the ``limit`` most frequent words.
+
+    The least count among them is found first. Otherwise each task would offer ``limit`` words.
+    """
+    levels = counted.groupBy("count").agg(F.count("*").alias("words"))
+    levels = levels.orderBy(F.desc("count")).limit(limit).toArrow()
+    enough = levels["count"].filter(levels["words"].to_numpy().cumsum() >= limit)
+    frequent = counted.where(F.col("count") >= (pc.max(enough).as_py() or 0))
+    return frequent.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+
+
 def _ending_numbers(words: pa.Array, endings: pa.Array) -> np.ndarray:
     numbers = pc.index_in(pc.binary_slice(words, -_ENDING_BYTES), endings)
     return numbers.fill_null(len(endings)).to_numpy()
