@@ -5,6 +5,8 @@ is the average of the vectors of its character n-grams, and a linear softmax rea
 misspelt word shares most of its n-grams with the spelling that was seen in training.
 """
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,9 @@ _PADDING = 200
 
 _SPACE = 0x20
 
+# A long text is taken in pieces that end with a word, since its n-grams are 25 times its size.
+_PIECE = re.compile(rb".{1,262144}\S*", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -141,7 +146,7 @@ class ToxicityTrainer:
         """Number the buckets whose presence points most clearly to toxicity; the others get -1."""
         present = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
         for text, label in zip(texts, labels):
-            present[label, subword_buckets(text)] += 1
+            present[label, np.concatenate([*_piecewise_buckets(text)])] += 1
         seen = np.flatnonzero((present[1] > 1) & class_sizes.all())
         harmless, toxic = (present[:, seen] + 0.5) / class_sizes[:, None]
         seen = seen[toxic >= self.min_lift * harmless]
@@ -163,14 +168,23 @@ def subword_buckets(text: bytes) -> np.ndarray:
         grams = grams[:-1] << np.uint64(8) | spaced[length - 1 :]
         in_one_word = in_one_word[:-1] & (spaced[length - 2 : -1] != _SPACE)
         buckets.append(grams[in_one_word] * HASH_MULTIPLIER >> np.uint64(64 - _BUCKET_BITS))
-    return np.concatenate(buckets).view(np.int64)
+    return np.concatenate(buckets, dtype=np.int32, casting="unsafe")
+
+
+def _piecewise_buckets(text: bytes) -> Iterator[np.ndarray]:
+    for piece in _PIECE.findall(text) or [text]:
+        yield subword_buckets(piece)
 
 
 def _bag(text: bytes, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the rows of a text's subwords that have a vector, and each one's share of the bag."""
-    found = rows[subword_buckets(text)]
-    subwords, counts = np.unique(found[found >= 0], return_counts=True)
-    return subwords, counts / (len(found) + _PADDING)
+    known, total = [], _PADDING
+    for buckets in _piecewise_buckets(text):
+        found = rows.take(buckets)
+        known.append(found[found >= 0])
+        total += len(found)
+    subwords, counts = np.unique(np.concatenate(known), return_counts=True)
+    return subwords, counts / total
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
