@@ -11,6 +11,9 @@ from pedalpulse.operators.ordered import hot_groups
 # For a lookup of a few numbers per key, this is some tens of megabytes on every executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# The same for entries with compound keys, which take about 150 bytes each.
+MAX_BROADCAST_ENTRIES = 500_000
+
 _SALTS = 256
 
 
@@ -28,7 +31,7 @@ def with_lookup(
 
 
 def broadcast_if_small(
-    lookup: DataFrame, entries: Column | None = None, limit: int = MAX_BROADCAST_ROWS // 2
+    lookup: DataFrame, entries: Column | None = None, limit: int = MAX_BROADCAST_ENTRIES
 ) -> DataFrame:
     """Mark a stored table for broadcast if it holds at most ``limit`` small entries, else not.
 
