@@ -107,7 +107,8 @@ class _Linker:
         copies = salted_join(sketched.select("digest", F.col("id").alias("src")), copied, "digest")
 
         candidates = self._store(self._candidates(originals))
-        wanted = texts.join(candidates, ["id", "digest"], "left_semi").dropDuplicates(["digest"])
+        keys = broadcast_if_small(candidates.select("id", "digest"))
+        wanted = texts.join(keys, keys.columns, "left_semi").dropDuplicates(["digest"])
         texts = self._store(wanted.select("id", "text"))
         followers = self._store(self._followers(candidates))
         links = self._links_to_leaders(followers, texts).union(copies.select("src", "dst"))
