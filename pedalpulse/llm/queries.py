@@ -73,9 +73,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the three-line runs that occurred before, and what was cut."""
-    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    return remove_repeated_lines(docs, window=3)
+    """Every document without the three-line runs that occurred before, and which lines went."""
+    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir), window=3)
+    ranges = F.transform("removed_spans", lambda span: F.concat_ws("-", span.first, span.last))
+    return cleaned.select("doc_id", "text", F.array_join(ranges, ",").alias("removed_lines"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

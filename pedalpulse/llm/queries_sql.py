@@ -29,7 +29,7 @@ DEDUPLICATED_LINES = r"""
     covered AS (
         SELECT DISTINCT doc_id, unnest(range(first, last + 1))::INTEGER AS number FROM later),
     spans AS (
-        SELECT doc_id, {'first': min(number), 'last': max(number)} AS span
+        SELECT doc_id, run, concat(min(number), '-', max(number)) AS span
         FROM (
             SELECT *, number - row_number() OVER (PARTITION BY doc_id ORDER BY number) AS run
             FROM covered)
@@ -37,9 +37,9 @@ DEDUPLICATED_LINES = r"""
     kept AS (
         SELECT doc_id, string_agg(line, chr(10) ORDER BY number) AS rest
         FROM lines ANTI JOIN covered USING (doc_id, number) GROUP BY 1)
-    SELECT doc_id, coalesce(rest, left(text, 0)) AS text, coalesce(removed, []) AS removed_spans
+    SELECT doc_id, coalesce(rest, left(text, 0)) AS text, coalesce(removed, '') AS removed_lines
     FROM documents LEFT JOIN kept USING (doc_id)
-    LEFT JOIN (SELECT doc_id, list(span ORDER BY span) AS removed FROM spans GROUP BY 1)
+    LEFT JOIN (SELECT doc_id, string_agg(span, ',' ORDER BY run) AS removed FROM spans GROUP BY 1)
         USING (doc_id)"""
 
 NEAR_DUPLICATES = r"""
