@@ -24,9 +24,6 @@ from pedalpulse.storage import materialize, scratch_folder
 _HIT = "query_id long, vec_id long, score long"
 _RESULT = "query_id long, rank int, vec_id long, score long"
 
-# Between vectors below this squared length, every inner product fits a 64-bit integer.
-_MAX_SQUARED_LENGTH = 2.0**62
-
 # Far more than the rounding error of a distance on the unit sphere, so that bounds stay safe.
 _SLACK = 1e-5
 
@@ -57,10 +54,10 @@ def top_inner_products(
     solves about ``queries_per_group`` queries against ``rows_per_block`` rows at most, so a crowded
     cell is split. The pivots come from a sample of 16 rows each; they affect only the cost.
 
-    Rows take no part if their id, vector or a component is null, or if the vector is so long
-    (2**31) that scores could overflow. A shorter vector counts as padded with zeros. Of several
-    rows with one id, the least vector is used. Other columns are ignored, and if either table is
-    empty, so is the result.
+    Rows take no part if their id, vector or a component is null. A shorter vector counts as padded
+    with zeros. Of several rows with one id, the least vector is used. A score beyond 64 bits is
+    given as the greatest or least long, and which of such rows make the cut is not defined. Other
+    columns are ignored, and if either table is empty, so is the result.
     """
     spark = data.sparkSession
     prepare_python_workers(spark)
@@ -233,7 +230,7 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
         F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("v")
     )
     squared = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = typed.where(F.col("id").isNotNull() & (squared < _MAX_SQUARED_LENGTH))
+    usable = typed.where(F.col("id").isNotNull() & F.forall("v", F.isnotnull))
     return usable.groupBy("id").agg(F.min("v").alias("v")).withColumn("squared", squared)
 
 
@@ -244,19 +241,28 @@ def _solve(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
         data = data.sort_by("id")
         width = pc.max(pc.list_value_length(data["v"])).as_py()
         left, right = _matrix(queries["v"], width), _matrix(data["v"], width)
-        # Doubles multiply far faster, and are exact while every partial sum is below 2**53.
-        if width * int(abs(left).max(initial=0)) * int(abs(right).max(initial=0)) < 2**53:
-            left, right = left.astype(float), right.astype(float)
         query_ids, ids = queries["id"].to_numpy(), data["id"].to_numpy()
-        step = math.ceil(_SCORES_AT_ONCE / len(ids))
-        for start in range(0, len(left), step):
-            scores = left[start : start + step] @ right.T
+        for start, scores in _inner_products(left, right):
             row, column = np.nonzero(_leading(scores, min(k + 1, len(ids))))
             hits = np.stack([query_ids[start + row], ids[column], scores[row, column].astype(int)])
             found.append(hits[:, hits[0] != hits[1]])
     return pa.table(list(np.hstack(found)), names)
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield the number of a row of ``left``, and the exact scores of some rows from there on."""
+    # Doubles multiply far faster, and are exact while every partial sum is below 2**53.
+    rough_left, rough_right = left.astype(float), right.astype(float)
+    bound = left.shape[1] * abs(rough_left).max(initial=0) * abs(rough_right).max(initial=0)
+    step, long = math.ceil(_SCORES_AT_ONCE / len(right)), np.iinfo(np.int64)
+    for start in range(0, len(left), step):
+        scores = rough_left[start : start + step] @ rough_right.T
+        if bound >= 2**53:
+            extreme = np.where(scores > 0, long.max, long.min)
+            scores = np.where(abs(scores) < 2**63, left[start : start + step] @ right.T, extreme)
+        yield start, scores
+
+
 def _leading(scores: np.ndarray, count: int) -> np.ndarray:
     """Mark the ``count`` greatest scores of each row, taking the leftmost of equal ones."""
     least = np.partition(scores, -count, axis=1)[:, [-count]]

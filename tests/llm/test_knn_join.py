@@ -56,7 +56,8 @@ def test_bounds_keep_far_rows_from_being_copied(spark):
 def test_odd_rows(spark):
     big = 2**30
     usable = [(0, [big, 1]), (1, [big, 2]), (2, [big, 1]), (3, []), (4, [-1]), (5, [0, 1, 9])]
-    odd = [(None, [1, 1]), (6, None), (7, [1, None]), (8, [2**40, 0]), usable[1], (4, [7])]
+    usable.append((8, [1, 2**60]))
+    odd = [(None, [1, 1]), (6, None), (7, [1, None]), usable[1], (4, [7])]
     data = literal_table(spark, usable + odd, VECTOR)
     data = data.withColumns({name: F.lit("other") for name in ("id", "v", "score", "rank")})
     assert_rows(top_inner_products(data, data, 20), brute_force(usable, usable, 20))
@@ -74,4 +75,5 @@ def test_the_query_floors_components_and_skips_those_that_are_not_finite(spark,
     rows += [(3, [None, 1.0]), (40, None), (5, [3e38, 0.0])]
     table = literal_table(spark, rows, "vec_id long, embedding array<float>")
     table.write.parquet(str(tmp_path / "embeddings.parquet"))
-    assert_rows(queries.nearest_embeddings(spark, str(tmp_path)), [(0, 1, 1, 32 * 63 - 16)])
+    expected = [(0, 1, 5, 2**63 - 1), (0, 2, 1, 32 * 63 - 16)]
+    assert_rows(queries.nearest_embeddings(spark, str(tmp_path)), expected)
