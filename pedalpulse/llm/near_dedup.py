@@ -7,7 +7,8 @@ formed:
 2. Each text is compared with the most typical text of each of its buckets. That settles a group of
    near copies with about one comparison per copy.
 3. Where a bucket still holds several groups, texts that have too little in common with all other
-   groups are ruled out by counting shingles. That settles texts that only share boilerplate.
+   groups are ruled out by counting shingles. That settles texts that only share boilerplate, and
+   copies that were edited too much.
 4. The rest is compared in tiles of bounded size, which return only links that join two groups.
    Only this step takes time per pair, and only for crowds of texts that lie around the threshold.
 """
@@ -114,7 +115,8 @@ class _Linker:
         links = self._links_to_leaders(followers, texts).union(copies.select("src", "dst"))
         groups = connected_components(links)
 
-        unsettled = self._store(self._in_mixed_buckets(_with_component(followers, groups)))
+        grouped = _with_component(followers, groups)
+        unsettled = self._store(self._in_mixed_buckets(grouped, F.min("size").alias("smallest")))
         if unsettled.isEmpty():
             return groups
         contests = self._store(self._contests(unsettled, self._contenders(unsettled, texts)))
@@ -178,11 +180,14 @@ class _Linker:
     def _contests(self, unsettled: DataFrame, contenders: DataFrame) -> DataFrame:
         """Gather the texts that may still link outward under the ``host`` of their buckets.
 
-        A bucket's host is its largest component. Buckets with the same host are merged, so that a
-        large group takes part once and not once per band.
+        At best, a text shares all its component's common shingles with one partner, and that is the
+        smallest of the bucket. A bucket's host is its largest component. Buckets with the same host
+        are merged, so that a large group takes part once and not once per band.
         """
         counted = salted_join(unsettled, contenders, "component")
-        possible = counted.where(self._similarity.reached(F.col("common"), F.col("size")))
+        shared = F.least("common", "size")
+        united = F.col("size") + F.greatest(F.col("smallest") - shared, F.lit(0))
+        possible = counted.where(self._similarity.reached(shared, united))
         host = F.max(F.struct("members", "component"))["component"].alias("host")
         hosted = self._in_mixed_buckets(possible, host)
         return hosted.select("host", "id", "component", "size").distinct()

@@ -80,6 +80,16 @@ def test_groups_match_brute_force_on_chains_crowds_and_boilerplate(spark, monkey
     assert bridges[0] > 0
 
 
+def test_boilerplate_and_heavy_edits_are_ruled_out_without_comparing_pairs(spark, monkeypatch):
+    original = words("original", 120)
+    texts = [edited(original, seed, 1) for seed in range(80)] + [" ".join(original)]
+    texts += [edited(original, seed, 6) for seed in range(80, 120)]
+    texts += [f"{prose('notice', 70)} {prose(seed, 10)}" for seed in range(40)]
+    monkeypatch.delattr(near_dedup._Linker, "_bridges")
+    docs = documents(spark, enumerate(texts))
+    assert_rows(near_duplicate_groups(docs, TRIGRAMS), brute_force(texts))
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Hi  there"), (6, "hi\tTHERE")]
     rows += [(7, "É"), (8, "é"), (None, "hi there"), (9, prose(1)), (9, prose(1)), (9, "É")]
