@@ -63,6 +63,8 @@ def salted_join(
         busy = hot_groups(rows, [key])
     if not busy:
         return rows.join(lookup, key, "left")
+    if dict(rows.dtypes)[key] != dict(lookup.dtypes)[key]:
+        raise ValueError(f"{key} must have one type on both sides, or its hashes would differ")
     salt = spare_name(rows, "_salt")
     salts = F.when(F.xxhash64(key).isin(*busy), _SALTS).otherwise(1)
     dealt_by = F.spark_partition_id() if spread is None else spread
