@@ -1,6 +1,6 @@
 """Words and shingles, and running numeric code over a column of texts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
@@ -20,6 +20,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Results can be several times the size of their texts, so they are sent back in small parts.
+_ROWS_AT_ONCE = 128
+
 # Lower-cases A-Z and turns all other ASCII characters but letters and digits into spaces.
 _PLAIN = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
@@ -61,10 +64,13 @@ def text_function(
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_batch(*columns: pa.Array) -> pa.Array:
-        texts = [column.fill_null(b"").to_pylist() for column in columns]
-        return pa.array(list(map(compute, *texts)), arrow_type)
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                columns = batch.slice(start, _ROWS_AT_ONCE).flatten()
+                texts = [column.fill_null(b"").to_pylist() for column in columns]
+                yield pa.array(list(map(compute, *texts)), arrow_type)
 
     # Otherwise Spark copies the call into each filter and expression that uses its result.
-    function = F.arrow_udf(over_batch, spark_type).asNondeterministic()
-    return lambda *texts: function(*(text.cast("binary") for text in texts))
+    function = F.arrow_udf(over_batches, spark_type).asNondeterministic()
+    return lambda *texts: function(F.struct(*(text.cast("binary") for text in texts)))
