@@ -74,7 +74,7 @@ def plan_mix(
         plan = materialize(plan, "mix-plan")
 
     copies = F.col(rule)["epochs"] + (draw < F.col(rule)["cutoff"]).cast("long")
-    planned = attach(sized, key, plan, skewed=True)
+    planned = attach(sized, key, plan, busy=None)
     return planned.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0)).drop(rule)
 
 

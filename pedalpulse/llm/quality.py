@@ -13,6 +13,7 @@ from pedalpulse.llm.rows import attach, row_key
 from pedalpulse.llm.text import shingle_hashes, text_function
 from pedalpulse.operators.columns import spare_name
 from pedalpulse.operators.lookup import broadcast_if_small
+from pedalpulse.operators.ordered import hot_groups
 from pedalpulse.storage import materialize
 
 STATISTICS = (
@@ -102,11 +103,12 @@ class QualityRules:
 
         spreads = [_LOG_WORD_LENGTH_SPREAD, *(spread for _, _, spread in _SHARES)]
         estimator = MinimumCovarianceDeterminant(spreads, self.support, self.min_group)
-        own, language = _group(F.col("source"), False), _group(F.lit(None), True)
-        groups = F.explode(F.array(own, language)).alias("group")
-        estimates = estimator.fit(measured.where(~F.col("base_failed")).select(groups, "x"))
+        own, language = _group(all_sources=False), _group(all_sources=True)
+        points = measured.withColumn("group", F.explode(F.array(own, language)))
+        busy = hot_groups(points, ["group"])
+        estimates = estimator.fit(points.where(~F.col("base_failed")), busy)
         for name, group in (("of_source", own), ("of_language", language)):
-            measured = attach(measured, group, estimates.toDF("key", name), skewed=True)
+            measured = attach(measured, group, estimates.toDF("key", name), busy)
 
         fitted = measured.withColumn("estimate", F.coalesce("of_source", "of_language"))
         distance = F.sqrt(estimator.squared_distance(F.col("x"), F.col("estimate")))
@@ -143,7 +145,8 @@ def _document_key() -> Column:
     return row_key("doc_id", "text", "lang", "source")
 
 
-def _group(source: Column, all_sources: bool) -> Column:
+def _group(all_sources: bool) -> Column:
+    source = F.when(F.lit(not all_sources), F.col("source"))
     return F.struct("lang", source.alias("source"), F.lit(all_sources).alias("all_sources"))
 
 

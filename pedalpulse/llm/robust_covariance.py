@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalpulse.operators.lookup import salted_join
-from pedalpulse.operators.ordered import hot_groups
 from pedalpulse.session import prepare_python_workers
 from pedalpulse.storage import scratch_folder
 
@@ -45,15 +44,15 @@ class MinimumCovarianceDeterminant:
     """The steps end when no group's log-determinant changes by more."""
     max_steps: int = 20
 
-    def fit(self, points: DataFrame) -> DataFrame:
+    def fit(self, points: DataFrame, busy: Collection[int] | None = None) -> DataFrame:
         """Return an ``estimate`` per ``group`` of ``points``, whose coordinates ``x`` are finite.
 
         It starts from each coordinate's median and quartiles. A step reads the points once and sums
         their moments per ring, so that a group of any size comes together as a few hundred rows.
+        ``busy`` names the hashes of the largest groups, which spares each step looking for them.
         """
         prepare_python_workers(points.sparkSession)
         scratch = scratch_folder(points.sparkSession, "covariances")
-        busy = hot_groups(points, ["group"])
         estimates = scratch.store(self._start(points))
         for _ in range(self.max_steps):
             estimates = scratch.store(self._concentrate(points, estimates, busy))
@@ -87,7 +86,7 @@ class MinimumCovarianceDeterminant:
         return large_enough.select("group", estimate.alias("estimate"))
 
     def _concentrate(
-        self, points: DataFrame, estimates: DataFrame, busy: Collection[int]
+        self, points: DataFrame, estimates: DataFrame, busy: Collection[int] | None
     ) -> DataFrame:
         """Estimate anew from the points that are nearest under the current estimates."""
         joined = salted_join(points, estimates.select("group", "estimate"), "group", busy)

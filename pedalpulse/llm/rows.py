@@ -1,6 +1,6 @@
 """Bringing what was found out about rows back to them, whatever columns they have."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +21,17 @@ def row_key(id_column: str, *content: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), fingerprint.alias("content"))
 
 
-def attach(rows: DataFrame, key: Column, findings: DataFrame, *, skewed: bool = False) -> DataFrame:
+def attach(
+    rows: DataFrame, key: Column, findings: DataFrame, busy: Collection[int] | None = ()
+) -> DataFrame:
     """Add to ``rows`` the other columns of ``findings``, which has one row per ``key``, or nulls.
 
-    With ``skewed``, busy keys are looked for and spread over many tasks.
+    ``busy`` is as for :func:`salted_join`: the hashes of keys to spread, or ``None`` to find them.
     """
     name = spare_name(rows, "_key")
     lookup = findings.withColumnRenamed("key", name)
     keyed = rows.withColumn(name, key).drop(*lookup.drop(name).columns)
-    return salted_join(keyed, lookup, name, None if skewed else ()).drop(name)
+    return salted_join(keyed, lookup, name, busy).drop(name)
 
 
 def keeping_other_columns(

@@ -68,7 +68,7 @@ def judge_urls(
     host, path = F.col("host"), F.col("path")
     rule = _longest_fitting(rules, host, path)
     learnt = F.when(F.col("purity") >= block_from, "block").otherwise("allow")
-    return attach(split, path_key(host, path), templates, skewed=True).withColumns(
+    return attach(split, path_key(host, path), templates, busy=None).withColumns(
         {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], learnt)}
     )
 

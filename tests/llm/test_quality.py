@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pedalpulse.llm import queries
 from pedalpulse.llm.quality import STATISTICS, QualityRules, text_statistics
 from pedalpulse.llm.robust_covariance import MinimumCovarianceDeterminant, chi_square_quantile
+from pedalpulse.operators import ordered
 from pedalpulse.operators.records import literal_table
 from tests.llm.corpus import documents, prose
 from tests.support.compare import assert_rows, rows_of
@@ -65,7 +66,10 @@ def test_a_quarter_of_outliers_does_not_move_the_estimate(spark):
     assert flagged >= set(map(tuple, planted)) and len(flagged) < 505
 
 
-def test_documents_are_judged_within_their_language_and_source(spark):
+def test_documents_are_judged_within_their_language_and_source(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(ordered, "PROBE_FRACTION", 1.0)
+
     def table(seed):
         return prose(seed).replace(" ", " | ")
 
