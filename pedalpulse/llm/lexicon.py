@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalpulse.storage import scratch_folder
+from pedalpulse.storage import materialize
 
 EDGE = 0
 """The symbol that stands before and after every text."""
@@ -28,13 +28,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), pc.list_parent_indices(pieces).filter(filled).to_numpy()
 
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """Store the ``count`` of every ``word`` in the column ``text``."""
+    partial = texts.select("text").mapInArrow(_count_per_batch, "word binary, count long")
+    return materialize(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Gives each word a symbol, and its share of that symbol's occurrences in the corpus.
 
-    The most frequent words have a symbol to themselves, and the others share one per ending. Words
-    too rare to be listed count as the average unlisted word of their ending, so the shares of all
-    the corpus's words add up to 1 in every symbol.
+    The most frequent words have a symbol to themselves, and the others share one per ending. A
+    word too rare to be listed gets the share of one occurrence, to be multiplied by its count.
     """
 
     words: pa.Array
@@ -47,34 +52,31 @@ class Lexicon:
     """The occurrences of each symbol."""
 
     @staticmethod
-    def count(texts: DataFrame, symbol_count: int, max_words: int) -> "Lexicon":
-        """Count all words of the column ``text``; ``max_words`` bounds what is fetched of them."""
-        partial = texts.select("text").mapInArrow(_count_words, "word binary, count long")
-        with scratch_folder(texts.sparkSession, "word-counts") as scratch:
-            counted = scratch.store(partial.groupBy("word").agg(F.sum("count").alias("count")))
-            listed = _most_frequent(counted.where(F.length("word") <= _MAX_WORD_BYTES), max_words)
-            totals = [F.sum("count").alias("count"), F.count("*").alias("words")]
-            ending = F.substring("word", -_ENDING_BYTES, _ENDING_BYTES).alias("end")
-            by_ending = counted.groupBy(ending).agg(*totals).orderBy(F.desc("count"), "end")
-            common_endings = by_ending.limit(symbol_count // 4).toArrow()
-            return Lexicon._of(listed, common_endings, counted.agg(*totals).first(), symbol_count)
+    def of(counted: DataFrame, symbol_count: int, max_words: int) -> "Lexicon":
+        """Summarise the result of :func:`count_words`, of which ``max_words`` are fetched."""
+        listed = _most_frequent(counted.where(F.length("word") <= _MAX_WORD_BYTES), max_words)
+        total = F.sum("count").alias("count")
+        ending = F.substring("word", -_ENDING_BYTES, _ENDING_BYTES).alias("end")
+        by_ending = counted.groupBy(ending).agg(total).orderBy(F.desc("count"), "end")
+        common_endings = by_ending.limit(symbol_count // 4).toArrow()
+        (tokens,) = counted.agg(total).first()
+        return Lexicon._from_counts(listed, common_endings, tokens or 0, symbol_count)
 
     @staticmethod
-    def _of(listed: pa.Table, by_ending: pa.Table, corpus: tuple, symbol_count: int) -> "Lexicon":
+    def _from_counts(
+        listed: pa.Table, by_ending: pa.Table, tokens: int, symbol_count: int
+    ) -> "Lexicon":
         words, endings = listed["word"].combine_chunks(), by_ending["end"].combine_chunks()
         counts, ending = listed["count"].to_numpy(), _ending_numbers(words, endings)
+        per_ending = by_ending["count"].to_numpy()
+        per_ending = np.append(per_ending, tokens - per_ending.sum())
+        unlisted = per_ending - np.bincount(ending, counts, len(per_ending))
 
-        def unlisted(column: str, total: int | None, listed_part: np.ndarray | None) -> np.ndarray:
-            known = by_ending[column].to_numpy()
-            with_others = np.append(known, (total or 0) - known.sum())
-            return with_others - np.bincount(ending, listed_part, len(with_others))
-
-        rest, rest_words = unlisted("count", corpus[0], counts), unlisted("words", corpus[1], None)
-        shared = EDGE + 1 + np.arange(len(rest))
+        shared = EDGE + 1 + np.arange(len(unlisted))
         own = shared[-1] + 1 + np.arange(len(words))
         symbols = np.concatenate([np.where(own < symbol_count, own, shared[ending]), shared])
-        totals = np.bincount(symbols, np.concatenate([counts, rest]), symbol_count)
-        each = np.concatenate([counts, np.maximum(rest, 1) / np.maximum(rest_words, 1)])
+        totals = np.bincount(symbols, np.concatenate([counts, unlisted]), symbol_count)
+        each = np.concatenate([counts, np.ones(len(unlisted))])
         log_shares = np.log(each / np.maximum(totals[symbols], 1))
         return Lexicon(words, endings, symbols.astype(np.uint16), log_shares, totals)
 
@@ -105,7 +107,7 @@ def _ending_numbers(words: pa.Array, endings: pa.Array) -> np.ndarray:
     return numbers.fill_null(len(endings)).to_numpy()
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, _ = split_words(batch["text"])
         yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "count"])

@@ -9,57 +9,46 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalpulse.llm.lexicon import EDGE, Lexicon, split_words
+from pedalpulse.llm.lexicon import EDGE, Lexicon, count_words, split_words
 from pedalpulse.llm.optimizer import Adam
 from pedalpulse.llm.window_network import WindowNetwork
+from pedalpulse.operators.lookup import salted_join
 from pedalpulse.session import prepare_python_workers
+from pedalpulse.storage import materialize, scratch_folder
 
 _TOKENS_AT_ONCE = 4_096
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A lexicon and a network that sees ``reach`` words to either side of the masked one."""
+class Predictor:
+    """A lexicon and a network that sees ``reach`` words to either side of the masked one.
+
+    Its size is fixed by the trainer's settings, so every task can hold a copy.
+    """
 
     lexicon: Lexicon
     network: WindowNetwork
     reach: int
 
-    def score(self, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-        """Return for every row its id, ``n_tokens``, ``log_likelihood`` and ``perplexity``.
+    def read(self, texts: pa.Array) -> pa.RecordBatch:
+        """Return each text's ``n_tokens``, its ``unlisted`` words and a log-probability ``sum``.
 
-        The tokens are the words between ASCII white space. ``log_likelihood`` is the sum of the
-        natural logarithms of their conditional probabilities, and ``perplexity`` is its inverse
-        per token: the lower, the more the text is like the corpus. A null or empty text has no
-        tokens, a sum of 0 and a null perplexity. Rows are scored one by one and to their end,
-        whatever their ids. Other columns are ignored, and an empty table gives an empty result.
+        The sum takes every unlisted word for one that the corpus has once.
         """
-        prepare_python_workers(docs.sparkSession)
-        model = docs.sparkSession.sparkContext.broadcast(self)
-
-        def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                counts, sums = model.value.log_likelihoods(batch["text"])
-                yield pa.record_batch([batch["id"], counts, sums], ["id", "n_tokens", "sum"])
-
-        texts = docs.select(doc_id, text).toDF("id", "text")
-        id_type = texts.schema["id"].dataType.simpleString()
-        return texts.mapInArrow(score_batches, f"id {id_type}, n_tokens long, sum double").select(
-            F.col("id").alias(doc_id),
-            "n_tokens",
-            F.col("sum").alias("log_likelihood"),
-            F.exp(-F.try_divide("sum", "n_tokens")).alias("perplexity"),
-        )
-
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the number of tokens and the summed log-probability of each text."""
         words, owner = split_words(texts)
         entries = self.lexicon.entries(words)
         logs = self.lexicon.log_shares[entries]
         for tokens, contexts, targets in self.examples(entries, owner, np.arange(len(entries))):
             logs[tokens] += self.network.log_probabilities(contexts, targets)
-        counts = np.bincount(owner, minlength=len(texts))
-        return counts, np.bincount(owner, logs, len(texts)).astype(float)
+        unlisted = entries >= len(self.lexicon.words)
+        offsets = np.searchsorted(owner[unlisted], np.arange(len(texts) + 1))
+        return pa.record_batch(
+            {
+                "n_tokens": np.bincount(owner, minlength=len(texts)),
+                "unlisted": pa.ListArray.from_arrays(offsets, words.filter(unlisted)),
+                "sum": np.bincount(owner, logs, len(texts)).astype(float),
+            }
+        )
 
     def examples(
         self, entries: np.ndarray, owner: np.ndarray, order: np.ndarray, size: int = _TOKENS_AT_ONCE
@@ -77,6 +66,63 @@ class MaskedModel:
             yield tokens[by_symbol], np.delete(rows, self.reach, axis=1), rows[:, self.reach]
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """The chance of a word is that of its symbol, times its share of the symbol's occurrences."""
+
+    predictor: Predictor
+    word_counts: DataFrame
+    """The count of every word of the corpus. It grows with the corpus and stays on the cluster."""
+
+    def score(self, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        """Return for every row its id, ``n_tokens``, ``log_likelihood`` and ``perplexity``.
+
+        The tokens are the words between ASCII white space. ``log_likelihood`` is the sum of the
+        natural logarithms of their conditional probabilities, and ``perplexity`` is its inverse
+        per token: the lower, the more the text is like the corpus. A word that the corpus lacks
+        counts as seen once.
+
+        A null or empty text has no tokens, a sum of 0 and a null perplexity. Rows are scored one
+        by one and to their end, whatever their ids. Other columns are ignored, and an empty table
+        gives an empty result.
+        """
+        with scratch_folder(docs.sparkSession, "readings") as scratch:
+            readings = scratch.store(self._read(docs.select(doc_id, text).toDF("id", "text")))
+            total = F.col("sum") + F.coalesce("log_counts", F.lit(0.0))
+            scores = readings.join(self._unlisted_log_counts(readings), "row", "left").select(
+                F.col("id").alias(doc_id),
+                "n_tokens",
+                total.alias("log_likelihood"),
+                F.exp(-F.try_divide(total, "n_tokens")).alias("perplexity"),
+            )
+            return materialize(scores, "pseudo-likelihoods")
+
+    def _read(self, texts: DataFrame) -> DataFrame:
+        """Apply :meth:`Predictor.read`, number each ``row`` and hash its unlisted words."""
+        prepare_python_workers(texts.sparkSession)
+        predictor = texts.sparkSession.sparkContext.broadcast(self.predictor)
+
+        def read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield predictor.value.read(batch["text"]).append_column("id", batch["id"])
+
+        id_type = texts.schema["id"].dataType.simpleString()
+        schema = f"n_tokens long, unlisted array<binary>, sum double, id {id_type}"
+        hashes = F.transform("unlisted", lambda word: F.xxhash64(word))
+        return texts.mapInArrow(read_batches, schema).withColumns(
+            {"unlisted": hashes, "row": F.monotonically_increasing_id()}
+        )
+
+    def _unlisted_log_counts(self, readings: DataFrame) -> DataFrame:
+        """Sum per ``row`` the logarithms of its unlisted words' counts; those seen once add 0."""
+        uses = readings.select("row", F.explode("unlisted").alias("word"))
+        recurring = self.word_counts.where(F.col("count") > 1)
+        # Counts compress so well that their stored size says little about that of a broadcast.
+        counts = recurring.withColumn("word", F.xxhash64("word")).hint("merge")
+        found = salted_join(uses, counts, "word").where(F.col("count").isNotNull())
+        return found.groupBy("row").agg(F.sum(F.log("count")).alias("log_counts"))
+
+
 @dataclass(frozen=True)
 class MaskedTrainer:
     """Trains a :class:`MaskedModel` on every word of a corpus, on all executors at once."""
@@ -85,7 +131,7 @@ class MaskedTrainer:
     side: int = 64
     """The network predicts the square of this many symbols."""
     max_words: int = 100_000
-    """The number of words whose own counts the model keeps; all words are counted."""
+    """The number of words whose counts every task holds; the others' are joined in."""
     dimensions: int = 12
     units: int = 32
     epochs: int = 1
@@ -106,18 +152,19 @@ class MaskedTrainer:
             raise ValueError("side must be from 2 to 256")
         prepare_python_workers(docs.sparkSession)
         texts = docs.select(F.col(text).alias("text"))
-        lexicon = Lexicon.count(texts, self.side**2, self.max_words)
+        word_counts = count_words(texts)
+        lexicon = Lexicon.of(word_counts, self.side**2, self.max_words)
         counts = lexicon.counts.reshape(self.side, self.side) + 0.01
         sizes = 2 * self.reach, self.dimensions, self.units
-        model = MaskedModel(lexicon, WindowNetwork.initial(counts, *sizes, self.seed), self.reach)
+        predictor = Predictor(lexicon, WindowNetwork.initial(counts, *sizes, self.seed), self.reach)
         for epoch in range(self.epochs):
             turn = F.pmod(F.xxhash64(F.lit(self.seed + epoch), "text"), self.merges_per_epoch)
             for part in range(self.merges_per_epoch):
-                model = self._improve(model, texts.where(turn == part))
-        return model
+                predictor = self._improve(predictor, texts.where(turn == part))
+        return MaskedModel(predictor, word_counts)
 
-    def _improve(self, model: MaskedModel, texts: DataFrame) -> MaskedModel:
-        shared = texts.sparkSession.sparkContext.broadcast(model)
+    def _improve(self, predictor: Predictor, texts: DataFrame) -> Predictor:
+        shared = texts.sparkSession.sparkContext.broadcast(predictor)
         trained = texts.mapInArrow(
             lambda batches: self._train_locally(shared.value, batches),
             "position long, weight float, tokens long",
@@ -126,21 +173,21 @@ class MaskedTrainer:
         averaged = trained.groupBy("position").agg(mean.alias("weight")).toArrow()
         shared.destroy()
         if not len(averaged):
-            return model
+            return predictor
         weights = averaged.sort_by("position")["weight"].to_numpy()
-        return replace(model, network=model.network.with_flat(weights))
+        return replace(predictor, network=predictor.network.with_flat(weights))
 
     def _train_locally(
-        self, model: MaskedModel, batches: Iterable[pa.RecordBatch]
+        self, predictor: Predictor, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        network = model.network.with_flat(model.network.flat())
+        network = predictor.network.with_flat(predictor.network.flat())
         adam = Adam(network.weights, self.learning_rate)
         random, seen = np.random.default_rng(self.seed), 0
         for batch in batches:
             words, owner = split_words(batch["text"])
-            entries, order = model.lexicon.entries(words), random.permutation(len(words))
-            for _, contexts, targets in model.examples(entries, owner, order, self.batch_tokens):
-                adam.step(network.gradients(contexts, targets))
+            entries, order = predictor.lexicon.entries(words), random.permutation(len(words))
+            for _, *example in predictor.examples(entries, owner, order, self.batch_tokens):
+                adam.step(network.gradients(*example))
             seen += len(words)
         if seen:
             weights = network.flat()

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pedalpulse.llm.lexicon import EDGE, Lexicon, split_words
+from pedalpulse.llm.lexicon import EDGE, Lexicon, count_words, split_words
 from pedalpulse.llm.pseudo_likelihood import MaskedTrainer
 from pedalpulse.llm.window_network import WindowNetwork
 from pedalpulse.session import prepare_python_workers
@@ -56,20 +56,34 @@ def test_gradients_match_finite_differences(network):
 def test_every_word_is_counted_even_beyond_the_listed_ones(spark):
     texts = [prose(seed, 300) for seed in range(9)] + ["É " + "x" * 500]
     prepare_python_workers(spark)
-    lexicon = Lexicon.count(documents(spark, enumerate(texts)), symbol_count=36, max_words=100)
+    counted = count_words(documents(spark, enumerate(texts)))
+    lexicon = Lexicon.of(counted, symbol_count=36, max_words=100)
     counts = Counter(" ".join(texts).encode().split())
     entries = lexicon.entries(pa.array(list(counts)))
     symbols = lexicon.symbols[entries]
     assert np.array_equal(np.bincount(symbols, list(counts.values()), 36), lexicon.counts)
-    shares = np.bincount(symbols, np.exp(lexicon.log_shares[entries]), 36)
+    times = np.where(entries < len(lexicon.words), 1, list(counts.values()))
+    shares = np.bincount(symbols, times * np.exp(lexicon.log_shares[entries]), 36)
     assert shares[lexicon.counts > 0] == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_words", [5, 100_000])
+def test_untrained_scores_are_exact_word_frequencies_however_few_are_listed(spark, max_words):
+    texts = [prose(seed % 6, 50 + 40 * seed) for seed in range(9)] + ["x" * 500] * 3
+    docs = documents(spark, [(n // 2 or None, text) for n, text in enumerate(texts)])
+    scored = MaskedTrainer(side=4, max_words=max_words, epochs=0).fit(docs).score(docs)
+    counts = Counter(" ".join(texts).split())
+    expected = [sum(math.log(counts[w] / counts.total()) for w in text.split()) for text in texts]
+    found = [row.log_likelihood for row in scored.collect()]
+    assert sorted(found) == pytest.approx(sorted(expected), rel=1e-4)
+
+
 def test_a_context_holds_neither_its_own_word_nor_another_text(model):
     words, owner = split_words(pa.array(["open1 shut1", " OPEN2\n"]))
-    entries = model.lexicon.entries(words)
-    first, second, _ = model.lexicon.symbols[entries]
-    ((tokens, contexts, _),) = model.examples(entries, owner, np.arange(3))
+    predictor = model.predictor
+    entries = predictor.lexicon.entries(words)
+    first, second, _ = predictor.lexicon.symbols[entries]
+    ((tokens, contexts, _),) = predictor.examples(entries, owner, np.arange(3))
     expected = [[EDGE, EDGE, second, EDGE], [EDGE, first, EDGE, EDGE], [EDGE] * 4]
     assert contexts[tokens.argsort()].tolist() == expected
 
