@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# Keeps a weight without any gradient from dividing by zero.
+_EPSILON = 1e-9 / 0.001**0.5
+
 
 class Adam:
     """The method of Kingma and Ba (2015), which changes the arrays of ``weights`` in place."""
@@ -14,14 +17,19 @@ class Adam:
     def step(self, gradients: list[np.ndarray]) -> None:
         """Move each array against its gradient."""
         self._steps += 1
-        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        # The moments are kept as decaying sums. The factors that make means of them go in the rate.
+        mean_factor = 0.1 / (1 - 0.9**self._steps)
+        root_factor = (0.001 / (1 - 0.999**self._steps)) ** 0.5
         for weights, mean, square, gradient in zip(
             self._weights, self._means, self._squares, gradients, strict=True
         ):
             mean *= 0.9
-            mean += 0.1 * gradient
+            mean += gradient
+            move = np.square(gradient)
             square *= 0.999
-            square += 0.001 * np.square(gradient)
-            move = np.sqrt(square)
-            move += 1e-9
-            weights -= rate * np.divide(mean, move, out=move)
+            square += move
+            np.sqrt(square, out=move)
+            move += _EPSILON
+            np.divide(mean, move, out=move)
+            move *= self._rate * mean_factor / root_factor
+            weights -= move

@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,9 @@ from pedalpulse.storage import materialize, scratch_folder
 
 _TOKENS_AT_ONCE = 4_096
 
+# Weights are averaged in rows of this many, because a shuffle costs more per row than per number.
+_WEIGHTS_PER_ROW = 32
+
 
 @dataclass(frozen=True)
 class Predictor:
@@ -56,14 +58,14 @@ class Predictor:
         """Yield ``size`` tokens of ``order`` at a time, their neighbours and ascending symbols."""
         places = np.arange(len(entries)) + (owner + 1) * self.reach
         line = np.full(places.max(initial=self.reach) + self.reach + 1, EDGE, np.uint16)
-        line[places] = self.lexicon.symbols[entries]
-        windows = sliding_window_view(line, 2 * self.reach + 1)
+        line[places] = symbols = self.lexicon.symbols.take(entries)
+        steps = [step for step in range(-self.reach, self.reach + 1) if step]
+        contexts = np.column_stack([line.take(places + step) for step in steps])
         for start in range(0, len(order), size):
             tokens = order[start : start + size]
-            rows = windows[places[tokens] - self.reach]
-            by_symbol = rows[:, self.reach].argsort(kind="stable")
-            rows = rows.take(by_symbol, axis=0).astype(np.intp)
-            yield tokens[by_symbol], np.delete(rows, self.reach, axis=1), rows[:, self.reach]
+            tokens = tokens.take(symbols.take(tokens).argsort(kind="stable"))
+            neighbours, targets = contexts.take(tokens, axis=0), symbols.take(tokens)
+            yield tokens, neighbours.astype(np.intp), targets.astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -167,14 +169,15 @@ class MaskedTrainer:
         shared = texts.sparkSession.sparkContext.broadcast(predictor)
         trained = texts.mapInArrow(
             lambda batches: self._train_locally(shared.value, batches),
-            "position long, weight float, tokens long",
+            "position long, weights array<float>, tokens long",
         )
-        mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
-        averaged = trained.groupBy("position").agg(mean.alias("weight")).toArrow()
+        sums = [f"sum(double(weights[{place}]) * tokens)" for place in range(_WEIGHTS_PER_ROW)]
+        totals = trained.groupBy("position").agg(F.sum("tokens"), *map(F.expr, sums)).toArrow()
         shared.destroy()
-        if not len(averaged):
+        if not len(totals):
             return predictor
-        weights = averaged.sort_by("position")["weight"].to_numpy()
+        _, tokens, *weighted = (column.to_numpy() for column in totals.sort_by("position").columns)
+        weights = (weighted / tokens).T.ravel()
         return replace(predictor, network=predictor.network.with_flat(weights))
 
     def _train_locally(
@@ -190,6 +193,12 @@ class MaskedTrainer:
                 adam.step(network.gradients(*example))
             seen += len(words)
         if seen:
-            weights = network.flat()
-            positions, tokens = np.arange(len(weights)), np.full(len(weights), seen)
-            yield pa.record_batch({"position": positions, "weight": weights, "tokens": tokens})
+            yield _weight_rows(network.flat(), seen)
+
+
+def _weight_rows(weights: np.ndarray, tokens: int) -> pa.RecordBatch:
+    padded = np.pad(weights, (0, -len(weights) % _WEIGHTS_PER_ROW))
+    rows = pa.ListArray.from_arrays(np.arange(0, len(padded) + 1, _WEIGHTS_PER_ROW), padded)
+    return pa.record_batch(
+        {"position": np.arange(len(rows)), "weights": rows, "tokens": np.full(len(rows), tokens)}
+    )

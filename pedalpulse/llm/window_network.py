@@ -1,6 +1,5 @@
 """A network that predicts a symbol from the symbols on both sides of it."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -49,62 +48,89 @@ class WindowNetwork:
         return np.concatenate([array.ravel() for array in self.weights])
 
     def with_flat(self, vector: np.ndarray) -> "WindowNetwork":
-        """Return a network of this shape with a copy of the weights in ``vector``."""
+        """Return a network of this shape with a copy of the weights that begin ``vector``."""
         ends = np.cumsum([array.size for array in self.weights])
-        parts = np.split(vector.astype(np.float32), ends[:-1])
+        parts = np.split(vector.astype(np.float32), ends)
         return WindowNetwork(*(part.reshape(old.shape) for part, old in zip(parts, self.weights)))
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Return the log-probability of each of ascending ``targets``, given its ``contexts``."""
-        _, _, odds = self._forward(contexts, targets)
-        chosen = np.maximum(odds.take(self._places(targets)), np.finfo(odds.dtype).tiny)
-        return np.log(chosen / _row_sums(odds), dtype=float).sum(axis=0)
+        _, units = self._hidden_layer(contexts)
+        classes, members = divmod(targets, len(self.members))
+        logits = units @ self.classes
+        of_class = _log_softmax(logits, classes)
+        for number, run in _runs(classes):
+            np.dot(units[run], self.members[number], out=logits[run])
+        return of_class + _log_softmax(logits, members)
 
     def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
-        """Return the gradient of the summed negative log-probability of ascending ``targets``."""
-        inputs, units, errors = self._forward(contexts, targets)
-        errors *= (1 / _row_sums(errors))[:, :, None]
-        errors.ravel()[self._places(targets)] -= 1
-        class_error, member_error = errors
-
-        members, unit_error = np.zeros_like(self.members), np.empty_like(units)
-        for number, run in self._runs(targets):
-            np.dot(units[run].T, member_error[run], out=members[number])
-            np.dot(member_error[run], self.members[number].T, out=unit_error[run])
-        unit_error += class_error @ self.classes.T
-        unit_error *= 1 - units * units
-
-        embeddings, dimensions = np.zeros_like(self.embeddings), self.embeddings.shape[1]
-        slots = np.arange(embeddings.size).reshape(-1, dimensions).take(contexts, axis=0)
-        np.add.at(embeddings.ravel(), slots.ravel(), (unit_error @ self.hidden.T).ravel())
-        hidden_bias = _row_sums(unit_error.T)
-        return [embeddings, inputs.T @ unit_error, hidden_bias, units.T @ class_error, members]
-
-    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Return the inputs, the hidden units and, per level, unnormalised probabilities."""
+        """Return the gradient of the summed negative log-probability of ascending ``targets``.
+
+        Both levels use the same array in turn, which then stays in the processor's cache.
+        """
+        inputs, units = self._hidden_layer(contexts)
+        classes, members = divmod(targets, len(self.members))
+        errors = _softmax_errors(units @ self.classes, classes)
+        of_classes, unit_error = units.T @ errors, errors @ self.classes.T
+
+        runs, of_members = _runs(classes), np.zeros_like(self.members)
+        for number, run in runs:
+            np.dot(units[run], self.members[number], out=errors[run])
+        _softmax_errors(errors, members)
+        for number, run in runs:
+            np.dot(units[run].T, errors[run], out=of_members[number])
+            unit_error[run] += np.dot(errors[run], self.members[number].T)
+        unit_error *= np.subtract(1, np.square(units, out=units), out=units)
+
+        of_embeddings = _sums_by_row(contexts, self.hidden @ unit_error.T, len(self.embeddings))
+        of_bias = _row_sums(unit_error.T)
+        return [of_embeddings, inputs.T @ unit_error, of_bias, of_classes, of_members]
+
+    def _hidden_layer(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the neighbours' embeddings side by side, and the hidden units."""
         inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        units = np.tanh(inputs @ self.hidden + self.hidden_bias)
+        units = inputs @ self.hidden
+        units += self.hidden_bias
+        np.tanh(units, out=units)
         units[:, 0] = 1
-        logits = np.empty((2, len(targets), len(self.members)), units.dtype)
-        np.dot(units, self.classes, out=logits[0])
-        for number, run in self._runs(targets):
-            np.dot(units[run], self.members[number], out=logits[1, run])
-        if logits.max() > _MAX_LOGIT:
-            np.minimum(logits, _MAX_LOGIT, out=logits)
-        return inputs, units, np.exp(logits, out=logits)
-
-    def _places(self, targets: np.ndarray) -> np.ndarray:
-        """Return where the targets' classes and members lie among the flattened logits."""
-        side = len(self.members)
-        return np.arange(2 * len(targets)).reshape(2, -1) * side + divmod(targets, side)
-
-    def _runs(self, targets: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """Yield each class that occurs among ascending ``targets``, and where."""
-        side = len(self.members)
-        bounds = np.searchsorted(targets, np.arange(side + 1) * side).tolist()
-        for number, (start, end) in enumerate(pairwise(bounds)):
-            if start < end:
-                yield number, slice(start, end)
+        return inputs, units
+
+
+def _runs(classes: np.ndarray) -> list[tuple[int, slice]]:
+    """List each of the ascending ``classes`` once, with the places where it occurs."""
+    bounds = np.searchsorted(classes, np.arange(classes[-1] + 2)).tolist()
+    runs = (slice(start, end) for start, end in pairwise(bounds))
+    return [(number, run) for number, run in enumerate(runs) if run.start < run.stop]
+
+
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """Overwrite ``logits`` with their exponentials."""
+    if logits.max() > _MAX_LOGIT:
+        np.minimum(logits, _MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Return the log-probability of each row's ``chosen`` column, overwriting ``logits``."""
+    odds = _odds(logits)
+    of_chosen = np.maximum(odds[np.arange(len(odds)), chosen], np.finfo(odds.dtype).tiny)
+    return np.log(np.divide(of_chosen, _row_sums(odds), dtype=float))
+
+
+def _softmax_errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Overwrite ``logits`` with their probabilities, less 1 in each row's ``chosen`` column."""
+    errors = _odds(logits)
+    errors *= (1 / _row_sums(errors))[:, None]
+    errors[np.arange(len(errors)), chosen] -= 1
+    return errors
+
+
+def _sums_by_row(contexts: np.ndarray, errors: np.ndarray, rows: int) -> np.ndarray:
+    """Add up ``errors``, one row per input, under the embeddings that the inputs came from."""
+    per_dimension = errors.reshape(contexts.shape[1], -1, len(contexts)).swapaxes(0, 1)
+    symbols = contexts.T.ravel()
+    sums = [np.bincount(symbols, values.ravel(), rows) for values in per_dimension]
+    return np.stack(sums, axis=1, dtype=errors.dtype)
 
 
 def _row_sums(array: np.ndarray) -> np.ndarray:
