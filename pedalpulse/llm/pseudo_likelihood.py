@@ -1,5 +1,6 @@
 """Scoring documents by how well each word can be predicted from the words on both sides of it."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -130,8 +131,8 @@ class MaskedTrainer:
     """Trains a :class:`MaskedModel` on every word of a corpus, on all executors at once."""
 
     reach: int = 2
-    side: int = 64
-    """The network predicts the square of this many symbols."""
+    branching: tuple[int, ...] = (4, 16, 64)
+    """The children per node on each level of the softmax. Their product counts the symbols."""
     max_words: int = 100_000
     """The number of words whose counts every task holds; the others' are joined in."""
     dimensions: int = 12
@@ -150,13 +151,14 @@ class MaskedTrainer:
         number of tokens seen (McDonald et al., 2010). The weights therefore depend a little on how
         the table is partitioned, but a task that runs again gives the same result.
         """
-        if not 2 <= self.side <= 256:
-            raise ValueError("side must be from 2 to 256")
+        symbol_count = math.prod(self.branching)
+        if not 4 <= symbol_count <= 65_536:
+            raise ValueError("the branching must give 4 to 65,536 symbols")
         prepare_python_workers(docs.sparkSession)
         texts = docs.select(F.col(text).alias("text"))
         word_counts = count_words(texts)
-        lexicon = Lexicon.of(word_counts, self.side**2, self.max_words)
-        counts = lexicon.counts.reshape(self.side, self.side) + 0.01
+        lexicon = Lexicon.of(word_counts, symbol_count, self.max_words)
+        counts = lexicon.counts.reshape(self.branching) + 0.01
         sizes = 2 * self.reach, self.dimensions, self.units
         predictor = Predictor(lexicon, WindowNetwork.initial(counts, *sizes, self.seed), self.reach)
         for epoch in range(self.epochs):

@@ -1,6 +1,9 @@
 """A network that predicts a symbol from the symbols on both sides of it."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -8,40 +11,54 @@ import numpy as np
 # Logits are cut off here, far below where their exponential would overflow a 32-bit float.
 _MAX_LOGIT = 60.0
 
+# Products of so few rows stay in the processor's cache, which makes them faster per row.
+_BLOCK_ROWS = 256
+
+Runs = list[tuple[int, slice]]
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeddings of the neighbours, one hidden layer and a two-level softmax.
+    """Embeddings of the neighbours, one hidden layer and a hierarchical softmax.
 
-    With ``side`` squared symbols, the first level picks one of ``side`` classes and the second a
-    member of that class (Goodman, 2001), so a prediction costs ``2 * side`` logits. The first
-    hidden unit is always 1, which makes its weights the biases of both levels.
+    The symbols are the leaves of a tree, and each node has a softmax over its children (Morin and
+    Bengio, 2005), so a prediction costs only the logits along one path. The first hidden unit is
+    always 1, which makes its weights the biases of all nodes.
     """
 
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
-    classes: np.ndarray
-    members: np.ndarray
+    levels: list[np.ndarray]
+    """From the root down, the weights by node, hidden unit and child."""
 
     @staticmethod
     def initial(
         counts: np.ndarray, neighbours: int, dimensions: int, units: int, seed: int
     ) -> "WindowNetwork":
-        """Start as the unigram model of ``counts``, a square array by class and member."""
-        random, side, inputs = np.random.default_rng(seed), len(counts), neighbours * dimensions
-        classes, members = np.zeros((units, side)), np.zeros((side, units, side))
-        classes[0] = np.log(counts.sum(axis=1) / counts.sum())
-        members[:, 0] = np.log(counts / counts.sum(axis=1, keepdims=True))
+        """Start as the unigram model of ``counts``, which has one axis per level of the tree."""
+        if dimensions % 2:
+            raise ValueError("embeddings need an even number of dimensions")
+        random, inputs = np.random.default_rng(seed), neighbours * dimensions
         embeddings = random.normal(0, 0.3, (counts.size, dimensions))
-        hidden = random.normal(0, inputs**-0.5, (inputs, units))
-        arrays = [embeddings, hidden, np.zeros(units), classes, members]
-        return WindowNetwork(*(array.astype(np.float32) for array in arrays))
+        arrays = [embeddings, random.normal(0, inputs**-0.5, (inputs, units)), np.zeros(units)]
+        for depth, children in enumerate(counts.shape):
+            below = counts.reshape(math.prod(counts.shape[:depth]), children, -1).sum(axis=2)
+            level = np.zeros((len(below), units, children))
+            level[:, 0] = np.log(below / below.sum(axis=1, keepdims=True))
+            arrays.append(level)
+        return WindowNetwork.of([array.astype(np.float32) for array in arrays])
+
+    @staticmethod
+    def of(weights: list[np.ndarray]) -> "WindowNetwork":
+        """Return the network that has these :attr:`weights`."""
+        embeddings, hidden, hidden_bias, *levels = weights
+        return WindowNetwork(embeddings, hidden, hidden_bias, levels)
 
     @property
     def weights(self) -> list[np.ndarray]:
         """All arrays, in the order of :meth:`gradients`."""
-        return list(vars(self).values())
+        return [self.embeddings, self.hidden, self.hidden_bias, *self.levels]
 
     def flat(self) -> np.ndarray:
         """Return all weights as one vector."""
@@ -51,86 +68,100 @@ class WindowNetwork:
         """Return a network of this shape with a copy of the weights that begin ``vector``."""
         ends = np.cumsum([array.size for array in self.weights])
         parts = np.split(vector.astype(np.float32), ends)
-        return WindowNetwork(*(part.reshape(old.shape) for part, old in zip(parts, self.weights)))
+        return WindowNetwork.of([part.reshape(old.shape) for part, old in zip(parts, self.weights)])
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Return the log-probability of each of ascending ``targets``, given its ``contexts``."""
         _, units = self._hidden_layer(contexts)
-        classes, members = divmod(targets, len(self.members))
-        logits = units @ self.classes
-        of_class = _log_softmax(logits, classes)
-        for number, run in _runs(classes):
-            np.dot(units[run], self.members[number], out=logits[run])
-        return of_class + _log_softmax(logits, members)
+        chances = np.ones(len(targets))
+        for level, runs, chosen in self._paths(targets):
+            odds = _odds(units, level, runs)
+            chances *= np.maximum(odds.take(chosen), np.finfo(odds.dtype).tiny)
+            chances /= _row_sums(odds)
+        return np.log(chances)
 
     def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
-        """Return the gradient of the summed negative log-probability of ascending ``targets``.
-
-        Both levels use the same array in turn, which then stays in the processor's cache.
-        """
+        """Return the gradient of the summed negative log-probability of ascending ``targets``."""
         inputs, units = self._hidden_layer(contexts)
-        classes, members = divmod(targets, len(self.members))
-        errors = _softmax_errors(units @ self.classes, classes)
-        of_classes, unit_error = units.T @ errors, errors @ self.classes.T
-
-        runs, of_members = _runs(classes), np.zeros_like(self.members)
-        for number, run in runs:
-            np.dot(units[run], self.members[number], out=errors[run])
-        _softmax_errors(errors, members)
-        for number, run in runs:
-            np.dot(units[run].T, errors[run], out=of_members[number])
-            unit_error[run] += np.dot(errors[run], self.members[number].T)
+        unit_error, passed_back, of_levels = np.zeros_like(units), np.empty_like(units), []
+        for level, runs, chosen in self._paths(targets):
+            errors = _odds(units, level, runs)
+            errors *= (1 / _row_sums(errors))[:, None]
+            errors.ravel()[chosen] -= 1
+            of_level, transposed = np.zeros_like(level), level.swapaxes(1, 2).copy()
+            for node, run in runs:
+                of_level[node] += units[run].T.dot(errors[run])
+                errors[run].dot(transposed[node], passed_back[run])
+            unit_error += passed_back
+            of_levels.insert(0, of_level)
         unit_error *= np.subtract(1, np.square(units, out=units), out=units)
 
-        of_embeddings = _sums_by_row(contexts, self.hidden @ unit_error.T, len(self.embeddings))
-        of_bias = _row_sums(unit_error.T)
-        return [of_embeddings, inputs.T @ unit_error, of_bias, of_classes, of_members]
+        of_hidden, transposed = np.zeros_like(self.hidden), self.hidden.T.copy()
+        # Each block of inputs is overwritten by its errors once it has been used.
+        input_error = inputs
+        for block in _blocks(len(inputs)):
+            of_hidden += inputs[block].T.dot(unit_error[block])
+            unit_error[block].dot(transposed, input_error[block])
+        of_embeddings = _sums_by_symbol(contexts, input_error, len(self.embeddings))
+        return [of_embeddings, of_hidden, _row_sums(unit_error.T), *of_levels]
 
     def _hidden_layer(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the neighbours' embeddings side by side, and the hidden units."""
         inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        units = inputs @ self.hidden
+        units = np.empty((len(inputs), len(self.hidden_bias)), inputs.dtype)
+        for block in _blocks(len(inputs)):
+            inputs[block].dot(self.hidden, units[block])
         units += self.hidden_bias
         np.tanh(units, out=units)
         units[:, 0] = 1
         return inputs, units
 
+    def _paths(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, Runs, np.ndarray]]:
+        """Yield, from the leaves up, a level, its runs and the places of the targets' logits."""
+        nodes = targets
+        for level in reversed(self.levels):
+            children = level.shape[2]
+            nodes, child = divmod(nodes, children)
+            yield level, _runs(nodes), np.arange(0, len(targets) * children, children) + child
 
-def _runs(classes: np.ndarray) -> list[tuple[int, slice]]:
-    """List each of the ascending ``classes`` once, with the places where it occurs."""
-    bounds = np.searchsorted(classes, np.arange(classes[-1] + 2)).tolist()
-    runs = (slice(start, end) for start, end in pairwise(bounds))
-    return [(number, run) for number, run in enumerate(runs) if run.start < run.stop]
 
+def _blocks(rows: int) -> list[slice]:
+    return [slice(start, start + _BLOCK_ROWS) for start in range(0, rows, _BLOCK_ROWS)]
 
-def _odds(logits: np.ndarray) -> np.ndarray:
-    """Overwrite ``logits`` with their exponentials."""
+
+def _runs(nodes: np.ndarray) -> Runs:
+    """List the stretches of equal ``nodes``, none longer than a block."""
+    opens = np.append(True, nodes[1:] != nodes[:-1])
+    opens[::_BLOCK_ROWS] = True
+    bounds = pairwise([*np.flatnonzero(opens).tolist(), len(nodes)])
+    return [(node, slice(*bound)) for node, bound in zip(nodes[opens].tolist(), bounds)]
+
+
+def _odds(units: np.ndarray, level: np.ndarray, runs: Runs) -> np.ndarray:
+    """Return the unnormalised probabilities of the children of each row's node."""
+    logits = np.empty((len(units), level.shape[2]), units.dtype)
+    for node, run in runs:
+        units[run].dot(level[node], logits[run])
     if logits.max() > _MAX_LOGIT:
         np.minimum(logits, _MAX_LOGIT, out=logits)
     return np.exp(logits, out=logits)
 
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Return the log-probability of each row's ``chosen`` column, overwriting ``logits``."""
-    odds = _odds(logits)
-    of_chosen = np.maximum(odds[np.arange(len(odds)), chosen], np.finfo(odds.dtype).tiny)
-    return np.log(np.divide(of_chosen, _row_sums(odds), dtype=float))
+def _sums_by_symbol(contexts: np.ndarray, errors: np.ndarray, symbol_count: int) -> np.ndarray:
+    """Add up the inputs' ``errors`` under the embeddings that they came from.
 
-
-def _softmax_errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Overwrite ``logits`` with their probabilities, less 1 in each row's ``chosen`` column."""
-    errors = _odds(logits)
-    errors *= (1 / _row_sums(errors))[:, None]
-    errors[np.arange(len(errors)), chosen] -= 1
-    return errors
+    Scattering takes time per number, so two at a time are added as one complex number.
+    """
+    pairs = errors.view(np.result_type(errors, np.complex64)).ravel()
+    slots = _numbered(symbol_count, len(pairs) // contexts.size)
+    sums = np.zeros(slots.shape, pairs.dtype)
+    np.add.at(sums.ravel(), slots.take(contexts, axis=0).ravel(), pairs)
+    return sums.view(errors.dtype)
 
 
-def _sums_by_row(contexts: np.ndarray, errors: np.ndarray, rows: int) -> np.ndarray:
-    """Add up ``errors``, one row per input, under the embeddings that the inputs came from."""
-    per_dimension = errors.reshape(contexts.shape[1], -1, len(contexts)).swapaxes(0, 1)
-    symbols = contexts.T.ravel()
-    sums = [np.bincount(symbols, values.ravel(), rows) for values in per_dimension]
-    return np.stack(sums, axis=1, dtype=errors.dtype)
+@lru_cache(maxsize=2)
+def _numbered(rows: int, columns: int) -> np.ndarray:
+    return np.arange(rows * columns).reshape(rows, columns)
 
 
 def _row_sums(array: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pedalpulse.session import prepare_python_workers
 from tests.llm.corpus import documents, prose
 from tests.support.compare import rows_of
 
-SMALL = MaskedTrainer(side=8, merges_per_epoch=2, batch_tokens=64, learning_rate=0.02)
+SMALL = MaskedTrainer(branching=(8, 8), merges_per_epoch=2, batch_tokens=64, learning_rate=0.02)
 
 
 def brackets(seed, count=30):
@@ -30,15 +30,17 @@ def model(spark):
     return SMALL.fit(documents(spark, [(n, brackets(n)) for n in range(900)]))
 
 
-@pytest.fixture
-def network():
+@pytest.fixture(params=[(3, 3), (2, 3, 2)])
+def network(request):
     random = np.random.default_rng(0)
-    shaped = WindowNetwork.initial(np.ones((3, 3)), neighbours=2, dimensions=2, units=4, seed=0)
-    return WindowNetwork(*(random.normal(size=array.shape) for array in shaped.weights))
+    counts = np.ones(request.param)
+    shaped = WindowNetwork.initial(counts, neighbours=2, dimensions=2, units=4, seed=0)
+    return WindowNetwork.of([random.normal(size=array.shape) for array in shaped.weights])
 
 
 def test_probabilities_add_up_to_one(network):
-    logs = network.log_probabilities(np.tile([4, 7], (9, 1)), np.arange(9))
+    symbols = np.arange(len(network.embeddings))
+    logs = network.log_probabilities(np.tile([4, 7], (len(symbols), 1)), symbols)
     assert np.exp(logs).sum() == pytest.approx(1)
 
 
@@ -53,6 +55,14 @@ def test_gradients_match_finite_differences(network):
             assert gradient[place] == pytest.approx(slope, abs=1e-4)
 
 
+def test_a_large_batch_has_the_summed_gradients_of_its_examples(network):
+    symbols = np.random.default_rng(1).integers(len(network.embeddings), size=(700, 3))
+    contexts, targets = symbols[:, :2], np.sort(symbols[:, 2])
+    singly = [network.gradients(contexts[[row]], targets[[row]]) for row in range(len(targets))]
+    for together, *parts in zip(network.gradients(contexts, targets), *singly):
+        assert together == pytest.approx(sum(parts))
+
+
 def test_every_word_is_counted_even_beyond_the_listed_ones(spark):
     texts = [prose(seed, 300) for seed in range(9)] + ["É " + "x" * 500]
     prepare_python_workers(spark)
@@ -71,7 +81,7 @@ def test_every_word_is_counted_even_beyond_the_listed_ones(spark):
 def test_untrained_scores_are_exact_word_frequencies_however_few_are_listed(spark, max_words):
     texts = [prose(seed % 6, 50 + 40 * seed) for seed in range(9)] + ["x" * 500] * 3
     docs = documents(spark, [(n // 2 or None, text) for n, text in enumerate(texts)])
-    scored = MaskedTrainer(side=4, max_words=max_words, epochs=0).fit(docs).score(docs)
+    scored = MaskedTrainer(branching=(2, 2, 4), max_words=max_words, epochs=0).fit(docs).score(docs)
     counts = Counter(" ".join(texts).split())
     expected = [sum(math.log(counts[w] / counts.total()) for w in text.split()) for text in texts]
     found = [row.log_likelihood for row in scored.collect()]
