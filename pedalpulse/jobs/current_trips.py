trip_delivery_upsert: shuffle each trip once instead of twice

Symptom: Keeping the current trips shuffled about six times the bytes of the deliveries.
Evidence: On 0.02 GB of lines the two merges shuffled 30 and 33 MB to drop few rows, and the read shuffled the same trips again, 56 MB, to pick the latest versions anyway.
Fix: A merge stores trips unshuffled and shuffles only bad lines to count them, still in one commit; the read shuffles just the trip columns and their arrival, now also for a single delivery until it is compacted.
Effect: at 1 GB of input CPU 387 -> 347 s, shuffle 1.26 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 185 -> 201 MB; at 6 GB of input CPU 1259 -> 980 s, shuffle 7.54 -> 3.47 GB, spill 1.37 -> 0.31 GB, read 2.46 -> 2.40 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 805 -> 906 MB; with hot keys, at 1 GB of input CPU 320 -> 371 s, shuffle 1.26 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 185 -> 201 MB.

@@ -26,6 +26,7 @@ _IDENTIFIED_TRIP_CSV = replace(TRIP_CSV, required=frozenset({"id"}))
 # is keyed by its id alone, and a bad line by its file, problem and text.
 _STORED = record(status_record(DELIVERED_TRIP), copies=LongType())
 _KEYS = ["id", STATUS, *REJECT_COLUMNS]
+_TRIP_KEY_VALUES = {STATUS: GOOD, **dict.fromkeys(REJECT_COLUMNS)}
 
 
 class CurrentTrips:
@@ -55,7 +56,7 @@ class CurrentTrips:
 
     def trips(self) -> DataFrame:
         """Return one typed trip per id."""
-        return self._table.read().where(F.col(STATUS) == GOOD).select(*TRIP.names)
+        return self._table.read(**_TRIP_KEY_VALUES).select(*TRIP.names)
 
     def rejects(self) -> DataFrame:
         """Return the bad lines and those without an id, with their number of copies per file."""
@@ -63,8 +64,13 @@ class CurrentTrips:
 
     def _merge(self, lines: DataFrame, separator: str) -> None:
         rows = with_status(parse_csv(lines, _IDENTIFIED_TRIP_CSV, separator), DELIVERED_TRIP)
-        details = F.struct(*(name for name in DELIVERED_TRIP.names if name != "id"))
-        latest = rows.groupBy(*_KEYS).agg(
-            F.max_by(details, "arrival").alias("details"), F.count("line").alias("copies")
-        )
-        self._table.merge(latest.select(*_KEYS, "details.*", "copies"), one_per_key=True)
+        is_trip = F.col(STATUS) == GOOD
+        stored = rows.withColumn("copies", (~is_trip).cast("long"))
+        # Trips are shuffled when they are read. Bad lines are counted now, since a file applied
+        # twice would later look like more copies.
+        self._table.merge(stored, defer=is_trip, reduce=_count_copies)
+
+
+def _count_copies(bad_lines: DataFrame) -> DataFrame:
+    lines = bad_lines.drop("copies")
+    return lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))

@@ -6,23 +6,31 @@ each key. From time to time the folders are folded into one.
 
     merges-000001-000016/   the first sixteen merges, folded
     merges-000017-000017/   the next one
+      _raw/deferred=true/   its rows that are not yet reduced to one per key, if any
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalpulse.operators.aggregates import newest_per_key
 from pedalpulse.operators.records import literal_table
+from pedalpulse.session import fallback_settings
+from pedalpulse.sources.quarantine import UNSORTED_WRITE
 from pedalpulse.storage import Location, OwnFolder
 
 _FOLDER_NAME = re.compile(r"merges-(\d+)-(\d+)")
 _LAYOUT = "keyed_table"
+_RAW, _DEFERRED = "_raw", "deferred"
 _MARK_COMMITS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+Reducer = Callable[[DataFrame], DataFrame]
+"""Brings rows to one per key."""
+
 
 class _Span(NamedTuple):
     """The numbers of the first and the last write that a folder covers."""
@@ -88,20 +96,31 @@ class KeyedTable:
         schema = spark.read.parquet(root.child(current[0].folder).path).schema
         return cls(spark, path, schema, **schema[0].metadata[_LAYOUT])
 
-    def read(self) -> DataFrame:
-        """Return the current row of every key."""
-        return self._read(_current(self._root))
+    def read(self, **fixed: object) -> DataFrame:
+        """Return the current row of every key, or of those with ``fixed`` values in key columns."""
+        return self._read(_current(self._root), **fixed)
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Reduce ``rows`` to the one per key that a merge would keep."""
         return newest_per_key(rows, self.keys, self._version)
 
-    def merge(self, rows: DataFrame, *, one_per_key: bool = False) -> DataFrame:
+    def merge(
+        self,
+        rows: DataFrame,
+        *,
+        one_per_key: bool = False,
+        defer: Column | None = None,
+        reduce: Reducer | None = None,
+    ) -> DataFrame:
         """Insert new keys and replace older rows. Promising ``one_per_key`` saves a shuffle.
 
-        Returns the rows as written, which can be read until the next merge.
+        Rows that match ``defer`` are stored without a shuffle, since reads and folds pick the
+        newest anyway. The others are brought to one per key now, by ``reduce`` or :meth:`newest`.
+
+        Returns this merge's row of each key, which can be read until the next merge.
         """
-        written = self._write(rows if one_per_key else self.newest(rows))
+        reducer = None if one_per_key else reduce or self.newest
+        written = self._write(rows, defer=defer, reduce=reducer)
         current = _current(self._root)
         if len(current) > self._max_folders:
             # The oldest folder is by far the largest. Rewriting it only once the others have caught
@@ -122,26 +141,53 @@ class KeyedTable:
         unused = set(_spans(self._root)) - set(_current(self._root))
         return [self._root.child(span.folder).path for span in sorted(unused)]
 
-    def _read(self, spans: Sequence[_Span]) -> DataFrame:
+    def _paths(self, spans: Sequence[_Span]) -> list[str]:
+        folders = [self._root.child(span.folder) for span in spans]
+        deferred = [folder.child(f"{_RAW}/{_DEFERRED}=true") for folder in folders]
+        return [folder.path for folder in [*folders, *filter(Location.exists, deferred)]]
+
+    def _read(self, spans: Sequence[_Span], /, **fixed: object) -> DataFrame:
         if not spans:
             return literal_table(self._spark, [], self._schema)
-        paths = [self._root.child(span.folder).path for span in spans]
+        paths = self._paths(spans)
         rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if len(spans) == 1 else self.newest(rows)
+        for name, value in fixed.items():
+            # As a constant, the column is neither sorted nor shuffled.
+            constant = F.lit(value).cast(self._schema[name].dataType)
+            rows = rows.where(rows[name].eqNullSafe(constant)).withColumn(name, constant)
+        return rows if len(paths) == 1 else self.newest(rows)
 
-    def _write(self, rows: DataFrame, first: int | None = None) -> _Span:
+    def _write(
+        self,
+        rows: DataFrame,
+        first: int | None = None,
+        defer: Column | None = None,
+        reduce: Reducer | None = None,
+    ) -> _Span:
         number = max((span.last for span in _spans(self._root)), default=0) + 1
         span = _Span(first or number, number)
         folder = OwnFolder(self._spark, self._root.child(span.folder).path)
+        if defer is not None:
+            rows = self._defer(rows, defer, folder.child(_RAW).path)
+        if reduce:
+            rows = reduce(rows)
         # The files say how they are to be read, in the metadata of their first column.
         layout = {_LAYOUT: {"keys": list(self.keys), "version": list(self._version)}}
         described = rows.select(*self._schema.names).withMetadata(self._schema[0].name, layout)
-        described.write.options(**_MARK_COMMITS).parquet(folder.path)
+        described.write.mode("append").options(**_MARK_COMMITS).parquet(folder.path)
         self._written[span] = folder
         return span
 
+    def _defer(self, rows: DataFrame, condition: Column, path: str) -> DataFrame:
+        """Store ``rows`` in one pass, parted by ``condition``, and return those that fail it."""
+        marked = rows.select(*self._schema.names, condition.eqNullSafe(True).alias(_DEFERRED))
+        with fallback_settings(self._spark, UNSORTED_WRITE):
+            marked.write.partitionBy(_DEFERRED).parquet(path)
+        stored = self._spark.read.schema(marked.schema).parquet(path)
+        return stored.where(~stored[_DEFERRED]).drop(_DEFERRED)
+
     def _fold(self, spans: Sequence[_Span]) -> None:
-        if len(spans) < 2:
+        if len(self._paths(spans)) < 2:
             return
         # Folders go one fold after they were replaced, which lets their readers finish.
         for span in set(self._written) - set(_current(self._root)):

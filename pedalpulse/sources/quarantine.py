@@ -17,7 +17,7 @@ STATUS, GOOD, BAD = "status", "good", "bad"
 REJECT_COLUMNS = ("origin", "problem", "line")
 
 # With a file open for either status, a task need not sort its rows by status first.
-_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def good_records(parsed: DataFrame, record: StructType) -> DataFrame:
@@ -91,7 +91,7 @@ def load(
     if wanted is not None:
         parsed = parsed.where(F.col("problem").isNotNull() | wanted)
     rows = with_status(parsed, record, strict=strict)
-    with draft_of(spark, path) as draft, fallback_settings(spark, _UNSORTED_WRITE):
+    with draft_of(spark, path) as draft, fallback_settings(spark, UNSORTED_WRITE):
         rows.write.partitionBy(STATUS).parquet(draft)
         records = Location(spark, f"{draft}/{STATUS}={GOOD}")
         if not records.exists():

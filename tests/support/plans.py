@@ -14,6 +14,12 @@ def plan_of(rows):
     return utils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_columns(plan):
+    """Return the names of the columns that each shuffle of a plan moves."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 @contextmanager
 def plans_written():
     """Collect the plans of all frames that are written or streamed in the block, by any thread.

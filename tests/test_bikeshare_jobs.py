@@ -15,8 +15,9 @@ from pedalpulse.operators.records import literal_table
 from pedalpulse.plans import usage, usage_sql
 from pedalpulse.plans.defaults import FESTIVAL_DAY, MAIN_LANDMARK
 from pedalpulse.plans.trips_sql import ROUND_TRIPS
-from pedalpulse.schemas import ARCHIVED_LINE
-from pedalpulse.sources.tables import read_table, read_tables, table_path
+from pedalpulse.schemas import ARCHIVED_LINE, DELIVERED_TRIP
+from pedalpulse.sources.keyed_table import KeyedTable
+from pedalpulse.sources.tables import open_table, read_table, read_tables, table_path
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.feeds import (
     ONE_BY_ONE,
@@ -26,7 +27,7 @@ from tests.support.feeds import (
     forget_last_commit,
     trip_line,
 )
-from tests.support.plans import settings
+from tests.support.plans import plan_of, plans_written, settings, shuffled_columns
 
 SMALL_SPLITS_AND_BATCHES = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
@@ -100,6 +101,48 @@ def test_delivering_an_old_file_again_undoes_no_correction(spark, feed, output):
     assert_rows(table.trips().select("duration"), [(5,)])
 
 
+def test_a_backfill_parses_and_shuffles_each_trip_once(spark, data_sets, output):
+    table = CurrentTrips(spark, str(output))
+    with plans_written() as plans:
+        table.backfill(read_table(spark, data_sets["sf0.001"], "trip_lines"), steps=2)
+    parsing = [plan for plan in plans if "from_csv" in plan]
+    assert [plan.count("trip_lines.parquet") for plan in parsing] == [1, 1]
+    assert shuffled_columns("".join(parsing)) == []
+
+    reading = plan_of(table.trips())
+    assert shuffled_columns(reading) == [set(DELIVERED_TRIP.names)]
+    # An id that is sent very often is thinned out before the shuffle.
+    assert "row_number(), 1, Partial" in reading
+
+
+@pytest.mark.parametrize(
+    ("lines", "trips", "rejects"),
+    [
+        ([""], [], []),
+        (["torn", "torn", trip_line("")], [], [("wrong_field_count", 4), ("bad_id", 2)]),
+        ([trip_line(1), trip_line(2), trip_line(1, seconds="")], [(1, None), (2, 600)], []),
+        ([trip_line(1), trip_line(1, seconds="x")], [(1, 600)], [("bad_duration", 2)]),
+    ],
+    ids=["empty", "only bad lines", "repeated id", "bad correction"],
+)
+def test_one_delivery_is_the_same_when_repeated_or_compacted(spark, output, lines, trips, rejects):
+    rows = [(1, *line) for line in enumerate(["header", *lines], 1)]
+    archive = literal_table(spark, [*rows, *rows, (1, 9, None)], ARCHIVED_LINE).repartition(3)
+    table = CurrentTrips(spark, str(output))
+
+    def deliver():
+        table.backfill(archive)
+
+    def compact():
+        KeyedTable.find(spark, str(output)).compact()
+
+    for step in (deliver, compact, deliver):
+        step()
+        assert_rows(table.trips().select("id", "duration"), trips)
+        assert_rows(open_table(spark, str(output)).select("id", "duration"), trips)
+        assert_rows(table.rejects().select("problem", "copies"), rejects)
+
+
 def test_files_and_their_archive_give_the_same_records_and_bad_lines(spark, feed, output):
     files = {
         1: ["", trip_line(1), "   ", trip_line(2)],

@@ -76,6 +76,37 @@ def test_compaction_gives_plain_parquet_and_spares_earlier_runs(spark, open_tabl
     assert not (tmp_path / "merges-000002-000002").exists()
 
 
+def test_deferred_rows_are_reduced_by_reads_and_by_compaction(spark, open_table, rows, tmp_path):
+    given = rows(("a", 2, "new"), ("a", 1, "old"), (None, 1, "old"), (None, 2, None), ("", 1, ""))
+    newest = [("a", 2, "new"), (None, 2, None), ("", 1, "")]
+    assert_rows(open_table().merge(given.union(given), defer=F.col("value") != ""), newest)
+
+    table = KeyedTable.find(spark, str(tmp_path))
+    assert_rows(table.read(), newest)
+    assert_rows(table.read(key=None), [(None, 2, None)])
+    table.compact()
+    assert_rows(spark.read.parquet(str(tmp_path / "merges-000001-000002")), newest)
+    assert "Exchange" not in plan_of(table.read())
+
+
+def test_deferred_rows_survive_folds(open_table, rows):
+    table = open_table(max_folders=2)
+    for key in "abcde":
+        table.merge(rows((key, 2, "new"), (key, 1, "old")), defer=F.lit(True))
+    assert_rows(table.read(), [(key, 2, "new") for key in "abcde"])
+
+
+def test_deferred_rows_count_only_once_their_merge_is_complete(open_table, rows, tmp_path):
+    def stop(others):
+        raise OSError("stopped")
+
+    open_table().merge(rows(("a", 1, "kept")))
+    with pytest.raises(OSError, match="stopped"):
+        open_table().merge(rows(("a", 2, "never committed")), defer=F.lit(True), reduce=stop)
+    assert_rows(open_table().read(), [("a", 1, "kept")])
+    assert open_table().superseded() == [str(tmp_path / "merges-000002-000002")]
+
+
 def test_another_kind_of_table_is_not_merged_into(open_table, tmp_path):
     (tmp_path / "status=good").mkdir()
     with pytest.raises(FileExistsError, match="status=good"):
