@@ -150,7 +150,8 @@ def export_trips(trips: DataFrame, target: str) -> DataFrame:
 
 def open_trip_export(spark: SparkSession, source: str, view: str = EXPORT_VIEW) -> None:
     """Offer a JSON trip export to SQL as typed trips, finding its fields from the data."""
-    restore_record(read_json_export(spark, source), TRIP).createOrReplaceTempView(view)
+    found = read_json_export(spark, source, times=("start_date", "end_date"))
+    restore_record(found, TRIP).createOrReplaceTempView(view)
 
 
 def start_landmark_demand(

@@ -6,11 +6,13 @@ both formats drop microseconds.
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
+from pedalpulse import schemas
 from pedalpulse.operators.partitioning import partition_in_order, shuffle_partitions
 from pedalpulse.operators.selection import require_columns
 from pedalpulse.sources.csv_records import DOUBLED_QUOTES
@@ -91,6 +93,21 @@ def export_json(rows: DataFrame, path: str) -> None:
         Location(spark, draft).child(_EXPORT_MARK).make_empty_file()
 
 
-def read_json_export(spark: SparkSession, path: str, record: StructType | None = None) -> DataFrame:
-    """Read JSON lines as ``record``, or spend an extra pass to find their schema."""
-    return spark.read.json(path, record, mode="FAILFAST")
+def read_json_export(
+    spark: SparkSession, path: str, record: StructType | None = None, *, times: Sequence[str] = ()
+) -> DataFrame:
+    """Read JSON lines as ``record``, or spend an extra pass to find their schema.
+
+    That pass sees times as text. If :func:`export_json` wrote the lines, the fields in ``times``
+    are read as timestamps instead, so that the parser can filter on them and skip the rest of a
+    line. Other files may hold any text there, which must not fail a query that has no use for it.
+    """
+    rows = spark.read.json(path, record, mode="FAILFAST")
+    retyped = {name: TimestampType() for name in times if (name, "string") in rows.dtypes}
+    if retyped and _is_export(Location(spark, path)):
+        return read_json_export(spark, path, schemas.record(rows.schema, **retyped))
+    return rows
+
+
+def _is_export(location: Location) -> bool:
+    return not location.is_file() and location.child(_EXPORT_MARK).exists()
